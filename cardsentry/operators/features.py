@@ -29,14 +29,14 @@ POINT_IN_TIME = ("n_prior", "prior_mean", "zscore")
 MICROS = "_micros"
 
 
-def feature_table(clean: DataFrame, resembles: DataFrame | None = None) -> DataFrame:
+def feature_table(clean: DataFrame, busy: Slices | None = None) -> DataFrame:
     """The clean rows with their five history features and two risk flags."""
-    return with_features(clean, HISTORY_FEATURES, resembles).select(*schemas.FEATURES.names)
+    return with_features(clean, HISTORY_FEATURES, busy).select(*schemas.FEATURES.names)
 
 
-def with_features(clean: DataFrame, wanted: Collection[str], resembles: DataFrame | None = None) -> DataFrame:
+def with_features(clean: DataFrame, wanted: Collection[str], busy: Slices | None = None) -> DataFrame:
     """Add the two risk flags, and the ``wanted`` history features as ``with_history`` does."""
-    return with_risk_flags(with_history(clean, wanted, resembles))
+    return with_risk_flags(with_history(clean, wanted, busy))
 
 
 def with_risk_flags(rows: DataFrame) -> DataFrame:
@@ -54,21 +54,19 @@ def late_night(hours: Sequence[int] = LATE_NIGHT_HOURS) -> Column:
     return flag(F.hour("transaction_dt").isin(*hours))
 
 
-def timeline(
-    rows: DataFrame,
-    ages: Collection[int],
-    keys: Sequence[str] = ("customer_id",),
-    resembles: DataFrame | None = None,
-) -> Ordered:
-    """Each customer's rows by time, then id, ready to look back by ``ages``; adds the ``MICROS`` column.
+def busy_customers(rows: DataFrame, keys: Sequence[str] = ("customer_id",)) -> Slices:
+    """Sample which customers are too busy for one task, and where in time to cut their histories.
 
-    Busy customers are found by sampling. If ``rows`` are costly to compute, pass a stored table that
-    ``resembles`` them, such as the staged rows they come from, and that is sampled instead.
+    The answer also serves any table that resembles ``rows``. So where clean rows are costly to compute,
+    plan on the staged ones and pass the result on as ``busy``.
     """
-    time = {MICROS: epoch_micros("transaction_dt")}
-    sampled = rows if resembles is None else resembles
-    slices = Slices.plan(sampled.withColumns(time), keys, [MICROS, "transaction_id"])
-    return Ordered.within(rows.withColumns(time), slices.echoed(ages))
+    return Slices.plan(rows.withColumn(MICROS, epoch_micros("transaction_dt")), keys, [MICROS, "transaction_id"])
+
+
+def timeline(rows: DataFrame, ages: Collection[int], busy: Slices | None = None) -> Ordered:
+    """Each customer's rows by time, then id, ready to look back by ``ages``; adds the ``MICROS`` column."""
+    busy = busy or busy_customers(rows)
+    return Ordered.within(rows.withColumn(MICROS, epoch_micros("transaction_dt")), busy.echoed(ages))
 
 
 def trailing_totals(weight: Column) -> tuple[dict[str, Elapsed], dict[str, Column]]:
@@ -81,7 +79,7 @@ def trailing_totals(weight: Column) -> tuple[dict[str, Elapsed], dict[str, Colum
     return totals, spans
 
 
-def with_history(rows: DataFrame, wanted: Collection[str], resembles: DataFrame | None = None) -> DataFrame:
+def with_history(rows: DataFrame, wanted: Collection[str], busy: Slices | None = None) -> DataFrame:
     """Add the ``wanted`` ones of ``HISTORY_FEATURES`` and ``POINT_IN_TIME``, computing no others.
 
     * Velocity counts the customer's other rows in the span up to the row; equal times count each other.
@@ -106,7 +104,7 @@ def with_history(rows: DataFrame, wanted: Collection[str], resembles: DataFrame
         lags |= previous
         features[ROLLING_AVERAGE] = mean_of([F.col(name) for name in previous])
 
-    history = timeline(rows, {total.age for total in totals.values()}, resembles=resembles)
+    history = timeline(rows, {total.age for total in totals.values()}, busy)
     if lags or ZSCORE in wanted:
         history = history.storing_hot_rows(MICROS, "transaction_id", *{"transaction_amt"} & {*rows.columns})
     if totals:

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.operators.features import busy_customers
 from cardsentry.operators.slices import Slices
 
 
-def with_customer_columns(rows: DataFrame, customers: DataFrame, resembles: DataFrame | None = None) -> DataFrame:
+def with_customer_columns(rows: DataFrame, customers: DataFrame, busy: Slices | None = None) -> DataFrame:
     """Left-join transactions to a table with one row per customer, which may be too large to broadcast.
 
-    Busy customers are found in a sample of ``rows``, or of a stored table that ``resembles`` them. Their
-    transactions are salted, and only their customer rows are repeated, once per salt.
+    The transactions of ``busy`` customers are salted, and only their customer rows are repeated per salt.
     """
-    busy = Slices.plan(rows if resembles is None else resembles, ["customer_id"], ["transaction_id"])
+    busy = busy or busy_customers(rows)
     if not busy.cuts:
         return rows.join(customers, "customer_id", "left")
     n_salts = F.when(busy.is_hot, busy.most_per_group).otherwise(1)

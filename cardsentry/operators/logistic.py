@@ -1,12 +1,13 @@
 """Logistic fraud models: fitted with MLlib or supplied as weights, and scored as column expressions."""
 
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import islice
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +17,20 @@ from cardsentry.functions.numbers import probability
 from cardsentry.operators.preparation import Scaling, level_number
 from cardsentry.operators.splits import LABEL, balanced_weight, class_sizes
 from cardsentry.schemas import DOUBLE, INT, TEXT, record
+from cardsentry.sources.scratch import materialize
 from cardsentry.sources.small import small_frame
 
 log = logging.getLogger(__name__)
 
 ALERT_THRESHOLD = 0.90
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-6
+# L-BFGS stops once twenty iterations together gain less than this share of the objective.
+TOLERANCE = 1e-4
+# Every iteration is a Spark job, in which smaller tasks would spend their time on being scheduled.
+MIN_ROWS_PER_TASK = 100_000
 
 TERMS = record(position=INT, term=TEXT, center=DOUBLE, scale=DOUBLE, coefficient=DOUBLE)
+_EXAMPLES = record(features=VectorUDT(), label=DOUBLE, weight=DOUBLE)
 
 
 @dataclass(frozen=True)
@@ -101,20 +107,18 @@ def fit_logistic(
     """Fit usable rows: minimize the class-balanced log loss plus ``penalty`` / 2 times the squared coefficients."""
     sizes = class_sizes(rows)
     require_both_classes(sizes)
-    # Centring only shifts the unpenalized intercept, so it is left until after the fit, and MLlib can
-    # keep its cached blocks sparse.
-    examples = rows.select(
-        array_to_vector(scaling.vector(centred=False)).alias("features"),
-        F.col(LABEL).alias("label"),
-        balanced_weight(sizes).alias("weight"),
-    )
+    # Centring only shifts the unpenalized intercept, so it is left until after the fit and the vectors stay
+    # sparse. Reading them from Parquet is several times faster than MLlib's own row-wise assembly.
+    columns = (scaling.sparse_vector(), F.col(LABEL).cast("double"), balanced_weight(sizes))
+    examples = materialize(rows.select(*columns).toDF(*_EXAMPLES.names), _EXAMPLES)
+    n_rows = sum(sizes.values())
     fitted = LogisticRegression(
         weightCol="weight",
-        regParam=penalty / sum(sizes.values()),
+        regParam=penalty / n_rows,
         standardization=False,
         maxIter=max_iterations,
         tol=TOLERANCE,
-    ).fit(examples)
+    ).fit(examples.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK)))
 
     iterations = fitted.summary.totalIterations
     converged = iterations < max_iterations

@@ -7,6 +7,7 @@ from cardsentry import schemas
 from cardsentry.functions.numbers import flag
 from cardsentry.operators.features import HISTORY_FEATURES, VELOCITY_SPANS, with_features
 from cardsentry.operators.logistic import Model, Scorecard
+from cardsentry.operators.slices import Slices
 
 SCORE = "lr_fraud_score"
 CONTRIBUTION_DECIMALS = 6
@@ -33,9 +34,9 @@ def needs_only_velocity(model: Model) -> bool:
     return set(features_needed(model)) <= set(VELOCITY_SPANS)
 
 
-def mart_from_clean(clean: DataFrame, model: Model, resembles: DataFrame | None = None) -> DataFrame:
+def mart_from_clean(clean: DataFrame, model: Model, busy: Slices | None = None) -> DataFrame:
     """The mart of clean rows, computing only the features that it needs."""
-    return mart_from_features(with_features(clean, features_needed(model), resembles), model)
+    return mart_from_features(with_features(clean, features_needed(model), busy), model)
 
 
 def scored(mart: DataFrame) -> DataFrame:

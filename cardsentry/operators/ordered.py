@@ -1,12 +1,12 @@
 """Window computations that stay exact and parallel however large one group is.
 
 Each step runs an ordinary window inside every slice (see ``slices``). For hot groups it also reduces each
-slice to one row, works out from those what a slice inherits from the ones before it, and broadcasts that.
-Chained steps share a single shuffle, and without hot groups the plan is just the plain window.
+slice to one row, works out from those what a slice inherits from the others, and broadcasts that.
+All steps share a single shuffle, and without hot groups the plan is just the plain windows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -36,13 +36,24 @@ class Elapsed(NamedTuple):
     age: int
 
 
+class _Correction(NamedTuple):
+    """A table with a row per hot slice, and how its columns turn in-slice results into whole-group ones."""
+
+    per_slice: DataFrame
+    exact: Mapping[str, Column]
+
+
 @dataclass(frozen=True)
 class Ordered:
-    """Rows in groups, in order. Each step adds columns computed from those of the original rows."""
+    """Rows in groups, in order. Each step asks for more columns, computed from those of the original rows."""
 
     slices: Slices
+    original: DataFrame
     placed: DataFrame
     hot: DataFrame | None
+    time_windows: dict[str, Column] = field(default_factory=dict)
+    row_windows: dict[str, Column] = field(default_factory=dict)
+    corrections: tuple[_Correction, ...] = ()
 
     @classmethod
     def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **planning) -> "Ordered":
@@ -53,12 +64,25 @@ class Ordered:
     def within(cls, rows: DataFrame, slices: Slices) -> "Ordered":
         """Order ``rows`` within slices that were planned already, perhaps on a table that resembles them."""
         hot = slices.assign(rows.where(slices.is_hot)) if slices.cuts else None
-        return cls(slices, slices.assign(rows), hot)
+        return cls(slices, rows, slices.assign(rows), hot)
 
     @property
     def rows(self) -> DataFrame:
-        """The original rows with the columns added so far."""
-        return self.placed.drop(SLICE)
+        """The original rows with the columns of all steps."""
+        rows = self.placed
+        if self.time_windows and self.row_windows:
+            # Sorting by the full order up front spares the row windows a second sort.
+            rows = rows.repartition(*self._slice_key).sortWithinPartitions(*self._slice_key, *self.slices.order)
+        if self.time_windows:
+            rows = rows.withColumns(self.time_windows)
+            rows = rows if self.hot is None else rows.where("_is_stand_in IS NULL")
+        if self.row_windows:
+            rows = rows.withColumns(self.row_windows)
+        for per_slice, exact in self.corrections:
+            summary = F.broadcast(with_key_prefix(per_slice, self._slice_key))
+            rows = rows.join(summary, same_key(self._slice_key), "left").withColumns(exact)
+            rows = rows.drop(*prefixed(self._slice_key), "_summary")
+        return rows.selectExpr(*self.original.columns, *self.time_windows, *self.row_windows)
 
     def storing_hot_rows(self, *columns: str) -> "Ordered":
         """Pick out the hot groups' rows once, ahead of several steps that need only ``columns`` of them."""
@@ -69,10 +93,10 @@ class Ordered:
     def running_sums(self, **values: Column) -> "Ordered":
         """Add each value's sum from the start of the group through the row."""
         so_far = self._in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        placed = self.placed.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
-        if self.hot is not None:
-            placed = self._inherit(placed, self.hot.withColumns(values), dict.fromkeys(values, SUM))
-        return replace(self, placed=placed)
+        return self._with_row_windows(
+            {name: F.sum(value).over(so_far) for name, value in values.items()},
+            lambda: self._inherited(self.hot.withColumns(values), dict.fromkeys(values, SUM)),
+        )
 
     def numbered(self, name: str) -> "Ordered":
         """Add the row's position in its group, from 1."""
@@ -81,40 +105,25 @@ class Ordered:
     def group_totals(self, **aggregates: Column) -> "Ordered":
         """Add aggregates over the row's whole group."""
         whole = self._in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        placed = self.placed.withColumns({name: total.over(whole) for name, total in aggregates.items()})
-        if self.hot is not None:
-            totals = F.struct(*(total.alias(name) for name, total in aggregates.items()))
-            per_group = self.hot.groupBy(*self.slices.keys).agg(
-                totals.alias("_totals"), F.collect_set(SLICE).alias(SLICE)
-            )
-            per_slice = per_group.withColumn(SLICE, F.explode(SLICE))
-            is_whole = F.isnull(SLICE)
-            exact = {name: F.when(is_whole, F.col(name)).otherwise(F.col("_totals")[name]) for name in aggregates}
-            placed = self._attach(placed, per_slice).withColumns(exact).drop("_totals")
-        return replace(self, placed=placed)
+        return self._with_row_windows(
+            {name: total.over(whole) for name, total in aggregates.items()}, lambda: self._whole_group(aggregates)
+        )
 
     def lags(self, **lags: tuple[str, int]) -> "Ordered":
         """Add values of earlier rows, each given as ``("column", rows back)``; null before the start."""
         in_order = self._in_order
-        local = {name: F.lag(column, back).over(in_order) for name, (column, back) in lags.items()}
-        if self.hot is None:
-            return replace(self, placed=self.placed.withColumns(local))
-
-        columns = sorted({column for column, _ in lags.values()})
-        before = self._rows_before_each_slice(columns, max(back for _, back in lags.values()))
-        exact = {
-            name: F.expr(f"IF(_nth > {back}, {name}, get(_before, {back} - _nth).{column})")
-            for name, (column, back) in lags.items()
-        }
-        placed = self.placed.withColumns(local | {"_nth": F.row_number().over(in_order)})
-        return replace(self, placed=self._attach(placed, before).withColumns(exact).drop("_nth", "_before"))
+        return self._with_row_windows(
+            {name: F.lag(column, back).over(in_order) for name, (column, back) in lags.items()}
+            | {"_nth": F.row_number().over(in_order)},
+            lambda: self._preceding(lags),
+        )
 
     def elapsed(self, **totals: Elapsed) -> "Ordered":
         """Add folds over the rows that are at least some age older. The first order column is the time.
 
         Every frame grows from the start of the group, so the work is linear; Spark would add up a sliding
-        frame anew for every row. Subtract two such totals for a trailing span. Plan the slices ``echoed``
-        by the ages, and make this the first step, since it adds rows before the shuffle.
+        frame anew for every row. Subtract two such totals for a trailing span. Ask for all of them in one
+        step, within slices that are ``echoed`` by the ages.
         """
         time = self.slices.order[0]
         by_time = self.slices.window.orderBy(time)
@@ -123,33 +132,29 @@ class Ordered:
             return total.fold.aggregate(value).over(by_time.rangeBetween(Window.unboundedPreceding, -total.age))
 
         if self.hot is None:
-            windows = {name: local(total, total.value) for name, total in totals.items()}
-            return replace(self, placed=self.placed.withColumns(windows))
+            return replace(self, time_windows={name: local(total, total.value) for name, total in totals.items()})
 
         # A row starts to count in the slice where it comes of age: through a stand-in, if that is not its
-        # own slice. Every later slice inherits it. At age 0, rows of one instant can precede their own slice.
+        # own slice. Every later slice inherits it, and at age 0 its own can be one of those.
         maturing = self._maturing(totals)
-        time_name = self.placed.select(time).columns[0]
-        stand_ins = maturing.where(F.col("_home") != F.col(SLICE)).withColumnRenamed("_time", time_name)
-        inherited = self.slices.begins_after(time)
+        stand_ins = maturing.where("_is_stand_in").withColumnRenamed("_time", self.original.select(time).columns[0])
+        is_inherited = self.slices.begins_after(time)
         values = {
-            name: total.value if total.age else F.when(inherited, None).otherwise(total.value)
+            name: total.value if total.age else F.when(is_inherited, None).otherwise(total.value)
             for name, total in totals.items()
         }
-        placed = (
-            self.placed.withColumns(values)
-            .unionByName(stand_ins, allowMissingColumns=True)
-            .withColumns({name: local(total, name) for name, total in totals.items()})
-            .where(F.isnull("_home"))
-            .drop("_home")
-        )
-        every_slice = maturing.withColumn("_each", F.explode(F.array_distinct(F.array(SLICE, "_home")))).select(
-            *self.slices.keys,
-            F.col("_each").alias(SLICE),
-            *(F.expr(f"IF(_each = {SLICE}, {name}, NULL) AS {name}") for name in totals),
+        in_every_slice = maturing.selectExpr(
+            "*", f"explode(IF(_is_stand_in, array({SLICE}, _home), array({SLICE}))) AS _each"
+        ).selectExpr(
+            *self.slices.keys, f"_each AS {SLICE}", *(f"IF(_each = {SLICE}, {name}, NULL) AS {name}" for name in totals)
         )
         folds = {name: total.fold for name, total in totals.items()}
-        return replace(self, placed=self._inherit(placed, every_slice, folds))
+        return replace(
+            self,
+            placed=self.placed.withColumns(values).unionByName(stand_ins.drop("_home"), allowMissingColumns=True),
+            time_windows={name: local(total, name) for name, total in totals.items()},
+            corrections=(*self.corrections, self._inherited(in_every_slice, folds)),
+        )
 
     @property
     def _slice_key(self) -> tuple[str, ...]:
@@ -162,50 +167,61 @@ class Ordered:
     def _earlier_slices(self, start: int = Window.unboundedPreceding) -> WindowSpec:
         return Window.partitionBy(*self.slices.keys).orderBy(SLICE).rowsBetween(start, -1)
 
-    def _attach(self, placed: DataFrame, per_slice: DataFrame) -> DataFrame:
-        """Left-join a table with at most a row per slice, whose size ``Slices`` bounds."""
-        key = self._slice_key
-        summary = F.broadcast(with_key_prefix(per_slice, key))
-        return placed.join(summary, same_key(key), "left").drop(*prefixed(key))
+    def _with_row_windows(self, windows: dict[str, Column], correction: Callable[[], _Correction]) -> "Ordered":
+        corrections = self.corrections if self.hot is None else (*self.corrections, correction())
+        return replace(self, row_windows=self.row_windows | windows, corrections=corrections)
 
-    def _inherit(self, placed: DataFrame, values: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+    def _inherited(self, values: DataFrame, folds: Mapping[str, Fold]) -> _Correction:
         """Merge into each slice's own folds the ``values`` that lie in the group's earlier slices."""
         folded = {name: fold.aggregate(name) for name, fold in folds.items()}
         per_slice = values.groupBy(*self._slice_key).agg(*(total.alias(name) for name, total in folded.items()))
         before = self._earlier_slices()
         earlier = F.struct(*(total.over(before).alias(name) for name, total in folded.items()))
-        merged = {name: fold.merge(F.col(f"_earlier.{name}"), F.col(name)) for name, fold in folds.items()}
-        inherited = per_slice.select(*self._slice_key, earlier.alias("_earlier"))
-        return self._attach(placed, inherited).withColumns(merged).drop("_earlier")
+        return _Correction(
+            per_slice.select(*self._slice_key, earlier.alias("_summary")),
+            {name: fold.merge(F.col(f"_summary.{name}"), F.col(name)) for name, fold in folds.items()},
+        )
 
-    def _rows_before_each_slice(self, columns: Sequence[str], depth: int) -> DataFrame:
-        """Per hot slice, ``columns`` of the ``depth`` rows that precede it, nearest first."""
+    def _whole_group(self, aggregates: Mapping[str, Column]) -> _Correction:
+        """Put a hot group's aggregates in the place of each slice's own."""
+        totals = F.struct(*(total.alias(name) for name, total in aggregates.items()))
+        per_group = self.hot.groupBy(*self.slices.keys).agg(totals.alias("_summary"), F.collect_set(SLICE).alias(SLICE))
+        return _Correction(
+            per_group.withColumn(SLICE, F.explode(SLICE)),
+            {name: F.expr(f"IF({SLICE} IS NULL, {name}, _summary.{name})") for name in aggregates},
+        )
+
+    def _preceding(self, lags: Mapping[str, tuple[str, int]]) -> _Correction:
+        """Give each slice's first rows their lags from the last rows before the slice, nearest first."""
+        depth = max(back for _, back in lags.values())
         from_end = self.slices.window.orderBy(*(column.desc() for column in self.slices.order))
-        entry = F.struct((-F.col(SLICE)).alias("_distance"), "_from_end", *columns)
+        entry = F.struct(-F.col(SLICE), "_from_end", *sorted({column for column, _ in lags.values()}))
         tails = (
             self.hot.withColumn("_from_end", F.row_number().over(from_end))
-            .where(F.col("_from_end") <= depth)
+            .where(f"_from_end <= {depth}")
             .groupBy(*self._slice_key)
             .agg(F.collect_list(entry).alias("tail"))
         )
         before = F.sort_array(F.flatten(F.collect_list("tail").over(self._earlier_slices(-depth))))
-        return tails.select(*self._slice_key, F.slice(before, 1, depth).alias("_before"))
+        return _Correction(
+            tails.select(*self._slice_key, F.slice(before, 1, depth).alias("_summary")),
+            {
+                name: F.expr(f"IF(_nth > {back}, {name}, get(_summary, {back} - _nth).{column})")
+                for name, (column, back) in lags.items()
+            },
+        )
 
     def _maturing(self, totals: Mapping[str, Elapsed]) -> DataFrame:
         """The hot rows' values, folded by own slice (``_home``) and the slice in which they come of age.
 
-        Where those differ, the values stay apart by their ``_time``.
+        Where those differ, ``_is_stand_in`` is true and the values stay apart by their ``_time``.
         """
-        time, age = self.slices.order[0], F.col("_age")
+        time, age, moves = self.slices.order[0], F.col("_age"), F.expr(f"_home != {SLICE}")
         ages = F.lit(sorted({total.age for total in totals.values()}))
         aged = self.hot.withColumnRenamed(SLICE, "_home").withColumn("_age", F.explode(ages))
+        folded = [each.fold.aggregate(F.when(age == each.age, each.value)).alias(name) for name, each in totals.items()]
         return (
             self.slices.assign(aged, at=time + age)
-            .groupBy(*self._slice_key, "_home", F.when(F.col("_home") != F.col(SLICE), time).alias("_time"))
-            .agg(
-                *(
-                    total.fold.aggregate(F.when(age == total.age, total.value)).alias(name)
-                    for name, total in totals.items()
-                )
-            )
+            .groupBy(*self._slice_key, "_home", F.when(moves, time).alias("_time"))
+            .agg(F.bool_or(moves).alias("_is_stand_in"), *folded)
         )

@@ -9,6 +9,7 @@ from cardsentry.operators import runs
 from cardsentry.operators.features import timeline
 from cardsentry.operators.joins import with_customer_columns
 from cardsentry.operators.ordered import MAX, SUM, Elapsed
+from cardsentry.operators.slices import Slices
 from cardsentry.sources.scratch import materialize
 
 # The longest gaps, in microseconds, that continue a burst, continue an episode, or follow up a probe.
@@ -80,7 +81,7 @@ def fraud_episodes(mart: DataFrame, max_gap: int = EPISODE_GAP) -> DataFrame:
 
 
 def card_testing_followups(
-    clean: DataFrame, customers: DataFrame, span: int = FOLLOW_UP_SPAN, resembles: DataFrame | None = None
+    clean: DataFrame, customers: DataFrame, span: int = FOLLOW_UP_SPAN, busy: Slices | None = None
 ) -> DataFrame:
     """Unusually large charges that come within ``span`` after a tiny test charge on the same customer.
 
@@ -90,7 +91,7 @@ def card_testing_followups(
     is_large = (amount > 100 * MICRO_DOLLARS[1]) & (amount >= OUTLIER_MULTIPLES[0] * F.col("usual_cents"))
     charges = clean.select("transaction_id", "customer_id", "transaction_dt", "transaction_amt", "is_fraud")
     suspects = materialize(
-        with_customer_columns(charges, _usual_spend(customers), resembles)
+        with_customer_columns(charges, _usual_spend(customers), busy)
         .withColumn("is_probe", _is_micro(amount))
         .where(F.col("is_probe") | is_large)
     )
@@ -112,7 +113,7 @@ def card_testing_followups(
     return followups.where("n_probes > 0")
 
 
-def amount_pattern_recall(mart: DataFrame, customers: DataFrame, resembles: DataFrame | None = None) -> DataFrame:
+def amount_pattern_recall(mart: DataFrame, customers: DataFrame, busy: Slices | None = None) -> DataFrame:
     """How the amount patterns divide each class, and how often each pattern is flagged."""
     amount, usual = cents(F.col("transaction_amt")), F.col("usual_cents")
     pattern = (
@@ -123,7 +124,7 @@ def amount_pattern_recall(mart: DataFrame, customers: DataFrame, resembles: Data
         .otherwise("other")
     )
     return (
-        with_customer_columns(mart, _usual_spend(customers), resembles)
+        with_customer_columns(mart, _usual_spend(customers), busy)
         .groupBy("is_fraud", pattern.alias("pattern"))
         .agg(F.count("*").alias("n"), F.sum("lr_flagged").alias("n_flagged"))
         .selectExpr("*", "n / sum(n) OVER (PARTITION BY is_fraud) AS class_share", "n_flagged / n AS flag_rate")

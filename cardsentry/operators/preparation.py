@@ -168,9 +168,27 @@ class Scaling:
         )
         return Scaling(encoding, [self.centers[index] for index in kept], [self.scales[index] for index in kept])
 
-    def vector(self, centred: bool = True) -> Column:
-        """The scaled inputs as an array of doubles. Without centring, the zeros stay zeros."""
-        figures = iter(zip(self.centers if centred else [0.0] * len(self.scales), self.scales))
+    def sparse_vector(self) -> Column:
+        """The inputs divided by their scales but not centred, as the struct that stores an MLlib sparse vector."""
+        encoding, first = self.encoding, len(self.encoding.numeric)
+        indices = [F.lit(index) for index in range(first)]
+        values = [number / scale for number, scale in zip(encoding.numbers(), self.scales)]
+        for column, levels in encoding.levels.items():
+            if levels:
+                number, scales = level_number(column, levels), self.scales[first : first + len(levels)]
+                indices.append(first + F.greatest(number - 1, F.lit(0)))
+                values.append(F.get(array_literal([0.0, *(1 / scale for scale in scales)], DOUBLE), number))
+                first += len(levels)
+        return F.struct(
+            F.lit(0).cast("tinyint").alias("type"),
+            F.lit(len(self.scales)).alias("size"),
+            F.array(*indices).alias("indices"),
+            F.array(*values).alias("values"),
+        )
+
+    def vector(self) -> Column:
+        """The centred and scaled inputs as an array of doubles."""
+        figures = iter(zip(self.centers, self.scales))
         blocks = [F.array(*((x - center) / scale for x, (center, scale) in zip(self.encoding.numbers(), figures)))]
         for column, levels in self.encoding.levels.items():
             own = list(islice(figures, len(levels)))

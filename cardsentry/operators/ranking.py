@@ -6,17 +6,19 @@ These functions read their input a few times, so give them a stored table or a c
 import math
 from collections.abc import Iterable, Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.functions.literals import array_literal, value_by_label
 from cardsentry.operators.slices import SLICE, Slices
+from cardsentry.schemas import LONG
 
 
-def values_at(
-    rows: DataFrame, order: Sequence[Column], ranks: Iterable[int], n_rows: int | None = None
-) -> dict[int, tuple]:
-    """The values of ``order`` at each of ``ranks``, counted from 1 in ascending order, repeats kept.
+def values_at(rows: DataFrame, order: Sequence[Column], ranks: Iterable[int], n_rows: int) -> dict[int, tuple]:
+    """The values of ``order`` at each of ``ranks``, from 1 through ``n_rows`` in ascending order, repeats kept.
 
     Counting the rows of every slice shows which slices hold the ranks, and only those are shuffled.
     Repeated values are counted before that shuffle, so a very common one costs nothing.
@@ -24,27 +26,23 @@ def values_at(
     ranks = sorted(set(ranks))
     if not ranks:
         return {}
+    if ranks[0] < 1 or ranks[-1] > n_rows:
+        raise ValueError(f"ranks must lie from 1 through {n_rows}")
     names = [f"value{index}" for index in range(len(order))]
     values = rows.select(*(column.alias(name) for column, name in zip(order, names)))
-    placed = Slices.plan(values, [], names, n_rows=n_rows).assign(values).fillna(0, [SLICE])
+    slices = Slices.plan(values, [], names, n_rows=n_rows)
+    rows_before = {0: 0}
+    if slices.cuts:
+        rows_before = _slices_holding(ranks, slices.assign(values).groupBy(SLICE).count().collect())
+        values = values.where(reduce(or_, map(slices.holds, rows_before)))
 
-    rows_before, passed = {}, 0
-    for number, size in sorted(placed.groupBy(SLICE).count().collect()):
-        if any(passed < rank <= passed + size for rank in ranks):
-            rows_before[number] = passed
-        passed += size
-    if ranks[0] < 1 or ranks[-1] > passed:
-        raise ValueError(f"ranks must lie from 1 through {passed}")
-
-    offset = F.create_map(*(F.lit(part) for entry in rows_before.items() for part in entry))[F.col(SLICE)]
     so_far = Window.partitionBy(SLICE).orderBy(*names).rowsBetween(Window.unboundedPreceding, 0)
     last_rank = F.col("last_rank")
-    held = F.filter(F.lit(ranks), lambda rank: rank.between(last_rank - F.col("count") + 1, last_rank))
+    held = F.filter(array_literal(ranks, LONG), lambda rank: rank.between(last_rank - F.col("count") + 1, last_rank))
     found = (
-        placed.where(F.col(SLICE).isin(list(rows_before)))
-        .groupBy(SLICE, *names)
-        .count()
-        .withColumn("last_rank", offset + F.sum("count").over(so_far))
+        slices.assign(values.groupBy(*names).count())
+        .fillna(0, [SLICE])
+        .withColumn("last_rank", value_by_label(SLICE, rows_before, "long") + F.sum("count").over(so_far))
         .select(F.explode(held), *names)
     )
     return {rank: tuple(value) for rank, *value in found.collect()}
@@ -80,3 +78,13 @@ def quantiles(rows: DataFrame, column: str, shares: Sequence[Fraction]) -> list[
         found[below][0] + float(position - below) * (found[above][0] - found[below][0])
         for position, (below, above) in zip(positions, neighbours)
     ]
+
+
+def _slices_holding(ranks: Sequence[int], sizes: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """The slices that hold any of ``ranks``, each with the number of rows before it."""
+    rows_before, passed = {}, 0
+    for number, size in sorted(sizes):
+        if any(passed < rank <= passed + size for rank in ranks):
+            rows_before[number] = passed
+        passed += size
+    return rows_before

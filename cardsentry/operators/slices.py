@@ -88,18 +88,25 @@ class Slices:
         echoes = [(*cut[:at], cut[at] + offset, *cut[at + 1 :]) for offset in offsets for cut in self.cuts]
         return replace(self, cuts=_ascending([*self.cuts, *echoes]))
 
-    def assign(self, rows: DataFrame, name: str = SLICE, at: Column | None = None) -> DataFrame:
-        """Add each row's slice. With ``at``, add the first slice that can hold that value of ``order[0]``.
+    def assign(self, rows: DataFrame, at: Column | None = None) -> DataFrame:
+        """Add each row's ``SLICE``. With ``at``, add the first slice that can hold that value of ``order[0]``.
 
-        This is a binary search with one projection per level, so it stays inside generated code.
+        This is a binary search with one projection per level, so it stays inside generated code. Catalyst
+        would copy all levels into a filter on the result; filter with ``holds`` instead.
         """
         if not self.cuts:
-            return rows.withColumn(name, F.lit(None).cast("int"))
-        position, node = self._position_at(at), F.col(name)
-        rows = rows.withColumn(name, F.when(self.is_hot, 0))
-        for cuts in self._search_levels:
-            rows = rows.withColumn(name, node * 2 + flag(F.get(cuts, node) < position))
-        return rows
+            return rows.withColumn(SLICE, F.lit(None).cast("int"))
+        rows = rows.withColumns({SLICE: F.when(self.is_hot, 0), "_position": F.when(self.is_hot, self._position_at(at))})
+        for descend in self._search_levels:
+            rows = rows.withColumn(SLICE, descend)
+        return rows.drop("_position")
+
+    def holds(self, number: int) -> Column:
+        """Whether a row of a hot group falls into the slice of that number."""
+        bounds = self._literal(self.cuts[max(number - 1, 0) : number + 1])
+        position = self._position_at(None)
+        after_start = position > F.get(bounds, 0) if number > 0 else F.lit(True)
+        return after_start & (position <= F.element_at(bounds, -1) if number < len(self.cuts) else True)
 
     def begins_after(self, value: Column) -> Column:
         """Whether slices before a row's own can hold rows with this ``value`` of ``order[0]``."""
@@ -123,7 +130,9 @@ class Slices:
     @cached_property
     def _search_levels(self) -> list[Column]:
         strides = [1 << level for level in reversed(range(len(self.cuts).bit_length()))]
-        return [self._literal(self.cuts[stride - 1 :: 2 * stride]) for stride in strides]
+        levels = (self._literal(self.cuts[stride - 1 :: 2 * stride]) for stride in strides)
+        doubled, position = F.col(SLICE) * 2, F.col("_position")
+        return [doubled + flag(F.get(cuts, SLICE) < position) for cuts in levels]
 
     def _literal(self, cuts: Sequence[tuple]) -> Column:
         return array_literal([dict(zip(self.position_type.names, cut)) for cut in cuts], self.position_type)

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from cardsentry import tables
+from cardsentry.operators.features import busy_customers
 from cardsentry.operators.logistic import Model
 from cardsentry.operators.mart import mart_from_clean, needs_only_velocity
 from cardsentry.operators.quality import clean_rows
@@ -26,4 +27,5 @@ def backfill_month(warehouse: Warehouse, staged: DataFrame, period: str, model:
             f" AND transaction_dt < TIMESTAMP_NTZ '{next_month}'"
         )
         clean, staged = clean.where(needed), staged.where(needed)
-    return warehouse.replace_period(tables.MART, f"{first_day:%Y_%m}", mart_from_clean(clean, model, staged))
+    mart = mart_from_clean(clean, model, busy_customers(staged))
+    return warehouse.replace_period(tables.MART, f"{first_day:%Y_%m}", mart)

@@ -10,6 +10,7 @@ from cardsentry.errors import ReconciliationError
 from cardsentry.operators import audits, quality
 from cardsentry.operators.features import class_separation, feature_table
 from cardsentry.operators.mart import SCORE, mart_summary
+from cardsentry.operators.slices import Slices
 from cardsentry.session import side_by_side
 from cardsentry.sources.small import log_report
 from cardsentry.sources.warehouse import Warehouse
@@ -46,9 +47,9 @@ def run_gate(warehouse: Warehouse, staged: DataFrame) -> tuple[DataFrame, DataFr
     return clean, quarantine
 
 
-def store_features(warehouse: Warehouse, clean: DataFrame, resembles: DataFrame | None = None) -> DataFrame:
+def store_features(warehouse: Warehouse, clean: DataFrame, busy: Slices | None = None) -> DataFrame:
     """Replace the feature table with that of ``clean`` rows, and report its means per class."""
-    features = warehouse.replace(tables.FEATURES, feature_table(clean, resembles))
+    features = warehouse.replace(tables.FEATURES, feature_table(clean, busy))
     log_report(log, "feature means", class_separation(features))
     return features
 

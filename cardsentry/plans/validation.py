@@ -20,6 +20,7 @@ from cardsentry.operators.mart import SCORE
 from cardsentry.operators.metrics import average_precision
 from cardsentry.operators.preparation import CATEGORICAL_INPUTS, Encoding
 from cardsentry.operators.ranking import among_first
+from cardsentry.operators.slices import Slices
 from cardsentry.operators.splits import class_sizes, stratified_folds
 from cardsentry.plans.evaluation import ranking_quality
 from cardsentry.plans.training import Examples, store_model_columns
@@ -40,9 +41,9 @@ ABLATIONS = {
 }
 
 
-def out_of_time_backtest(clean: DataFrame, resembles: DataFrame | None = None) -> DataFrame:
+def out_of_time_backtest(clean: DataFrame, busy: Slices | None = None) -> DataFrame:
     """Per month, the quality of a model that saw only earlier months and only each row's own past."""
-    features = with_features(clean, (*VELOCITY_SPANS, GAP, ROLLING_AVERAGE, "zscore"), resembles)
+    features = with_features(clean, (*VELOCITY_SPANS, GAP, ROLLING_AVERAGE, "zscore"), busy)
     features = features.withColumnRenamed("zscore", ZSCORE).withColumn("test_month", month_label("transaction_dt"))
     rows = Examples.of(store_model_columns(features, ["test_month"])).rows
 

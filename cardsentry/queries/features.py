@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.operators import features, preparation, splits
-from cardsentry.operators.quality import clean_rows
 from cardsentry.plans import layers
 from cardsentry.queries import upstream
 from cardsentry.sources.inputs import DELIVERIES, TRANSACTIONS
@@ -13,8 +12,8 @@ from cardsentry.sources.scratch import materialize, scratch_path
 
 def build_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the feature table: velocity, recency and spending features and two risk flags per clean row."""
-    staged = TRANSACTIONS.read(spark, source_dir)
-    return layers.store_features(upstream.new_warehouse(spark), clean_rows(staged), resembles=staged)
+    clean, busy = upstream.clean_and_busy(TRANSACTIONS.read(spark, source_dir))
+    return layers.store_features(upstream.new_warehouse(spark), clean, busy)
 
 
 def class_separation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,8 +23,8 @@ def class_separation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def point_in_time_zscore(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each amount measured against only the customer's past."""
-    staged = TRANSACTIONS.read(spark, source_dir)
-    measured = features.with_history(clean_rows(staged), features.POINT_IN_TIME, resembles=staged)
+    clean, busy = upstream.clean_and_busy(TRANSACTIONS.read(spark, source_dir))
+    measured = features.with_history(clean, features.POINT_IN_TIME, busy)
     return measured.select("transaction_id", "customer_id", *features.POINT_IN_TIME)
 
 

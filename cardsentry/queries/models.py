@@ -8,7 +8,6 @@ from cardsentry.operators.features import feature_table
 from cardsentry.operators.forest import IsolationForest
 from cardsentry.operators.mart import SCORE, mart_from_features, with_scores
 from cardsentry.operators.preparation import report_left_out
-from cardsentry.operators.quality import clean_rows
 from cardsentry.plans import evaluation, layers, training, validation
 from cardsentry.plans.refresh import Site
 from cardsentry.queries import upstream
@@ -77,8 +76,7 @@ def score_with_saved_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def out_of_time_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Retrain month by month and test on the following month, for figures free of look-ahead."""
-    staged = TRANSACTIONS.read(spark, source_dir)
-    return validation.out_of_time_backtest(clean_rows(staged), resembles=staged)
+    return validation.out_of_time_backtest(*upstream.clean_and_busy(TRANSACTIONS.read(spark, source_dir)))
 
 
 def out_of_fold_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,8 +103,7 @@ def _saved_forest(spark: SparkSession, examples: training.Examples) -> Isolation
 def _new_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Features of the ids that only the deliveries have, computed over history and deliveries together."""
     history, delivered = TRANSACTIONS.read(spark, source_dir), DELIVERIES.read(spark, source_dir).drop("delivered_at")
-    staged = history.union(delivered)
     old_ids, delivered_ids = (rows.select("transaction_id").distinct() for rows in (history, delivered))
     new_ids = materialize(delivered_ids.join(old_ids, "transaction_id", "left_anti"))
-    features = feature_table(clean_rows(staged), resembles=staged).join(new_ids, "transaction_id", "left_semi")
-    return training.store_model_columns(features, ["customer_id"])
+    features = feature_table(*upstream.clean_and_busy(history.union(delivered)))
+    return training.store_model_columns(features.join(new_ids, "transaction_id", "left_semi"), ["customer_id"])

@@ -45,8 +45,8 @@ def duplicate_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Proof, per day, that rows and money add up from staging through the quarantine to the mart."""
     staged = TRANSACTIONS.read(spark, source_dir)
-    gated = quality.gate(staged)
-    mart = mart_from_clean(quality.passed(gated), upstream.HOUSE_SCORECARD, resembles=staged)
+    gated, busy = upstream.gated_and_busy(staged)
+    mart = mart_from_clean(quality.passed(gated), upstream.HOUSE_SCORECARD, busy)
     return audits.reconcile_layers(staged, quality.quarantined(gated), mart)
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry import tables
 from cardsentry.operators import access, dashboards, mart, patterns
-from cardsentry.operators.quality import clean_rows
 from cardsentry.plans import layers
 from cardsentry.queries import upstream
 from cardsentry.sources.csv_export import export_csv, read_export
@@ -81,11 +80,12 @@ def fraud_episode_catch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def card_testing_followups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unusually large charges within an hour after a tiny test charge."""
-    staged = TRANSACTIONS.read(spark, source_dir)
-    return patterns.card_testing_followups(clean_rows(staged), CUSTOMERS.read(spark, source_dir), resembles=staged)
+    clean, busy = upstream.clean_and_busy(TRANSACTIONS.read(spark, source_dir))
+    return patterns.card_testing_followups(clean, CUSTOMERS.read(spark, source_dir), busy=busy)
 
 
 def amount_pattern_recall(spark: SparkSession, source_dir: str) -> DataFrame:
     """How micro, round and outlier amounts divide between the classes, and how often each is flagged."""
-    customers, staged = CUSTOMERS.read(spark, source_dir), TRANSACTIONS.read(spark, source_dir)
-    return patterns.amount_pattern_recall(upstream.mart(spark, source_dir), customers, resembles=staged)
+    clean, busy = upstream.clean_and_busy(TRANSACTIONS.read(spark, source_dir))
+    scored = mart.mart_from_clean(clean, upstream.HOUSE_SCORECARD, busy)
+    return patterns.amount_pattern_recall(scored, CUSTOMERS.read(spark, source_dir), busy)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry import tables
 from cardsentry.operators import quality
-from cardsentry.operators.features import feature_table
+from cardsentry.operators.features import busy_customers, feature_table
 from cardsentry.operators.logistic import Scorecard
 from cardsentry.operators.mart import mart_from_clean, scored
+from cardsentry.operators.slices import Slices
 from cardsentry.plans.training import Examples, store_model_columns
 from cardsentry.session import side_by_side
 from cardsentry.sources import inputs
@@ -38,6 +39,16 @@ def clean(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.clean_rows(inputs.TRANSACTIONS.read(spark, source_dir))
 
 
+def clean_and_busy(staged: DataFrame) -> tuple[DataFrame, Slices]:
+    """The clean ones of some staged rows, and the slices for their busy customers."""
+    return tuple(side_by_side(staged.sparkSession, [partial(quality.clean_rows, staged), partial(busy_customers, staged)]))
+
+
+def gated_and_busy(staged: DataFrame) -> tuple[DataFrame, Slices]:
+    """Some staged rows with their failure reasons, and the slices for their busy customers."""
+    return tuple(side_by_side(staged.sparkSession, [partial(quality.gate, staged), partial(busy_customers, staged)]))
+
+
 def quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history's quarantined rows."""
     return quality.quarantined(quality.gate(inputs.TRANSACTIONS.read(spark, source_dir)))
@@ -45,8 +56,7 @@ def quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history's feature table."""
-    staged = inputs.TRANSACTIONS.read(spark, source_dir)
-    return feature_table(quality.clean_rows(staged), resembles=staged)
+    return feature_table(*clean_and_busy(inputs.TRANSACTIONS.read(spark, source_dir)))
 
 
 def examples(spark: SparkSession, source_dir: str) -> Examples:
@@ -56,8 +66,8 @@ def examples(spark: SparkSession, source_dir: str) -> Examples:
 
 def mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history's mart under the house scorecard."""
-    staged = inputs.TRANSACTIONS.read(spark, source_dir)
-    return mart_from_clean(quality.clean_rows(staged), HOUSE_SCORECARD, resembles=staged)
+    passed, busy = clean_and_busy(inputs.TRANSACTIONS.read(spark, source_dir))
+    return mart_from_clean(passed, HOUSE_SCORECARD, busy)
 
 
 def scored_mart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,15 +78,15 @@ def scored_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 def stored_history(spark: SparkSession, source_dir: str, *layers: Table) -> Warehouse:
     """A new warehouse that holds these ``layers`` of the history, the mart under the house scorecard."""
     staged = inputs.TRANSACTIONS.read(spark, source_dir)
-    gated = quality.gate(staged)
+    gated, busy = gated_and_busy(staged)
     passed = quality.passed(gated)
     contents = {
         tables.STAGED_TRANSACTIONS: lambda: staged,
         tables.STAGED_CUSTOMERS: lambda: inputs.CUSTOMERS.read(spark, source_dir),
         tables.CLEAN: lambda: passed,
         tables.QUARANTINE: lambda: quality.quarantined(gated),
-        tables.FEATURES: lambda: feature_table(passed, resembles=staged),
-        tables.MART: lambda: mart_from_clean(passed, HOUSE_SCORECARD, resembles=staged),
+        tables.FEATURES: lambda: feature_table(passed, busy),
+        tables.MART: lambda: mart_from_clean(passed, HOUSE_SCORECARD, busy),
     }
     warehouse = new_warehouse(spark)
 

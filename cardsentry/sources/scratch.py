@@ -11,6 +11,7 @@ from threading import Lock
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cardsentry.errors import CardSentryError
 from cardsentry.sources.files import Folder
@@ -29,8 +30,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scope.get() or _process_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for several readers, and read them back.
+def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Compute ``rows`` once, for several readers, and read them back, as ``schema`` if one is given.
 
     Unlike a cache, the Parquet copy survives lost executors, lets each reader prune columns, and tells
     Catalyst its true size, so that it is broadcast only if it really is small.
@@ -38,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(schema or rows.schema).parquet(path)
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsentry import schemas
 from cardsentry.errors import CardSentryError
 from cardsentry.functions.clock import epoch_micros
-from cardsentry.operators.features import VELOCITY_SPANS, timeline, trailing_totals, with_risk_flags
+from cardsentry.operators.features import VELOCITY_SPANS, busy_customers, timeline, trailing_totals, with_risk_flags
 from cardsentry.operators.logistic import Model
 from cardsentry.operators.mart import SCORE, needs_only_velocity, with_scores
 from cardsentry.operators.ordered import Ordered
@@ -78,7 +78,8 @@ def velocity_on_arrival(accepted: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
     totals, spans = trailing_totals(F.col("weight"))
-    blocks = timeline(entries, {total.age for total in totals.values()}, keys=("customer_id", "level", "block"))
+    busy = busy_customers(entries, keys=("customer_id", "level", "block"))
+    blocks = timeline(entries, {total.age for total in totals.values()}, busy)
     velocity = (
         blocks.elapsed(**totals)
         .rows.where("weight = 0")
