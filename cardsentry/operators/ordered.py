@@ -70,9 +70,10 @@ class Ordered:
     def rows(self) -> DataFrame:
         """The original rows with the columns of all steps."""
         rows = self.placed
-        if self.time_windows and self.row_windows:
+        if self.time_windows and self.row_windows and self.slices.keys:
             # Sorting by the full order up front spares the row windows a second sort.
-            rows = rows.repartition(*self._slice_key).sortWithinPartitions(*self._slice_key, *self.slices.order)
+            group = self.slices.keys if self.hot is None else self._slice_key
+            rows = rows.repartition(*group).sortWithinPartitions(*group, *self.slices.order)
         if self.time_windows:
             rows = rows.withColumns(self.time_windows)
             rows = rows if self.hot is None else rows.where("_is_stand_in IS NULL")

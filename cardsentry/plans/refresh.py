@@ -107,8 +107,7 @@ class Refresh:
         raw, warehouse = self.site.raw, self.site.warehouse
         profile = layers.stage(warehouse, raw.read(raw_zone.TRANSACTIONS), raw.read(raw_zone.CUSTOMERS))
         log_report(log, "staging", profile)
-        delivered = raw.read(raw_zone.DELIVERIES).select("delivered_at").dropna().distinct()
-        warehouse.replace(tables.APPLIED_DELIVERIES, delivered)
+        warehouse.replace(tables.APPLIED_DELIVERIES, raw.delivery_times())
 
     def gate(self) -> None:
         """Replace the clean and quarantine tables."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsentry import schemas
 from cardsentry.errors import AlreadyLandedError, MissingDataError
 from cardsentry.functions.numbers import WIDE_INTEGER
+from cardsentry.sources.scratch import materialize
 from cardsentry.sources.small import small_frame
 from cardsentry.sources.warehouse import Change, Table, Warehouse
 
@@ -37,11 +38,10 @@ class RawZone:
         dropped, so they fail the load; late rows belong in a delivery.
         """
         self.store.create(dataset)
-        landed = self.periods(dataset)
-        if landed:
+        if self.periods(dataset):
             offered = _fingerprints(dataset, rows)
-            again = sorted(set(offered) & set(landed))
-            stored = _fingerprints(dataset, self.store.read(dataset, period="{" + ",".join(again) + "}"))
+            stored = _fingerprints(dataset, self.history() if dataset == TRANSACTIONS else self.read(dataset))
+            again = sorted(set(offered) & set(stored))
             differing = [period for period in again if offered[period] != stored[period]]
             if differing:
                 raise AlreadyLandedError(f"{dataset.name} of {', '.join(differing)} were landed with other rows")
@@ -51,6 +51,20 @@ class RawZone:
             rows = rows.where(~dataset.period().isin(again))
         self.store.commit([Change(dataset, rows)], label=dataset.name)
 
+    def land_deliveries(self, deliveries: DataFrame) -> None:
+        """Add the deliveries that are not landed yet to their rows' month folders, as new files."""
+        self.store.create(DELIVERIES)
+        pending = deliveries.join(materialize(self.delivery_times()), "delivered_at", "left_anti")
+        self.store.commit([Change(DELIVERIES, pending)], label="deliveries")
+
+    def history(self) -> DataFrame:
+        """The transactions that were landed in bulk, not delivered later."""
+        return self.read(DELIVERIES).where("delivered_at IS NULL").drop("delivered_at")
+
+    def delivery_times(self) -> DataFrame:
+        """The ``delivered_at`` of every landed delivery."""
+        return self.read(DELIVERIES).where("delivered_at IS NOT NULL").select("delivered_at").distinct()
+
     def periods(self, dataset: Table) -> list[str]:
         """The landed periods of a dataset, earliest first."""
         return sorted({folder.split("/")[0].removeprefix("period=") for folder in self.store.folders(dataset)})

@@ -58,9 +58,12 @@ class Feed:
 
         def apply(batch: DataFrame, number: int) -> None:
             label = f"{job}-{number}"
-            if not warehouse.has_committed(label):
-                with scratch_scope(warehouse.spark):
-                    warehouse.commit(changes_for(batch), label)
+            if warehouse.has_committed(label):
+                # A streaming aggregate saves its state only while its output is read.
+                batch.write.format("noop").mode("append").save()
+                return
+            with scratch_scope(warehouse.spark):
+                warehouse.commit(changes_for(batch), label)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
