@@ -106,7 +106,7 @@ def disclose(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the data of the customers who asked for access."""
     site, requests = Site(spark, args.site), read_checked(spark, args.requests, schemas.PRIVACY_REQUESTS)
     held = (site.warehouse.read(table) for table in (tables.MART, tables.QUARANTINE, tables.STAGED_CUSTOMERS))
-    governance.export_subject_data(*held, requests, site.export_dir)
+    governance.export_subject_data(*held, governance.access_requesters(requests), site.export_dir)
 
 
 def erase(spark: SparkSession, args: argparse.Namespace) -> None:

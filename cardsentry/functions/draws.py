@@ -4,6 +4,7 @@ A draw is a hash of a seed, the draw's name and the row's identity. Unlike ``F.r
 on partitioning or row order, so a retried task, another cluster or reshuffled files give the same values.
 """
 
+import hashlib
 import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -25,7 +26,8 @@ class Draws:
 
     def bits(self, name: str) -> Column:
         """A uniform 64-bit integer."""
-        return F.xxhash64(F.lit(f"{self._seed}/{name}"), *self._identity)
+        salt = hashlib.blake2b(f"{self._seed}/{name}".encode(), digest_size=8).digest()
+        return F.xxhash64(F.lit(int.from_bytes(salt, signed=True)), *self._identity)
 
     def fraction(self, name: str) -> Column:
         """Uniform, strictly between 0 and 1."""

@@ -21,7 +21,6 @@ from cardsentry.functions.draws import DEFAULT_SEED, Draws
 from cardsentry.operators import isolation_trees
 from cardsentry.operators.preparation import Scaling
 from cardsentry.operators.ranking import quantiles
-from cardsentry.operators.splits import class_sizes
 from cardsentry.schemas import DOUBLE, INT, record
 from cardsentry.sources.scratch import materialize
 from cardsentry.sources.small import collect_small
@@ -92,23 +91,24 @@ def fit_isolation_forest(
 
 def anomaly_cutoff(training: DataFrame, contamination: Fraction | None = None) -> float:
     """The ``anomaly_score`` above which that share of the training rows lies; by default their fraud rate."""
+    n_rows = None
     if contamination is None:
-        sizes = class_sizes(training)
-        contamination = Fraction(sizes.get(1, 0), sum(sizes.values()))
-    return quantiles(training, "anomaly_score", [1 - contamination])[0]
+        n_rows, n_fraud = training.selectExpr("count(*)", "count_if(is_fraud = 1)").first()
+        contamination = Fraction(n_fraud, n_rows)
+    return quantiles(training, "anomaly_score", [1 - contamination], n_rows)[0]
 
 
 def _candidates(rows: DataFrame, n_rows: int, n_trees: int, sample_size: int, seed: int) -> DataFrame:
-    """Per tree, the rows with its lowest draws: a uniform sample, with ten standard deviations to spare.
+    """Per tree, a uniform subset that holds its sample with ten standard deviations to spare.
 
-    The trees draw from a uniform pool as large as all their samples together, so that the work after the
-    scan does not grow with the table.
+    Rows are dealt at random into as many such subsets as they can fill. A large table fills more than there
+    are trees, so most of its rows go no further than the scan; a small one is dealt several times over.
     """
-    wanted = sample_size + 10 * math.sqrt(sample_size) + 100
-    pool_size = min(n_rows, max(n_trees * sample_size, wanted))
-    pool = rows.where(Draws(seed, "transaction_id").fraction("forest pool") < pool_size / n_rows)
+    per_deal = max(1, int(n_rows / (sample_size + 10 * math.sqrt(sample_size) + 100)))
+    draws = Draws(seed, "transaction_id", "deal")
     return (
-        pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-        .withColumn("draw", Draws(seed, "transaction_id", "tree_id").fraction("tree sample"))
-        .where(F.col("draw") < wanted / pool_size)
+        rows.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit((n_trees - 1) // per_deal))))
+        .withColumn("tree_id", F.col("deal") * per_deal + draws.integer("tree", 0, per_deal - 1))
+        .where(F.col("tree_id") < n_trees)
+        .withColumn("draw", draws.bits("sample"))
     )

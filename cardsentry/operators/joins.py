@@ -1,21 +1,46 @@
-"""Looking up customer attributes without sending a busy customer's rows to a single task."""
+"""Joining a large table to a list of keys without sending all rows of a hot key to one task."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.operators.features import busy_customers
+from cardsentry.functions.keys import prefixed, same_key, with_key_prefix
 from cardsentry.operators.slices import Slices
 
+# Stored Parquet is broadcast up to this size: a few million keys.
+MAX_BROADCAST_SETTING = "spark.cardsentry.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 24 * 1024 * 1024
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether Catalyst's size of ``stored`` rows, which is that of their files, allows a broadcast."""
+    limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
 
-def with_customer_columns(rows: DataFrame, customers: DataFrame, busy: Slices | None = None) -> DataFrame:
-    """Left-join transactions to a table with one row per customer, which may be too large to broadcast.
+def join_keys(
+    rows: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    how: str,
+    *,
+    condition: Column | bool = True,
+    hot: Slices | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``stored`` table with few rows per ``key``: inner, left, semi or anti. Nulls match.
 
-    The transactions of ``busy`` customers are salted, and only their customer rows are repeated per salt.
+    A small table is broadcast. Otherwise the rows of ``hot`` keys, sampled unless given, are salted by the
+    partition they come from, and only those keys' stored rows are repeated per salt.
     """
-    busy = busy or busy_customers(rows)
-    if not busy.cuts:
-        return rows.join(customers, "customer_id", "left")
-    n_salts = F.when(busy.is_hot, busy.most_per_group).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash("transaction_id"), n_salts))
-    repeated = customers.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, ["customer_id", "_salt"], "left").drop("_salt")
+    is_small = fits_broadcast(stored)
+    if not is_small:
+        hot = hot or Slices.plan(rows, key, [F.monotonically_increasing_id()])
+        if hot.cuts:
+            n_salts = F.when(hot.is_hot, hot.most_per_group).otherwise(1)
+            rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
+            stored = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+            key = [*key, "_salt"]
+    other = with_key_prefix(stored, key)
+    joined = rows.join(F.broadcast(other) if is_small else other, same_key(key) & condition, how)
+    return joined.drop(*prefixed(key), "_salt")

@@ -7,7 +7,7 @@ from cardsentry.functions.clock import HOUR, MINUTE
 from cardsentry.functions.numbers import cents, flag, sum_or_zero, total_dollars
 from cardsentry.operators import runs
 from cardsentry.operators.features import timeline
-from cardsentry.operators.joins import with_customer_columns
+from cardsentry.operators.joins import join_keys
 from cardsentry.operators.ordered import MAX, SUM, Elapsed
 from cardsentry.operators.slices import Slices
 from cardsentry.sources.scratch import materialize
@@ -61,7 +61,7 @@ def fraud_episodes(mart: DataFrame, max_gap: int = EPISODE_GAP) -> DataFrame:
     )
     amount, is_missed = F.col("transaction_amt"), F.isnull("alert") | (moment < F.col("alert"))
     episodes = (
-        fraud.join(episode_of_cell, ["customer_id", "cell"])
+        join_keys(fraud, materialize(episode_of_cell), ["customer_id", "cell"], "inner")
         .groupBy(
             "customer_id",
             "start_dt",
@@ -91,7 +91,7 @@ def card_testing_followups(
     is_large = (amount > 100 * MICRO_DOLLARS[1]) & (amount >= OUTLIER_MULTIPLES[0] * F.col("usual_cents"))
     charges = clean.select("transaction_id", "customer_id", "transaction_dt", "transaction_amt", "is_fraud")
     suspects = materialize(
-        with_customer_columns(charges, _usual_spend(customers), busy)
+        _with_usual_spend(charges, customers, busy)
         .withColumn("is_probe", _is_micro(amount))
         .where(F.col("is_probe") | is_large)
     )
@@ -124,7 +124,7 @@ def amount_pattern_recall(mart: DataFrame, customers: DataFrame, busy: Slices |
         .otherwise("other")
     )
     return (
-        with_customer_columns(mart, _usual_spend(customers), busy)
+        _with_usual_spend(mart, customers, busy)
         .groupBy("is_fraud", pattern.alias("pattern"))
         .agg(F.count("*").alias("n"), F.sum("lr_flagged").alias("n_flagged"))
         .selectExpr("*", "n / sum(n) OVER (PARTITION BY is_fraud) AS class_share", "n_flagged / n AS flag_rate")
@@ -135,5 +135,6 @@ def _is_micro(amount_cents: Column) -> Column:
     return amount_cents.between(*(100 * dollars for dollars in MICRO_DOLLARS))
 
 
-def _usual_spend(customers: DataFrame) -> DataFrame:
-    return customers.where("avg_txn_amt > 0").select("customer_id", cents(F.col("avg_txn_amt")).alias("usual_cents"))
+def _with_usual_spend(rows: DataFrame, customers: DataFrame, busy: Slices | None) -> DataFrame:
+    usual = customers.where("avg_txn_amt > 0").select("customer_id", cents(F.col("avg_txn_amt")).alias("usual_cents"))
+    return join_keys(rows, usual, ["customer_id"], "left", hot=busy)

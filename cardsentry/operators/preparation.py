@@ -8,7 +8,7 @@ import logging
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 from operator import and_
 
@@ -21,6 +21,7 @@ from cardsentry.functions.literals import array_literal
 from cardsentry.functions.numbers import flag
 from cardsentry.operators.features import GAP, ROLLING_AVERAGE, ZSCORE
 from cardsentry.schemas import DOUBLE, INT, TEXT
+from cardsentry.session import side_by_side
 from cardsentry.sources.small import collect_small
 
 log = logging.getLogger(__name__)
@@ -108,7 +109,9 @@ class Encoding:
     @classmethod
     def fit(cls, features: DataFrame) -> "Encoding":
         """Learn the gap fill value and the category levels from a feature table."""
-        return cls(longest_gap(features), list(NUMERIC_INPUTS), category_levels(features))
+        learners = [partial(longest_gap, features), partial(category_levels, features)]
+        gap_fill, levels = side_by_side(features.sparkSession, learners)
+        return cls(gap_fill, list(NUMERIC_INPUTS), levels)
 
     @property
     def columns(self) -> list[str]:
@@ -146,13 +149,13 @@ class Scaling:
     def fit(cls, rows: DataFrame, encoding: Encoding) -> "Scaling":
         """Measure usable rows. A one-hot entry's figures follow from its level's count."""
         numbers = rows.select(*encoding.numbers()).toDF(*encoding.numeric)
-        n_rows, *figures = numbers.selectExpr(
-            "count(*)",
-            *(f"IF(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), array(min({x}), 1D))" for x in encoding.numeric),
-        ).first()
+        center_and_scale = "IF(min({0}) < max({0}), array(avg({0}), stddev_pop({0})), array(min({0}), 1D))"
+        measured = numbers.selectExpr("count(*)", *map(center_and_scale.format, encoding.numeric))
+        (n_rows, *figures), counts = side_by_side(
+            rows.sparkSession, [measured.first, partial(level_counts, rows, encoding.levels)]
+        )
         if n_rows == 0:
             raise UnfitDataError("there are no usable rows to learn a scaling from")
-        counts = level_counts(rows, encoding.levels)
         for column, levels in encoding.levels.items():
             for count in (counts[column].get(level, 0) for level in levels):
                 figures.append((count / n_rows, math.sqrt(count * (n_rows - count)) / n_rows or 1.0))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardsentry import schemas
 from cardsentry.functions.clock import epoch_micros
 from cardsentry.functions.numbers import flag
+from cardsentry.operators.joins import fits_broadcast
 from cardsentry.operators.ordered import Ordered
 from cardsentry.operators.slices import Slices
 from cardsentry.sources.scratch import materialize
@@ -27,9 +28,6 @@ VALUE_RULES: Rules = {
     NEGATIVE_AMOUNT: lambda: F.col("transaction_amt") < 0,
 }
 
-# Up to this many 8-byte hashes of repeated ids are broadcast.
-MAX_BROADCAST_IDS = 4_000_000
-
 
 def defect_count(rules: Rules = VALUE_RULES) -> Column:
     """How many value rules a row fails."""
@@ -94,7 +92,7 @@ def split_off_repeats(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     id_hash = F.xxhash64("transaction_id")
     repeated = materialize(staged.groupBy(id_hash.alias("_id_hash")).count().where("count > 1").drop("count"))
-    if repeated.count() > MAX_BROADCAST_IDS:
+    if not fits_broadcast(repeated):
         return staged.where(F.lit(False)), staged
     repeated, same_id = F.broadcast(repeated), id_hash == F.col("_id_hash")
     return staged.join(repeated, same_id, "left_anti"), staged.join(repeated, same_id, "left_semi")

@@ -1,6 +1,7 @@
 """Exact order statistics without sorting the table.
 
 These functions read their input a few times, so give them a stored table or a cheap view of one.
+Where ``n_rows`` is optional, passing it saves a count.
 """
 
 import math
@@ -62,13 +63,15 @@ def among_first(rows: DataFrame, order: Sequence[Column], k: int, n_rows: int |
     return at_or_before(order, values_at(rows, order, [k], n_rows)[k])
 
 
-def quantiles(rows: DataFrame, column: str, shares: Sequence[Fraction]) -> list[float | None]:
+def quantiles(
+    rows: DataFrame, column: str, shares: Sequence[Fraction], n_rows: int | None = None
+) -> list[float | None]:
     """Exact quantiles of a column's non-null values, interpolated linearly; ``None`` without values.
 
     Shares are fractions, so that a position which should be whole is not missed by a rounding error.
     """
     values = rows.where(F.col(column).isNotNull())
-    n_rows = values.count()
+    n_rows = values.count() if n_rows is None else n_rows
     if n_rows == 0:
         return [None] * len(shares)
     positions = [1 + (n_rows - 1) * Fraction(share) for share in shares]

@@ -24,7 +24,7 @@ MAX_SCENARIOS = 10_000
 def threshold_matching(rows: DataFrame, score: str, other_flags: Column) -> float | None:
     """The score threshold that flags the same share of stored ``rows`` as another detector does."""
     n_rows, n_flagged = rows.agg(F.count("*"), F.count_if(other_flags)).first()
-    return quantiles(rows, score, [1 - Fraction(n_flagged, max(n_rows, 1))])[0]
+    return quantiles(rows, score, [1 - Fraction(n_flagged, max(n_rows, 1))], n_rows)[0]
 
 
 def compare_matched(rows: DataFrame, score: str, name: str, other_name: str, other_flags: Column) -> DataFrame:

@@ -23,11 +23,12 @@ from cardsentry.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Evaluation:
-    """Both models' scores for every row with its ``split``, and the thresholds found for them."""
+    """Both models' scores for every row with its ``split``, their thresholds and their average precision."""
 
     scores: DataFrame
     forest_cutoff: float
     matched_threshold: float
+    pr_auc: dict[str, float]
 
     @property
     def held_out(self) -> DataFrame:
@@ -49,7 +50,7 @@ class Evaluation:
             "forest": self.forest_cutoff,
             "logistic_matched": self.matched_threshold,
         }
-        areas = ranking_quality(self.held_out)
+        areas = self.pr_auc | {"logistic_matched": self.pr_auc["logistic"]}
         return metrics.detector_metrics(self.held_out, self.detectors()).select(
             "model",
             F.lit(self.scores.where("split = 'train'").count()).cast("long").alias("n_train"),
@@ -58,7 +59,7 @@ class Evaluation:
             value_by_label("model", thresholds, "double").alias("threshold"),
             *metrics.OUTCOMES,
             *metrics.RATES,
-            value_by_label("model", areas | {"logistic_matched": areas["logistic"]}, "double").alias("pr_auc"),
+            value_by_label("model", areas, "double").alias("pr_auc"),
         )
 
     def classification_reports(self) -> DataFrame:
@@ -94,9 +95,14 @@ def evaluate_models(examples: Examples) -> Evaluation:
     scores = materialize(
         examples.rows.select("is_fraud", "split", logistic.score().alias(SCORE), forest.score().alias("anomaly_score"))
     )
-    cutoff = anomaly_cutoff(scores.where("split = 'train'"))
-    matched = threshold_matching(scores.where("split = 'test'"), SCORE, F.col("anomaly_score") > cutoff)
-    return Evaluation(scores, cutoff, matched)
+    held_out = scores.where("split = 'test'")
+
+    def find_thresholds() -> tuple[float, float]:
+        cutoff = anomaly_cutoff(scores.where("split = 'train'"))
+        return cutoff, threshold_matching(held_out, SCORE, F.col("anomaly_score") > cutoff)
+
+    thresholds, areas = side_by_side(scores.sparkSession, [find_thresholds, partial(ranking_quality, held_out)])
+    return Evaluation(scores, *thresholds, areas)
 
 
 def ranking_quality(scores: DataFrame) -> dict[str, float]:

@@ -26,11 +26,15 @@ ERASURE_REPORT = record(layer=TEXT, rows_before=LONG, rows_erased=LONG, rows_aft
 PURGE_REPORT = record(layer=TEXT, keep_from=DATE, rows_before=LONG, rows_after=LONG, oldest_dt=TIME)
 
 
+def access_requesters(requests: DataFrame) -> DataFrame:
+    """The customers who asked for access, stored, each with their first such ``request_id``."""
+    return materialize(requesters(requests, "access"))
+
+
 def export_subject_data(
-    mart: DataFrame, quarantine: DataFrame, customers: DataFrame, requests: DataFrame, export_dir: str
+    mart: DataFrame, quarantine: DataFrame, customers: DataFrame, subjects: DataFrame, export_dir: str
 ) -> DataFrame:
-    """Export the transactions and customer rows of those who asked for access; returns the transactions."""
-    subjects = materialize(requesters(requests, "access"))
+    """Export the transactions and customer rows of ``access_requesters``; returns the transactions."""
     records, path = subject_records(mart, quarantine, subjects), f"{export_dir}/subject_transactions"
     records.write.mode("overwrite").parquet(path)
     customers.join(subjects, "customer_id").write.mode("overwrite").parquet(f"{export_dir}/subject_customers")

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from cardsentry.errors import MissingDataError
 from cardsentry.functions.clock import month_label
-from cardsentry.functions.keys import same_key, with_key_prefix
+from cardsentry.operators.joins import join_keys
 from cardsentry.schemas import TEXT, record
 from cardsentry.session import side_by_side
 from cardsentry.sources.files import Folder
@@ -81,12 +81,16 @@ class Warehouse:
         return self._committed(self.root / table.name, period)
 
     def read(self, table: Table, matching: DataFrame | None = None, period: str = "*") -> DataFrame:
-        """The table's rows: all, those of one ``period``, or those that equal a row of ``matching``."""
+        """The table's rows: all, those of one ``period``, or those whose keys are ``matching``.
+
+        ``matching`` is stored and distinct in the columns that it shares with the table. Its others come along.
+        """
         if not self.is_complete(table):
             raise MissingDataError(f"table {table.name} is missing or half-written in {self.root.path}")
         rows = self._scan(self.root / table.name, table.schema, self.folders(table, period))
         if matching is not None:
-            rows = _join_keys(rows, matching, "left_semi")
+            key = [name for name in matching.columns if name in table.schema.names]
+            rows = join_keys(rows, matching, key, "left_semi" if key == matching.columns else "inner")
         retired = self._retired(table, period)
         return (rows if retired is None else _join_retired(rows, retired, "left_anti")).drop(*_PARTITIONS)
 
@@ -145,8 +149,8 @@ class Warehouse:
                 self._delete(
                     place,
                     schema,
-                    doomed=lambda rows: _join_keys(rows, matching, "left_semi"),
-                    spared=lambda rows: _join_keys(rows, matching, "left_anti"),
+                    doomed=lambda rows: join_keys(rows, matching, matching.columns, "left_semi"),
+                    spared=lambda rows: join_keys(rows, matching, matching.columns, "left_anti"),
                 )
 
     def compact(self, table: Table) -> None:
@@ -213,11 +217,6 @@ def _writer(rows: DataFrame):
     return rows.write.partitionBy(*_PARTITIONS).option("partitionOverwriteMode", "static")
 
 
-def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return rows.join(with_key_prefix(keys), same_key(keys.columns), how)
-
-
 def _join_retired(rows: DataFrame, retired: DataFrame, how: str) -> DataFrame:
     later = retired.withColumnRenamed("version", "retired_in")
-    key = later.drop("retired_in").columns
-    return rows.join(with_key_prefix(later, key), same_key(key) & F.expr("version < retired_in"), how)
+    return join_keys(rows, later, later.drop("retired_in").columns, how, condition=F.expr("version < retired_in"))

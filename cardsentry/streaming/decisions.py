@@ -8,6 +8,7 @@ from cardsentry import schemas
 from cardsentry.errors import CardSentryError
 from cardsentry.functions.clock import epoch_micros
 from cardsentry.operators.features import VELOCITY_SPANS, busy_customers, timeline, trailing_totals, with_risk_flags
+from cardsentry.operators.joins import join_keys
 from cardsentry.operators.logistic import Model
 from cardsentry.operators.mart import SCORE, needs_only_velocity, with_scores
 from cardsentry.operators.ordered import Ordered
@@ -44,7 +45,7 @@ def decide_on_arrival(feed: Feed, warehouse: Warehouse, history: DataFrame, mode
     def decide(batch: DataFrame) -> list[Change]:
         ids = materialize(batch.select("transaction_id").distinct())
         known = history.select("transaction_id").union(warehouse.read(DECIDED_IDS))
-        resent = known.distinct().join(ids, "transaction_id", "left_semi")
+        resent = join_keys(known, ids, ["transaction_id"], "left_semi").distinct()
         firsts = materialize(first_copies(batch, precedence="delivered_at").join(resent, "transaction_id", "left_anti"))
         earlier = clean_history.union(warehouse.read(DECISIONS).select(*EVENT))
         accepted = velocity_on_arrival(firsts.where(defect_count() == 0), earlier)
@@ -63,7 +64,7 @@ def velocity_on_arrival(accepted: DataFrame, earlier: DataFrame) -> DataFrame:
     deliveries = materialize(accepted.select("delivered_at").distinct())
     n_deliveries = deliveries.count()
     numbered = Ordered.by(deliveries, [], [epoch_micros("delivered_at")], n_rows=n_deliveries).numbered("nth")
-    levels = accepted.join(numbered.rows, "delivered_at").selectExpr(
+    levels = join_keys(accepted, numbered.rows, ["delivered_at"], "inner").selectExpr(
         *EVENT, "nth", f"explode(sequence(0, {max(n_deliveries.bit_length() - 1, 0)})) AS level"
     )
     members = levels.where("getbit(nth - 1, level) = 0").selectExpr(
@@ -93,4 +94,4 @@ def _within_reach(events: DataFrame, accepted: DataFrame) -> DataFrame:
     """The events that share a customer with an accepted row, on its day or the day before."""
     day = F.to_date("transaction_dt")
     reach = materialize(accepted.select("customer_id", F.explode(F.array(day, day - 1)).alias("day")).distinct())
-    return events.withColumn("day", day).join(reach, ["customer_id", "day"], "left_semi")
+    return join_keys(events.withColumn("day", day), reach, ["customer_id", "day"], "left_semi")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsentry.operators.changes import differences, new_rows, old_rows
+from cardsentry.operators.changes import affected_differences, new_rows, old_rows
 from cardsentry.operators.features import GAP, VELOCITY_SPANS, with_history
+from cardsentry.operators.joins import join_keys
 from cardsentry.operators.quality import defect_count
 from cardsentry.schemas import LONG, TRANSACTIONS, record
 from cardsentry.sources.scratch import materialize
@@ -37,10 +38,9 @@ def _revise(warehouse: Warehouse, batch: DataFrame) -> list[Change]:
     new_days = materialize(_with_day(batch).select(CUSTOMER_DAY).distinct())
     stored = _with_day(warehouse.read(EVENT_VELOCITY, matching=new_days.select("customer_id").distinct()))
     scope = materialize(_reach(stored, new_days))
-    nearby = materialize(stored.join(scope, CUSTOMER_DAY, "left_semi"))
-    revised = _with_day(with_history(materialize(nearby.select(*EVENT).union(batch).distinct()), FEATURES))
-    before, after = (rows.join(scope.where("is_affected"), CUSTOMER_DAY, "left_semi") for rows in (nearby, revised))
-    changes = differences(before, after, EVENT)
+    nearby = materialize(join_keys(stored, scope, CUSTOMER_DAY, "inner").drop("day"))
+    events = materialize(nearby.select(*EVENT).union(batch).distinct())
+    changes = affected_differences(nearby, with_history(events, FEATURES), EVENT)
     return [Change(EVENT_VELOCITY, new_rows(changes), old_rows(changes))]
 
 

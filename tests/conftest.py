@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from cardsentry.operators.joins import MAX_BROADCAST_SETTING
 from cardsentry.operators.slices import MIN_SLICE_ROWS_SETTING
 from cardsentry.plans.training import Examples
 from cardsentry.queries import upstream
@@ -20,6 +21,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
@@ -36,6 +39,14 @@ def small_slices(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(MIN_SLICE_ROWS_SETTING)
 
 
+@pytest.fixture
+def nothing_fits_a_broadcast(spark: SparkSession, small_slices: None) -> Iterator[None]:
+    """Treat every list of keys as too large to broadcast."""
+    spark.conf.set(MAX_BROADCAST_SETTING, "-1")
+    yield
+    spark.conf.unset(MAX_BROADCAST_SETTING)
+
+
 @pytest.fixture(scope="session")
 def small_source() -> str:
     """A source folder of 3,000 transactions."""

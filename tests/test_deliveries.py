@@ -51,7 +51,7 @@ def delivery(spark):
     return transactions(spark, [row | {"delivered_at": at("04-01 06:00")} for row in DELIVERED], schemas.DELIVERIES)
 
 
-def test_overlapping_batches_end_like_a_rebuild(spark, awkward_source):
+def test_overlapping_batches_end_like_a_rebuild(spark, nothing_fits_a_broadcast, awkward_source):
     warehouse, deliveries = stored_history(spark, awkward_source, *tables.LAYERS), DELIVERIES.read(spark, awkward_source)
     for batch in (deliveries.where("delivered_at > TIMESTAMP_NTZ '2026-04-02 12:00:00'"), deliveries):
         apply_deliveries(warehouse, batch, HOUSE_SCORECARD)

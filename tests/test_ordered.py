@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardsentry.operators.joins import with_customer_columns
+from cardsentry.operators.joins import join_keys
 from cardsentry.operators.ordered import MAX, SUM, Elapsed, Ordered
 from cardsentry.operators.ranking import among_first, quantiles, values_at
 from cardsentry.operators.slices import SLICE, Slices
@@ -114,11 +114,8 @@ def test_among_first_selects_exactly(spark, k, expected):
     assert rows.where(among_first(rows, [F.xxhash64("id"), F.col("id")], k)).count() == expected
 
 
-def test_salted_lookup_equals_a_plain_join(spark):
-    rows = spark.range(900).selectExpr(
-        "string(id) AS transaction_id",
-        "string(IF(id < 600, 0, id)) AS customer_id",
-        "TIMESTAMP_NTZ '2026-06-01' AS transaction_dt",
-    )
-    customers = spark.range(800).selectExpr("string(id) AS customer_id", "id * 2 AS usual")
-    assert_same_rows(with_customer_columns(rows, customers), rows.join(customers, "customer_id", "left"))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, nothing_fits_a_broadcast, how):
+    rows = spark.range(900).selectExpr("CASE WHEN id < 300 THEN 0 WHEN id < 600 THEN -1 ELSE id END AS key", "id")
+    listed = spark.range(800).selectExpr("id AS key", "id * 2 AS usual")
+    assert_same_rows(join_keys(rows, listed, ["key"], how), rows.join(listed, "key", how))

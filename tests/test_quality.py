@@ -42,8 +42,7 @@ def test_clean_rows_alone_agree_with_the_gate(staged):
     assert_same_rows(quality.clean_rows(staged), [row.values() for row, reasons in CASES if not reasons])
 
 
-def test_more_repeated_ids_than_can_be_broadcast(spark, small_slices, awkward_source, monkeypatch):
-    monkeypatch.setattr(quality, "MAX_BROADCAST_IDS", 3)
+def test_more_repeated_ids_than_can_be_broadcast(spark, nothing_fits_a_broadcast, awkward_source):
     staged = TRANSACTIONS.read(spark, awkward_source)
     assert quality.split_off_repeats(staged)[0].isEmpty()
     both = quality.with_reason_text(quality.clean_rows(staged), quality.quarantined(quality.gate(staged)))
