@@ -75,7 +75,7 @@ def audit_trail(quarantine: DataFrame) -> DataFrame:
 
 def duplicate_conflicts(staged: DataFrame) -> DataFrame:
     """Per repeated id: whether its copies agree, and whether a broken first copy cost it a good one."""
-    _, copies = split_off_repeats(staged)
+    copies = split_off_repeats(staged).copies
     columns = [name for name in schemas.TRANSACTIONS.names if name != "transaction_id"]
     differing = [f"IF(min({x}) < max({x}) OR count({x}) NOT IN (0, count(*)), '{x}', NULL)" for x in columns]
     first_good = F.min(F.when(defect_count() == 0, F.col("transaction_dt")))

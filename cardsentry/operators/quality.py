@@ -4,7 +4,8 @@ Copies of a transaction id are ranked before the value rules apply, so an id who
 defective gets no clean row at all.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from cardsentry.functions.clock import epoch_micros
 from cardsentry.functions.numbers import flag
 from cardsentry.operators.joins import fits_broadcast
 from cardsentry.operators.ordered import Ordered
-from cardsentry.operators.slices import Slices
+from cardsentry.operators.slices import Slices, min_slice_rows
 from cardsentry.sources.scratch import materialize
 
 DUPLICATE_ID = "duplicate_transaction_id"
@@ -34,21 +35,30 @@ def defect_count(rules: Rules = VALUE_RULES) -> Column:
     return sum((flag(fails()) for fails in rules.values()), F.lit(0))
 
 
+class Repeats(NamedTuple):
+    """Rows that are surely the only copy of their id, all other rows, and the repeated ids' ``count``s."""
+
+    singles: DataFrame
+    copies: DataFrame
+    counts: DataFrame
+
+
 def gate(staged: DataFrame, rules: Rules = VALUE_RULES) -> DataFrame:
-    """Every row with its ``dup_rank`` and its ``failure_reasons``, an empty list for a clean row."""
+    """Every row with its list of ``failure_reasons``, and whether it ``is_clean`` for want of any."""
     failed = {DUPLICATE_ID: F.col("dup_rank") > 1} | {reason: fails() for reason, fails in rules.items()}
     reasons = F.array(*(F.when(condition, reason).otherwise("") for reason, condition in failed.items()))
-    return rank_copies(staged, rules).withColumn("failure_reasons", F.array_remove(reasons, ""))
+    verdict = {"failure_reasons": F.array_remove(reasons, ""), "is_clean": sum(map(flag, failed.values())) == 0}
+    return rank_copies(staged, rules).withColumns(verdict).drop("dup_rank")
 
 
 def passed(gated: DataFrame) -> DataFrame:
     """The clean rows of ``gate``'s result, with their original columns."""
-    return gated.where(F.size("failure_reasons") == 0).drop("dup_rank", "failure_reasons")
+    return gated.where("is_clean").drop("is_clean", "failure_reasons")
 
 
 def quarantined(gated: DataFrame) -> DataFrame:
     """The other rows of ``gate``'s result, with their reasons."""
-    return gated.where(F.size("failure_reasons") > 0).drop("dup_rank")
+    return gated.where("NOT is_clean").drop("is_clean")
 
 
 def clean_rows(staged: DataFrame, rules: Rules = VALUE_RULES) -> DataFrame:
@@ -56,46 +66,49 @@ def clean_rows(staged: DataFrame, rules: Rules = VALUE_RULES) -> DataFrame:
     return first_copies(staged, rules).where(defect_count(rules) == 0)
 
 
-def first_copies(staged: DataFrame, rules: Rules = VALUE_RULES, precedence: str | None = None) -> DataFrame:
-    """The first-ranked copy of each id, defective or not. A ``precedence`` column outranks all others.
+def first_copies(staged: DataFrame, rules: Rules = VALUE_RULES, precedence: Sequence[str] = ()) -> DataFrame:
+    """The first-ranked copy of each id, defective or not. The ``precedence`` columns outrank all others.
 
     Spark keeps one copy per id in each map task before the shuffle, so no id can flood a reducer.
     """
-    singles, copies = split_off_repeats(staged)
-    order = [*([precedence] if precedence else []), *_copy_order(rules)]
-    rank = F.row_number().over(Window.partitionBy("transaction_id").orderBy(*order))
-    return singles.unionByName(materialize(copies.withColumn("_rank", rank).where("_rank = 1").drop("_rank")))
+    singles, copies, _ = split_off_repeats(staged)
+    rank = F.row_number().over(Window.partitionBy("transaction_id").orderBy(*precedence, *_copy_order(rules)))
+    return singles.union(materialize(copies.withColumn("_rank", rank).where("_rank = 1").drop("_rank")))
 
 
 def rank_copies(staged: DataFrame, rules: Rules = VALUE_RULES) -> DataFrame:
     """Add ``dup_rank``: a row's position from 1 among the copies of its id; identical ones follow on."""
-    singles, copies = split_off_repeats(staged)
-    ranked = materialize(number_copies(copies, rules).rows.select(*staged.columns, "dup_rank"))
-    return singles.withColumn("dup_rank", F.lit(1).cast("long")).unionByName(ranked)
+    singles, copies, counts = split_off_repeats(staged)
+    may_be_hot = not counts.where(F.col("count") > min_slice_rows(staged.sparkSession)).isEmpty()
+    ranked = materialize(number_copies(copies, rules, may_be_hot).rows.selectExpr(*staged.columns, "dup_rank"))
+    return singles.withColumn("dup_rank", F.lit(1).cast("long")).union(ranked)
 
 
-def number_copies(copies: DataFrame, rules: Rules = VALUE_RULES) -> Ordered:
+def number_copies(copies: DataFrame, rules: Rules = VALUE_RULES, may_be_hot: bool = True) -> Ordered:
     """Order each id's rows as the gate ranks them, and number them in ``dup_rank``."""
-    copies = copies.withColumn("_serial", F.monotonically_increasing_id())
-    slices = Slices.plan(copies, ["transaction_id"], [*_copy_order(rules), "_serial"])
-    if slices.cuts:
-        # The serial spreads identical rows over slices, so it must not change when a task is run again.
-        copies = materialize(copies)
+    key, order = ("transaction_id",), tuple(_copy_order(rules))
+    slices = Slices(key, order)
+    if may_be_hot:
+        with_serial = copies.withColumn("_serial", F.monotonically_increasing_id())
+        planned = Slices.plan(with_serial, key, [*order, "_serial"])
+        if planned.cuts:
+            # The serial spreads identical rows over slices, so it must not change when a task is run again.
+            copies, slices = materialize(with_serial), planned
     return Ordered.within(copies, slices).numbered("dup_rank")
 
 
-def split_off_repeats(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows that are surely the only copy of their id, and all other rows.
+def split_off_repeats(staged: DataFrame) -> Repeats:
+    """Tell the rows that need ranking from those that don't.
 
     Nearly every id comes once. Counting id hashes finds the rest with a narrow shuffle, which spares the
     single rows a wide one. If too many ids repeat to broadcast them, every row counts as a possible copy.
     """
     id_hash = F.xxhash64("transaction_id")
-    repeated = materialize(staged.groupBy(id_hash.alias("_id_hash")).count().where("count > 1").drop("count"))
-    if not fits_broadcast(repeated):
-        return staged.where(F.lit(False)), staged
-    repeated, same_id = F.broadcast(repeated), id_hash == F.col("_id_hash")
-    return staged.join(repeated, same_id, "left_anti"), staged.join(repeated, same_id, "left_semi")
+    counts = materialize(staged.groupBy(id_hash.alias("_id_hash")).count().where("count > 1"))
+    if not fits_broadcast(counts):
+        return Repeats(staged.where(F.lit(False)), staged, counts)
+    repeated, same_id = F.broadcast(counts), id_hash == F.col("_id_hash")
+    return Repeats(staged.join(repeated, same_id, "left_anti"), staged.join(repeated, same_id, "left_semi"), counts)
 
 
 def with_reason_text(clean: DataFrame, quarantine: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,15 +54,20 @@ class Slices:
     ) -> "Slices":
         """Choose cuts for ``rows``. Keys and order are numbers, texts or booleans.
 
-        A group is cut once it exceeds both a fair share of a shuffle partition and the session's minimum
-        slice size. With ``few_groups``, or without keys, the groups alone could never occupy the cluster,
-        so the minimum does not apply. Passing ``n_rows`` saves a count.
+        A group is cut once it outweighs both an average shuffle partition and the session's minimum slice
+        size. With ``few_groups``, or without keys, the groups alone could never occupy the cluster, so all
+        that can fill two slices are cut. Passing ``n_rows`` saves a count.
         """
         keys = tuple(keys)
         order = tuple(F.col(column) if isinstance(column, str) else column for column in order)
         n_rows = rows.count() if n_rows is None else n_rows
-        slice_rows = _rows_per_slice(rows, n_rows, ignore_minimum=few_groups or not keys)
-        if n_rows <= slice_rows:
+        partition_rows = n_rows // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slice_rows = max(partition_rows // SLICES_PER_SHUFFLE_PARTITION, n_rows // MAX_SLICES, SAMPLES_PER_SLICE)
+        hot_rows = slice_rows
+        if keys and not few_groups:
+            slice_rows = max(slice_rows, min_slice_rows(rows.sparkSession))
+            hot_rows = max(slice_rows, partition_rows)
+        if n_rows <= hot_rows:
             return cls(keys, order)
 
         sample = rows.sample(SAMPLES_PER_SLICE / slice_rows, seed=0).select(
@@ -72,7 +77,7 @@ class Slices:
         cuts = (
             sample.groupBy("group")
             .agg(F.sort_array(F.collect_list("position")).alias("sampled"))
-            .where(F.size("sampled") > SAMPLES_PER_SLICE)
+            .where(F.size("sampled") > SAMPLES_PER_SLICE * hot_rows / slice_rows)
             .select("group", F.explode(F.transform(cut_indexes, lambda index: F.get("sampled", index))))
             .collect()
         )
@@ -144,11 +149,9 @@ class Slices:
         return _position(self.keys, [value, *(F.lit(None).cast(field.dataType) for field in tiebreaks)])
 
 
-def _rows_per_slice(rows: DataFrame, n_rows: int, ignore_minimum: bool) -> int:
-    conf = rows.sparkSession.conf
-    n_slices = min(MAX_SLICES, SLICES_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
-    minimum = 0 if ignore_minimum else int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    return max(n_rows // n_slices, minimum, SAMPLES_PER_SLICE)
+def min_slice_rows(spark: SparkSession) -> int:
+    """The size up to which a group is left whole, however small the rest of the table is."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
 def _group_hash(keys: Sequence[str]) -> Column:

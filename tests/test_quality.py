@@ -35,7 +35,7 @@ def staged(spark):
 
 
 def test_every_row_gets_its_reasons(staged):
-    assert_same_rows(quality.gate(staged).drop("dup_rank"), [(*row.values(), reasons) for row, reasons in CASES])
+    assert_same_rows(quality.gate(staged).drop("is_clean"), [(*row.values(), reasons) for row, reasons in CASES])
 
 
 def test_clean_rows_alone_agree_with_the_gate(staged):
