@@ -158,7 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
         for location in needed:
             added.add_argument(f"--{location}", required=True, help=locations[location])
         if scores:
-            added.add_argument("--scorecard", type=_read_scorecard, help="JSON weights to use instead of a fitted model")
+            added.add_argument("--scorecard", type=_read_scorecard, help="JSON weights, instead of a fitted model")
         return added
 
     generating = command(generate, "source")

@@ -34,7 +34,8 @@ def quality_summary(staged: DataFrame, clean: DataFrame, quarantine: DataFrame)
 
 def reason_counts(quarantine: DataFrame) -> DataFrame:
     """Rows per failed rule. A row counts under each rule that it fails."""
-    return quarantine.select(F.explode("failure_reasons").alias("reason")).groupBy("reason").agg(F.count("*").alias("n"))
+    failures = quarantine.select(F.explode("failure_reasons").alias("reason"))
+    return failures.groupBy("reason").agg(F.count("*").alias("n"))
 
 
 def reason_breakdown(quarantine: DataFrame) -> DataFrame:
@@ -106,7 +107,8 @@ def reconcile_layers(staged: DataFrame, quarantine: DataFrame, mart: DataFrame)
             F.expr(f"{flagged} = 1 AS is_flagged"),
         )
 
-    ledger = entries(staged, "staged").union(entries(quarantine, "quarantined")).union(entries(mart, "mart", "lr_flagged"))
+    ledger = entries(staged, "staged").union(entries(quarantine, "quarantined"))
+    ledger = ledger.union(entries(mart, "mart", flagged="lr_flagged"))
     sets = {layer: F.col("layer") == layer for layer in ("staged", "quarantined", "mart")}
     totals = []
     for name, member in (sets | {"flagged": F.col("is_flagged")}).items():

@@ -6,8 +6,10 @@ broadcasts the finished trees and needs no shuffle.
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ N_TREES = 200
 SAMPLE_SIZE = 256
 # A tree has fewer than twice as many nodes as sampled rows: 102,200 in all with the defaults.
 MAX_NODES = 2_000_000
+# Scoring makes a few NumPy calls per node, whose overhead fades over several Arrow batches.
+BATCHES_AT_ONCE = 4
 
 NODES = record(tree_id=INT, node_id=INT, feature=INT, cut=DOUBLE, size=INT)
 
@@ -51,17 +55,22 @@ class IsolationForest:
         sample_size = trees[0][1][-1]
         typical_total = len(trees) * isolation_trees.expected_depth(max(sample_size, 2))
         shared = self.nodes.sparkSession.sparkContext.broadcast(list(trees.values()))
-        width, path_lengths = len(self.scaling.scales), isolation_trees.path_lengths
+        numbers, entries = self.scaling.numbers(), self.scaling.level_entries()
+        n_numbers, path_lengths = len(numbers), isolation_trees.path_lengths
 
+        # A category crosses over to Python as one level number, and is spread into its entries there.
         @F.arrow_udf(DOUBLE)
-        def anomaly_score(vectors: pa.Array) -> pa.Array:
-            columns = np.ascontiguousarray(vectors.flatten().to_numpy().reshape(-1, width).T)
-            total = np.zeros(len(vectors))
-            for tree in shared.value:
-                total += path_lengths(tree, columns)
-            return pa.array(np.exp2(-total / typical_total))
-
-        return anomaly_score(self.scaling.vector())
+        def anomaly_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for several in batched(batches, BATCHES_AT_ONCE):
+                inputs = [field.to_numpy() for field in pa.concat_arrays(several).flatten()]
+                spread = [table.T[:, levels] for table, levels in zip(entries, inputs[n_numbers:])]
+                columns = np.ascontiguousarray(np.vstack([*inputs[:n_numbers], *spread]))
+                total = np.zeros(columns.shape[1])
+                for tree in shared.value:
+                    total += path_lengths(tree, columns)
+                yield pa.array(np.exp2(-total / typical_total))
+
+        return anomaly_score(F.struct(*numbers, *self.scaling.encoding.level_numbers()))
 
 
 def fit_isolation_forest(

@@ -39,8 +39,8 @@ def grow(sample: np.ndarray, random: np.random.Generator) -> list[tuple]:
 def path_lengths(tree: dict[int, tuple], columns: np.ndarray) -> np.ndarray:
     """Each row's path length in a tree of ``node: (feature, cut, size)``; ``columns`` is features by rows.
 
-    Every split compares a whole contiguous column and picks between its subtrees' one-byte leaf numbers.
-    That is several times faster than following each row's own path through scattered memory.
+    Every split compares a whole contiguous column and picks between its subtrees' one-byte leaf numbers,
+    which rise from left to right. That is several times faster than following each row's own path.
     """
     lengths = []
     leaf_number = np.min_scalar_type(len(tree) // 2).type
@@ -51,7 +51,7 @@ def path_lengths(tree: dict[int, tuple], columns: np.ndarray) -> np.ndarray:
             lengths.append(node.bit_length() - 1 + expected_depth(size))
             return leaf_number(len(lengths) - 1)
         left, right = leaves_below(2 * node), leaves_below(2 * node + 1)
-        return left + (right - left) * (columns[feature - 1] > cut).view(np.uint8)
+        return np.maximum(left, right * (columns[feature - 1] > cut).view(np.uint8))
 
     leaves = leaves_below(1)
     return np.take(lengths, leaves)

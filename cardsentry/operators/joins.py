@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from cardsentry.functions.keys import prefixed, same_key, with_key_prefix
 from cardsentry.operators.slices import Slices
 
-# Stored Parquet is broadcast up to this size: a few million keys.
 MAX_BROADCAST_SETTING = "spark.cardsentry.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 24 * 1024 * 1024
+DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_ROWS = 4_000_000
+# Distinct keys cannot compress so well that files of this size hold too many.
+SURELY_SMALL_BYTES = 1024 * 1024
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether Catalyst's size of ``stored`` rows, which is that of their files, allows a broadcast."""
+    """Whether a list of ``stored`` keys is small enough to broadcast, by the size of its files and by its rows."""
     limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    size = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= limit and (size <= SURELY_SMALL_BYTES or stored.count() <= MAX_BROADCAST_ROWS)
 
 
 def join_keys(

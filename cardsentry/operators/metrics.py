@@ -85,11 +85,11 @@ def classification_report(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFr
     return outcomes.select(*by, table).select(*by, "label", *rounded("precision", "recall", "f1"), "support")
 
 
-def score_steps(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+def score_steps(rows: DataFrame, score: str, by: Sequence[str] = ()) -> Ordered:
     """A row per distinct score, highest first: what it adds, and what is flagged down to it.
 
-    ``new_rows`` and ``new_fraud`` count the rows with exactly that ``threshold``; ``point``, ``n_flagged``
-    and ``tp`` are running totals. Tied rows collapse before the shuffle, and the totals run in slices.
+    ``new_rows`` and ``new_fraud`` count the rows with exactly that ``threshold``; ``n_flagged`` and ``tp``
+    are their running totals. Tied rows collapse before the shuffle, and the totals run in slices.
     """
     steps = materialize(
         rows.groupBy(*by, F.col(score).alias("threshold")).agg(
@@ -97,16 +97,13 @@ def score_steps(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFram
         )
     )
     descending = Ordered.by(steps, by, [-F.col("threshold")], few_groups=True)
-    return (
-        descending.running_sums(point=F.lit(1), n_flagged=F.col("new_rows"), tp=F.col("new_fraud"))
-        .group_totals(n=F.sum("new_rows"), n_fraud=F.sum("new_fraud"))
-        .rows
-    )
+    return descending.running_sums(n_flagged=F.col("new_rows"), tp=F.col("new_fraud"))
 
 
 def precision_recall_curve(rows: DataFrame, score: str) -> DataFrame:
     """Precision and recall with every distinct score as the threshold."""
-    return score_steps(rows, score).select(
+    steps = score_steps(rows, score).numbered("point").group_totals(n_fraud=F.sum("new_fraud"))
+    return steps.rows.select(
         "point",
         "threshold",
         "n_flagged",
@@ -120,7 +117,7 @@ def average_precision(rows: DataFrame, score: str, by: Sequence[str] = ()) -> Da
     """``n``, ``n_fraud`` and ``pr_auc``: the step sum under the precision-recall curve, 0 without fraud."""
     return (
         score_steps(rows, score, by)
-        .groupBy(*by)
+        .rows.groupBy(*by)
         .agg(sum_or_zero("new_rows").alias("n"), sum_or_zero("new_fraud").alias("n_fraud"), _step_sum())
     )
 

@@ -76,7 +76,14 @@ def fraud_episodes(mart: DataFrame, max_gap: int = EPISODE_GAP) -> DataFrame:
         )
     )
     return episodes.select(
-        "customer_id", "start_dt", "n_txns", "first_alert_id", "first_alert_dt", "missed_txns", "total_amt", "missed_amt"
+        "customer_id",
+        "start_dt",
+        "n_txns",
+        "first_alert_id",
+        "first_alert_dt",
+        "missed_txns",
+        "total_amt",
+        "missed_amt",
     )
 
 

@@ -9,14 +9,13 @@ import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
 from operator import and_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cardsentry.errors import UnfitDataError
 from cardsentry.functions.literals import array_literal
 from cardsentry.functions.numbers import flag
 from cardsentry.operators.features import GAP, ROLLING_AVERAGE, ZSCORE
@@ -41,7 +40,7 @@ NUMERIC_INPUTS = (
 CATEGORICAL_INPUTS = ("card_type", "merchant_category", "product_line")
 
 # More levels than this, over all columns, mean that a column holds free text and not categories.
-MAX_LEVELS = 2_000
+MAX_LEVELS = 1_000
 
 
 def longest_gap(features: DataFrame) -> int | None:
@@ -87,7 +86,7 @@ def level_number(column: str, levels: Sequence[str]) -> Column:
 def one_hot(levels: dict[str, list[str]]) -> Column:
     """An entry per level: 1 for the row's value. A null or unseen value gives zeros for its column."""
     blocks = [
-        F.get(array_literal(_one_hot_rows(len(names)), ArrayType(INT)), level_number(column, names))
+        F.get(array_literal(_one_hot_rows(len(names)).tolist(), ArrayType(INT)), level_number(column, names))
         for column, names in levels.items()
     ]
     return F.concat(*blocks)
@@ -128,6 +127,10 @@ class Encoding:
         filled = filled_features(self.gap_fill)
         return [filled[name] if name in filled else F.col(name) for name in self.numeric]
 
+    def level_numbers(self) -> list[Column]:
+        """The ``level_number`` of each category column."""
+        return [level_number(column, levels) for column, levels in self.levels.items()]
+
     def is_usable(self) -> Column:
         """Whether a row's numeric inputs are all known after filling."""
         return reduce(and_, map(F.isnotnull, self.numbers()))
@@ -155,7 +158,7 @@ class Scaling:
             rows.sparkSession, [measured.first, partial(level_counts, rows, encoding.levels)]
         )
         if n_rows == 0:
-            raise UnfitDataError("there are no usable rows to learn a scaling from")
+            return cls(encoding, [0.0] * len(encoding.terms), [1.0] * len(encoding.terms))
         for column, levels in encoding.levels.items():
             for count in (counts[column].get(level, 0) for level in levels):
                 figures.append((count / n_rows, math.sqrt(count * (n_rows - count)) / n_rows or 1.0))
@@ -189,15 +192,23 @@ class Scaling:
             F.array(*values).alias("values"),
         )
 
+    def numbers(self) -> list[Column]:
+        """The numeric inputs, centred and scaled."""
+        return [(x - center) / scale for x, center, scale in zip(self.encoding.numbers(), self.centers, self.scales)]
+
+    def level_entries(self) -> list[np.ndarray]:
+        """Per category column, its centred and scaled entries for each level number."""
+        tables, first = [], len(self.encoding.numeric)
+        for levels in self.encoding.levels.values():
+            own = slice(first, first + len(levels))
+            tables.append((_one_hot_rows(len(levels)) - self.centers[own]) / self.scales[own])
+            first = own.stop
+        return tables
+
     def vector(self) -> Column:
         """The centred and scaled inputs as an array of doubles."""
-        figures = iter(zip(self.centers, self.scales))
-        blocks = [F.array(*((x - center) / scale for x, (center, scale) in zip(self.encoding.numbers(), figures)))]
-        for column, levels in self.encoding.levels.items():
-            own = list(islice(figures, len(levels)))
-            scaled = [[(x - center) / scale for x, (center, scale) in zip(row, own)] for row in _one_hot_rows(len(own))]
-            blocks.append(F.get(array_literal(scaled, ArrayType(DOUBLE)), level_number(column, levels)))
-        return F.concat(*blocks)
+        tables = (array_literal(table.tolist(), ArrayType(DOUBLE)) for table in self.level_entries())
+        return F.concat(F.array(*self.numbers()), *map(F.get, tables, self.encoding.level_numbers()))
 
 
 def report_left_out(features: DataFrame, encoding: Encoding) -> int:
@@ -207,6 +218,6 @@ def report_left_out(features: DataFrame, encoding: Encoding) -> int:
     return left_out
 
 
-def _one_hot_rows(width: int) -> list[list[int]]:
+def _one_hot_rows(width: int) -> np.ndarray:
     """The encoding of each level number: all zeros for 0, then a 1 in each position in turn."""
-    return [[int(position == number) for position in range(1, width + 1)] for number in range(width + 1)]
+    return np.eye(width + 1, width, k=-1, dtype=int)

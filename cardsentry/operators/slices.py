@@ -8,8 +8,9 @@ is processed, and results are the same wherever the cuts fall.
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -40,7 +41,8 @@ class Slices:
     order: tuple[Column, ...]
     position_type: StructType | None = None
     cuts: tuple[tuple, ...] = ()
-    hot_groups: frozenset[int] = frozenset()
+    # The hash of each hot group's key, with its number of cuts.
+    hot_groups: Counter[int] = field(default_factory=Counter)
 
     @classmethod
     def plan(
@@ -81,8 +83,8 @@ class Slices:
             .select("group", F.explode(F.transform(cut_indexes, lambda index: F.get("sampled", index))))
             .collect()
         )
-        positions, groups = _ascending(tuple(position) for _, position in cuts), {group for group, _ in cuts}
-        return cls(keys, order, sample.schema["position"].dataType, positions, frozenset(groups))
+        positions = _ascending(tuple(position) for _, position in cuts)
+        return cls(keys, order, sample.schema["position"].dataType, positions, Counter(group for group, _ in cuts))
 
     def echoed(self, offsets: Iterable[int]) -> "Slices":
         """These slices, cut again at each of ``offsets`` after every cut, along the first order column.
@@ -101,7 +103,8 @@ class Slices:
         """
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(None).cast("int"))
-        rows = rows.withColumns({SLICE: F.when(self.is_hot, 0), "_position": F.when(self.is_hot, self._position_at(at))})
+        position = F.when(self.is_hot, self._position_at(at))
+        rows = rows.withColumns({SLICE: F.when(self.is_hot, 0), "_position": position})
         for descend in self._search_levels:
             rows = rows.withColumn(SLICE, descend)
         return rows.drop("_position")
@@ -125,7 +128,7 @@ class Slices:
     @property
     def most_per_group(self) -> int:
         """The number of slices of the largest group."""
-        return 1 + max(Counter(cut[: len(self.keys)] for cut in self.cuts).values(), default=0)
+        return 1 + max(self.hot_groups.values(), default=0)
 
     @cached_property
     def window(self) -> WindowSpec:
@@ -164,4 +167,5 @@ def _position(keys: Sequence[str], order: Sequence[Column]) -> Column:
 
 
 def _ascending(positions: Iterable[tuple]) -> tuple[tuple, ...]:
-    return tuple(sorted(set(positions), key=lambda position: [(part is not None, part) for part in position]))
+    nulls_first = sorted(positions, key=lambda position: [(part is not None, part) for part in position])
+    return tuple(position for position, _ in groupby(nulls_first))

@@ -185,7 +185,8 @@ def _transactions(
 
 def _moment(draws: Draws, first_day: date, n_days: int, hour_weights: dict[int, int]) -> Column:
     day, minute = draws.integer("day", 0, n_days - 1).cast("int"), draws.integer("minute", 0, 59).cast("int")
-    return F.lit(first_day).cast("timestamp_ntz") + F.make_dt_interval(day, draws.weighted("hour", hour_weights), minute)
+    hour = draws.weighted("hour", hour_weights)
+    return F.lit(first_day).cast("timestamp_ntz") + F.make_dt_interval(day, hour, minute)
 
 
 def _next_free_number(existing: DataFrame) -> int:

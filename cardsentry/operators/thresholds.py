@@ -68,12 +68,13 @@ def cheapest_thresholds(rows: DataFrame, score: str, scenarios: DataFrame) -> Da
     """
     terms = scenarios.select("scenario_id", "missed_fraud_cost", "false_alarm_cost", "reviews_per_10k")
     listed = [scenario.asDict() for scenario in collect_small(terms, MAX_SCENARIOS, "cost scenarios")]
-    at_threshold = "named_struct('threshold', threshold, 'n_flagged', n_flagged, 'tp', tp)"
-    flag_nothing = "named_struct('threshold', double(NULL), 'n_flagged', 0L, 'tp', 0L)"
+    steps = score_steps(rows, score).group_totals(n=F.sum("new_rows"), n_fraud=F.sum("new_fraud"))
+    own = "struct(threshold, n_flagged, tp)"
+    # The first score that holds fraud also brings in the candidate of flagging nothing.
+    nothing = "struct(double(NULL) AS threshold, 0L AS n_flagged, 0L AS tp)"
     cheapest = (
-        score_steps(rows, score)
-        .where("new_fraud > 0")
-        .selectExpr("n", "n_fraud", f"inline(IF(tp = new_fraud, array({at_threshold}, {flag_nothing}), array({at_threshold})))")
+        steps.rows.where("new_fraud > 0")
+        .selectExpr("n", "n_fraud", f"inline(IF(tp = new_fraud, array({own}, {nothing}), array({own})))")
         .selectExpr("*", "n_flagged - tp AS fp", "n_fraud - tp AS fn")
         .select("*", F.inline(array_literal(listed, terms.schema)))
         .where(f"reviews_per_10k IS NULL OR n_flagged * {VOLUME_BASE} <= least(reviews_per_10k, {VOLUME_BASE}) * n")

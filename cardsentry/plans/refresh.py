@@ -70,13 +70,13 @@ class Refresh:
     source_dir: str
     model: Model | None = None
 
-    def run(self, run_id: str | None = None) -> None:
-        """Run the steps in order and stop at the first that fails.
+    def run(self, run_id: str | None = None, export: bool = True) -> None:
+        """Run the steps in order, with or without the CSV ``export``, and stop at the first that fails.
 
         Running again is always safe. Under the same ``run_id``, the steps that finished are not repeated.
         """
         finished = self.site.runs / (run_id or uuid.uuid4().hex)
-        for name, step in self.steps().items():
+        for name, step in self.steps(export).items():
             if finished.has(name):
                 log.info("step %s finished in an earlier attempt", name)
                 continue
@@ -90,11 +90,12 @@ class Refresh:
             finished.write_text(name)
             log.info("step %s succeeded in %.1f s", name, time.monotonic() - started)
 
-    def steps(self) -> dict[str, Callable[[], None]]:
+    def steps(self, export: bool) -> dict[str, Callable[[], None]]:
         """The steps by name. Each reads only what the ones before it stored."""
         loading = {"land": self.land, "stage": self.stage, "gate": self.gate, "features": self.derive_features}
         evaluating = {"evaluate": self.evaluate} if self.model is None else {}
-        return loading | evaluating | {"mart": self.publish, "export": self.site.export_mart}
+        exporting = {"export": self.site.export_mart} if export else {}
+        return loading | evaluating | {"mart": self.publish} | exporting
 
     def land(self) -> None:
         """Land the source files in the raw zone."""

@@ -25,7 +25,8 @@ def seed_source_folder(
     population = synthetic.Population.of(customers)
     legitimate = materialize(synthetic.synth_transactions(population, seed=seed))
     bursts = materialize(synthetic.fraud_bursts(population, legitimate, seed=seed))
-    spoiled = defects.spoil_copies(defects.with_copies(synthetic.append_bursts(legitimate, bursts), seed=seed), seed=seed)
+    copied = defects.with_copies(synthetic.append_bursts(legitimate, bursts), seed=seed)
+    spoiled = defects.spoil_copies(copied, seed=seed)
 
     customers.write.parquet(inputs.CUSTOMERS.path(source_dir))
     defects.shuffle_rows(spoiled).drop("shuffle_key").write.parquet(inputs.TRANSACTIONS.path(source_dir))

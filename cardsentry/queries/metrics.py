@@ -31,7 +31,8 @@ def average_precision(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_average_precision(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average precision per month and overall, to within 0.005."""
     periods = F.explode(F.array(month_label("transaction_date"), F.lit("all")))
-    return metrics.approx_average_precision(scored_mart(spark, source_dir).withColumn("period", periods), SCORE, ["period"])
+    rows = scored_mart(spark, source_dir).withColumn("period", periods)
+    return metrics.approx_average_precision(rows, SCORE, ["period"])
 
 
 def precision_recall_curve(spark: SparkSession, source_dir: str) -> DataFrame:

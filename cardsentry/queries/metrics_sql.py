@@ -27,7 +27,8 @@ _FRACTIONS = {
 }
 _RATES = ", ".join(f'coalesce(({a}) / nullif({b}, 0), 0) AS "{name}"' for name, (a, b) in _FRACTIONS.items())
 _ROUNDED_RATES = ", ".join(
-    f'coalesce((2000 * ({a}) + {b}) // nullif(2 * ({b}), 0), 0) / 1000 AS "{name}"' for name, (a, b) in _FRACTIONS.items()
+    f'coalesce((2000 * ({a}) + {b}) // nullif(2 * ({b}), 0), 0) / 1000 AS "{name}"'
+    for name, (a, b) in _FRACTIONS.items()
 )
 
 
@@ -89,7 +90,7 @@ SELECT model, "precision", recall, f1 FROM (
         UNION ALL SELECT 'rule', {_OUTCOMES} FROM (SELECT fraud, by_rule AS flagged FROM scored)))"""
 
 COMPARE_MATCHED = f"""{_SCORED},
-cutoff AS (SELECT {_quantile("n - n_by_rule", "n")} FROM totals)
+cutoff AS (SELECT {_quantile("n - n_by_rule", "nullif(n, 0)")} FROM totals)
 SELECT model, threshold, {_ROUNDED_RATES} FROM (
     SELECT 'logistic_matched' AS model, (FROM cutoff) AS threshold, {_OUTCOMES}
     FROM (SELECT fraud, score >= (FROM cutoff) AS flagged FROM scored)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsentry.operators.features import feature_table
 from cardsentry.operators.forest import IsolationForest
 from cardsentry.operators.mart import SCORE, mart_from_features, with_scores
+from cardsentry.operators.metrics import threshold_sweep
 from cardsentry.operators.preparation import report_left_out
 from cardsentry.plans import evaluation, layers, training, validation
 from cardsentry.plans.refresh import Site
@@ -53,6 +54,13 @@ def held_out_class_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return evaluation.evaluate_models(upstream.examples(spark, source_dir)).classification_reports()
 
 
+def held_out_threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fitted logistic model's alert volume, precision and recall on held-out rows, at eight thresholds."""
+    examples = upstream.examples(spark, source_dir).split()
+    model = examples.where("split = 'train'").fit_logistic()
+    return threshold_sweep(with_scores(examples.rows.where("split = 'test'"), model), SCORE)
+
+
 def build_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refit on all usable rows, save the model, then publish and export the mart that it scores."""
     site = Site(spark, scratch_path(spark, "site"))

@@ -41,12 +41,14 @@ def clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_and_busy(staged: DataFrame) -> tuple[DataFrame, Slices]:
     """The clean ones of some staged rows, and the slices for their busy customers."""
-    return tuple(side_by_side(staged.sparkSession, [partial(quality.clean_rows, staged), partial(busy_customers, staged)]))
+    steps = [partial(quality.clean_rows, staged), partial(busy_customers, staged)]
+    return tuple(side_by_side(staged.sparkSession, steps))
 
 
 def gated_and_busy(staged: DataFrame) -> tuple[DataFrame, Slices]:
     """Some staged rows with their failure reasons, and the slices for their busy customers."""
-    return tuple(side_by_side(staged.sparkSession, [partial(quality.gate, staged), partial(busy_customers, staged)]))
+    steps = [partial(quality.gate, staged), partial(busy_customers, staged)]
+    return tuple(side_by_side(staged.sparkSession, steps))
 
 
 def quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

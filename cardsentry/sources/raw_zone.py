@@ -119,4 +119,5 @@ class RawZone:
 def _fingerprints(dataset: Table, rows: DataFrame) -> dict[str, tuple]:
     """Per period, a row count and a checksum that no reordering changes."""
     checksum = F.sum(F.xxhash64(*dataset.schema.names).cast(WIDE_INTEGER))
-    return {period: tuple(sums) for period, *sums in rows.groupBy(dataset.period()).agg(F.count("*"), checksum).collect()}
+    per_period = rows.groupBy(dataset.period()).agg(F.count("*"), checksum)
+    return {period: tuple(sums) for period, *sums in per_period.collect()}

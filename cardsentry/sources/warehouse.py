@@ -6,7 +6,7 @@ appends its new rows as a further version, and lists the keys of the rows it ret
 ``<table>/_removed``. A marker in ``_commits``, written last, makes the update visible in all its tables at
 once, so a failed one changes nothing. ``compact`` drops retired rows from the files.
 
-One job at a time may write to a warehouse.
+One job at a time may write to a table.
 """
 
 import uuid

@@ -46,7 +46,8 @@ def decide_on_arrival(feed: Feed, warehouse: Warehouse, history: DataFrame, mode
         ids = materialize(batch.select("transaction_id").distinct())
         known = history.select("transaction_id").union(warehouse.read(DECIDED_IDS))
         resent = join_keys(known, ids, ["transaction_id"], "left_semi").distinct()
-        firsts = materialize(first_copies(batch, precedence="delivered_at").join(resent, "transaction_id", "left_anti"))
+        earliest = first_copies(batch, precedence=["delivered_at"])
+        firsts = materialize(earliest.join(resent, "transaction_id", "left_anti"))
         earlier = clean_history.union(warehouse.read(DECISIONS).select(*EVENT))
         accepted = velocity_on_arrival(firsts.where(defect_count() == 0), earlier)
         return [Change(DECIDED_IDS, firsts), Change(DECISIONS, with_scores(with_risk_flags(accepted), model))]

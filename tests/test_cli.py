@@ -47,7 +47,8 @@ def test_generate_refresh_deliver_erase(spark, tmp_path):
         row | {"transaction_id": f"LATE{n}", "transaction_dt": row["transaction_dt"] - timedelta(minutes=1)}
         for n, row in enumerate(history[:20])
     ]
-    write_rows(tmp_path / "inbox/1.parquet", [row | {"delivered_at": at("07-02 06:00")} for row in late], schemas.DELIVERIES)
+    delivery = [row | {"delivered_at": at("07-02 06:00")} for row in late]
+    write_rows(tmp_path / "inbox/1.parquet", delivery, schemas.DELIVERIES)
     run("deliver", "--site", root, "--deliveries", tmp_path / "inbox")
     run("stream", "baselines", "--site", root, "--deliveries", tmp_path / "inbox")
     rebuilt = mart_from_clean(clean_rows(site.raw.read(raw_zone.TRANSACTIONS)), load_logistic(spark, site.model_dir))
@@ -85,7 +86,8 @@ def test_a_refresh_stops_at_the_failed_step_and_says_so(spark, small_source, tmp
     write_rows(tmp_path / "raw_customers.parquet", [], schemas.CUSTOMERS)
     assert main(["refresh", "--source", str(tmp_path), "--site", str(tmp_path / "site")]) == 1
     assert "step features succeeded" in caplog.text and "step evaluate failed" in caplog.text
-    assert [layer for layer, done in Site(spark, tmp_path / "site").completeness().items() if not done] == ["fraud_mart"]
+    completeness = Site(spark, tmp_path / "site").completeness()
+    assert [layer for layer, done in completeness.items() if not done] == ["fraud_mart"]
 
 
 def test_a_query_by_name(small_source, tmp_path):

@@ -52,7 +52,8 @@ def delivery(spark):
 
 
 def test_overlapping_batches_end_like_a_rebuild(spark, nothing_fits_a_broadcast, awkward_source):
-    warehouse, deliveries = stored_history(spark, awkward_source, *tables.LAYERS), DELIVERIES.read(spark, awkward_source)
+    warehouse = stored_history(spark, awkward_source, *tables.LAYERS)
+    deliveries = DELIVERIES.read(spark, awkward_source)
     for batch in (deliveries.where("delivered_at > TIMESTAMP_NTZ '2026-04-02 12:00:00'"), deliveries):
         apply_deliveries(warehouse, batch, HOUSE_SCORECARD)
     gated = with_reason_text(warehouse.read(tables.CLEAN), warehouse.read(tables.QUARANTINE))

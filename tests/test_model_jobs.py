@@ -38,7 +38,8 @@ def test_evaluation_matches_its_own_scores(examples, tmp_path):
         assert line.pr_auc == pytest.approx(brute_force.average_precision(score, test.is_fraud))
         assert line.pr_auc > 10 * test.is_fraud.mean()
     assert lines["logistic_matched"].precision > lines["forest"].precision > lines["logistic"].precision
-    assert [reports[name].count() for name in ("classification_reports", "threshold_sweep", "split_summary")] == [15, 8, 2]
+    sizes = {name: report.count() for name, report in reports.items()}
+    assert sizes == {"model_comparison": 3, "classification_reports": 15, "threshold_sweep": 8, "split_summary": 2}
 
 
 def test_anomaly_flags_match_the_training_fraud_rate(examples):

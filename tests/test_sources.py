@@ -26,7 +26,8 @@ def raw(spark, tmp_path):
 
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
-    transactions(spark, ROWS).selectExpr("* EXCEPT (card_type, is_fraud)", "'no' AS is_fraud").write.parquet(f"{tmp_path}/t")
+    mangled = transactions(spark, ROWS).selectExpr("* EXCEPT (card_type, is_fraud)", "'no' AS is_fraud")
+    mangled.write.parquet(f"{tmp_path}/t")
     with pytest.raises(SchemaError, match="card_type should be string but is missing; is_fraud should be bigint"):
         read_checked(spark, f"{tmp_path}/t", schemas.TRANSACTIONS)
 

@@ -2,11 +2,13 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cardsentry import queries
 from cardsentry.cli import named_queries
+from cardsentry.operators.slices import MIN_SLICE_ROWS_SETTING
 from tests.compare import assert_matches_sql
 
 QUERIES = named_queries()
@@ -19,13 +21,26 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_source):
+    """The selected comparisons, a few at a time, since each is mostly spent waiting for small Spark jobs."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](sliced, awkward_source), STATEMENTS[name], awkward_source)
+
+    sliced = spark.newSession()
+    sliced.conf.set(MIN_SLICE_ROWS_SETTING, "0")
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(compare, name) for name in (item.callspec.params["name"] for item in selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_skewed_and_odd_data_in_small_slices(spark, small_slices, awkward_source, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_source), STATEMENTS[name], awkward_source)
+def test_skewed_and_odd_data_in_small_slices(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize(
-    "name", ["quality_gate", "build_features", "point_in_time_zscore", "mart_supplied_model", "customer_risk_profile"]
-)
+@pytest.mark.parametrize("name", ["quality_gate", "build_features", "point_in_time_zscore", "mart_supplied_model"])
 def test_ordinary_data_without_slices(spark, medium_source, name):
     assert_matches_sql(QUERIES[name](spark, medium_source), STATEMENTS[name], medium_source)

@@ -60,7 +60,8 @@ def test_legitimate_transactions(customers, population):
     assert_shares(table.card_type, dict.fromkeys(synthetic.CARD_TYPES, 1))
     away = table.merchant_region != table.home_region
     assert_shares(away, {True: 0.1125, False: 0.8875})
-    assert table.merchant_distance_miles[away].between(200, 2500).all() and not table.merchant_distance_miles[~away].any()
+    assert table.merchant_distance_miles[away].between(200, 2500).all()
+    assert not table.merchant_distance_miles[~away].any()
     relative = table.transaction_amt / table.avg_txn_amt
     assert (relative.mean(), relative.std(), table.transaction_amt.min()) == pytest.approx((1, 0.3, 1), abs=0.007)
 
@@ -84,8 +85,8 @@ def test_fraud_bursts(spark, customers, population):
     assert_shares((minutes / table.step).dropna(), dict.fromkeys(range(1, 15), 1))
     assert_shares(table.merchant_category, category_weights(1))
     assert_shares(table.merchant_region, dict.fromkeys(synthetic.REGION_SHARES, 1))
-    amount = table.transaction_amt
-    fits = [amount.between(1, 5), amount.isin([100, 200, 500, 1000, 1500]), (amount / table.avg_txn_amt).between(3, 8.001)]
+    amount, multiple = table.transaction_amt, table.transaction_amt / table.avg_txn_amt
+    fits = [amount.between(1, 5), amount.isin([100, 200, 500, 1000, 1500]), multiple.between(3, 8.001)]
     assert_shares(pd.Series(np.select(fits, ["micro", "round", "outlier"], "none")), synthetic.AMOUNT_PATTERN_SHARES)
 
 
