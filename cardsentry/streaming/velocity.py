@@ -57,11 +57,12 @@ def _reach(stored: DataFrame, new_days: DataFrame) -> DataFrame:
         .agg(F.bool_or("is_new").alias("is_new"))
     )
     by_day = Window.partitionBy("customer_id").orderBy("day")
-    return active.select(
+    marked = active.select(
         *CUSTOMER_DAY,
         F.bool_or("is_new").over(by_day.rowsBetween(-1, 0)).alias("is_affected"),
         F.bool_or("is_new").over(by_day.rowsBetween(-1, 1)).alias("is_needed"),
-    ).where("is_needed")
+    )
+    return marked.where("is_needed").drop("is_needed")
 
 
 def _with_day(rows: DataFrame) -> DataFrame:
