@@ -14,7 +14,7 @@ from cardsentry import schemas, tables
 from cardsentry.errors import CardSentryError
 from cardsentry.functions.draws import DEFAULT_SEED
 from cardsentry.operators.logistic import Model, Scorecard
-from cardsentry.operators.synthetic import N_CUSTOMERS
+from cardsentry.operators.synthetic import N_CUSTOMERS, synth_customers
 from cardsentry.plans import governance
 from cardsentry.plans.backfill import backfill_month
 from cardsentry.plans.deliveries import apply_deliveries
@@ -27,7 +27,7 @@ from cardsentry.sources.inputs import read_checked
 from cardsentry.sources.model_store import load_logistic
 from cardsentry.sources.warehouse import Table
 from cardsentry.streaming import baseline, bursts, decisions, layers, monitor, velocity
-from cardsentry.streaming.feed import Feed
+from cardsentry.streaming.feed import MAX_BATCH_BYTES, Feed
 
 log = logging.getLogger("cardsentry")
 
@@ -70,7 +70,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a source folder of test data."""
-    seed_source_folder(spark, args.source, args.customers, args.seed)
+    seed_source_folder(synth_customers(spark, args.customers, args.seed), args.source, args.seed)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,7 +87,7 @@ def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the delivery files that appear in a folder."""
-    feed = Feed.of_files(spark, args.deliveries, schemas.DELIVERIES, args.every, args.files_per_batch)
+    feed = Feed.of_files(spark, args.deliveries, schemas.DELIVERIES, args.every, args.max_batch_bytes)
     STREAM_JOBS[args.job](feed, Site(spark, args.site), args).awaitTermination()
 
 
@@ -169,7 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming = command(stream, "site", "deliveries", scores=True)
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("--every", help="keep polling, say every '5 minutes', instead of stopping when caught up")
-    streaming.add_argument("--files-per-batch", type=int)
+    streaming.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES)
     command(backfill, "site", scores=True).add_argument("--month", required=True, help="as yyyy_MM")
     command(export, "site")
     command(disclose, "site", "requests")

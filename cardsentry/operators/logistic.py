@@ -17,14 +17,14 @@ from cardsentry.functions.numbers import probability
 from cardsentry.operators.preparation import Scaling, level_number
 from cardsentry.operators.splits import LABEL, balanced_weight, class_sizes
 from cardsentry.schemas import DOUBLE, INT, TEXT, record
-from cardsentry.sources.scratch import materialize
+from cardsentry.sources.scratch import materialize, scratch_scope
 from cardsentry.sources.small import small_frame
 
 log = logging.getLogger(__name__)
 
 ALERT_THRESHOLD = 0.90
 MAX_ITERATIONS = 1000
-# L-BFGS stops once twenty iterations together gain less than this share of the objective.
+# L-BFGS stops once its gradient, or what twenty iterations gain, is below this share of the objective.
 TOLERANCE = 1e-4
 # Every iteration is a Spark job, in which smaller tasks would spend their time on being scheduled.
 MIN_ROWS_PER_TASK = 100_000
@@ -107,18 +107,16 @@ def fit_logistic(
     """Fit usable rows: minimize the class-balanced log loss plus ``penalty`` / 2 times the squared coefficients."""
     sizes = class_sizes(rows)
     require_both_classes(sizes)
+    n_rows = sum(sizes.values())
+    estimator = LogisticRegression(
+        weightCol="weight", regParam=penalty / n_rows, standardization=False, maxIter=max_iterations, tol=TOLERANCE
+    )
     # Centring only shifts the unpenalized intercept, so it is left until after the fit and the vectors stay
-    # sparse. Reading them from Parquet is several times faster than MLlib's own row-wise assembly.
+    # sparse. Reading them from Parquet is several times faster than converting arrays row by row.
     columns = (scaling.sparse_vector(), F.col(LABEL).cast("double"), balanced_weight(sizes))
-    examples = materialize(rows.select(*columns).toDF(*_EXAMPLES.names), _EXAMPLES)
-    n_rows = sum(sizes.values())
-    fitted = LogisticRegression(
-        weightCol="weight",
-        regParam=penalty / n_rows,
-        standardization=False,
-        maxIter=max_iterations,
-        tol=TOLERANCE,
-    ).fit(examples.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+    with scratch_scope(rows.sparkSession):
+        examples = materialize(rows.select(*columns).toDF(*_EXAMPLES.names), _EXAMPLES)
+        fitted = estimator.fit(examples.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK)))
 
     iterations = fitted.summary.totalIterations
     converged = iterations < max_iterations

@@ -23,7 +23,7 @@ from cardsentry.functions.numbers import flag
 SLICE = "_slice"
 
 MIN_SLICE_ROWS_SETTING = "spark.cardsentry.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+DEFAULT_MIN_SLICE_ROWS = 10_000
 SLICES_PER_SHUFFLE_PARTITION = 4
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 64
@@ -63,7 +63,7 @@ class Slices:
         keys = tuple(keys)
         order = tuple(F.col(column) if isinstance(column, str) else column for column in order)
         n_rows = rows.count() if n_rows is None else n_rows
-        partition_rows = n_rows // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partition_rows = n_rows // _shuffle_partitions(rows.sparkSession)
         slice_rows = max(partition_rows // SLICES_PER_SHUFFLE_PARTITION, n_rows // MAX_SLICES, SAMPLES_PER_SLICE)
         hot_rows = slice_rows
         if keys and not few_groups:
@@ -157,6 +157,11 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 

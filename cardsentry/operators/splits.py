@@ -19,6 +19,8 @@ from cardsentry.operators.ranking import among_first, at_or_before, values_at
 from cardsentry.sources.small import collect_small
 
 LABEL = "is_fraud"
+IS_TRAIN = "split = 'train'"
+IS_TEST = "split = 'test'"
 TEST_SHARE = Fraction(3, 10)
 MAX_CLASSES = 100
 

@@ -14,7 +14,7 @@ from cardsentry.functions.literals import value_by_label
 from cardsentry.operators import metrics
 from cardsentry.operators.forest import anomaly_cutoff
 from cardsentry.operators.mart import SCORE
-from cardsentry.operators.splits import split_summary
+from cardsentry.operators.splits import IS_TEST, IS_TRAIN, split_summary
 from cardsentry.operators.thresholds import threshold_matching
 from cardsentry.plans.training import Examples
 from cardsentry.session import side_by_side
@@ -33,7 +33,7 @@ class Evaluation:
     @property
     def held_out(self) -> DataFrame:
         """The rows that neither the scaling nor the models were fitted on."""
-        return self.scores.where("split = 'test'")
+        return self.scores.where(IS_TEST)
 
     def detectors(self) -> dict[str, Column]:
         """The conditions under which each contender flags a row."""
@@ -53,7 +53,7 @@ class Evaluation:
         areas = self.pr_auc | {"logistic_matched": self.pr_auc["logistic"]}
         return metrics.detector_metrics(self.held_out, self.detectors()).select(
             "model",
-            F.lit(self.scores.where("split = 'train'").count()).cast("long").alias("n_train"),
+            F.lit(self.scores.where(IS_TRAIN).count()).cast("long").alias("n_train"),
             F.expr("tn + fp + fn + tp AS n_test"),
             F.expr("tp + fn AS test_fraud"),
             value_by_label("model", thresholds, "double").alias("threshold"),
@@ -91,14 +91,14 @@ class Evaluation:
 def evaluate_models(examples: Examples) -> Evaluation:
     """Split the examples, fit the scaling and both models on the training rows, and score all rows."""
     examples = examples.split()
-    logistic, forest = examples.where("split = 'train'").fit_both()
+    logistic, forest = examples.where(IS_TRAIN).fit_both()
     scores = materialize(
         examples.rows.select("is_fraud", "split", logistic.score().alias(SCORE), forest.score().alias("anomaly_score"))
     )
-    held_out = scores.where("split = 'test'")
+    held_out = scores.where(IS_TEST)
 
     def find_thresholds() -> tuple[float, float]:
-        cutoff = anomaly_cutoff(scores.where("split = 'train'"))
+        cutoff = anomaly_cutoff(scores.where(IS_TRAIN))
         return cutoff, threshold_matching(held_out, SCORE, F.col("anomaly_score") > cutoff)
 
     thresholds, areas = side_by_side(scores.sparkSession, [find_thresholds, partial(ranking_quality, held_out)])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cardsentry import tables
 from cardsentry.errors import ReconciliationError
 from cardsentry.operators.access import requesters, subject_records
+from cardsentry.operators.joins import join_keys
 from cardsentry.schemas import DATE, LONG, TEXT, TIME, record
 from cardsentry.session import side_by_side
 from cardsentry.sources.scratch import materialize
@@ -48,13 +49,16 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame, layers: Sequence[
     """
     subjects = materialize(requesters(requests, "erasure").select("customer_id"))
 
+    def census(table: Table) -> tuple[int, int]:
+        marked = join_keys(warehouse.read(table), subjects.withColumn("asked", F.lit(True)), ["customer_id"], "left")
+        return marked.selectExpr("count(*)", "count(DISTINCT IF(asked, customer_id, NULL))").first()
+
     def erase(table: Table) -> tuple:
-        rows_before = warehouse.read(table).count()
-        customers = warehouse.read(table, matching=subjects).select("customer_id").distinct().count()
+        rows_before, customers = census(table)
         warehouse.delete_matching(table, subjects)
-        if warehouse.read(table, matching=subjects).count():
-            raise ReconciliationError(f"erased customers remain in {table.name}")
-        rows_after = warehouse.read(table).count()
+        rows_after, remaining = census(table)
+        if remaining:
+            raise ReconciliationError(f"{remaining} erased customers remain in {table.name}")
         return table.name, rows_before, rows_before - rows_after, rows_after, customers
 
     accounts = side_by_side(warehouse.spark, [partial(erase, table) for table in layers])

@@ -5,7 +5,7 @@ import time
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,8 +100,8 @@ class Refresh:
     def land(self) -> None:
         """Land the source files in the raw zone."""
         spark, raw = self.site.spark, self.site.raw
-        raw.land(raw_zone.TRANSACTIONS, inputs.TRANSACTIONS.read(spark, self.source_dir))
-        raw.land(raw_zone.CUSTOMERS, inputs.CUSTOMERS.read(spark, self.source_dir))
+        raw.land_transactions(inputs.TRANSACTIONS.read(spark, self.source_dir))
+        raw.land_customers(inputs.CUSTOMERS.read(spark, self.source_dir))
 
     def stage(self) -> None:
         """Stage all that the raw zone holds, and note which deliveries that includes."""
@@ -120,19 +120,18 @@ class Refresh:
 
     def evaluate(self) -> None:
         """Compare both models on held-out rows and keep the reports."""
-        reports = evaluate_models(self._examples).keep_reports(self.site.report_dir)
+        reports = evaluate_models(self._examples()).keep_reports(self.site.report_dir)
         log_report(log, "held-out quality", reports["model_comparison"])
 
     def publish(self) -> None:
         """Replace the mart. Unless a model is supplied, refit one on all usable rows and save it."""
         model = self.model
         if model is None:
-            model = self._examples.fit_logistic()
+            model = self._examples().fit_logistic()
             save_logistic(self.site.spark, model, self.site.model_dir)
         warehouse = self.site.warehouse
         layers.publish_mart(warehouse, mart_from_features(warehouse.read(tables.FEATURES), model))
 
-    @cached_property
     def _examples(self) -> Examples:
         return Examples.of(self.site.warehouse.read(tables.FEATURES))
 

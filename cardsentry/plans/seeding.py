@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from cardsentry.functions.draws import DEFAULT_SEED
 from cardsentry.operators import defects, synthetic
@@ -14,14 +14,11 @@ from cardsentry.sources.small import log_report
 log = logging.getLogger(__name__)
 
 
-def seed_source_folder(
-    spark: SparkSession, source_dir: str, n_customers: int = synthetic.N_CUSTOMERS, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Write customers, and their transactions with fraud bursts and planted defects in random order.
+def seed_source_folder(customers: DataFrame, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Write ``customers``, and transactions for them with fraud bursts and planted defects, in random order.
 
     Existing source files are never overwritten. Returns the written transactions.
     """
-    customers = synthetic.synth_customers(spark, n_customers, seed)
     population = synthetic.Population.of(customers)
     legitimate = materialize(synthetic.synth_transactions(population, seed=seed))
     bursts = materialize(synthetic.fraud_bursts(population, legitimate, seed=seed))
@@ -30,6 +27,6 @@ def seed_source_folder(
 
     customers.write.parquet(inputs.CUSTOMERS.path(source_dir))
     defects.shuffle_rows(spoiled).drop("shuffle_key").write.parquet(inputs.TRANSACTIONS.path(source_dir))
-    transactions = inputs.TRANSACTIONS.read(spark, source_dir)
+    transactions = inputs.TRANSACTIONS.read(customers.sparkSession, source_dir)
     log_report(log, "generated", staging_profile(transactions, customers))
     return transactions

@@ -10,7 +10,7 @@ from cardsentry.functions.numbers import flag
 from cardsentry.operators.forest import IsolationForest, anomaly_cutoff, fit_isolation_forest
 from cardsentry.operators.logistic import LogisticModel, fit_logistic
 from cardsentry.operators.preparation import CATEGORICAL_INPUTS, NUMERIC_INPUTS, Encoding, Scaling, report_left_out
-from cardsentry.operators.splits import stratified_split
+from cardsentry.operators.splits import IS_TRAIN, stratified_split
 from cardsentry.session import side_by_side
 from cardsentry.sources.scratch import materialize
 
@@ -70,11 +70,11 @@ class Examples:
 
 
 def flag_anomalies(examples: Examples) -> DataFrame:
-    """Score all rows with a forest of the training rows; flag as many of those as are fraud, and the like."""
+    """Score all rows with a forest of the training rows, and flag at those rows' fraud rate."""
     examples = examples.split()
-    forest = examples.where("split = 'train'").fit_forest()
+    forest = examples.where(IS_TRAIN).fit_forest()
     scores = materialize(
         examples.rows.select("transaction_id", "is_fraud", "split", forest.score().alias("anomaly_score"))
     )
-    cutoff = anomaly_cutoff(scores.where("split = 'train'"))
+    cutoff = anomaly_cutoff(scores.where(IS_TRAIN))
     return scores.withColumns({"cutoff": F.lit(cutoff), "is_anomaly": flag(F.col("anomaly_score") > cutoff)})

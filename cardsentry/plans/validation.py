@@ -21,7 +21,7 @@ from cardsentry.operators.metrics import average_precision
 from cardsentry.operators.preparation import CATEGORICAL_INPUTS, Encoding
 from cardsentry.operators.ranking import among_first
 from cardsentry.operators.slices import Slices
-from cardsentry.operators.splits import class_sizes, stratified_folds
+from cardsentry.operators.splits import IS_TEST, IS_TRAIN, class_sizes, stratified_folds
 from cardsentry.plans.evaluation import ranking_quality
 from cardsentry.plans.training import Examples, store_model_columns
 from cardsentry.session import side_by_side
@@ -85,14 +85,14 @@ def out_of_fold_scores(examples: Examples, n_folds: int = N_FOLDS) -> DataFrame:
 def feature_ablation(examples: Examples, ablations: Mapping[str, Collection[str]] = ABLATIONS) -> DataFrame:
     """What held-out average precision loses when the model is fitted anew without each group of inputs."""
     examples = examples.split()
-    training = examples.where("split = 'train'")
+    training = examples.where(IS_TRAIN)
     scaling = training.fit_scaling()
     variants = {"all": scaling} | {name: scaling.without(omitted) for name, omitted in ablations.items()}
     models = side_by_side(
         training.rows.sparkSession, [partial(fit_logistic, training.rows, kept) for kept in variants.values()]
     )
     scores = (
-        examples.rows.where("split = 'test'")
+        examples.rows.where(IS_TEST)
         .select("is_fraud", *(model.score().alias(name) for name, model in zip(variants, models)))
         .unpivot("is_fraud", list(variants), "variant", SCORE)
     )

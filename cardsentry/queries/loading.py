@@ -31,7 +31,7 @@ def load_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 def stage_one_month(spark: SparkSession, source_dir: str, period: str | None = None) -> DataFrame:
     """Stage one landed month (``yyyy_MM``, by default the latest) without reading the others."""
     site = Site(spark, scratch_path(spark, "site"))
-    site.raw.land(raw_zone.TRANSACTIONS, inputs.TRANSACTIONS.read(spark, source_dir))
+    site.raw.land_transactions(inputs.TRANSACTIONS.read(spark, source_dir))
     period = period or max(site.raw.periods(raw_zone.TRANSACTIONS), default=None)
     if period is None:
         raise MissingDataError("no month of transactions was landed")

@@ -9,6 +9,7 @@ from cardsentry.operators.forest import IsolationForest
 from cardsentry.operators.mart import SCORE, mart_from_features, with_scores
 from cardsentry.operators.metrics import threshold_sweep
 from cardsentry.operators.preparation import report_left_out
+from cardsentry.operators.splits import IS_TEST, IS_TRAIN
 from cardsentry.plans import evaluation, layers, training, validation
 from cardsentry.plans.refresh import Site
 from cardsentry.queries import upstream
@@ -57,8 +58,8 @@ def held_out_class_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 def held_out_threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fitted logistic model's alert volume, precision and recall on held-out rows, at eight thresholds."""
     examples = upstream.examples(spark, source_dir).split()
-    model = examples.where("split = 'train'").fit_logistic()
-    return threshold_sweep(with_scores(examples.rows.where("split = 'test'"), model), SCORE)
+    model = examples.where(IS_TRAIN).fit_logistic()
+    return threshold_sweep(with_scores(examples.rows.where(IS_TEST), model), SCORE)
 
 
 def build_mart(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def stream_refresh_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_first_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score each new transaction once, from what was known on its arrival; the log of decisions."""
     warehouse, history = new_warehouse(spark), TRANSACTIONS.read(spark, source_dir)
-    feed = _feed(spark, source_dir, DELIVERIES)
+    # The input's files need not follow its deliveries, which only a single batch is sure to keep whole.
+    feed = Feed.of_files(spark, DELIVERIES.path(source_dir), DELIVERIES.schema, max_batch_bytes=None)
     decisions.decide_on_arrival(feed, warehouse, history, HOUSE_SCORECARD).awaitTermination()
     return warehouse.read(decisions.DECISIONS)
 

@@ -50,5 +50,5 @@ def inject_fraud_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def synth_source_folder(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write a whole test source folder for as many customers as are on file; its transactions."""
-    return seed_source_folder(spark, scratch_path(spark, "source"), CUSTOMERS.read(spark, source_dir).count())
+    """Write a whole test source folder for the customers on file; its transactions."""
+    return seed_source_folder(CUSTOMERS.read(spark, source_dir), scratch_path(spark, "source"))

@@ -15,7 +15,7 @@ from cardsentry.sources.warehouse import Change, Table, Warehouse
 log = logging.getLogger(__name__)
 
 TRANSACTIONS = Table("transactions", schemas.TRANSACTIONS)
-CUSTOMERS = Table("customers", schemas.CUSTOMERS, time_column=None)
+CUSTOMERS = Table("customers", schemas.CUSTOMERS, key=("customer_id",), time_column=None)
 # Deliveries share the transactions' month folders. Rows landed in bulk read back with no delivery time.
 DELIVERIES = Table("transactions", schemas.DELIVERIES)
 
@@ -31,25 +31,33 @@ class RawZone:
     def __init__(self, spark: SparkSession, root: str):
         self.store = Warehouse(spark, f"{root}/raw")
 
-    def land(self, dataset: Table, rows: DataFrame) -> None:
-        """Land the periods of ``rows`` that are not landed yet, unchanged.
+    def land_transactions(self, rows: DataFrame) -> None:
+        """Land the months of ``rows`` that are not landed yet, unchanged.
 
-        The others must hold what was landed before. Different rows could be neither written nor silently
-        dropped, so they fail the load; late rows belong in a delivery.
+        The other months must hold what was landed before. Different rows could be neither written nor
+        silently dropped, so they fail the load; late rows belong in a delivery.
         """
-        self.store.create(dataset)
-        if self.periods(dataset):
-            offered = _fingerprints(dataset, rows)
-            stored = _fingerprints(dataset, self.history() if dataset == TRANSACTIONS else self.read(dataset))
-            again = sorted(set(offered) & set(stored))
-            differing = [period for period in again if offered[period] != stored[period]]
+        self.store.create(TRANSACTIONS)
+        if self.periods(TRANSACTIONS):
+            offered = _fingerprints(TRANSACTIONS, rows)
+            landed = _fingerprints(TRANSACTIONS, self.history("{" + ",".join(offered) + "}"))
+            differing = sorted(period for period in landed if landed[period] != offered[period])
             if differing:
-                raise AlreadyLandedError(f"{dataset.name} of {', '.join(differing)} were landed with other rows")
-            if len(again) == len(offered):
-                log.info("all %s are landed already", dataset.name)
+                raise AlreadyLandedError(f"transactions of {', '.join(differing)} were landed with other rows")
+            if landed == offered:
+                log.info("all transactions are landed already")
                 return
-            rows = rows.where(~dataset.period().isin(again))
-        self.store.commit([Change(dataset, rows)], label=dataset.name)
+            rows = rows.where(~TRANSACTIONS.period().isin(list(landed)))
+        self.store.commit([Change(TRANSACTIONS, rows)], label=TRANSACTIONS.name)
+
+    def land_customers(self, rows: DataFrame) -> None:
+        """Land a snapshot of all customers, unless it is the current one. Earlier snapshots' files stay."""
+        self.store.create(CUSTOMERS)
+        current = self.read(CUSTOMERS) if self.periods(CUSTOMERS) else None
+        if current is not None and _fingerprints(CUSTOMERS, current) == _fingerprints(CUSTOMERS, rows):
+            log.info("these customers are landed already")
+            return
+        self.store.commit([Change(CUSTOMERS, rows, removed=current)], label=CUSTOMERS.name)
 
     def land_deliveries(self, deliveries: DataFrame) -> None:
         """Add the deliveries that are not landed yet to their rows' month folders, as new files."""
@@ -57,9 +65,9 @@ class RawZone:
         pending = deliveries.join(materialize(self.delivery_times()), "delivered_at", "left_anti")
         self.store.commit([Change(DELIVERIES, pending)], label="deliveries")
 
-    def history(self) -> DataFrame:
-        """The transactions that were landed in bulk, not delivered later."""
-        return self.read(DELIVERIES).where("delivered_at IS NULL").drop("delivered_at")
+    def history(self, periods: str = "*") -> DataFrame:
+        """The transactions that were landed in bulk, not delivered later, in the months that a glob names."""
+        return self.store.read(DELIVERIES, period=periods).where("delivered_at IS NULL").drop("delivered_at")
 
     def delivery_times(self) -> DataFrame:
         """The ``delivered_at`` of every landed delivery."""

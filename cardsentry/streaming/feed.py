@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from cardsentry.sources.scratch import materialize, scratch_scope
 from cardsentry.sources.warehouse import Change, Table, Warehouse
 
+# A backlog is worked off in batches of whole files up to this size, so that a stop loses little.
+MAX_BATCH_BYTES = 256 * 1024**3
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -29,12 +32,12 @@ class Feed:
         path: str,
         schema: StructType,
         every: str | None = None,
-        files_per_batch: int | None = None,
+        max_batch_bytes: int | None = MAX_BATCH_BYTES,
     ) -> "Feed":
         """The Parquet files that appear in the folder ``path``, or the single file of that name."""
         reader = spark.readStream.schema(schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         # The file source accepts a single file only as the match of a glob.
         parent, separator, name = str(path).rstrip("/").rpartition("/")
         return cls(reader.parquet(f"{parent}{separator}{{{name}}}"), every)

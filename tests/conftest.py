@@ -55,7 +55,7 @@ def small_source() -> str:
 
 @pytest.fixture(scope="session")
 def medium_source() -> str:
-    """A source folder of 30,000 transactions, with enough fraud to judge a model."""
+    """A source folder of 30,000 transactions, with enough fraud to measure a model."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -20,8 +20,8 @@ ROWS = [txn("T1", "01-31 23:59:59.999999"), *[txn("T2", "02-01 00:00", merchant_
 @pytest.fixture
 def raw(spark, tmp_path):
     raw = RawZone(spark, tmp_path)
-    raw.land(TRANSACTIONS, transactions(spark, ROWS))
-    raw.land(CUSTOMERS, transactions(spark, [{"customer_id": "C1"}], schemas.CUSTOMERS))
+    raw.land_transactions(transactions(spark, ROWS))
+    raw.land_customers(transactions(spark, [{"customer_id": "C1"}], schemas.CUSTOMERS))
     return raw
 
 
@@ -43,17 +43,28 @@ def test_summary_and_manifest_describe_the_files(raw, tmp_path):
 
 def test_landing_again_changes_no_file_and_adds_only_new_months(spark, raw, tmp_path):
     before = file_states(tmp_path)
-    raw.land(TRANSACTIONS, transactions(spark, reversed(ROWS)))
+    raw.land_transactions(transactions(spark, reversed(ROWS)))
     assert file_states(tmp_path) == before
     more = transactions(spark, [*ROWS, txn("T3", SKIPPED_HOUR)])
-    raw.land(TRANSACTIONS, more)
+    raw.land_transactions(more)
     assert before.items() < file_states(tmp_path).items()
     assert_same_rows(raw.read(TRANSACTIONS), more)
 
 
+def test_a_new_customer_snapshot_supersedes_the_last_without_touching_it(spark, raw, tmp_path):
+    before = file_states(tmp_path)
+    raw.land_customers(transactions(spark, [{"customer_id": "C1"}], schemas.CUSTOMERS))
+    assert file_states(tmp_path) == before
+    snapshot = [{"customer_id": name, "home_region": "West"} for name in ("C1", "C2")]
+    moved = transactions(spark, snapshot, schemas.CUSTOMERS)
+    raw.land_customers(moved)
+    assert before.items() < file_states(tmp_path).items()
+    assert_same_rows(raw.read(CUSTOMERS), moved)
+
+
 def test_other_rows_for_a_landed_month_are_refused(spark, raw):
     with pytest.raises(AlreadyLandedError, match="2026_02"):
-        raw.land(TRANSACTIONS, transactions(spark, ROWS[:2]))
+        raw.land_transactions(transactions(spark, ROWS[:2]))
 
 
 def test_a_half_written_folder_is_not_landed(spark, raw, tmp_path):
@@ -62,7 +73,7 @@ def test_a_half_written_folder_is_not_landed(spark, raw, tmp_path):
     write_rows(left_behind, march[:1], schemas.TRANSACTIONS)
     with pytest.raises(MissingDataError, match="2026_03"):
         raw.read(TRANSACTIONS, "2026_03")
-    raw.land(TRANSACTIONS, transactions(spark, march))
+    raw.land_transactions(transactions(spark, march))
     assert_same_rows(raw.read(TRANSACTIONS, "2026_03"), transactions(spark, march))
 
 
@@ -74,7 +85,7 @@ def test_deliveries_land_once_beside_the_history(spark, raw):
     late = transactions(spark, [txn("LATE", "01-05 10:00", delivered_at=at("04-01 06:00"))], schemas.DELIVERIES)
     raw.land_deliveries(late)
     raw.land_deliveries(late)
-    raw.land(TRANSACTIONS, transactions(spark, ROWS))
+    raw.land_transactions(transactions(spark, ROWS))
     assert (raw.history().count(), raw.read(TRANSACTIONS).count()) == (3, 4)
 
 
