@@ -17,6 +17,11 @@ DEFAULT_SEED = 42
 _FRACTION_BITS = 52
 
 
+def with_room_to_spare(needed: int) -> float:
+    """How many rows to aim for so that a random filter is all but sure to keep ``needed``: ten deviations more."""
+    return needed + 10 * math.sqrt(needed) + 100
+
+
 class Draws:
     """Random values for the row that ``identity`` names. Draws of different names are independent."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.draws import DEFAULT_SEED, Draws
-from cardsentry.operators.ranking import among_first
+from cardsentry.operators.ranking import among_lowest_draws
 
 # How many rows get each defect.
 N_DUPLICATES = 250
@@ -80,4 +80,4 @@ def shuffle_rows(rows: DataFrame, seed: int = SHUFFLE_SEED) -> DataFrame:
 
 
 def _chosen(rows: DataFrame, n: int, identity: Sequence[str], seed: int, purpose: str) -> Column:
-    return among_first(rows, [Draws(seed, *identity).bits(purpose), *map(F.col, identity)], n)
+    return among_lowest_draws(rows, Draws(seed, *identity).fraction(purpose), identity, n)

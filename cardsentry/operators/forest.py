@@ -4,7 +4,6 @@ Spark draws every tree's sample in one scan and shuffles it to the task that gro
 broadcasts the finished trees and needs no shuffle.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cardsentry.errors import UnfitDataError
-from cardsentry.functions.draws import DEFAULT_SEED, Draws
+from cardsentry.functions.draws import DEFAULT_SEED, Draws, with_room_to_spare
 from cardsentry.operators import isolation_trees
 from cardsentry.operators.preparation import Scaling
 from cardsentry.operators.ranking import quantiles
@@ -108,12 +107,12 @@ def anomaly_cutoff(training: DataFrame, contamination: Fraction | None = None) -
 
 
 def _candidates(rows: DataFrame, n_rows: int, n_trees: int, sample_size: int, seed: int) -> DataFrame:
-    """Per tree, a uniform subset that holds its sample with ten standard deviations to spare.
+    """Per tree, a uniform subset that holds its sample with room to spare.
 
     Rows are dealt at random into as many such subsets as they can fill. A large table fills more than there
     are trees, so most of its rows go no further than the scan; a small one is dealt several times over.
     """
-    per_deal = max(1, int(n_rows / (sample_size + 10 * math.sqrt(sample_size) + 100)))
+    per_deal = max(1, int(n_rows / with_room_to_spare(sample_size)))
     draws = Draws(seed, "transaction_id", "deal")
     return (
         rows.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit((n_trees - 1) // per_deal))))

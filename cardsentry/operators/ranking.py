@@ -13,10 +13,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.functions.draws import with_room_to_spare
 from cardsentry.functions.literals import array_literal, value_by_label
 from cardsentry.operators.slices import SLICE, Slices
 from cardsentry.schemas import LONG
 
+MAX_SMALL_SAMPLE = 10_000
+
 
 def values_at(rows: DataFrame, order: Sequence[Column], ranks: Iterable[int], n_rows: int) -> dict[int, tuple]:
     """The values of ``order`` at each of ``ranks``, from 1 through ``n_rows`` in ascending order, repeats kept.
@@ -63,6 +66,20 @@ def among_first(rows: DataFrame, order: Sequence[Column], k: int, n_rows: int |
     return at_or_before(order, values_at(rows, order, [k], n_rows)[k])
 
 
+def among_lowest_draws(rows: DataFrame, draw: Column, tiebreaks: Sequence[str], k: int) -> Column:
+    """``among_first`` by a ``draw`` that is uniform from 0 to 1: a random sample of exactly ``k`` rows.
+
+    The lowest few draws lie near a known value, so for a small sample one scan finds them.
+    """
+    order, n_rows = [draw, *map(F.col, tiebreaks)], rows.count()
+    if 0 < k < min(n_rows, MAX_SMALL_SAMPLE):
+        candidates = rows.where(draw < with_room_to_spare(k) / n_rows).select(F.struct(*order).alias("position"))
+        last = candidates.orderBy("position").offset(k - 1).first()
+        if last:
+            return at_or_before(order, last.position)
+    return among_first(rows, order, k, n_rows)
+
+
 def quantiles(
     rows: DataFrame, column: str, shares: Sequence[Fraction], n_rows: int | None = None
 ) -> list[float | None]:

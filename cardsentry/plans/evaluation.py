@@ -4,6 +4,7 @@ At their own cut-offs the two flag very different numbers of rows, which makes t
 incomparable. So the logistic threshold is also moved until it flags the same share as the forest.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +20,9 @@ from cardsentry.operators.thresholds import threshold_matching
 from cardsentry.plans.training import Examples
 from cardsentry.session import side_by_side
 from cardsentry.sources.scratch import materialize
+from cardsentry.sources.small import log_report
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,7 @@ class Evaluation:
         return metrics.threshold_sweep(self.held_out, SCORE)
 
     def keep_reports(self, report_dir: str) -> dict[str, DataFrame]:
-        """Write every report as a Parquet table under ``report_dir``, and return the written tables."""
+        """Write every report to the log, and as a Parquet table under ``report_dir``; returns those tables."""
         spark = self.scores.sparkSession
         reports = {
             "model_comparison": self.comparison,
@@ -83,7 +87,9 @@ class Evaluation:
         def keep(name: str) -> DataFrame:
             report, path = reports[name](), f"{report_dir}/{name}"
             report.write.mode("overwrite").parquet(path)
-            return spark.read.schema(report.schema).parquet(path)
+            kept = spark.read.schema(report.schema).parquet(path)
+            log_report(log, name, kept)
+            return kept
 
         return dict(zip(reports, side_by_side(spark, [partial(keep, name) for name in reports])))
 

@@ -12,6 +12,7 @@ from cardsentry.operators.features import class_separation, feature_table
 from cardsentry.operators.mart import SCORE, mart_summary
 from cardsentry.operators.slices import Slices
 from cardsentry.session import side_by_side
+from cardsentry.sources.scratch import scratch_scope
 from cardsentry.sources.small import log_report
 from cardsentry.sources.warehouse import Warehouse
 
@@ -32,14 +33,15 @@ def stage(warehouse: Warehouse, transactions: DataFrame, customers: DataFrame) -
 
 def run_gate(warehouse: Warehouse, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Route staged rows into the clean and quarantine tables, check that none got lost, and return both."""
-    gated = quality.gate(staged)
-    clean, quarantine = side_by_side(
-        warehouse.spark,
-        [
-            lambda: warehouse.replace(tables.CLEAN, quality.passed(gated)),
-            lambda: warehouse.replace(tables.QUARANTINE, quality.quarantined(gated)),
-        ],
-    )
+    with scratch_scope(warehouse.spark):
+        gated = quality.gate(staged)
+        clean, quarantine = side_by_side(
+            warehouse.spark,
+            [
+                lambda: warehouse.replace(tables.CLEAN, quality.passed(gated)),
+                lambda: warehouse.replace(tables.QUARANTINE, quality.quarantined(gated)),
+            ],
+        )
     [summary] = log_report(log, "quality gate", audits.quality_summary(staged, clean, quarantine))
     if summary.total != summary.clean + summary.quarantined:
         raise ReconciliationError(f"staged rows are not clean plus quarantined ones: {summary.asDict()}")

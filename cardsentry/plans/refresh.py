@@ -120,8 +120,7 @@ class Refresh:
 
     def evaluate(self) -> None:
         """Compare both models on held-out rows and keep the reports."""
-        reports = evaluate_models(self._examples()).keep_reports(self.site.report_dir)
-        log_report(log, "held-out quality", reports["model_comparison"])
+        evaluate_models(self._examples()).keep_reports(self.site.report_dir)
 
     def publish(self) -> None:
         """Replace the mart. Unless a model is supplied, refit one on all usable rows and save it."""

@@ -18,20 +18,20 @@ def build_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def class_separation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feature means of fraudulent and of legitimate transactions."""
-    return features.class_separation(upstream.features(spark, source_dir))
+    return features.class_separation(upstream.features(spark, source_dir, [*features.VELOCITY_SPANS, features.GAP]))
 
 
 def point_in_time_zscore(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each amount measured against only the customer's past."""
-    clean, busy = upstream.clean_and_busy(TRANSACTIONS.read(spark, source_dir))
-    measured = features.with_history(clean, features.POINT_IN_TIME, busy)
+    measured = upstream.features(spark, source_dir, features.POINT_IN_TIME)
     return measured.select("transaction_id", "customer_id", *features.POINT_IN_TIME)
 
 
 def impute_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history features, filled where a new or unvarying customer leaves them undefined."""
-    columns = ("transaction_id", "transaction_amt", features.GAP, features.ROLLING_AVERAGE, features.ZSCORE)
-    return preparation.impute(materialize(upstream.features(spark, source_dir).select(*columns)))
+    may_be_null = (features.GAP, features.ROLLING_AVERAGE, features.ZSCORE)
+    unfilled = upstream.features(spark, source_dir, may_be_null)
+    return preparation.impute(materialize(unfilled.select("transaction_id", "transaction_amt", *may_be_null)))
 
 
 def feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:

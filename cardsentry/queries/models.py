@@ -1,6 +1,6 @@
 """Fitting, scoring with and testing the two models."""
 
-import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +13,11 @@ from cardsentry.operators.splits import IS_TEST, IS_TRAIN
 from cardsentry.plans import evaluation, layers, training, validation
 from cardsentry.plans.refresh import Site
 from cardsentry.queries import upstream
+from cardsentry.session import side_by_side
 from cardsentry.sources import model_store
 from cardsentry.sources.inputs import DELIVERIES, TRANSACTIONS
 from cardsentry.sources.scratch import materialize, scratch_path
 
-log = logging.getLogger(__name__)
-
 
 def fit_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scaling and coefficients of the class-balanced logistic regression."""
@@ -44,10 +43,8 @@ def flag_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def evaluate_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both models on held-out rows, at their own and at matched flag rates. Further reports are kept."""
-    report_dir = scratch_path(spark, "reports")
-    reports = evaluation.evaluate_models(upstream.examples(spark, source_dir)).keep_reports(report_dir)
-    log.info("the reports %s are kept in %s", ", ".join(reports), report_dir)
-    return reports["model_comparison"]
+    evaluated = evaluation.evaluate_models(upstream.examples(spark, source_dir))
+    return evaluated.keep_reports(scratch_path(spark, "reports"))["model_comparison"]
 
 
 def held_out_class_reports(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,9 +73,10 @@ def build_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit on the history and save the model; then score newly delivered ids from the saved file alone."""
     model_dir = scratch_path(spark, "models")
-    model_store.save_logistic(spark, upstream.examples(spark, source_dir).fit_logistic(), model_dir)
+    history, features = _history_and_new_features(spark, source_dir)
+    model_store.save_logistic(spark, history.fit_logistic(), model_dir)
 
-    model, features = model_store.load_logistic(spark, model_dir), _new_features(spark, source_dir)
+    model = model_store.load_logistic(spark, model_dir)
     report_left_out(features, model.scaling.encoding)
     return with_scores(features, model).select("transaction_id", "customer_id", "is_fraud", SCORE, "lr_flagged")
 
@@ -100,7 +98,7 @@ def feature_ablation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drift_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both history-trained models on newly delivered ids, and the fraud that only one of them catches."""
-    return validation.drift_comparison(upstream.examples(spark, source_dir), _new_features(spark, source_dir))
+    return validation.drift_comparison(*_history_and_new_features(spark, source_dir))
 
 
 def _saved_forest(spark: SparkSession, examples: training.Examples) -> IsolationForest:
@@ -109,6 +107,10 @@ def _saved_forest(spark: SparkSession, examples: training.Examples) -> Isolation
     return model_store.load_forest(spark, model_dir)
 
 
+def _history_and_new_features(spark: SparkSession, source_dir: str) -> tuple[training.Examples, DataFrame]:
+    return tuple(side_by_side(spark, [partial(step, spark, source_dir) for step in (upstream.examples, _new_features)]))
+
+
 def _new_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Features of the ids that only the deliveries have, computed over history and deliveries together."""
     history, delivered = TRANSACTIONS.read(spark, source_dir), DELIVERIES.read(spark, source_dir).drop("delivered_at")

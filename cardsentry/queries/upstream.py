@@ -1,12 +1,13 @@
 """The layers that queries start from, derived straight from the source files."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry import tables
 from cardsentry.operators import quality
-from cardsentry.operators.features import busy_customers, feature_table
+from cardsentry.operators.features import HISTORY_FEATURES, busy_customers, feature_table, with_features
 from cardsentry.operators.logistic import Scorecard
 from cardsentry.operators.mart import mart_from_clean, scored
 from cardsentry.operators.slices import Slices
@@ -56,9 +57,10 @@ def quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quarantined(quality.gate(inputs.TRANSACTIONS.read(spark, source_dir)))
 
 
-def features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The history's feature table."""
-    return feature_table(*clean_and_busy(inputs.TRANSACTIONS.read(spark, source_dir)))
+def features(spark: SparkSession, source_dir: str, wanted: Sequence[str] = HISTORY_FEATURES) -> DataFrame:
+    """The history's clean rows with the risk flags and the ``wanted`` history features."""
+    passed, busy = clean_and_busy(inputs.TRANSACTIONS.read(spark, source_dir))
+    return with_features(passed, wanted, busy)
 
 
 def examples(spark: SparkSession, source_dir: str) -> Examples:
