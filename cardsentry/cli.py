@@ -35,7 +35,9 @@ QUERY_MODULES = (loading, quality, features, models, metrics, reporting, mainten
 
 STREAM_JOBS = {
     "landing": lambda feed, site, args: layers.land_deliveries(feed, site.raw),
-    "layers": lambda feed, site, args: layers.update_layers(feed, site.warehouse, _mart_model(site, args)),
+    "layers": lambda feed, site, args: layers.update_layers(
+        feed, site.warehouse, _mart_model(site, args) if site.warehouse.is_complete(tables.MART) else None
+    ),
     "decisions": lambda feed, site, args: decisions.decide_on_arrival(
         feed, site.warehouse, site.raw.history(), _mart_model(site, args)
     ),

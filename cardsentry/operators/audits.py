@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from cardsentry import schemas
 from cardsentry.errors import ReconciliationError
 from cardsentry.functions.numbers import cents, sum_or_zero
+from cardsentry.operators.joins import join_keys
+from cardsentry.operators.mart import SCORE
 from cardsentry.operators.quality import DUPLICATE_ID, defect_count, number_copies, split_off_repeats
 from cardsentry.sources.scratch import materialize
 
@@ -124,6 +126,24 @@ def reconcile_layers(staged: DataFrame, quarantine: DataFrame, mart: DataFrame)
     return days
 
 
+def alert_lineage(mart: DataFrame, located: DataFrame) -> DataFrame:
+    """Trace each alert to the landed record behind it, and count the copies of its id that lost to that one.
+
+    The record is the first of the ``located`` raw rows that equals the alert in every column. It is null if
+    there is none, which would mean that some layer has altered the row.
+    """
+    row = F.struct(*schemas.TRANSACTIONS.names)
+    alerts = materialize(mart.where("lr_flagged = 1").select("transaction_id", SCORE, row.alias("published")))
+    copies = join_keys(located, alerts, ["transaction_id"], "inner")
+    is_source = row.eqNullSafe(F.col("published"))
+    origins = copies.groupBy("transaction_id").agg(
+        F.min(F.when(is_source, F.struct("raw_file", "raw_row"))).alias("origin"), F.count("*").alias("n_copies")
+    )
+    return alerts.join(origins, "transaction_id", "left").selectExpr(
+        "transaction_id", "published.customer_id", SCORE, "n_copies - 1 AS quarantined_copies", "origin.*"
+    )
+
+
 def delivery_audit(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per delivery: how many rows were late, dated ahead, sent before or defective, and the oldest one."""
     tallies = {

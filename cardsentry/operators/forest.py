@@ -4,7 +4,6 @@ Spark draws every tree's sample in one scan and shuffles it to the task that gro
 broadcasts the finished trees and needs no shuffle.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -31,8 +30,8 @@ cloudpickle.register_pickle_by_value(isolation_trees)
 
 N_TREES = 200
 SAMPLE_SIZE = 256
-# A tree has fewer than twice as many nodes as sampled rows: 102,200 in all with the defaults.
-MAX_NODES = 2_000_000
+# A tree has fewer than twice as many nodes as sampled rows, however large the table: 511 by default.
+MAX_TREES = 5_000
 # Scoring makes a few NumPy calls per node, whose overhead fades over several Arrow batches.
 BATCHES_AT_ONCE = 4
 
@@ -48,12 +47,14 @@ class IsolationForest:
 
     def score(self) -> Column:
         """A usable row's anomaly score, above 0 and at most 1; higher is more unusual."""
-        trees = defaultdict(dict)
-        for tree_id, node_id, *node in sorted(collect_small(self.nodes, MAX_NODES, "forest nodes")):
-            trees[tree_id][node_id] = tuple(node)
-        sample_size = trees[0][1][-1]
+        by_tree = self.nodes.groupBy("tree_id").agg(F.expr("collect_list(struct(node_id, feature, cut, size))"))
+        trees = [
+            {node_id: tuple(node) for node_id, *node in nodes}
+            for _, nodes in sorted(collect_small(by_tree, MAX_TREES, "trees"))
+        ]
+        *_, sample_size = trees[0][1]
         typical_total = len(trees) * isolation_trees.expected_depth(max(sample_size, 2))
-        shared = self.nodes.sparkSession.sparkContext.broadcast(list(trees.values()))
+        shared = self.nodes.sparkSession.sparkContext.broadcast(trees)
         numbers, entries = self.scaling.numbers(), self.scaling.level_entries()
         n_numbers, path_lengths = len(numbers), isolation_trees.path_lengths
 

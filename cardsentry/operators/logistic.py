@@ -1,7 +1,6 @@
 """Logistic fraud models: fitted with MLlib or supplied as weights, and scored as column expressions."""
 
 import logging
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import islice
@@ -28,6 +27,7 @@ MAX_ITERATIONS = 1000
 TOLERANCE = 1e-4
 # Every iteration is a Spark job, in which smaller tasks would spend their time on being scheduled.
 MIN_ROWS_PER_TASK = 100_000
+MIN_TASKS = 4
 
 TERMS = record(position=INT, term=TEXT, center=DOUBLE, scale=DOUBLE, coefficient=DOUBLE)
 _EXAMPLES = record(features=VectorUDT(), label=DOUBLE, weight=DOUBLE)
@@ -116,7 +116,7 @@ def fit_logistic(
     columns = (scaling.sparse_vector(), F.col(LABEL).cast("double"), balanced_weight(sizes))
     with scratch_scope(rows.sparkSession):
         examples = materialize(rows.select(*columns).toDF(*_EXAMPLES.names), _EXAMPLES)
-        fitted = estimator.fit(examples.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+        fitted = estimator.fit(examples.coalesce(max(MIN_TASKS, n_rows // MIN_ROWS_PER_TASK)))
 
     iterations = fitted.summary.totalIterations
     converged = iterations < max_iterations

@@ -31,15 +31,15 @@ def transaction_bursts(clean: DataFrame, max_gap: int = BURST_GAP) -> DataFrame:
         F.sum("is_fraud").alias("n_fraud"),
         F.sum(cents(F.col("transaction_amt"))).alias("cents"),
     )
-    bursts = runs.merge_spans(
+    return runs.merge_spans(
         cells,
         max_gap,
         F.sum("n_txns").alias("n_txns"),
         F.sum("n_fraud").alias("n_fraud"),
         (sum_or_zero("cents") / 100).alias("total_amt"),
         F.count_distinct("merchant_region").alias("n_regions"),
+        drop_if_alone=F.col("n_txns") == 1,
     )
-    return bursts.where("n_txns > 1")
 
 
 def fraud_episodes(mart: DataFrame, max_gap: int = EPISODE_GAP) -> DataFrame:

@@ -21,19 +21,26 @@ def extent() -> list[Column]:
     return [F.min("transaction_dt").alias("start_dt"), F.max("transaction_dt").alias("end_dt")]
 
 
-def with_run_start(spans: DataFrame, max_gap: int) -> DataFrame:
-    """Add ``run_start`` to customers' spans of ``start_dt`` to ``end_dt``. Spans may overlap or nest."""
+def with_run_start(spans: DataFrame, max_gap: int, drop_if_alone: Column | None = None) -> DataFrame:
+    """Add ``run_start`` to customers' spans of ``start_dt`` to ``end_dt``. Spans may overlap or nest.
+
+    Most spans are a run by themselves. Those of them that meet ``drop_if_alone`` are left out early.
+    """
     by_start = Window.partitionBy("customer_id").orderBy("start_dt")
-    reached = F.max("end_dt").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("start_dt") <= reached + F.expr(f"INTERVAL {max_gap} MICROSECONDS")
-    opened = spans.withColumn("run_start", F.when(continues, None).otherwise(F.col("start_dt")))
-    return opened.withColumn("run_start", F.max("run_start").over(by_start))
+    start, gap = F.col("start_dt"), F.expr(f"INTERVAL {max_gap} MICROSECONDS")
+    continues = start <= F.max("end_dt").over(by_start.rowsBetween(Window.unboundedPreceding, -1)) + gap
+    is_continued = F.lead(start).over(by_start) <= F.col("end_dt") + gap
+    linked = spans.withColumns({"_continues": continues, "_is_continued": is_continued})
+    if drop_if_alone is not None:
+        linked = linked.where(F.col("_continues") | F.col("_is_continued") | ~drop_if_alone)
+    run_start = F.max(F.when(F.col("_continues"), None).otherwise(start)).over(by_start)
+    return linked.select(*spans.columns, run_start.alias("run_start"))
 
 
-def merge_spans(spans: DataFrame, max_gap: int, *totals: Column) -> DataFrame:
+def merge_spans(spans: DataFrame, max_gap: int, *totals: Column, drop_if_alone: Column | None = None) -> DataFrame:
     """A row per run: ``customer_id``, ``start_dt``, ``end_dt`` and ``totals`` over its spans."""
     return (
-        with_run_start(spans, max_gap)
+        with_run_start(spans, max_gap, drop_if_alone)
         .groupBy("customer_id", "run_start")
         .agg(F.max("end_dt").alias("end_dt"), *totals)
         .withColumnRenamed("run_start", "start_dt")

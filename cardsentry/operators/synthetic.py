@@ -190,5 +190,6 @@ def _moment(draws: Draws, first_day: date, n_days: int, hour_weights: dict[int,
 
 
 def _next_free_number(existing: DataFrame) -> int:
-    highest = existing.selectExpr("max(try_cast(regexp_extract(transaction_id, '^TXN([0-9]{1,18})$') AS bigint))")
-    return max(FIRST_TRANSACTION_NUMBER, (highest.first()[0] or 0) + 1)
+    numbered = existing.where("transaction_id RLIKE '^TXN[0-9]{1,18}$'")
+    [highest] = numbered.selectExpr("max(bigint(substr(transaction_id, 4)))").first()
+    return max(FIRST_TRANSACTION_NUMBER, (highest or 0) + 1)

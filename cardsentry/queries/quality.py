@@ -6,7 +6,10 @@ from cardsentry.operators import audits, profiling, quality
 from cardsentry.operators.mart import mart_from_clean
 from cardsentry.plans import layers
 from cardsentry.queries import upstream
+from cardsentry.sources import raw_zone
 from cardsentry.sources.inputs import CUSTOMERS, DELIVERIES, TRANSACTIONS
+from cardsentry.sources.raw_zone import RawZone
+from cardsentry.sources.scratch import scratch_path
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,6 +53,14 @@ def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.reconcile_layers(staged, quality.quarantined(gated), mart)
 
 
+def alert_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For auditors: the file and row of the raw zone that each alert goes back to."""
+    raw = RawZone(spark, scratch_path(spark, "site"))
+    raw.land_transactions(TRANSACTIONS.read(spark, source_dir))
+    clean, busy = upstream.clean_and_busy(raw.read(raw_zone.TRANSACTIONS))
+    return audits.alert_lineage(mart_from_clean(clean, upstream.HOUSE_SCORECARD, busy), raw.located())
+
+
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls, distinct values, blanks and lengths of every transaction column."""
     return profiling.column_profile(TRANSACTIONS.read(spark, source_dir))

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry import schemas
@@ -20,6 +20,7 @@ CUSTOMERS = Table("customers", schemas.CUSTOMERS, key=("customer_id",), time_col
 DELIVERIES = Table("transactions", schemas.DELIVERIES)
 
 MANIFEST = schemas.record(dataset=schemas.TEXT, period=schemas.TEXT, key=schemas.TEXT, size_bytes=schemas.LONG)
+LOCATED = schemas.record(*schemas.TRANSACTIONS, raw_file=schemas.TEXT, raw_row=schemas.LONG)
 
 
 class RawZone:
@@ -83,6 +84,15 @@ class RawZone:
             raise MissingDataError(f"no {dataset.name} were landed for {period}")
         return self.store.read(dataset, period=period or "*")
 
+    def located(self) -> DataFrame:
+        """The landed transactions, each with the ``raw_file`` of the manifest that holds it and its ``raw_row``."""
+        folder, parts = self.store.root / TRANSACTIONS.name, self.store.folders(TRANSACTIONS)
+        if not parts:
+            return small_frame(self.store.spark, [], LOCATED)
+        reader = self.store.spark.read.schema(TRANSACTIONS.schema)
+        rows = reader.parquet(*((folder / part).path for part in parts))
+        return rows.select("*", _key(TRANSACTIONS, "_metadata.file_path"), "_metadata.row_index").toDF(*LOCATED.names)
+
     def manifest(self) -> DataFrame:
         """Every landed file with its size. Only the listing is read, not the files."""
         return self._files(TRANSACTIONS).unionByName(self._files(CUSTOMERS))
@@ -119,11 +129,16 @@ class RawZone:
         return listing.load([(folder / part).path for part in parts]).select(
             F.lit(dataset.name).alias("dataset"),
             F.col("period").cast("string"),
-            F.concat(F.lit(f"raw/{dataset.name}/"), F.substring_index("path", "/", -3)).alias("key"),
+            _key(dataset, "path").alias("key"),
             F.col("length").alias("size_bytes"),
         )
 
 
+def _key(dataset: Table, path_column: str) -> Column:
+    """A file's path relative to the root."""
+    return F.concat(F.lit(f"raw/{dataset.name}/"), F.substring_index(path_column, "/", -3))
+
+
 def _fingerprints(dataset: Table, rows: DataFrame) -> dict[str, tuple]:
     """Per period, a row count and a checksum that no reordering changes."""
     checksum = F.sum(F.xxhash64(*dataset.schema.names).cast(WIDE_INTEGER))

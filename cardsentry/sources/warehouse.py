@@ -30,6 +30,7 @@ UNDATED = "all"
 FIRST_VERSION = "v00000000"
 
 _PARTITIONS = ("period", "version")
+_EVERY_PARTITION = "period=*/version=*"
 _COMPLETE = "_COMPLETE"
 _REMOVED = "_removed"
 
@@ -165,7 +166,9 @@ class Warehouse:
                 spared=lambda rows: _join_retired(rows, retired, "left_anti"),
             )
             (folder / _REMOVED / "_applied").write_text(max(self._versions()))
-        self.delete_where(table, ~F.col("version").isin(self._versions()))
+        uncommitted = set(map(_version_of, folder.list(_EVERY_PARTITION))) - set(self._versions())
+        if uncommitted:
+            self.delete_where(table, F.col("version").isin(*uncommitted))
 
     def _versions(self) -> list[str]:
         return [FIRST_VERSION, *(marker.partition(".")[0] for marker in self._commits.list("v*"))]
@@ -188,7 +191,7 @@ class Warehouse:
         return reader.parquet(*((folder / part).path for part in parts))
 
     def _delete(self, folder: Folder, schema: StructType, doomed: RowFilter, spared: RowFilter) -> None:
-        everything = self._scan(folder, schema, folder.list("period=*/version=*"))
+        everything = self._scan(folder, schema, folder.list(_EVERY_PARTITION))
         touched = doomed(everything).select(*_PARTITIONS).distinct().collect()
         if touched:
             parts = [f"period={period}/version={version}" for period, version in touched]

@@ -1,5 +1,6 @@
 """The quality gate and its audits, on cases worked by hand."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from cardsentry.operators.quality import DUPLICATE_ID, NEGATIVE_AMOUNT, NULL_CAT
 from cardsentry.plans.layers import run_gate
 from cardsentry.queries.quality_sql import QUALITY_GATE
 from cardsentry.sources.inputs import TRANSACTIONS
+from cardsentry.sources.raw_zone import RawZone
 from cardsentry.sources.warehouse import Warehouse
 from tests.builders import transactions, txn
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -71,3 +73,16 @@ def test_reconciliation_fails_on_a_missing_cent(spark):
     mart = transactions(spark, [txn("T1", transaction_amt=9.99)]).withColumn("lr_flagged", F.lit(0))
     with pytest.raises(ReconciliationError, match="999"):
         audits.reconcile_layers(staged, transactions(spark, []), mart)
+
+
+def test_alerts_are_traced_to_their_raw_records_unless_altered(spark, staged, tmp_path):
+    raw = RawZone(spark, tmp_path)
+    raw.land_transactions(staged)
+    published = {row["transaction_id"]: row for row, reasons in CASES if not reasons} | {"T3": txn("T3")}
+    mart = transactions(spark, published.values()).selectExpr("*", "1D AS lr_fraud_score", "1 AS lr_flagged")
+    traces = {trace.transaction_id: trace for trace in audits.alert_lineage(mart, raw.located()).collect()}
+
+    assert traces.pop("T3").raw_file is None
+    assert [traces[name].quarantined_copies for name in ("T1", "T4", "T5", "T6", "T7")] == [1, 0, 0, 1, 2]
+    for name, trace in traces.items():
+        assert pq.ParquetFile(tmp_path / trace.raw_file).read().to_pylist()[trace.raw_row] == published[name]
