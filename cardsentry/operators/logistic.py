@@ -1,6 +1,7 @@
 """Logistic fraud models: fitted with MLlib or supplied as weights, and scored as column expressions."""
 
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import islice
@@ -23,8 +24,6 @@ log = logging.getLogger(__name__)
 
 ALERT_THRESHOLD = 0.90
 MAX_ITERATIONS = 1000
-# L-BFGS stops once its gradient, or what twenty iterations gain, is below this share of the objective.
-TOLERANCE = 1e-4
 # Every iteration is a Spark job, in which smaller tasks would spend their time on being scheduled.
 MIN_ROWS_PER_TASK = 100_000
 MIN_TASKS = 4
@@ -109,7 +108,11 @@ def fit_logistic(
     require_both_classes(sizes)
     n_rows = sum(sizes.values())
     estimator = LogisticRegression(
-        weightCol="weight", regParam=penalty / n_rows, standardization=False, maxIter=max_iterations, tol=TOLERANCE
+        weightCol="weight",
+        regParam=penalty / n_rows,
+        standardization=False,
+        maxIter=max_iterations,
+        tol=_tolerance(n_rows),
     )
     # Centring only shifts the unpenalized intercept, so it is left until after the fit and the vectors stay
     # sparse. Reading them from Parquet is several times faster than converting arrays row by row.
@@ -127,3 +130,12 @@ def fit_logistic(
     coefficients = fitted.coefficients.toArray().tolist()
     shift = sum(w * center / scale for w, center, scale in zip(coefficients, scaling.centers, scaling.scales))
     return LogisticModel(scaling, fitted.intercept + shift, coefficients, converged)
+
+
+def _tolerance(n_rows: int) -> float:
+    """How small a gradient, relative to the objective, ends the fit.
+
+    The penalty guarantees a curvature of only 1 / n, so a gradient g can still hide a gain of n g^2 / 2.
+    Busy customers make that real: they flatten everyone else's scaled velocity.
+    """
+    return min(1e-4, 0.03 / math.sqrt(n_rows))

@@ -24,7 +24,10 @@ SLICE = "_slice"
 
 MIN_SLICE_ROWS_SETTING = "spark.cardsentry.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
-SLICES_PER_SHUFFLE_PARTITION = 4
+# From this size on, waiting for one group's task costs more than the extra scan that slicing takes.
+STRAGGLER_ROWS = 500_000
+# Slices are hashed to partitions, so it takes many small ones to fill those evenly.
+SLICES_PER_SHUFFLE_PARTITION = 12
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 64
 
@@ -56,9 +59,9 @@ class Slices:
     ) -> "Slices":
         """Choose cuts for ``rows``. Keys and order are numbers, texts or booleans.
 
-        A group is cut once it outweighs both an average shuffle partition and the session's minimum slice
-        size. With ``few_groups``, or without keys, the groups alone could never occupy the cluster, so all
-        that can fill two slices are cut. Passing ``n_rows`` saves a count.
+        A group that overflows a slice is cut if it also outweighs an average shuffle partition, or
+        ``STRAGGLER_ROWS``. With ``few_groups``, or without keys, the groups alone could never occupy the
+        cluster, so they are cut regardless, and into slices of any size. Passing ``n_rows`` saves a count.
         """
         keys = tuple(keys)
         order = tuple(F.col(column) if isinstance(column, str) else column for column in order)
@@ -68,7 +71,7 @@ class Slices:
         hot_rows = slice_rows
         if keys and not few_groups:
             slice_rows = max(slice_rows, min_slice_rows(rows.sparkSession))
-            hot_rows = max(slice_rows, partition_rows)
+            hot_rows = max(slice_rows, min(partition_rows, STRAGGLER_ROWS))
         if n_rows <= hot_rows:
             return cls(keys, order)
 

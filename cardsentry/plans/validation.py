@@ -29,6 +29,7 @@ from cardsentry.sources.scratch import materialize
 from cardsentry.sources.small import collect_small
 
 N_FOLDS = 5
+# A backtest fits a model per month.
 MAX_MONTHS = 1_200
 
 # The inputs that each variant of the model goes without.

@@ -10,7 +10,7 @@ from cardsentry.errors import AlreadyLandedError, MissingDataError
 from cardsentry.functions.numbers import WIDE_INTEGER
 from cardsentry.sources.scratch import materialize
 from cardsentry.sources.small import small_frame
-from cardsentry.sources.warehouse import Change, Table, Warehouse
+from cardsentry.sources.warehouse import Change, Periods, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ class RawZone:
         self.store.create(TRANSACTIONS)
         if self.periods(TRANSACTIONS):
             offered = _fingerprints(TRANSACTIONS, rows)
-            landed = _fingerprints(TRANSACTIONS, self.history("{" + ",".join(offered) + "}"))
+            landed = _fingerprints(TRANSACTIONS, self.history(offered))
             differing = sorted(period for period in landed if landed[period] != offered[period])
             if differing:
                 raise AlreadyLandedError(f"transactions of {', '.join(differing)} were landed with other rows")
@@ -66,9 +66,9 @@ class RawZone:
         pending = deliveries.join(materialize(self.delivery_times()), "delivered_at", "left_anti")
         self.store.commit([Change(DELIVERIES, pending)], label="deliveries")
 
-    def history(self, periods: str = "*") -> DataFrame:
-        """The transactions that were landed in bulk, not delivered later, in the months that a glob names."""
-        return self.store.read(DELIVERIES, period=periods).where("delivered_at IS NULL").drop("delivered_at")
+    def history(self, periods: Periods = None) -> DataFrame:
+        """The transactions that were landed in bulk, not delivered later, in some or all months."""
+        return self.store.read(DELIVERIES, periods=periods).where("delivered_at IS NULL").drop("delivered_at")
 
     def delivery_times(self) -> DataFrame:
         """The ``delivered_at`` of every landed delivery."""
@@ -80,9 +80,11 @@ class RawZone:
 
     def read(self, dataset: Table, period: str | None = None) -> DataFrame:
         """A dataset's landed rows. With a ``period``, no other month's folder is even listed."""
-        if period is not None and not self.store.folders(dataset, period):
+        if period is None:
+            return self.store.read(dataset)
+        if not self.store.folders(dataset, [period]):
             raise MissingDataError(f"no {dataset.name} were landed for {period}")
-        return self.store.read(dataset, period=period or "*")
+        return self.store.read(dataset, periods=[period])
 
     def located(self) -> DataFrame:
         """The landed transactions, each with the ``raw_file`` of the manifest that holds it and its ``raw_row``."""

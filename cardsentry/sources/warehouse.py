@@ -10,7 +10,7 @@ One job at a time may write to a table.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,16 +24,20 @@ from cardsentry.operators.joins import join_keys
 from cardsentry.schemas import TEXT, record
 from cardsentry.session import side_by_side
 from cardsentry.sources.files import Folder
-from cardsentry.sources.small import small_frame
+from cardsentry.sources.small import collect_small, small_frame
 
 UNDATED = "all"
 FIRST_VERSION = "v00000000"
+# The months of all four-digit years.
+MAX_PERIODS = 12 * 10_000
 
 _PARTITIONS = ("period", "version")
 _EVERY_PARTITION = "period=*/version=*"
 _COMPLETE = "_COMPLETE"
 _REMOVED = "_removed"
 
+# Some months, or None for all.
+Periods = Collection[str] | None
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
@@ -77,22 +81,22 @@ class Warehouse:
         """Whether the table was written to the end."""
         return (self.root / table.name).has(_COMPLETE)
 
-    def folders(self, table: Table, period: str = "*") -> list[str]:
+    def folders(self, table: Table, periods: Periods = None) -> list[str]:
         """The folders, relative to the table's, that hold its committed rows."""
-        return self._committed(self.root / table.name, period)
+        return self._committed(self.root / table.name, periods)
 
-    def read(self, table: Table, matching: DataFrame | None = None, period: str = "*") -> DataFrame:
-        """The table's rows: all, those of one ``period``, or those whose keys are ``matching``.
+    def read(self, table: Table, matching: DataFrame | None = None, periods: Periods = None) -> DataFrame:
+        """The table's rows: all, those of some ``periods``, or those whose keys are ``matching``.
 
         ``matching`` is stored and distinct in the columns that it shares with the table. Its others come along.
         """
         if not self.is_complete(table):
             raise MissingDataError(f"table {table.name} is missing or half-written in {self.root.path}")
-        rows = self._scan(self.root / table.name, table.schema, self.folders(table, period))
+        rows = self._scan(self.root / table.name, table.schema, self.folders(table, periods))
         if matching is not None:
             key = [name for name in matching.columns if name in table.schema.names]
             rows = join_keys(rows, matching, key, "left_semi" if key == matching.columns else "inner")
-        retired = self._retired(table, period)
+        retired = self._retired(table, periods)
         return (rows if retired is None else _join_retired(rows, retired, "left_anti")).drop(*_PARTITIONS)
 
     def create(self, table: Table) -> None:
@@ -114,8 +118,8 @@ class Warehouse:
         """Replace one month with those of ``rows`` that fall into it, touching no other month's files."""
         version = max(self._versions())
         month = _filed(rows.where(table.period() == period), table, table.schema.names, version)
-        self._overwrite(self.root / table.name, month, self.folders(table, period))
-        return self.read(table, period=period)
+        self._overwrite(self.root / table.name, month, self.folders(table, [period]))
+        return self.read(table, periods=[period])
 
     def commit(self, changes: Iterable[Change], label: str = "update") -> None:
         """Apply changes to several tables: all of them, or on a failure none."""
@@ -173,14 +177,15 @@ class Warehouse:
     def _versions(self) -> list[str]:
         return [FIRST_VERSION, *(marker.partition(".")[0] for marker in self._commits.list("v*"))]
 
-    def _committed(self, folder: Folder, period: str) -> list[str]:
+    def _committed(self, folder: Folder, periods: Periods) -> list[str]:
+        patterns = [_EVERY_PARTITION] if periods is None else [f"period={period}/version=*" for period in periods]
         versions = set(self._versions())
-        return [part for part in folder.list(f"period={period}/version=*") if _version_of(part) in versions]
+        return [part for pattern in patterns for part in folder.list(pattern) if _version_of(part) in versions]
 
-    def _retired(self, table: Table, period: str = "*") -> DataFrame | None:
+    def _retired(self, table: Table, periods: Periods = None) -> DataFrame | None:
         folder = self.root / table.name / _REMOVED
         applied = max((folder / "_applied").list("v*"), default=FIRST_VERSION)
-        pending = [part for part in self._committed(folder, period) if _version_of(part) > applied]
+        pending = [part for part in self._committed(folder, periods) if _version_of(part) > applied]
         return self._scan(folder, table.key_schema, pending) if pending else None
 
     def _scan(self, folder: Folder, schema: StructType, parts: Sequence[str]) -> DataFrame:
@@ -208,6 +213,12 @@ class Warehouse:
                 no_rows.write.mode("overwrite").parquet((folder / part).path)
 
 
+def periods_of(rows: DataFrame, time_column: str) -> list[str]:
+    """The months that ``rows`` fall into, so that a lookup for them can pass over all others."""
+    months = rows.select(month_label(time_column)).distinct()
+    return [period for [period] in collect_small(months, MAX_PERIODS, "months")]
+
+
 def _version_of(part: str) -> str:
     return part.rpartition("=")[2]
 

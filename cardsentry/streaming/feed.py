@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cardsentry.sources.scratch import materialize, scratch_scope
-from cardsentry.sources.warehouse import Change, Table, Warehouse
+from cardsentry.sources.warehouse import Change, Table, Warehouse, periods_of
 
 # A backlog is worked off in batches of whole files up to this size, so that a stop loses little.
 MAX_BATCH_BYTES = 256 * 1024**3
@@ -83,5 +83,5 @@ def unseen_events(warehouse: Warehouse, events: Table, batch: DataFrame) -> Data
     arrived = materialize(batch.selectExpr(*events.schema.names).distinct())
     if not warehouse.folders(events):
         return arrived
-    seen = warehouse.read(events, matching=arrived)
+    seen = warehouse.read(events, matching=arrived, periods=periods_of(arrived, events.time_column))
     return materialize(arrived.join(seen, events.schema.names, "left_anti"))

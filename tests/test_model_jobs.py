@@ -105,3 +105,9 @@ def test_the_fitted_mart_keeps_unscored_rows(spark, small_source):
     described = mart.selectExpr("* EXCEPT (lr_fraud_score, lr_flagged)", f"{SCORE} IS NOT NULL AS scored")
     assert_matches_sql(described, expected, small_source)
     assert mart.where(f"lr_flagged != IF({SCORE} >= 0.9, 1, 0)").isEmpty()
+
+
+def test_the_held_out_sweep_trades_recall_for_precision(spark, medium_source):
+    sweep = models.held_out_threshold_sweep(spark, medium_source).orderBy("threshold").toPandas()
+    assert len(sweep) == 8 and sweep.flag_rate.is_monotonic_decreasing and sweep.recall.is_monotonic_decreasing
+    assert sweep.set_index("threshold").f1[0.9] > 0.6

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardsentry.operators.joins import join_keys
 from cardsentry.operators.ordered import MAX, SUM, Elapsed, Ordered
 from cardsentry.operators.ranking import among_first, quantiles, values_at
-from cardsentry.operators.slices import SLICE, Slices
+from cardsentry.operators.slices import SLICE, SLICES_PER_SHUFFLE_PARTITION, Slices
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
@@ -83,7 +83,9 @@ def test_a_third_of_all_rows_at_one_key_and_instant_is_spread_evenly(spark):
 
 
 def test_the_number_of_cuts_does_not_grow_with_the_rows(spark):
-    assert all(24 <= len(Slices.plan(spark.range(n), [], ["id"]).cuts) <= 40 for n in (10_000, 3_000_000))
+    n_slices = SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for n_rows in (10_000, 3_000_000):
+        assert len(Slices.plan(spark.range(n_rows), [], ["id"]).cuts) == pytest.approx(n_slices, rel=0.1)
 
 
 def test_values_at_ranks_with_heavy_ties(spark):

@@ -3,12 +3,15 @@
 import importlib
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from cardsentry import queries
 from cardsentry.cli import named_queries
 from cardsentry.operators.slices import MIN_SLICE_ROWS_SETTING
+from cardsentry.sources import inputs
+from tests.builders import write_rows
 from tests.compare import assert_matches_sql
 
 QUERIES = named_queries()
@@ -44,3 +47,13 @@ def test_skewed_and_odd_data_in_small_slices(comparisons, name):
 @pytest.mark.parametrize("name", ["quality_gate", "build_features", "point_in_time_zscore", "mart_supplied_model"])
 def test_ordinary_data_without_slices(spark, medium_source, name):
     assert_matches_sql(QUERIES[name](spark, medium_source), STATEMENTS[name], medium_source)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["load_staging", "quality_summary", "standardize_features", "threshold_sweep", "matched_threshold", "upsert_mart"],
+)
+def test_empty_inputs(spark, tmp_path, name):
+    for source in (inputs.TRANSACTIONS, inputs.CUSTOMERS, inputs.DELIVERIES):
+        write_rows(Path(source.path(tmp_path)), [], source.schema)
+    assert_matches_sql(QUERIES[name](spark, str(tmp_path)), STATEMENTS[name], str(tmp_path))

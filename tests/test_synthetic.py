@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from cardsentry import schemas
 from cardsentry.errors import ReconciliationError
 from cardsentry.operators import defects, quality, synthetic
+from cardsentry.operators.audits import reason_counts
+from cardsentry.operators.features import class_separation, feature_table
 from cardsentry.plans.drills import gate_drill
+from cardsentry.plans.seeding import seed_source_folder
 from cardsentry.sources.inputs import TRANSACTIONS
 from tests.builders import transactions, txn
 from tests.compare import assert_same_rows
@@ -90,6 +93,16 @@ def test_fraud_bursts(spark, customers, population):
     assert_shares(pd.Series(np.select(fits, ["micro", "round", "outlier"], "none")), synthetic.AMOUNT_PATTERN_SHARES)
 
 
+def test_a_seeded_source_has_its_defects_and_gives_the_features_a_signal(customers, tmp_path):
+    gated = quality.gate(seed_source_folder(customers, tmp_path))
+    planted = [(quality.DUPLICATE_ID, 250), (quality.NULL_CATEGORY, 400), (quality.NEGATIVE_AMOUNT, 60)]
+    assert_same_rows(reason_counts(quality.quarantined(gated)), planted)
+    legitimate, fraud = class_separation(feature_table(quality.passed(gated))).collect()
+    assert fraud.n / (legitimate.n + fraud.n) == pytest.approx(0.025, abs=0.002)
+    assert legitimate[2:] == pytest.approx((0.021, 0.36, 3590, 0.053, 0.1125), rel=0.15)
+    assert fraud[2:] == pytest.approx((1.45, 1.8, 970, 0.43, 0.75), rel=0.2)
+
+
 def test_no_usable_customers_give_no_rows(spark, customers):
     nobody = synthetic.Population.of(customers.withColumn("avg_txn_amt", F.lit(0.0)))
     assert synthetic.synth_transactions(nobody).isEmpty()
