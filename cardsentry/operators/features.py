@@ -106,7 +106,8 @@ def with_history(rows: DataFrame, wanted: Collection[str], busy: Slices | None =
 
     history = timeline(rows, {total.age for total in totals.values()}, busy)
     if lags or ZSCORE in wanted:
-        history = history.storing_hot_rows(MICROS, "transaction_id", *{"transaction_amt"} & {*rows.columns})
+        amounts = ["transaction_amt"] if "transaction_amt" in rows.columns else []
+        history = history.storing_hot_rows(MICROS, "transaction_id", *amounts)
     if totals:
         history = history.elapsed(**totals)
     if lags:

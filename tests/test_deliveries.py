@@ -1,6 +1,7 @@
 """Updating stored layers gives what a rebuild from all rows would."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardsentry import schemas, tables
 from cardsentry.errors import CardSentryError
@@ -91,6 +92,14 @@ def test_a_stopped_update_changes_nothing_and_then_applies_once(spark, warehouse
     assert file_states(tmp_path) == files
 
 
+def test_rows_purged_from_the_mart_still_count_as_history_but_stay_out(spark, warehouse):
+    warehouse.delete_where(tables.MART, F.col("transaction_id") == "SAME")
+    new = txn("NEW", "03-05 10:00", delivered_at=at("04-01 06:00"))
+    apply_deliveries(warehouse, transactions(spark, [new], schemas.DELIVERIES), FAR_SIGHTED)
+    rebuilt = mart_from_clean(clean_rows(transactions(spark, [*HISTORY, new])), FAR_SIGHTED)
+    assert_same_rows(warehouse.read(tables.MART), rebuilt.where("transaction_id != 'SAME'"))
+
+
 def test_a_mart_cannot_be_left_behind(warehouse, delivery):
     with pytest.raises(CardSentryError, match="model"):
         apply_deliveries(warehouse, delivery)
