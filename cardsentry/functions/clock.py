@@ -6,6 +6,9 @@ zone, which moves times that daylight saving skips. These expressions never do.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from cardsentry.functions.literals import array_literal
 
 # Lengths of time, in microseconds.
 SECOND = 1_000_000
@@ -33,5 +36,5 @@ def hour_start(time: Column | str) -> Column:
 def month_label(time: Column | str) -> Column:
     """The calendar month of a time or date, as ``yyyy_MM``."""
     day = F.to_date(time)
-    year, month = F.year(day).cast("string"), F.month(day).cast("string")
-    return F.concat(F.lpad(year, 4, "0"), F.lit("_"), F.lpad(month, 2, "0"))
+    months = array_literal([f"_{month:02d}" for month in range(1, 13)], StringType())
+    return F.concat(F.lpad(F.year(day).cast("string"), 4, "0"), F.element_at(months, F.month(day)))

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Hashable, Mapping
 from dataclasses import replace
 from fractions import Fraction
 from functools import partial
@@ -29,6 +29,7 @@ from cardsentry.sources.scratch import materialize
 from cardsentry.sources.small import collect_small
 
 N_FOLDS = 5
+CACHED_ROWS_PER_CORE = 1_000_000
 # A backtest fits a model per month.
 MAX_MONTHS = 1_200
 
@@ -54,7 +55,7 @@ def out_of_time_backtest(clean: DataFrame, busy: Slices | None = None) -> DataFr
         return Examples(earlier, replace(encoding, gap_fill=encoding.gap_fill or 0)).fit_logistic()
 
     n_train = _training_sizes(rows)
-    models = dict(zip(n_train, side_by_side(rows.sparkSession, [partial(fit_before, month) for month in n_train])))
+    models = _fit_all({month: partial(fit_before, month) for month in n_train}, rows)
     tested = rows.where(F.col("test_month").isin(list(models)))
     scores = materialize(tested.select("test_month", "is_fraud", _score_by("test_month", models).alias(SCORE)))
     is_flagged = F.col(SCORE) >= ALERT_THRESHOLD
@@ -77,8 +78,7 @@ def out_of_time_backtest(clean: DataFrame, busy: Slices | None = None) -> DataFr
 def out_of_fold_scores(examples: Examples, n_folds: int = N_FOLDS) -> DataFrame:
     """Score every row with a model that was fitted, scaling included, without the row's fold."""
     folded = Examples(stratified_folds(examples.rows, n_folds), examples.encoding)
-    fits = [folded.where(f"fold != {fold}").fit_logistic for fold in range(n_folds)]
-    models = dict(enumerate(side_by_side(folded.rows.sparkSession, fits)))
+    models = _fit_all({fold: folded.where(f"fold != {fold}").fit_logistic for fold in range(n_folds)}, examples.rows)
     scores = folded.rows.select("transaction_id", "is_fraud", "fold", _score_by("fold", models).alias(SCORE))
     return scores.withColumn("lr_flagged", flag(F.col(SCORE) >= ALERT_THRESHOLD))
 
@@ -89,12 +89,11 @@ def feature_ablation(examples: Examples, ablations: Mapping[str, Collection[str]
     training = examples.where(IS_TRAIN)
     scaling = training.fit_scaling()
     variants = {"all": scaling} | {name: scaling.without(omitted) for name, omitted in ablations.items()}
-    models = side_by_side(
-        training.rows.sparkSession, [partial(fit_logistic, training.rows, kept) for kept in variants.values()]
-    )
+    fits = {name: partial(fit_logistic, training.rows, kept) for name, kept in variants.items()}
+    models = _fit_all(fits, examples.rows)
     scores = (
         examples.rows.where(IS_TEST)
-        .select("is_fraud", *(model.score().alias(name) for name, model in zip(variants, models)))
+        .select("is_fraud", *(model.score().alias(name) for name, model in models.items()))
         .unpivot("is_fraud", list(variants), "variant", SCORE)
     )
     areas = materialize(average_precision(scores, SCORE, ["variant"]))
@@ -141,6 +140,13 @@ def drift_comparison(history: Examples, new_features: DataFrame) -> DataFrame:
     )
 
 
+def _fit_all(fits: Mapping[Hashable, Callable[[], LogisticModel]], rows: DataFrame) -> dict[Hashable, LogisticModel]:
+    """Run fits on parts of ``rows``. Each caches its own copy, so large ones take turns."""
+    spark = rows.sparkSession
+    at_once = max(1, CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // max(rows.count(), 1))
+    return dict(zip(fits, side_by_side(spark, fits.values(), at_once)))
+
+
 def _training_sizes(rows: DataFrame) -> dict[str, int]:
     """For each month whose earlier rows hold both classes, the number of those rows."""
     counts = collect_small(rows.groupBy("test_month", "is_fraud").count(), 2 * MAX_MONTHS, "classes of months")
@@ -152,7 +158,7 @@ def _training_sizes(rows: DataFrame) -> dict[str, int]:
     return sizes
 
 
-def _score_by(column: str, models: Mapping[object, LogisticModel]) -> Column:
+def _score_by(column: str, models: Mapping[Hashable, LogisticModel]) -> Column:
     """A row's score under the model that its ``column`` selects."""
     scores = [F.when(F.col(column) == value, model.score()) for value, model in models.items()]
     return F.coalesce(*scores, F.lit(None).cast("double"))

@@ -29,11 +29,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Result]:
     """Run independent actions at once, so that one's last tasks don't leave the cluster idle.
 
     Results keep the order of ``actions``. A failure is raised only after all of them have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_ACTIONS)) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(run)) for run in actions]
     return [future.result() for future in started]

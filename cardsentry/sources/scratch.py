@@ -19,7 +19,7 @@ from cardsentry.sources.files import Folder
 log = logging.getLogger(__name__)
 
 # Small row groups let readers share the rows evenly, however unevenly the writers had them.
-ROW_GROUP_BYTES = 16 * 1024 * 1024
+_WRITE_OPTIONS = {"parquet.block.size": 16 * 1024 * 1024, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _process_folders: dict[str, str] = {}
@@ -41,7 +41,7 @@ def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(schema or rows.schema).parquet(path)
 
 
