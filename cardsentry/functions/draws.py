@@ -6,15 +6,21 @@ on partitioning or row order, so a retried task, another cluster or reshuffled f
 
 import hashlib
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType
+
+from cardsentry.functions.literals import array_literal
 
 DEFAULT_SEED = 42
 
 _FRACTION_BITS = 52
+# Larger counts have a chance of less than one in ten billion.
+_MAX_POISSON = 12
 
 
 def with_room_to_spare(needed: int) -> float:
@@ -46,16 +52,14 @@ class Draws:
         """A uniform whole number from ``first`` through ``last``."""
         return first + F.pmod(self.bits(name), F.lit(last - first + 1))
 
-    def one_of(self, name: str, values: Sequence) -> Column:
+    def one_of(self, name: str, values: Sequence[str] | Sequence[int]) -> Column:
         """One of ``values``, each equally likely."""
-        return F.get(F.array(*map(F.lit, values)), self.integer(name, 0, len(values) - 1).cast("int"))
+        kind = IntegerType() if all(isinstance(value, int) for value in values) else StringType()
+        return F.get(array_literal(values, kind), self.integer(name, 0, len(values) - 1).cast("int"))
 
-    def weighted(self, name: str, weights: Mapping) -> Column:
-        """One of the keys of ``weights``, with a chance in proportion to its weight."""
-        *values, last = weights
-        point = self.fraction(name) * sum(weights.values())
-        limits = accumulate(weights.values())
-        return F.coalesce(*(F.when(point < limit, value) for value, limit in zip(values, limits)), F.lit(last))
+    def weighted(self, name: str, weights: Mapping[str, int] | Mapping[int, int]) -> Column:
+        """One of the keys of ``weights``, with a chance in proportion to its small whole-number weight."""
+        return self.one_of(name, list(Counter(weights).elements()))
 
     def normal(self, name: str) -> Column:
         """Standard normal, by the Box-Muller transform."""
@@ -68,4 +72,7 @@ class Draws:
 
     def unit_poisson(self, name: str) -> Column:
         """Poisson with mean 1: how often a member of a large population is drawn into a resample."""
-        return self.weighted(name, {times: 1 / math.factorial(times) for times in range(12)})
+        point = self.fraction(name)
+        at_most = accumulate(math.exp(-1) / math.factorial(times) for times in range(_MAX_POISSON))
+        cases = (F.when(point < chance, times) for times, chance in enumerate(at_most))
+        return F.coalesce(*cases, F.lit(_MAX_POISSON))

@@ -28,9 +28,9 @@ FIRST_TRANSACTION_NUMBER = 1_000_001
 FIRST_DAY = date(2026, 6, 1)
 N_DAYS = 30
 
-# Customers: the share of each region and product, and the gamma distribution of their usual spend.
-REGION_SHARES = {"Northeast": 0.22, "Midwest": 0.21, "South": 0.35, "West": 0.22}
-PRODUCT_SHARES = {"Retail Checking": 0.50, "Credit Card": 0.35, "Personal Loan": 0.15}
+# Customers: the percentage in each region and product, and the gamma distribution of their usual spend.
+REGION_PERCENTAGES = {"Northeast": 22, "Midwest": 21, "South": 35, "West": 22}
+PRODUCT_PERCENTAGES = {"Retail Checking": 50, "Credit Card": 35, "Personal Loan": 15}
 SPEND_SHAPE, SPEND_SCALE = 3, 40
 
 CARD_TYPES = ("Visa Debit", "Visa Credit", "Mastercard Debit", "Mastercard Credit", "Amex")
@@ -60,7 +60,7 @@ N_MERCHANT_REGIONS = 4
 NIGHT_WEIGHTS = {hour: 3 if hour <= 4 else 1 for hour in range(24)}
 BURST_SIZES = (2, 5)
 STEP_MINUTES = (1, 14)
-AMOUNT_PATTERN_SHARES = {"micro": 0.3, "outlier": 0.4, "round": 0.3}
+AMOUNT_PATTERN_PERCENTAGES = {"micro": 30, "outlier": 40, "round": 30}
 
 
 def synth_customers(spark: SparkSession, n: int = N_CUSTOMERS, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -68,8 +68,8 @@ def synth_customers(spark: SparkSession, n: int = N_CUSTOMERS, seed: int = DEFAU
     draws = Draws(seed, "id")
     return spark.range(n).select(
         F.concat(F.lit("CUST"), F.col("id") + FIRST_CUSTOMER_NUMBER).alias("customer_id"),
-        draws.weighted("home region", REGION_SHARES).alias("home_region"),
-        draws.weighted("product", PRODUCT_SHARES).alias("product_line"),
+        draws.weighted("home region", REGION_PERCENTAGES).alias("home_region"),
+        draws.weighted("product", PRODUCT_PERCENTAGES).alias("product_line"),
         F.round(draws.gamma("usual spend", SPEND_SHAPE, SPEND_SCALE), 2).alias("avg_txn_amt"),
     )
 
@@ -132,7 +132,7 @@ def fraud_bursts(
     per_burst, per_row, step = Draws(seed, F.lit("burst"), "id"), Draws(seed, "id", "step"), F.col("step")
     last_step = (per_burst.integer("size", *BURST_SIZES) - 1).cast("int")
     delay = F.make_dt_interval(mins=(step * per_row.integer("pace", *STEP_MINUTES)).cast("int"))
-    pattern = per_row.weighted("pattern", AMOUNT_PATTERN_SHARES)
+    pattern = per_row.weighted("pattern", AMOUNT_PATTERN_PERCENTAGES)
     amount = (
         F.when(pattern == "micro", per_row.uniform("amount", *MICRO_DOLLARS))
         .when(pattern == "outlier", per_row.uniform("amount", *OUTLIER_MULTIPLES) * F.col("avg_txn_amt"))

@@ -5,10 +5,10 @@ from collections import Counter
 from collections.abc import Callable, Collection, Hashable, Mapping
 from dataclasses import replace
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.clock import month_label
@@ -56,8 +56,7 @@ def out_of_time_backtest(clean: DataFrame, busy: Slices | None = None) -> DataFr
 
     n_train = _training_sizes(rows)
     models = _fit_all({month: partial(fit_before, month) for month in n_train}, rows)
-    tested = rows.where(F.col("test_month").isin(list(models)))
-    scores = materialize(tested.select("test_month", "is_fraud", _score_by("test_month", models).alias(SCORE)))
+    scores = materialize(_scored_by(rows, "test_month", models).select("test_month", "is_fraud", SCORE))
     is_flagged = F.col(SCORE) >= ALERT_THRESHOLD
     alerts = scores.groupBy("test_month").agg(
         F.count_if(is_flagged).alias("n_flagged"), F.count_if(is_flagged & (F.col("is_fraud") == 1)).alias("tp")
@@ -79,7 +78,7 @@ def out_of_fold_scores(examples: Examples, n_folds: int = N_FOLDS) -> DataFrame:
     """Score every row with a model that was fitted, scaling included, without the row's fold."""
     folded = Examples(stratified_folds(examples.rows, n_folds), examples.encoding)
     models = _fit_all({fold: folded.where(f"fold != {fold}").fit_logistic for fold in range(n_folds)}, examples.rows)
-    scores = folded.rows.select("transaction_id", "is_fraud", "fold", _score_by("fold", models).alias(SCORE))
+    scores = _scored_by(folded.rows, "fold", models).select("transaction_id", "is_fraud", "fold", SCORE)
     return scores.withColumn("lr_flagged", flag(F.col(SCORE) >= ALERT_THRESHOLD))
 
 
@@ -158,7 +157,10 @@ def _training_sizes(rows: DataFrame) -> dict[str, int]:
     return sizes
 
 
-def _score_by(column: str, models: Mapping[Hashable, LogisticModel]) -> Column:
-    """A row's score under the model that its ``column`` selects."""
-    scores = [F.when(F.col(column) == value, model.score()) for value, model in models.items()]
-    return F.coalesce(*scores, F.lit(None).cast("double"))
+def _scored_by(rows: DataFrame, column: str, models: Mapping[Hashable, LogisticModel]) -> DataFrame:
+    """The rows whose ``column`` selects a model, with that model's score.
+
+    A branch per model keeps the generated code small enough for the JVM to compile.
+    """
+    branches = [rows.where(F.col(column) == value).withColumn(SCORE, model.score()) for value, model in models.items()]
+    return reduce(DataFrame.union, branches, rows.where(F.lit(False)).withColumn(SCORE, F.lit(0.0)))

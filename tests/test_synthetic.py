@@ -47,8 +47,8 @@ def clean(spark):
 def test_customers(customers):
     table = customers.toPandas()
     assert list(table.customer_id) == [f"CUST{100_000 + n}" for n in range(4_500)]
-    assert_shares(table.home_region, synthetic.REGION_SHARES)
-    assert_shares(table.product_line, synthetic.PRODUCT_SHARES)
+    assert_shares(table.home_region, synthetic.REGION_PERCENTAGES)
+    assert_shares(table.product_line, synthetic.PRODUCT_PERCENTAGES)
     assert (table.avg_txn_amt.mean(), table.avg_txn_amt.std()) == pytest.approx((120, 40 * 3**0.5), rel=0.05)
 
 
@@ -87,10 +87,11 @@ def test_fraud_bursts(spark, customers, population):
     minutes = (table.transaction_dt - per_burst.transaction_dt.transform("first")).dt.total_seconds() / 60
     assert_shares((minutes / table.step).dropna(), dict.fromkeys(range(1, 15), 1))
     assert_shares(table.merchant_category, category_weights(1))
-    assert_shares(table.merchant_region, dict.fromkeys(synthetic.REGION_SHARES, 1))
+    assert_shares(table.merchant_region, dict.fromkeys(synthetic.REGION_PERCENTAGES, 1))
     amount, multiple = table.transaction_amt, table.transaction_amt / table.avg_txn_amt
     fits = [amount.between(1, 5), amount.isin([100, 200, 500, 1000, 1500]), multiple.between(3, 8.001)]
-    assert_shares(pd.Series(np.select(fits, ["micro", "round", "outlier"], "none")), synthetic.AMOUNT_PATTERN_SHARES)
+    patterns = pd.Series(np.select(fits, ["micro", "round", "outlier"], "none"))
+    assert_shares(patterns, synthetic.AMOUNT_PATTERN_PERCENTAGES)
 
 
 def test_a_seeded_source_has_its_defects_and_gives_the_features_a_signal(customers, tmp_path):
