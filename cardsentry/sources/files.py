@@ -25,9 +25,13 @@ class Folder:
 
     def write_text(self, name: str, text: str = "") -> None:
         """Write a small file, such as a marker or a model's parameters."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a file that fits into memory."""
         stream = self.file_system.create(self.hadoop_path(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
