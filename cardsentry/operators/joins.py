@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from cardsentry.functions.keys import prefixed, same_key, with_key_prefix
+from cardsentry.operators.bloom import possibly_among
 from cardsentry.operators.slices import Slices
 
 MAX_BROADCAST_SETTING = "spark.cardsentry.maxBroadcastBytes"
@@ -13,13 +15,22 @@ DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_BROADCAST_ROWS = 4_000_000
 # Distinct keys cannot compress so well that files of this size hold too many.
 SURELY_SMALL_BYTES = 1024 * 1024
+# Wider rows count as several towards ``MAX_BROADCAST_ROWS``.
+TYPICAL_KEY_BYTES = 32
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate of a table's size, which for a stored one is that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a list of ``stored`` keys is small enough to broadcast, by the size of its files and by its rows."""
     limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    size = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= limit and (size <= SURELY_SMALL_BYTES or stored.count() <= MAX_BROADCAST_ROWS)
+    size = estimated_bytes(stored)
+    if size > limit or size <= SURELY_SMALL_BYTES:
+        return size <= limit
+    return stored.count() * max(stored._jdf.schema().defaultSize() / TYPICAL_KEY_BYTES, 1) <= MAX_BROADCAST_ROWS
 
 
 def join_keys(
@@ -33,15 +44,20 @@ def join_keys(
 ) -> DataFrame:
     """Join ``rows`` to a ``stored`` table with few rows per ``key``: inner, left, semi or anti. Nulls match.
 
-    A small table is broadcast. Otherwise the rows of ``hot`` keys, sampled unless given, are salted by the
-    partition they come from, and only those keys' stored rows are repeated per salt.
+    A small table is broadcast. Otherwise a Bloom filter keeps rows without a match out of the shuffle, where the
+    join drops them anyway. The rows of ``hot`` keys, sampled unless given, are salted by a hash of their plain
+    columns, and only those keys' stored rows are repeated per salt.
     """
     is_small = fits_broadcast(stored)
     if not is_small:
+        if how in ("inner", "left_semi"):
+            rows = possibly_among(rows, stored, key)
         hot = hot or Slices.plan(rows, key, [F.monotonically_increasing_id()])
         if hot.cuts:
             n_salts = F.when(hot.is_hot, hot.most_per_group).otherwise(1)
-            rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
+            plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+            salt = F.pmod(F.hash(F.spark_partition_id(), *plain), F.lit(hot.most_per_group))
+            rows = rows.withColumn("_salt", F.when(hot.is_hot, salt).otherwise(0))
             stored = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
             key = [*key, "_salt"]
     other = with_key_prefix(stored, key)
