@@ -46,26 +46,25 @@ class IsolationForest:
     nodes: DataFrame
 
     def score(self) -> Column:
-        """A usable row's anomaly score, above 0 and at most 1; higher is more unusual."""
+        """A usable row's anomaly score, above 0 and at most 1; higher is more unusual, and 0.5 says nothing."""
         by_tree = self.nodes.groupBy("tree_id").agg(F.expr("collect_list(struct(node_id, feature, cut, size))"))
         trees = [
             {node_id: tuple(node) for node_id, *node in nodes}
             for _, nodes in sorted(collect_small(by_tree, MAX_TREES, "trees"))
         ]
         *_, sample_size = trees[0][1]
-        typical_total = len(trees) * isolation_trees.expected_depth(max(sample_size, 2))
+        if sample_size == 1:
+            return F.lit(0.5)
+        typical_total = len(trees) * isolation_trees.expected_depth(sample_size)
         shared = self.nodes.sparkSession.sparkContext.broadcast(trees)
         numbers, entries = self.scaling.numbers(), self.scaling.level_entries()
-        n_numbers, path_lengths = len(numbers), isolation_trees.path_lengths
+        as_columns, path_lengths = isolation_trees.Columns, isolation_trees.path_lengths
 
-        # A category crosses over to Python as one level number, and is spread into its entries there.
         @F.arrow_udf(DOUBLE)
         def anomaly_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for several in batched(batches, BATCHES_AT_ONCE):
                 inputs = [field.to_numpy() for field in pa.concat_arrays(several).flatten()]
-                spread = [table.T[:, levels] for table, levels in zip(entries, inputs[n_numbers:])]
-                columns = np.ascontiguousarray(np.vstack([*inputs[:n_numbers], *spread]))
-                total = np.zeros(columns.shape[1])
+                columns, total = as_columns(inputs, entries), np.zeros(len(inputs[0]))
                 for tree in shared.value:
                     total += path_lengths(tree, columns)
                 yield pa.array(np.exp2(-total / typical_total))
@@ -79,9 +78,10 @@ def fit_isolation_forest(
     n_trees: int = N_TREES,
     sample_size: int = SAMPLE_SIZE,
     seed: int = DEFAULT_SEED,
+    n_rows: int | None = None,
 ) -> IsolationForest:
-    """Grow a forest on usable rows with unique ids. Labels are never read."""
-    n_rows = rows.count()
+    """Grow a forest on usable rows with unique ids. Labels are never read. Passing ``n_rows`` saves a count."""
+    n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
         raise UnfitDataError("there are no usable rows to grow a forest on")
     candidates = _candidates(rows, n_rows, n_trees, sample_size, seed)
@@ -98,13 +98,10 @@ def fit_isolation_forest(
     return IsolationForest(scaling, materialize(nodes))
 
 
-def anomaly_cutoff(training: DataFrame, contamination: Fraction | None = None) -> float:
-    """The ``anomaly_score`` above which that share of the training rows lies; by default their fraud rate."""
-    n_rows = None
-    if contamination is None:
-        n_rows, n_fraud = training.selectExpr("count(*)", "count_if(is_fraud = 1)").first()
-        contamination = Fraction(n_fraud, n_rows)
-    return quantiles(training, "anomaly_score", [1 - contamination], n_rows)[0]
+def anomaly_cutoff(training: DataFrame, sizes: dict[int, int]) -> float:
+    """The ``anomaly_score`` above which as many training rows lie as their class ``sizes`` have frauds."""
+    n_rows = sum(sizes.values())
+    return quantiles(training, "anomaly_score", [1 - Fraction(sizes.get(1, 0), n_rows)], n_rows)[0]
 
 
 def _candidates(rows: DataFrame, n_rows: int, n_trees: int, sample_size: int, seed: int) -> DataFrame:

@@ -36,8 +36,27 @@ def grow(sample: np.ndarray, random: np.random.Generator) -> list[tuple]:
     return nodes
 
 
-def path_lengths(tree: dict[int, tuple], columns: np.ndarray) -> np.ndarray:
-    """Each row's path length in a tree of ``node: (feature, cut, size)``; ``columns`` is features by rows.
+class Columns:
+    """A batch's features. Each category arrives as one level number, and is never spread into its entries."""
+
+    def __init__(self, inputs: list[np.ndarray], level_entries: list[tuple[list[float], list[float]]]):
+        self._numbers = inputs[: len(inputs) - len(level_entries)]
+        self._entries = [
+            (levels, number, off, on)
+            for levels, both in zip(inputs[len(self._numbers) :], level_entries)
+            for number, (off, on) in enumerate(zip(*both), 1)
+        ]
+
+    def exceeds(self, feature: int, cut: float) -> np.ndarray:
+        """Whether each row's feature, numbered from 1, lies above ``cut``."""
+        if feature <= len(self._numbers):
+            return self._numbers[feature - 1] > cut
+        levels, number, off, on = self._entries[feature - 1 - len(self._numbers)]
+        return levels == number if off <= cut < on else np.full(len(levels), off > cut)
+
+
+def path_lengths(tree: dict[int, tuple], columns: Columns) -> np.ndarray:
+    """Each row's path length in a tree of ``node: (feature, cut, size)``.
 
     Every split compares a whole contiguous column and picks between its subtrees' one-byte leaf numbers,
     which rise from left to right. That is several times faster than following each row's own path.
@@ -51,7 +70,7 @@ def path_lengths(tree: dict[int, tuple], columns: np.ndarray) -> np.ndarray:
             lengths.append(node.bit_length() - 1 + expected_depth(size))
             return leaf_number(len(lengths) - 1)
         left, right = leaves_below(2 * node), leaves_below(2 * node + 1)
-        return np.maximum(left, right * (columns[feature - 1] > cut).view(np.uint8))
+        return np.maximum(left, right * columns.exceeds(feature, cut).view(np.uint8))
 
     leaves = leaves_below(1)
     return np.take(lengths, leaves)

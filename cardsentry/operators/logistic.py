@@ -101,10 +101,17 @@ def require_both_classes(sizes: dict[int, int]) -> None:
 
 
 def fit_logistic(
-    rows: DataFrame, scaling: Scaling, penalty: float = 1.0, max_iterations: int = MAX_ITERATIONS
+    rows: DataFrame,
+    scaling: Scaling,
+    penalty: float = 1.0,
+    max_iterations: int = MAX_ITERATIONS,
+    sizes: dict[int, int] | None = None,
 ) -> LogisticModel:
-    """Fit usable rows: minimize the class-balanced log loss plus ``penalty`` / 2 times the squared coefficients."""
-    sizes = class_sizes(rows)
+    """Fit usable rows: minimize the class-balanced log loss plus ``penalty`` / 2 times the squared coefficients.
+
+    Passing the rows' class ``sizes`` saves a scan.
+    """
+    sizes = sizes or class_sizes(rows)
     require_both_classes(sizes)
     n_rows = sum(sizes.values())
     estimator = LogisticRegression(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions.numbers import ratio_or_zero, sum_or_zero
+from cardsentry.operators.joins import join_keys
 from cardsentry.operators.ordered import Ordered
 from cardsentry.sources.scratch import materialize
 
@@ -128,7 +129,7 @@ def approx_average_precision(
     """``average_precision`` of probabilities, to within ``tolerance``, from one scan into a fixed set of bins.
 
     Rows of a bin count as tied. The best and worst order inside each bin bound the error of that; if a
-    group's bound exceeds the tolerance, the exact figure is computed after all.
+    group's bound exceeds the tolerance, its exact figure is computed after all.
     """
     log_odds = f"coalesce(ln({score}) - ln(1 - {score}), IF({score} > 0.5, {MAX_LOG_ODDS}, -{MAX_LOG_ODDS}))"
     bins = rows.groupBy(*by, F.expr(f"floor(greatest({log_odds}, -{MAX_LOG_ODDS}) * {BINS_PER_LOG_ODDS}) AS bin")).agg(
@@ -150,9 +151,11 @@ def approx_average_precision(
             F.expr(f"sum(IF(is_mixed AND new_fraud > 0, new_fraud * {doubt}, 0)) AS doubt"),
         )
     )
-    if estimates.where(F.col("doubt") > tolerance * F.col("n_fraud")).isEmpty():
-        return estimates.drop("doubt")
-    return average_precision(rows, score, by)
+    is_doubtful = F.col("doubt") > tolerance * F.col("n_fraud")
+    sound, doubtful = estimates.where(~is_doubtful).drop("doubt"), estimates.where(is_doubtful)
+    if doubtful.isEmpty():
+        return sound
+    return sound.union(average_precision(join_keys(rows, doubtful, by, "left_semi") if by else rows, score, by))
 
 
 def gains_table(rows: DataFrame, score: str, n_bands: int = 100) -> DataFrame:

@@ -9,12 +9,12 @@ import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 from operator import and_
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from cardsentry.functions.literals import array_literal
 from cardsentry.functions.numbers import flag
@@ -39,8 +39,9 @@ NUMERIC_INPUTS = (
 )
 CATEGORICAL_INPUTS = ("card_type", "merchant_category", "product_line")
 
-# More levels than this, over all columns, mean that a column holds free text and not categories.
-MAX_LEVELS = 1_000
+# Levels are held in memory, and everything about them is linear in their number. With this many, a single row's
+# vector takes 8 MB.
+MAX_LEVELS = 1_000_000
 
 
 def longest_gap(features: DataFrame) -> int | None:
@@ -86,7 +87,7 @@ def level_number(column: str, levels: Sequence[str]) -> Column:
 def one_hot(levels: dict[str, list[str]]) -> Column:
     """An entry per level: 1 for the row's value. A null or unseen value gives zeros for its column."""
     blocks = [
-        F.get(array_literal(_one_hot_rows(len(names)).tolist(), ArrayType(INT)), level_number(column, names))
+        _switched_on([0] * len(names), [1] * len(names), INT, level_number(column, names))
         for column, names in levels.items()
     ]
     return F.concat(*blocks)
@@ -106,11 +107,24 @@ class Encoding:
     levels: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, features: DataFrame) -> "Encoding":
-        """Learn the gap fill value and the category levels from a feature table."""
-        learners = [partial(longest_gap, features), partial(category_levels, features)]
-        gap_fill, levels = side_by_side(features.sparkSession, learners)
-        return cls(gap_fill, list(NUMERIC_INPUTS), levels)
+    def fit(cls, features: DataFrame) -> tuple["Encoding", dict[int, int]]:
+        """Learn the gap fill value and the category levels from a feature table, and report the rows left out.
+
+        The same scan counts the usable rows per label, which are returned too.
+        """
+        label = F.when(cls(0, list(NUMERIC_INPUTS), {}).is_usable(), F.col("is_fraud")).cast("string").alias("label")
+        values = features.select(GAP, label, *CATEGORICAL_INPUTS).unpivot(GAP, None, "column", "level")
+        tallies = values.groupBy("column", "level").agg(F.count("*").alias("n"), F.max(GAP).alias("gap"))
+        found = collect_small(tallies, MAX_LEVELS, "category levels")
+        gap_fill = max((row.gap for row in found if row.gap is not None), default=None)
+        levels = {
+            name: sorted(row.level for row in found if row.column == name and row.level is not None)
+            for name in CATEGORICAL_INPUTS
+        }
+        labels = {row.level: row.n for row in found if row.column == "label"}
+        sizes = {int(label): n for label, n in labels.items() if label is not None and gap_fill is not None}
+        _log_left_out(sum(labels.values()) - sum(sizes.values()))
+        return cls(gap_fill, list(NUMERIC_INPUTS), levels), dict(sorted(sizes.items()))
 
     @property
     def columns(self) -> list[str]:
@@ -196,28 +210,29 @@ class Scaling:
         """The numeric inputs, centred and scaled."""
         return [(x - center) / scale for x, center, scale in zip(self.encoding.numbers(), self.centers, self.scales)]
 
-    def level_entries(self) -> list[np.ndarray]:
-        """Per category column, its centred and scaled entries for each level number."""
-        tables, first = [], len(self.encoding.numeric)
-        for levels in self.encoding.levels.values():
-            own = slice(first, first + len(levels))
-            tables.append((_one_hot_rows(len(levels)) - self.centers[own]) / self.scales[own])
-            first = own.stop
-        return tables
+    def level_entries(self) -> list[tuple[list[float], list[float]]]:
+        """Per category column, each level's scaled entry where it is not a row's value, and where it is."""
+        figures = iter(list(zip(self.centers, self.scales))[len(self.encoding.numeric) :])
+        per_column = (list(islice(figures, len(levels))) for levels in self.encoding.levels.values())
+        return [tuple([(entry - center) / scale for center, scale in own] for entry in (0, 1)) for own in per_column]
 
     def vector(self) -> Column:
         """The centred and scaled inputs as an array of doubles."""
-        tables = (array_literal(table.tolist(), ArrayType(DOUBLE)) for table in self.level_entries())
-        return F.concat(F.array(*self.numbers()), *map(F.get, tables, self.encoding.level_numbers()))
+        blocks = zip(self.level_entries(), self.encoding.level_numbers())
+        return F.concat(F.array(*self.numbers()), *(_switched_on(*both, DOUBLE, number) for both, number in blocks))
 
 
-def report_left_out(features: DataFrame, encoding: Encoding) -> int:
-    """Log and return how many feature rows no model can use, because an input stays null."""
-    left_out = features.where(~encoding.is_usable()).count()
-    log.log(logging.WARNING if left_out else logging.INFO, "%d rows are left out for null inputs", left_out)
-    return left_out
+def report_left_out(features: DataFrame, encoding: Encoding) -> None:
+    """Log how many feature rows no model can use, because an input stays null."""
+    _log_left_out(features.where(~encoding.is_usable()).count())
 
 
-def _one_hot_rows(width: int) -> np.ndarray:
-    """The encoding of each level number: all zeros for 0, then a 1 in each position in turn."""
-    return np.eye(width + 1, width, k=-1, dtype=int)
+def _log_left_out(n_rows: int) -> None:
+    log.log(logging.WARNING if n_rows else logging.INFO, "%d rows are left out for null inputs", n_rows)
+
+
+def _switched_on(off: Sequence, on: Sequence, kind: DataType, number: Column) -> Column:
+    """The array ``off``, but with the entry of ``on`` at the level ``number``, unless that is 0."""
+    unset, n_before = array_literal(off, kind), F.greatest(number - 1, F.lit(0))
+    own = F.slice(array_literal(on, kind), n_before + 1, number - n_before)
+    return F.concat(F.slice(unset, 1, n_before), own, F.slice(unset, number + 1, len(off)))

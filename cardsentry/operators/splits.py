@@ -6,16 +6,15 @@ quotas end. Assigning a row is then a comparison: quotas are exact, and the tabl
 
 import math
 from fractions import Fraction
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions.clock import epoch_micros
-from cardsentry.functions.draws import DEFAULT_SEED, Draws
+from cardsentry.functions.draws import DEFAULT_SEED, Draws, with_room_to_spare
 from cardsentry.functions.literals import value_by_label
 from cardsentry.functions.numbers import flag
-from cardsentry.operators.ranking import among_first, at_or_before, values_at
+from cardsentry.operators.ranking import among_first, at_or_before
 from cardsentry.sources.small import collect_small
 
 LABEL = "is_fraud"
@@ -46,9 +45,14 @@ def held_out_quotas(sizes: dict[int, int], share: Fraction) -> dict[int, int]:
     return {label: quota + (label in favoured) for label, quota in quotas.items()}
 
 
-def stratified_split(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``split``, 'train' or 'test', at random but keeping the classes' shares. Ids must be unique."""
-    sizes = class_sizes(rows)
+def stratified_split(
+    rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = DEFAULT_SEED, sizes: dict[int, int] | None = None
+) -> DataFrame:
+    """Add ``split``, 'train' or 'test', at random but keeping the classes' shares. Ids must be unique.
+
+    Passing the rows' class ``sizes`` saves a scan.
+    """
+    sizes = sizes or class_sizes(rows)
     ends = {label: [quota] for label, quota in held_out_quotas(sizes, test_share).items()}
     part = _random_part(rows, sizes, ends, Draws(seed, "transaction_id").bits("split"))
     return rows.withColumn("split", F.when(part == 0, "test").otherwise("train"))
@@ -77,13 +81,33 @@ def split_summary(split_rows: DataFrame) -> DataFrame:
 
 def _random_part(rows: DataFrame, sizes: dict[int, int], ends: dict[int, list[int]], draw: Column) -> Column:
     """Which part, from 0, a row is in when each class is put in ``draw`` order and cut after its ``ends``."""
-    order = [F.col(LABEL), draw, F.col("transaction_id")]
-    rows_before = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
-    ranks = [rows_before[label] + end for label in sizes for end in ends[label] if end]
-    last_rows = values_at(rows, order, ranks, sum(sizes.values()))
+    order = [draw, F.col("transaction_id")]
+    last_rows = _rows_at(rows, sizes, {(label, end) for label in sizes for end in ends[label] if end}, order)
     part = F.lit(0)
     for label in sizes:
         for end in ends[label]:
-            beyond = ~at_or_before(order, last_rows[rows_before[label] + end]) if end else F.lit(True)
+            beyond = ~at_or_before(order, last_rows[label, end]) if end else F.lit(True)
             part += flag((F.col(LABEL) == label) & beyond)
     return part
+
+
+def _rows_at(
+    rows: DataFrame, sizes: dict[int, int], ranks: set[tuple[int, int]], order: list[Column]
+) -> dict[tuple[int, int], tuple]:
+    """The ``order`` values at some (label, rank in that class), from one scan. The order starts with a 64-bit draw.
+
+    Draws are uniform, so each rank lies near a known one. Only the rows there are told apart, some twenty times the
+    root of all; the others are just counted in coarse bins.
+    """
+    if not ranks:
+        return {}
+    bits = sum(sizes.values()).bit_length() // 2 + 1
+    coarse = F.shiftright(order[0], 64 - bits)
+    share, is_near = (coarse + 0.5) / 2**bits + 0.5, F.lit(False)
+    for label, rank in ranks:
+        reach = (with_room_to_spare(rank) - rank) / sizes[label] + 2**-bits
+        is_near |= (F.col(LABEL) == label) & (F.abs(share - rank / sizes[label]) <= reach)
+    counted = rows.groupBy(LABEL, coarse.alias("bin"), F.when(is_near, F.struct(*order)).alias("values")).count()
+    ranked = counted.withColumn("rank", F.sum("count").over(Window.partitionBy(LABEL).orderBy("bin", "values")))
+    wanted = ranked.where(" OR ".join(f"{LABEL} = {label} AND rank = {rank}" for label, rank in ranks))
+    return {(label, rank): tuple(values) for label, rank, values in wanted.select(LABEL, "rank", "values").collect()}

@@ -6,7 +6,7 @@ incomparable. So the logistic threshold is also moved until it flags the same sh
 
 import logging
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +15,13 @@ from cardsentry.functions.literals import value_by_label
 from cardsentry.operators import metrics
 from cardsentry.operators.forest import anomaly_cutoff
 from cardsentry.operators.mart import SCORE
-from cardsentry.operators.splits import IS_TEST, IS_TRAIN, split_summary
+from cardsentry.operators.splits import IS_TEST, IS_TRAIN
 from cardsentry.operators.thresholds import threshold_matching
 from cardsentry.plans.training import Examples
+from cardsentry.schemas import LONG, TEXT, record
 from cardsentry.session import side_by_side
 from cardsentry.sources.scratch import materialize
-from cardsentry.sources.small import log_report
+from cardsentry.sources.small import log_report, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,7 @@ class Evaluation:
     """Both models' scores for every row with its ``split``, their thresholds and their average precision."""
 
     scores: DataFrame
+    training_sizes: dict[int, int]
     forest_cutoff: float
     matched_threshold: float
     pr_auc: dict[str, float]
@@ -47,6 +49,12 @@ class Evaluation:
             "logistic_matched": F.col(SCORE) >= self.matched_threshold,
         }
 
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """Each contender's outcome counts and rates on the held-out rows, counted once for all reports."""
+        counted = metrics.detector_metrics(self.held_out, self.detectors())
+        return small_frame(self.scores.sparkSession, counted.collect(), counted.schema)
+
     def comparison(self) -> DataFrame:
         """A row per contender: its threshold, outcome counts, rates and average precision."""
         thresholds = {
@@ -55,9 +63,9 @@ class Evaluation:
             "logistic_matched": self.matched_threshold,
         }
         areas = self.pr_auc | {"logistic_matched": self.pr_auc["logistic"]}
-        return metrics.detector_metrics(self.held_out, self.detectors()).select(
+        return self.outcomes.select(
             "model",
-            F.lit(self.scores.where(IS_TRAIN).count()).cast("long").alias("n_train"),
+            F.lit(sum(self.training_sizes.values())).cast("long").alias("n_train"),
             F.expr("tn + fp + fn + tp AS n_test"),
             F.expr("tp + fn AS test_fraud"),
             value_by_label("model", thresholds, "double").alias("threshold"),
@@ -68,24 +76,32 @@ class Evaluation:
 
     def classification_reports(self) -> DataFrame:
         """Each contender's per-class report."""
-        return metrics.classification_report(metrics.detector_metrics(self.held_out, self.detectors()), ["model"])
+        return metrics.classification_report(self.outcomes, ["model"])
 
     def threshold_sweep(self) -> DataFrame:
         """The logistic model's trade-off between alert volume, precision and recall."""
         return metrics.threshold_sweep(self.held_out, SCORE)
 
+    def split_summary(self) -> DataFrame:
+        """Size and fraud rate of each split."""
+        tested, n_train = self.outcomes.first(), sum(self.training_sizes.values())
+        n_test = tested.tn + tested.fp + tested.fn + tested.tp
+        sizes = [("train", n_train, self.training_sizes[1]), ("test", n_test, tested.tp + tested.fn)]
+        counts = small_frame(self.scores.sparkSession, sizes, record(split=TEXT, n=LONG, n_fraud=LONG))
+        return counts.selectExpr("*", "n_fraud / n AS fraud_rate")
+
     def keep_reports(self, report_dir: str) -> dict[str, DataFrame]:
         """Write every report to the log, and as a Parquet table under ``report_dir``; returns those tables."""
         spark = self.scores.sparkSession
         reports = {
-            "model_comparison": self.comparison,
-            "classification_reports": self.classification_reports,
-            "threshold_sweep": self.threshold_sweep,
-            "split_summary": lambda: split_summary(self.scores),
+            "model_comparison": self.comparison(),
+            "classification_reports": self.classification_reports(),
+            "threshold_sweep": self.threshold_sweep(),
+            "split_summary": self.split_summary(),
         }
 
         def keep(name: str) -> DataFrame:
-            report, path = reports[name](), f"{report_dir}/{name}"
+            report, path = reports[name], f"{report_dir}/{name}"
             report.write.mode("overwrite").parquet(path)
             kept = spark.read.schema(report.schema).parquet(path)
             log_report(log, name, kept)
@@ -96,19 +112,18 @@ class Evaluation:
 
 def evaluate_models(examples: Examples) -> Evaluation:
     """Split the examples, fit the scaling and both models on the training rows, and score all rows."""
-    examples = examples.split()
-    logistic, forest = examples.where(IS_TRAIN).fit_both()
-    scores = materialize(
-        examples.rows.select("is_fraud", "split", logistic.score().alias(SCORE), forest.score().alias("anomaly_score"))
-    )
+    rows, training = examples.split()
+    logistic, forest = training.fit_both()
+    scored = rows.select("is_fraud", logistic.score().alias(SCORE), forest.score().alias("anomaly_score"), "split")
+    scores = materialize(scored, partition_by=["split"])
     held_out = scores.where(IS_TEST)
 
     def find_thresholds() -> tuple[float, float]:
-        cutoff = anomaly_cutoff(scores.where(IS_TRAIN))
+        cutoff = anomaly_cutoff(scores.where(IS_TRAIN), training.sizes)
         return cutoff, threshold_matching(held_out, SCORE, F.col("anomaly_score") > cutoff)
 
     thresholds, areas = side_by_side(scores.sparkSession, [find_thresholds, partial(ranking_quality, held_out)])
-    return Evaluation(scores, *thresholds, areas)
+    return Evaluation(scores, training.sizes, *thresholds, areas)
 
 
 def ranking_quality(scores: DataFrame) -> dict[str, float]:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cardsentry.functions.numbers import flag
 from cardsentry.operators.forest import IsolationForest, anomaly_cutoff, fit_isolation_forest
 from cardsentry.operators.logistic import LogisticModel, fit_logistic
-from cardsentry.operators.preparation import CATEGORICAL_INPUTS, NUMERIC_INPUTS, Encoding, Scaling, report_left_out
-from cardsentry.operators.splits import IS_TRAIN, stratified_split
+from cardsentry.operators.preparation import CATEGORICAL_INPUTS, NUMERIC_INPUTS, Encoding, Scaling
+from cardsentry.operators.splits import IS_TRAIN, TEST_SHARE, class_sizes, held_out_quotas, stratified_split
 from cardsentry.session import side_by_side
 from cardsentry.sources.scratch import materialize
 
@@ -24,25 +24,36 @@ def store_model_columns(features: DataFrame, further: Sequence[str] = ()) -> Dat
 
 @dataclass(frozen=True)
 class Examples:
-    """Feature rows that a model can use, and the encoding that turns them into vectors."""
+    """Feature rows that a model can use, and the encoding that turns them into vectors.
+
+    ``sizes`` are the rows per class, where they are known without counting.
+    """
 
     rows: DataFrame
     encoding: Encoding
+    sizes: dict[int, int] | None = None
 
     @classmethod
     def of(cls, features: DataFrame) -> "Examples":
         """Learn the encoding of a stored feature table, and report the rows that have to be left out."""
-        encoding = Encoding.fit(features)
-        report_left_out(features, encoding)
-        return cls(features.where(encoding.is_usable()), encoding)
+        encoding, sizes = Encoding.fit(features)
+        return cls(features.where(encoding.is_usable()), encoding, sizes)
+
+    @property
+    def n_rows(self) -> int:
+        """The number of rows."""
+        return sum(self.sizes.values()) if self.sizes else self.rows.count()
 
     def where(self, condition: str) -> "Examples":
         """Some of these rows, encoded as before."""
         return Examples(self.rows.where(condition), self.encoding)
 
-    def split(self) -> "Examples":
-        """These rows with a stratified ``split`` into 'train' and 'test'."""
-        return Examples(stratified_split(self.rows), self.encoding)
+    def split(self) -> tuple[DataFrame, "Examples"]:
+        """These rows with a stratified ``split`` into 'train' and 'test', and the training ones alone."""
+        sizes = self.sizes or class_sizes(self.rows)
+        rows, held_out = stratified_split(self.rows, sizes=sizes), held_out_quotas(sizes, TEST_SHARE)
+        remaining = {label: size - held_out[label] for label, size in sizes.items() if size > held_out[label]}
+        return rows, Examples(rows.where(IS_TRAIN), self.encoding, remaining)
 
     def fit_scaling(self) -> Scaling:
         """The scaling of exactly these rows."""
@@ -50,11 +61,11 @@ class Examples:
 
     def fit_logistic(self) -> LogisticModel:
         """Fit a scaling and the class-balanced logistic regression."""
-        return fit_logistic(self.rows, self.fit_scaling())
+        return fit_logistic(self.rows, self.fit_scaling(), sizes=self.sizes)
 
     def fit_forest(self) -> IsolationForest:
         """Fit a scaling and grow an isolation forest, without labels."""
-        return fit_isolation_forest(self.rows.drop("is_fraud"), self.fit_scaling())
+        return fit_isolation_forest(self.rows.drop("is_fraud"), self.fit_scaling(), n_rows=self.n_rows)
 
     def fit_both(self) -> tuple[LogisticModel, IsolationForest]:
         """Fit both models, on one scaling."""
@@ -62,8 +73,8 @@ class Examples:
         logistic, forest = side_by_side(
             self.rows.sparkSession,
             [
-                lambda: fit_logistic(self.rows, scaling),
-                lambda: fit_isolation_forest(self.rows.drop("is_fraud"), scaling),
+                lambda: fit_logistic(self.rows, scaling, sizes=self.sizes),
+                lambda: fit_isolation_forest(self.rows.drop("is_fraud"), scaling, n_rows=self.n_rows),
             ],
         )
         return logistic, forest
@@ -71,10 +82,8 @@ class Examples:
 
 def flag_anomalies(examples: Examples) -> DataFrame:
     """Score all rows with a forest of the training rows, and flag at those rows' fraud rate."""
-    examples = examples.split()
-    forest = examples.where(IS_TRAIN).fit_forest()
-    scores = materialize(
-        examples.rows.select("transaction_id", "is_fraud", "split", forest.score().alias("anomaly_score"))
-    )
-    cutoff = anomaly_cutoff(scores.where(IS_TRAIN))
+    rows, training = examples.split()
+    score = training.fit_forest().score().alias("anomaly_score")
+    scores = materialize(rows.select("transaction_id", "is_fraud", "split", score))
+    cutoff = anomaly_cutoff(scores.where(IS_TRAIN), training.sizes)
     return scores.withColumns({"cutoff": F.lit(cutoff), "is_anomaly": flag(F.col("anomaly_score") > cutoff)})

@@ -21,7 +21,7 @@ from cardsentry.operators.metrics import average_precision
 from cardsentry.operators.preparation import CATEGORICAL_INPUTS, Encoding
 from cardsentry.operators.ranking import among_first
 from cardsentry.operators.slices import Slices
-from cardsentry.operators.splits import IS_TEST, IS_TRAIN, class_sizes, stratified_folds
+from cardsentry.operators.splits import IS_TEST, class_sizes, stratified_folds
 from cardsentry.plans.evaluation import ranking_quality
 from cardsentry.plans.training import Examples, store_model_columns
 from cardsentry.session import side_by_side
@@ -51,8 +51,8 @@ def out_of_time_backtest(clean: DataFrame, busy: Slices | None = None) -> DataFr
 
     def fit_before(month: str) -> LogisticModel:
         earlier = rows.where(F.col("test_month") < month)
-        encoding = Encoding.fit(earlier)
-        return Examples(earlier, replace(encoding, gap_fill=encoding.gap_fill or 0)).fit_logistic()
+        encoding, sizes = Encoding.fit(earlier)
+        return Examples(earlier, replace(encoding, gap_fill=encoding.gap_fill or 0), sizes).fit_logistic()
 
     n_train = _training_sizes(rows)
     models = _fit_all({month: partial(fit_before, month) for month in n_train}, rows)
@@ -84,14 +84,13 @@ def out_of_fold_scores(examples: Examples, n_folds: int = N_FOLDS) -> DataFrame:
 
 def feature_ablation(examples: Examples, ablations: Mapping[str, Collection[str]] = ABLATIONS) -> DataFrame:
     """What held-out average precision loses when the model is fitted anew without each group of inputs."""
-    examples = examples.split()
-    training = examples.where(IS_TRAIN)
+    rows, training = examples.split()
     scaling = training.fit_scaling()
     variants = {"all": scaling} | {name: scaling.without(omitted) for name, omitted in ablations.items()}
-    fits = {name: partial(fit_logistic, training.rows, kept) for name, kept in variants.items()}
+    fits = {name: partial(fit_logistic, training.rows, kept, sizes=training.sizes) for name, kept in variants.items()}
     models = _fit_all(fits, examples.rows)
     scores = (
-        examples.rows.where(IS_TEST)
+        rows.where(IS_TEST)
         .select("is_fraud", *(model.score().alias(name) for name, model in models.items()))
         .unpivot("is_fraud", list(variants), "variant", SCORE)
     )
@@ -100,7 +99,7 @@ def feature_ablation(examples: Examples, ablations: Mapping[str, Collection[str]
     return areas.select(
         "variant",
         value_by_label("variant", widths, "int").alias("n_features"),
-        F.lit(training.rows.count()).cast("long").alias("n_train"),
+        F.lit(training.n_rows).cast("long").alias("n_train"),
         F.col("n").alias("n_test"),
         F.col("n_fraud").alias("test_fraud"),
         "pr_auc",
@@ -119,7 +118,7 @@ def drift_comparison(history: Examples, new_features: DataFrame) -> DataFrame:
             "transaction_id", "is_fraud", logistic.score().alias(SCORE), forest.score().alias("anomaly_score")
         )
     )
-    sizes, n_rows = class_sizes(history.rows), scores.count()
+    sizes, n_rows = history.sizes or class_sizes(history.rows), scores.count()
     n_alerts = math.ceil(n_rows * Fraction(sizes[1], sum(sizes.values())))
     flags = {
         model: among_first(scores, [-F.col(score), F.col("transaction_id")], n_alerts, n_rows)

@@ -4,7 +4,7 @@ import atexit
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -40,22 +40,23 @@ def lasting_file(spark: SparkSession, suffix: str, content: bytes) -> str:
     return folder.file_system.makeQualified(folder.hadoop_path(name)).toString()
 
 
-def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+def materialize(rows: DataFrame, schema: StructType | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, for several readers, and read them back, as ``schema`` if one is given.
 
     Unlike a cache, the Parquet copy survives lost executors, lets each reader prune columns, and tells
-    Catalyst its true size, so that it is broadcast only if it really is small.
+    Catalyst its true size, so that it is broadcast only if it really is small. A reader that filters on the
+    ``partition_by`` columns, which come back last, opens no other rows' files.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(schema or rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space that a block takes as soon as it ends. Its DataFrames must not escape."""
-    with _own_folder(spark, _shared_root(spark)) as path:
+    with own_folder(spark, _shared_root(spark)) as path:
         token = _scope.set(path)
         try:
             yield
@@ -76,12 +77,12 @@ def _process_folder(spark: SparkSession) -> str:
     root = _shared_root(spark)
     with _process_lock:
         if root not in _process_folders:
-            _process_folders[root] = _at_exit.enter_context(_own_folder(spark, root))
+            _process_folders[root] = _at_exit.enter_context(own_folder(spark, root))
         return _process_folders[root]
 
 
 @contextmanager
-def _own_folder(spark: SparkSession, root: str) -> Iterator[str]:
+def own_folder(spark: SparkSession, root: str) -> Iterator[str]:
     """Make a uniquely named folder, and afterwards remove that folder and nothing else."""
     folder = Folder(spark, root) / f"cardsentry-{uuid.uuid4().hex}"
     file_system, made = folder.file_system, folder.hadoop_path()

@@ -75,7 +75,7 @@ def test_a_full_tree_numbers_all_256_leaves():
     leaves = {256 + leaf: (None, None, leaf + 1) for leaf in range(256)}
     bits = np.unpackbits(np.arange(256, dtype=np.uint8)[None, :], axis=0).astype(float)
     expected = [8 + isolation_trees.expected_depth(leaf + 1) for leaf in range(256)]
-    assert isolation_trees.path_lengths(splits | leaves, bits).tolist() == expected
+    assert isolation_trees.path_lengths(splits | leaves, isolation_trees.Columns(list(bits), [])).tolist() == expected
 
 
 @pytest.mark.parametrize("n_rows", [1, 5])
@@ -83,7 +83,7 @@ def test_identical_rows_give_bare_roots(spark, n_rows):
     rows = frame(spark, "transaction_id string, x double", [(f"T{index}", 1.0) for index in range(n_rows)])
     forest = fit_isolation_forest(rows, UNSCALED_X, n_trees=2)
     assert_same_rows(forest.nodes, [(tree, 1, None, None, n_rows) for tree in range(2)])
-    assert 0 < rows.select(forest.score()).first()[0] <= 1
+    assert rows.select(forest.score()).first()[0] == pytest.approx(0.5)
 
 
 def test_no_rows_fail_clearly(spark):

@@ -2,6 +2,7 @@
 
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cardsentry.errors import TooLargeError
 from cardsentry.operators import preparation, splits
 from cardsentry.operators.preparation import Encoding, Scaling
+from cardsentry.plans.training import Examples
 from cardsentry.sources.model_store import load_scaling, save_scaling
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -28,7 +30,22 @@ def test_levels_are_sorted_and_frozen(spark):
     assert_same_rows(encoded, [("a", [1, 0], 0), ("b", [0, 1], 0), ("z", [0, 0], 1), (None, [0, 0], 0)])
 
 
-def test_free_text_is_refused_as_a_category(spark):
+def test_thousands_of_levels_are_encoded_fitted_and_scored(spark):
+    numbers = [f"double(id % {modulus}) AS {name}" for modulus, name in enumerate(preparation.NUMERIC_INPUTS, 2)]
+    categories = "'Debit' AS card_type", "lpad(id % 5000, 4, '0') AS merchant_category", "string(NULL) AS product_line"
+    examples = Examples.of(labelled(spark, 5_500, 500).selectExpr("*", *numbers, *categories))
+    model, forest = examples.fit_both()
+    assert len(model.coefficients) == 9 + 1 + 5_000
+    columns = examples.encoding.vector(), model.scaling.vector(), model.score(), forest.score()
+    plain, scaled, score, anomaly = examples.rows.where("id = 4321").select(*columns).first()
+    assert np.flatnonzero(plain[9:]).tolist() == [0, 1 + 4_321]
+    assert scaled == pytest.approx((np.array(plain) - model.scaling.centers) / model.scaling.scales)
+    assert score == pytest.approx(1 / (1 + np.exp(-model.intercept - np.dot(scaled, model.coefficients))))
+    assert 0 < anomaly < 1
+
+
+def test_more_levels_than_memory_holds_fail_instead_of_being_cut(spark, monkeypatch):
+    monkeypatch.setattr(preparation, "MAX_LEVELS", 1_000)
     with pytest.raises(TooLargeError):
         preparation.category_levels(spark.range(preparation.MAX_LEVELS + 1).selectExpr("string(id) AS kind"), ["kind"])
 
@@ -63,6 +80,11 @@ def test_the_split_is_exact_and_ignores_partitioning(spark):
     assert split.where("split = 'test' AND id < 450").count() == pytest.approx(135, abs=30)
 
 
+def test_a_large_split_is_exact(spark):
+    summary = splits.split_summary(splits.stratified_split(labelled(spark, 990_000, 10_000)))
+    assert_same_rows(summary.select("split", "n", "n_fraud"), [("train", 700_000, 7_000), ("test", 300_000, 3_000)])
+
+
 def test_a_class_too_small_for_a_test_row(spark):
     summary = splits.split_summary(splits.stratified_split(labelled(spark, 9, 1)))
     assert_same_rows(summary.select("split", "n", "n_fraud"), [("train", 7, 1), ("test", 3, 0)])

@@ -26,7 +26,8 @@ def assert_shares(values: pd.Series, weights: dict) -> None:
 
 
 def category_weights(is_fraud: int) -> dict:
-    return {name: percentages[is_fraud] for name, percentages in synthetic.CATEGORY_PERCENTAGES.items()}
+    percentages = (5, 5, 5, 35, 15, 15, 2, 3, 10, 5) if is_fraud else (20, 15, 15, 15, 8, 5, 10, 5, 5, 2)
+    return dict(zip(synthetic.CATEGORY_PERCENTAGES, percentages, strict=True))
 
 
 @pytest.fixture(scope="module")
@@ -47,8 +48,8 @@ def clean(spark):
 def test_customers(customers):
     table = customers.toPandas()
     assert list(table.customer_id) == [f"CUST{100_000 + n}" for n in range(4_500)]
-    assert_shares(table.home_region, synthetic.REGION_PERCENTAGES)
-    assert_shares(table.product_line, synthetic.PRODUCT_PERCENTAGES)
+    assert_shares(table.home_region, {"Northeast": 22, "Midwest": 21, "South": 35, "West": 22})
+    assert_shares(table.product_line, {"Retail Checking": 50, "Credit Card": 35, "Personal Loan": 15})
     assert (table.avg_txn_amt.mean(), table.avg_txn_amt.std()) == pytest.approx((120, 40 * 3**0.5), rel=0.05)
 
 
@@ -57,7 +58,7 @@ def test_legitimate_transactions(customers, population):
     assert generated.schema.simpleString() == schemas.TRANSACTIONS.simpleString()
     table = generated.join(customers.drop("product_line"), "customer_id").toPandas()
     assert set(table.transaction_id) == {f"TXN{1_000_001 + n}" for n in range(48_300)}
-    assert_shares(table.transaction_dt.dt.hour, synthetic.DAYTIME_WEIGHTS)
+    assert_shares(table.transaction_dt.dt.hour, dict(enumerate([1] * 8 + [6] * 14 + [1] * 2)))
     assert_shares(table.transaction_dt.dt.day, dict.fromkeys(range(1, 31), 1))
     assert_shares(table.merchant_category, category_weights(0))
     assert_shares(table.card_type, dict.fromkeys(synthetic.CARD_TYPES, 1))
@@ -83,7 +84,7 @@ def test_fraud_bursts(spark, customers, population):
     per_burst = table.groupby("burst_id")
     assert list(per_burst.groups) == list(range(1, 6_001)) and (per_burst.customer_id.nunique() == 1).all()
     assert_shares(per_burst.size(), dict.fromkeys(range(2, 6), 1))
-    assert_shares(per_burst.transaction_dt.first().dt.hour, synthetic.NIGHT_WEIGHTS)
+    assert_shares(per_burst.transaction_dt.first().dt.hour, dict(enumerate([3] * 5 + [1] * 19)))
     minutes = (table.transaction_dt - per_burst.transaction_dt.transform("first")).dt.total_seconds() / 60
     assert_shares((minutes / table.step).dropna(), dict.fromkeys(range(1, 15), 1))
     assert_shares(table.merchant_category, category_weights(1))
@@ -91,7 +92,7 @@ def test_fraud_bursts(spark, customers, population):
     amount, multiple = table.transaction_amt, table.transaction_amt / table.avg_txn_amt
     fits = [amount.between(1, 5), amount.isin([100, 200, 500, 1000, 1500]), multiple.between(3, 8.001)]
     patterns = pd.Series(np.select(fits, ["micro", "round", "outlier"], "none"))
-    assert_shares(patterns, synthetic.AMOUNT_PATTERN_PERCENTAGES)
+    assert_shares(patterns, {"micro": 30, "outlier": 40, "round": 30})
 
 
 def test_a_seeded_source_has_its_defects_and_gives_the_features_a_signal(customers, tmp_path):
