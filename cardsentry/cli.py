@@ -13,18 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsentry import schemas, tables
 from cardsentry.errors import CardSentryError
 from cardsentry.functions.draws import DEFAULT_SEED
-from cardsentry.operators.logistic import Model, Scorecard
+from cardsentry.operators.access import EVERYONE, ROLES
+from cardsentry.operators.logistic import Scorecard
 from cardsentry.operators.synthetic import N_CUSTOMERS, synth_customers
 from cardsentry.plans import governance
 from cardsentry.plans.backfill import backfill_month
 from cardsentry.plans.deliveries import apply_deliveries
+from cardsentry.plans.erasures import ERASED_CUSTOMERS
+from cardsentry.plans.layers import compact_tables, mart_model
 from cardsentry.plans.refresh import Refresh, Site
 from cardsentry.plans.seeding import seed_source_folder
+from cardsentry.plans.serving import published_measures
 from cardsentry.queries import features, loading, maintenance, metrics, models, quality, reporting, streams, synthetic
 from cardsentry.session import build_session
 from cardsentry.sources import raw_zone
-from cardsentry.sources.inputs import read_checked
-from cardsentry.sources.model_store import load_logistic
+from cardsentry.sources.inputs import read_checked, read_each_file_checked
+from cardsentry.sources.receipts import RECEIPTS
+from cardsentry.sources.small import MAX_REPORT_ROWS, collect_small
 from cardsentry.sources.warehouse import Table
 from cardsentry.streaming import baseline, bursts, decisions, layers, monitor, velocity
 from cardsentry.streaming.feed import MAX_BATCH_BYTES, Feed
@@ -35,11 +40,9 @@ QUERY_MODULES = (loading, quality, features, models, metrics, reporting, mainten
 
 STREAM_JOBS = {
     "landing": lambda feed, site, args: layers.land_deliveries(feed, site.raw),
-    "layers": lambda feed, site, args: layers.update_layers(
-        feed, site.warehouse, _mart_model(site, args) if site.warehouse.is_complete(tables.MART) else None
-    ),
+    "layers": lambda feed, site, args: layers.update_layers(feed, site.warehouse, args.scorecard),
     "decisions": lambda feed, site, args: decisions.decide_on_arrival(
-        feed, site.warehouse, site.raw.history(), _mart_model(site, args)
+        feed, site.warehouse, site.raw.history(), args.scorecard or mart_model(site.warehouse), args.hold_latest
     ),
     "velocity": lambda feed, site, args: velocity.track_velocity(feed, site.warehouse),
     "baselines": lambda feed, site, args: baseline.track_baselines(feed, site.warehouse),
@@ -49,6 +52,11 @@ STREAM_JOBS = {
 
 ALL_TABLES = (
     *tables.LAYERS,
+    tables.EXPIRED_FIRST_COPIES,
+    RECEIPTS,
+    ERASED_CUSTOMERS,
+    decisions.ARRIVALS,
+    decisions.WAITING_ROWS,
     decisions.DECIDED_IDS,
     decisions.DECISIONS,
     velocity.EVENT_VELOCITY,
@@ -82,9 +90,10 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land new deliveries and merge them into the stored layers."""
-    site, deliveries = Site(spark, args.site), read_checked(spark, args.deliveries, schemas.DELIVERIES)
+    site, schema = Site(spark, args.site), read_checked(spark, args.deliveries, schemas.DELIVERIES).schema
+    deliveries = read_each_file_checked(spark.read, args.deliveries, schema)
     site.raw.land_deliveries(deliveries)
-    apply_deliveries(site.warehouse, deliveries, _mart_model(site, args))
+    apply_deliveries(site.warehouse, deliveries)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,7 +105,14 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild one month of the mart from the raw zone."""
     site = Site(spark, args.site)
-    backfill_month(site.warehouse, site.raw.read(raw_zone.TRANSACTIONS), args.month, _mart_model(site, args))
+    backfill_month(site.warehouse, site.raw.read(raw_zone.TRANSACTIONS), args.month)
+
+
+def measures(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the published mart's fraud rate, precision and recall for a role and filter, as JSON lines."""
+    found = published_measures(spark, Site(spark, args.site).warehouse.root.path, args.role, args.where, args.by)
+    for line in collect_small(found, MAX_REPORT_ROWS, "groups"):
+        print(json.dumps(line.asDict(), default=str))
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,10 +128,11 @@ def disclose(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def erase(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Erase the customers who asked for it from every warehouse table and from the mart's export."""
+    """Erase the customers who asked for it from every warehouse table and from the exports."""
     site, requests = Site(spark, args.site), read_checked(spark, args.requests, schemas.PRIVACY_REQUESTS)
     personal = [table for table in _stored_tables(site) if "customer_id" in table.schema.names]
     governance.erase_customers(site.warehouse, requests, personal).show(truncate=False)
+    governance.erase_from_subject_exports(site.warehouse, site.export_dir)
     site.export_mart()
 
 
@@ -127,10 +144,9 @@ def purge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Drop the rows that updates have retired from the warehouse's files."""
+    """Merge the warehouse's versions, and drop the retired and replaced rows from its files."""
     site = Site(spark, args.site)
-    for table in _stored_tables(site):
-        site.warehouse.compact(table)
+    compact_tables(site.warehouse, _stored_tables(site)).show(len(ALL_TABLES), truncate=False)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -167,12 +183,17 @@ def build_parser() -> argparse.ArgumentParser:
     generating.add_argument("--customers", type=int, default=N_CUSTOMERS)
     generating.add_argument("--seed", type=int, default=DEFAULT_SEED)
     command(refresh, "source", "site", scores=True).add_argument("--run-id", help="repeat it to resume a failed run")
-    command(deliver, "site", "deliveries", scores=True)
+    command(deliver, "site", "deliveries")
     streaming = command(stream, "site", "deliveries", scores=True)
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("--every", help="keep polling, say every '5 minutes', instead of stopping when caught up")
     streaming.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES)
-    command(backfill, "site", scores=True).add_argument("--month", required=True, help="as yyyy_MM")
+    streaming.add_argument("--hold-latest", action="store_true", help="decide a delivery only once the next begins")
+    command(backfill, "site").add_argument("--month", required=True, help="as yyyy_MM")
+    measuring = command(measures, "site")
+    measuring.add_argument("--role", default=EVERYONE.name, help=f"one of: {', '.join(ROLES)}")
+    measuring.add_argument("--where", help="an SQL condition on the mart's columns")
+    measuring.add_argument("--by", nargs="+", default=(), help="columns to group by")
     command(export, "site")
     command(disclose, "site", "requests")
     command(erase, "site", "requests")
@@ -201,9 +222,5 @@ def _read_scorecard(path: str) -> Scorecard:
     return Scorecard(**json.loads(Path(path).read_text()))
 
 
-def _mart_model(site: Site, args: argparse.Namespace) -> Model:
-    return args.scorecard or load_logistic(site.spark, site.model_dir)
-
-
 def _stored_tables(site: Site) -> list[Table]:
     return [table for table in ALL_TABLES if site.warehouse.is_complete(table)]

@@ -14,7 +14,15 @@ class MissingDataError(CardSentryError):
 
 
 class AlreadyLandedError(CardSentryError):
-    """The input differs from what the write-once raw zone already holds for the same period."""
+    """The input differs from what was received before for the same period or delivery."""
+
+
+class UnknownRoleError(CardSentryError):
+    """The mart was asked for under a role that is not defined."""
+
+
+class WrongModelError(CardSentryError):
+    """A mart was to be updated with another model than the one that scored it."""
 
 
 class ReconciliationError(CardSentryError):

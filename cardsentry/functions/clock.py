@@ -4,6 +4,8 @@ Spark's ``unix_micros``, ``timestampdiff``, ``date_trunc`` and ``date_format`` g
 zone, which moves times that daylight saving skips. These expressions never do.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -23,6 +25,16 @@ def epoch_micros(time: Column | str) -> Column:
     return (since_epoch.cast("decimal(18,6)") * SECOND).cast("long")
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The zoneless time whose ``epoch_micros`` these are."""
+    return time_literal("1970-01-01") + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
+def time_literal(time: date | str) -> Column:
+    """A zoneless time, or the start of a day. ``F.lit`` would take either to be in the local zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{time}'")
+
+
 def whole_units(micros: Column, unit: int) -> Column:
     """Which minute, hour or other ``unit`` since 1970 holds ``micros``; negative before 1970."""
     return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))

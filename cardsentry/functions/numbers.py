@@ -1,5 +1,7 @@
 """Flags, ratios and money."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -22,6 +24,12 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Aggregates: ``n_rows``, and a ``checksum`` that no reordering changes. Both add up over parts of a table."""
+    hashed = F.xxhash64(*(part for name in columns for part in (F.isnull(name), F.col(name))))
+    return [F.count("*").alias("n_rows"), F.sum(hashed.cast(WIDE_INTEGER)).alias("checksum")]
+
+
 def mean_of(values: list[Column]) -> Column:
     """The mean of those of a row's ``values`` that are not null; null if all are."""
     total = sum(F.coalesce(value, F.lit(0.0)) for value in values)

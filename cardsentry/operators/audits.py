@@ -1,5 +1,7 @@
 """Reports that account for what staging and the quality gate did with the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,15 @@ from cardsentry.sources.scratch import materialize
 
 LATE_AFTER_HOURS = 24
 
+# Figures that show whether a table kept its contents, each with the column that it needs.
+TABLE_TOTALS = {
+    "n_rows": (None, "count(*)"),
+    "n_fraud": ("is_fraud", "count_if(is_fraud = 1)"),
+    "amt_cents": ("transaction_amt", "zeroifnull(sum(bigint(rint(transaction_amt * 100))))"),
+    "sum_txns_last_24hr": ("txns_last_24hr", "zeroifnull(sum(txns_last_24hr))"),
+    "n_flagged": ("lr_flagged", "count_if(lr_flagged = 1)"),
+}
+
 
 def staging_profile(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """One row: the sizes of both staged tables, and the fraud rate before any cleaning."""
@@ -126,6 +137,12 @@ def reconcile_layers(staged: DataFrame, quarantine: DataFrame, mart: DataFrame)
     return days
 
 
+def table_totals(rows: DataFrame, names: Sequence[str]) -> tuple[int | None, ...]:
+    """Those of the ``TABLE_TOTALS`` that are named; null for one whose column the table lacks."""
+    totals, present = (TABLE_TOTALS[name] for name in names), (None, *rows.columns)
+    return tuple(rows.selectExpr(*(total if column in present else "NULL" for column, total in totals)).first())
+
+
 def alert_lineage(mart: DataFrame, located: DataFrame) -> DataFrame:
     """Trace each alert to the landed record behind it, and count the copies of its id that lost to that one.
 

@@ -69,13 +69,13 @@ def timeline(rows: DataFrame, ages: Collection[int], busy: Slices | None = None)
     return Ordered.within(rows.withColumn(MICROS, epoch_micros("transaction_dt")), busy.echoed(ages))
 
 
-def trailing_totals(weight: Column) -> tuple[dict[str, Elapsed], dict[str, Column]]:
+def trailing_totals(weight: Column, prefix: str = "") -> tuple[dict[str, Elapsed], dict[str, Column]]:
     """Elapsed sums of ``weight``, and from them its sum over each velocity span, both ends included."""
-    totals = {"_until_now": Elapsed(SUM, weight, 0)}
+    totals = {f"{prefix}_until_now": Elapsed(SUM, weight, 0)}
     spans = {}
     for name, span in VELOCITY_SPANS.items():
-        totals[f"_before_{name}"] = Elapsed(SUM, weight, span + 1)
-        spans[name] = F.zeroifnull("_until_now") - F.zeroifnull(f"_before_{name}")
+        totals[f"{prefix}_before_{name}"] = Elapsed(SUM, weight, span + 1)
+        spans[name] = F.zeroifnull(f"{prefix}_until_now") - F.zeroifnull(f"{prefix}_before_{name}")
     return totals, spans
 
 

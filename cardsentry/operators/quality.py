@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardsentry import schemas
 from cardsentry.functions.clock import epoch_micros
 from cardsentry.functions.numbers import flag
-from cardsentry.operators.joins import fits_broadcast
+from cardsentry.operators.joins import MAX_BROADCAST_ROWS, estimated_bytes, fits_broadcast
 from cardsentry.operators.ordered import Ordered
 from cardsentry.operators.slices import Slices, min_slice_rows
 from cardsentry.sources.scratch import materialize
@@ -22,6 +22,10 @@ DUPLICATE_ID = "duplicate_transaction_id"
 NULL_CATEGORY = "null_merchant_category"
 NEGATIVE_AMOUNT = "negative_transaction_amt"
 
+# From this size on, the repeats among one in so many ids are counted first.
+TRIAL_FROM_BYTES = 1024**3
+TRIAL_SHARE = 1024
+
 # Each reason with the condition under which a row fails. A condition that comes out null passes.
 Rules = Mapping[str, Callable[[], Column]]
 VALUE_RULES: Rules = {
@@ -36,19 +40,22 @@ def defect_count(rules: Rules = VALUE_RULES) -> Column:
 
 
 class Repeats(NamedTuple):
-    """Rows that are surely the only copy of their id, all other rows, and the repeated ids' ``count``s."""
+    """Rows that are surely the only copy of their id, all other rows, and the repeated ids' ``count``s if few."""
 
     singles: DataFrame
     copies: DataFrame
-    counts: DataFrame
+    counts: DataFrame | None
+
 
+def gate(staged: DataFrame, rules: Rules = VALUE_RULES, *, read_once: bool = False) -> DataFrame:
+    """Every row with its list of ``failure_reasons``, and whether it ``is_clean`` for want of any.
 
-def gate(staged: DataFrame, rules: Rules = VALUE_RULES) -> DataFrame:
-    """Every row with its list of ``failure_reasons``, and whether it ``is_clean`` for want of any."""
+    Saying that the result is ``read_once`` spares a large table from being stored for further readers.
+    """
     failed = {DUPLICATE_ID: F.col("dup_rank") > 1} | {reason: fails() for reason, fails in rules.items()}
     reasons = F.array(*(F.when(condition, reason).otherwise("") for reason, condition in failed.items()))
     verdict = {"failure_reasons": F.array_remove(reasons, ""), "is_clean": sum(map(flag, failed.values())) == 0}
-    return rank_copies(staged, rules).withColumns(verdict).drop("dup_rank")
+    return rank_copies(staged, rules, read_once).withColumns(verdict).drop("dup_rank")
 
 
 def passed(gated: DataFrame) -> DataFrame:
@@ -61,6 +68,11 @@ def quarantined(gated: DataFrame) -> DataFrame:
     return gated.where("NOT is_clean").drop("is_clean")
 
 
+def is_first_copy() -> Column:
+    """Whether a stored row ranks first for its id. A clean one has null ``failure_reasons``."""
+    return ~F.array_contains("failure_reasons", DUPLICATE_ID).eqNullSafe(True)
+
+
 def clean_rows(staged: DataFrame, rules: Rules = VALUE_RULES) -> DataFrame:
     """The same rows as ``passed(gate(staged))``, without ranking the copies that lose."""
     return first_copies(staged, rules).where(defect_count(rules) == 0)
@@ -72,21 +84,33 @@ def first_copies(staged: DataFrame, rules: Rules = VALUE_RULES, precedence: Sequ
     Spark keeps one copy per id in each map task before the shuffle, so no id can flood a reducer.
     """
     singles, copies, _ = split_off_repeats(staged)
-    rank = F.row_number().over(Window.partitionBy("transaction_id").orderBy(*precedence, *_copy_order(rules)))
+    rank = F.row_number().over(Window.partitionBy("transaction_id").orderBy(*precedence, *copy_order(rules)))
     return singles.union(materialize(copies.withColumn("_rank", rank).where("_rank = 1").drop("_rank")))
 
 
-def rank_copies(staged: DataFrame, rules: Rules = VALUE_RULES) -> DataFrame:
-    """Add ``dup_rank``: a row's position from 1 among the copies of its id; identical ones follow on."""
+def rank_copies(staged: DataFrame, rules: Rules = VALUE_RULES, read_once: bool = False) -> DataFrame:
+    """Add ``dup_rank``: a row's position from 1 among the copies of its id; identical ones follow on.
+
+    With few repeated ids, only their rows are shuffled. Otherwise all rows are, once, except that the rows of hot
+    ids are ranked apart from the rest, in slices.
+    """
+
+    def ranked(rows: DataFrame, may_be_hot: bool) -> DataFrame:
+        return number_copies(rows, rules, may_be_hot).rows.selectExpr(*staged.columns, "dup_rank")
+
     singles, copies, counts = split_off_repeats(staged)
-    may_be_hot = not counts.where(F.col("count") > min_slice_rows(staged.sparkSession)).isEmpty()
-    ranked = materialize(number_copies(copies, rules, may_be_hot).rows.selectExpr(*staged.columns, "dup_rank"))
-    return singles.withColumn("dup_rank", F.lit(1).cast("long")).union(ranked)
+    if counts is not None:
+        may_be_hot = not counts.where(F.col("count") > min_slice_rows(staged.sparkSession)).isEmpty()
+        return singles.withColumn("dup_rank", F.lit(1).cast("long")).union(materialize(ranked(copies, may_be_hot)))
+    hot = Slices.plan(staged, ["transaction_id"], [F.monotonically_increasing_id()])
+    ordinary = ranked(staged.where(~hot.is_hot) if hot.cuts else staged, may_be_hot=False)
+    everything = ordinary.union(ranked(staged.where(hot.is_hot), may_be_hot=True)) if hot.cuts else ordinary
+    return everything if read_once else materialize(everything)
 
 
 def number_copies(copies: DataFrame, rules: Rules = VALUE_RULES, may_be_hot: bool = True) -> Ordered:
     """Order each id's rows as the gate ranks them, and number them in ``dup_rank``."""
-    key, order = ("transaction_id",), tuple(_copy_order(rules))
+    key, order = ("transaction_id",), tuple(copy_order(rules))
     slices = Slices(key, order)
     if may_be_hot:
         with_serial = copies.withColumn("_serial", F.monotonically_increasing_id())
@@ -101,12 +125,17 @@ def split_off_repeats(staged: DataFrame) -> Repeats:
     """Tell the rows that need ranking from those that don't.
 
     Nearly every id comes once. Counting id hashes finds the rest with a narrow shuffle, which spares the
-    single rows a wide one. If too many ids repeat to broadcast them, every row counts as a possible copy.
+    single rows a wide one. If too many ids repeat to broadcast them, every row counts as a possible copy. A large
+    table tells that from a small share of its ids, before counting all of them in vain.
     """
-    id_hash = F.xxhash64("transaction_id")
-    counts = materialize(staged.groupBy(id_hash.alias("_id_hash")).count().where("count > 1"))
+    id_hash, unsplit = F.xxhash64("transaction_id"), Repeats(staged.where(F.lit(False)), staged, None)
+    repeats = staged.groupBy(id_hash.alias("_id_hash")).count().where("count > 1")
+    if estimated_bytes(staged) > TRIAL_FROM_BYTES:
+        if repeats.where(F.col("_id_hash") % TRIAL_SHARE == 0).count() * TRIAL_SHARE > MAX_BROADCAST_ROWS:
+            return unsplit
+    counts = materialize(repeats)
     if not fits_broadcast(counts):
-        return Repeats(staged.where(F.lit(False)), staged, counts)
+        return unsplit
     repeated, same_id = F.broadcast(counts), id_hash == F.col("_id_hash")
     return Repeats(staged.join(repeated, same_id, "left_anti"), staged.join(repeated, same_id, "left_semi"), counts)
 
@@ -118,7 +147,7 @@ def with_reason_text(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
     )
 
 
-def _copy_order(rules: Rules) -> list[Column]:
+def copy_order(rules: Rules = VALUE_RULES) -> list[Column]:
     """Earliest first, then fewest defects, then by the other columns in table order with nulls last."""
     others = [name for name in schemas.TRANSACTIONS.names if name not in ("transaction_id", "transaction_dt")]
     first = [F.isnull("transaction_dt"), epoch_micros("transaction_dt"), defect_count(rules)]

@@ -3,29 +3,43 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsentry import tables
+from cardsentry.functions.clock import time_literal
 from cardsentry.operators.features import busy_customers
+from cardsentry.operators.joins import join_keys
 from cardsentry.operators.logistic import Model
 from cardsentry.operators.mart import mart_from_clean, needs_only_velocity
 from cardsentry.operators.quality import clean_rows
+from cardsentry.plans.erasures import without_erased
+from cardsentry.plans.layers import mart_model
+from cardsentry.sources.scratch import materialize
 from cardsentry.sources.warehouse import Warehouse
 
 
-def backfill_month(warehouse: Warehouse, staged: DataFrame, period: str, model: Model) -> DataFrame:
+def backfill_month(warehouse: Warehouse, staged: DataFrame, period: str, model: Model | None = None) -> DataFrame:
     """Replace the mart's month ``period`` (``yyyy_MM``) from all ``staged`` rows, and return its new rows.
 
-    The gate looks at the ids of every month, since a copy anywhere can displace one here. Features are then
-    computed for this month and the day before it only, unless the model looks further back than that.
+    Features need this month and the day before it or, if the mart's model looks further back, all rows of the
+    month's customers. Only the ids among those rows are ranked, but against their copies in every month.
+    Erased customers and expired rows stay out.
     """
-    first_day = datetime.strptime(period, "%Y_%m").date()
-    next_month = (first_day + timedelta(days=31)).replace(day=1)
-    clean = clean_rows(staged)
+    model, staged = mart_model(warehouse, model), without_erased(warehouse, staged)
+    first_day, time = datetime.strptime(period, "%Y_%m").date(), F.col("transaction_dt")
+    is_before_end = time < time_literal((first_day + timedelta(days=31)).replace(day=1))
     if needs_only_velocity(model):
-        needed = (
-            f"transaction_dt >= TIMESTAMP_NTZ '{first_day - timedelta(days=1)}'"
-            f" AND transaction_dt < TIMESTAMP_NTZ '{next_month}'"
-        )
-        clean, staged = clean.where(needed), staged.where(needed)
-    mart = mart_from_clean(clean, model, busy_customers(staged))
+        is_needed = (time >= time_literal(first_day - timedelta(days=1))) & is_before_end
+        needed = staged.where(is_needed)
+        clean = clean_rows(_sharing("transaction_id", staged, needed)).where(is_needed)
+    else:
+        in_month = staged.where((time >= time_literal(first_day)) & is_before_end)
+        needed = _sharing("customer_id", staged, in_month)
+        clean = clean_rows(_sharing("transaction_id", staged, needed))
+    mart = mart_from_clean(clean, model, busy_customers(needed))
     return warehouse.replace_period(tables.MART, f"{first_day:%Y_%m}", mart)
+
+
+def _sharing(column: str, rows: DataFrame, some: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with any of ``some`` in ``column``."""
+    return join_keys(rows, materialize(some.select(column).distinct()), [column], "left_semi")

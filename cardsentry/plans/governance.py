@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 
 from cardsentry import tables
 from cardsentry.errors import ReconciliationError
+from cardsentry.functions.clock import time_literal
 from cardsentry.operators.access import requesters, subject_records
 from cardsentry.operators.joins import join_keys
+from cardsentry.operators.quality import is_first_copy
+from cardsentry.plans.erasures import count_erased, remember_erased, without_erased
 from cardsentry.schemas import DATE, LONG, TEXT, TIME, record
 from cardsentry.session import side_by_side
+from cardsentry.sources.files import Folder
 from cardsentry.sources.scratch import materialize
 from cardsentry.sources.small import small_frame
-from cardsentry.sources.warehouse import Table, Warehouse
+from cardsentry.sources.warehouse import Change, Table, Warehouse
 
 # How many calendar days, today included, each table keeps its rows.
 RETENTION_DAYS = {tables.STAGED_TRANSACTIONS: 30, tables.QUARANTINE: 75, tables.MART: 60}
 
+SUBJECT_EXPORTS = ("subject_transactions", "subject_customers")
+
 ERASURE_REPORT = record(layer=TEXT, rows_before=LONG, rows_erased=LONG, rows_after=LONG, customers_erased=LONG)
 PURGE_REPORT = record(layer=TEXT, keep_from=DATE, rows_before=LONG, rows_after=LONG, oldest_dt=TIME)
 
@@ -36,18 +42,28 @@ def export_subject_data(
     mart: DataFrame, quarantine: DataFrame, customers: DataFrame, subjects: DataFrame, export_dir: str
 ) -> DataFrame:
     """Export the transactions and customer rows of ``access_requesters``; returns the transactions."""
-    records, path = subject_records(mart, quarantine, subjects), f"{export_dir}/subject_transactions"
-    records.write.mode("overwrite").parquet(path)
-    customers.join(subjects, "customer_id").write.mode("overwrite").parquet(f"{export_dir}/subject_customers")
-    return mart.sparkSession.read.schema(records.schema).parquet(path)
+    records = subject_records(mart, quarantine, subjects)
+    for name, rows in zip(SUBJECT_EXPORTS, (records, customers.join(subjects, "customer_id"))):
+        rows.write.mode("overwrite").parquet(f"{export_dir}/{name}")
+    return mart.sparkSession.read.schema(records.schema).parquet(f"{export_dir}/{SUBJECT_EXPORTS[0]}")
+
+
+def erase_from_subject_exports(warehouse: Warehouse, export_dir: str) -> None:
+    """Write the exports of ``export_subject_data`` again, if there are any, without the erased customers."""
+    exports = Folder(warehouse.spark, export_dir)
+    for export in (exports / name for name in SUBJECT_EXPORTS):
+        if export.list("*.parquet"):
+            remaining = materialize(without_erased(warehouse, warehouse.spark.read.parquet(export.path)))
+            remaining.write.mode("overwrite").parquet(export.path)
 
 
 def erase_customers(warehouse: Warehouse, requests: DataFrame, layers: Sequence[Table] = tables.LAYERS) -> DataFrame:
     """Take the customers who asked for erasure out of the tables' files, and account for their rows.
 
-    Other rows stay as they are: nothing is gated or scored again.
+    Other rows stay as they are: nothing is gated or scored again. Later loads suppress these customers' rows.
     """
     subjects = materialize(requesters(requests, "erasure").select("customer_id"))
+    remember_erased(warehouse, subjects)
 
     def census(table: Table) -> tuple[int, int]:
         marked = join_keys(warehouse.read(table), subjects.withColumn("asked", F.lit(True)), ["customer_id"], "left")
@@ -70,15 +86,32 @@ def purge_expired(
 ) -> DataFrame:
     """Take the rows that have outlived their table's retention period out of its files.
 
-    Only the month that holds the limit has rows to rewrite. Without a ``today``, nothing expires.
+    Only the month that holds the limit has rows to rewrite, and later updates keep to the limit. Without a
+    ``today``, nothing expires.
     """
 
     def purge(table: Table, days: int) -> tuple:
         rows_before = warehouse.read(table).count()
         keep_from = today and today - timedelta(days=days - 1)
-        warehouse.delete_where(table, F.col(table.time_column) < F.lit(keep_from).cast(TIME))
+        if keep_from and table == tables.QUARANTINE:
+            expiring = warehouse.read(table).where(F.col(table.time_column) < time_literal(keep_from))
+            warehouse.commit([Change(tables.EXPIRED_FIRST_COPIES, expiring.where(is_first_copy()))])
+        if keep_from:
+            warehouse.expire(table, keep_from)
         rows_after, oldest = warehouse.read(table).agg(F.count("*"), F.min(table.time_column)).first()
         return table.name, keep_from, rows_before, rows_after, oldest
 
     accounts = side_by_side(warehouse.spark, [partial(purge, *period) for period in retention_days.items()])
     return small_frame(warehouse.spark, accounts, PURGE_REPORT)
+
+
+def check_deletions(warehouse: Warehouse, layers: Sequence[Table]) -> None:
+    """Fail if any of the tables holds an erased customer, or a row that its last purge would have taken."""
+
+    def check(table: Table) -> None:
+        rows = warehouse.read(table)
+        n_erased, n_expired = count_erased(warehouse, rows), rows.where(~warehouse.is_retained(table)).count()
+        if n_erased or n_expired:
+            raise ReconciliationError(f"{table.name} holds {n_erased} erased and {n_expired} expired rows")
+
+    side_by_side(warehouse.spark, [partial(check, table) for table in layers])

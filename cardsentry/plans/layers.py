@@ -1,23 +1,33 @@
 """The jobs that build the warehouse's layers, each replacing its tables from the layer before."""
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry import tables
-from cardsentry.errors import ReconciliationError
+from cardsentry.errors import MissingDataError, ReconciliationError, WrongModelError
 from cardsentry.operators import audits, quality
 from cardsentry.operators.features import class_separation, feature_table
+from cardsentry.operators.logistic import Model
 from cardsentry.operators.mart import SCORE, mart_summary
 from cardsentry.operators.slices import Slices
+from cardsentry.schemas import LONG, TEXT, record
 from cardsentry.session import side_by_side
+from cardsentry.sources.model_store import describe_model, restore_model
 from cardsentry.sources.scratch import scratch_scope
-from cardsentry.sources.small import log_report
-from cardsentry.sources.warehouse import Warehouse
+from cardsentry.sources.small import log_report, small_frame
+from cardsentry.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+COMPACTION_TOTALS = ("n_rows", "amt_cents", "sum_txns_last_24hr", "n_flagged")
+COMPACTION_REPORT = record(
+    layer=TEXT, **dict.fromkeys(COMPACTION_TOTALS, LONG), file_rows_before=LONG, file_rows_after=LONG
+)
+
 
 def stage(warehouse: Warehouse, transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """Mirror raw rows, bad ones included, in the staging tables. Returns the staged tables' profile."""
@@ -31,17 +41,17 @@ def stage(warehouse: Warehouse, transactions: DataFrame, customers: DataFrame) -
     return audits.staging_profile(*staged)
 
 
+def store_gated(warehouse: Warehouse, staged: DataFrame) -> None:
+    """Replace the clean and quarantine tables together, writing the gate's rows straight into them."""
+    with scratch_scope(warehouse.spark):
+        routes = {tables.CLEAN: F.col("is_clean"), tables.QUARANTINE: ~F.col("is_clean")}
+        warehouse.replace_routed(quality.gate(staged, read_once=True), routes)
+
+
 def run_gate(warehouse: Warehouse, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Route staged rows into the clean and quarantine tables, check that none got lost, and return both."""
-    with scratch_scope(warehouse.spark):
-        gated = quality.gate(staged)
-        clean, quarantine = side_by_side(
-            warehouse.spark,
-            [
-                lambda: warehouse.replace(tables.CLEAN, quality.passed(gated)),
-                lambda: warehouse.replace(tables.QUARANTINE, quality.quarantined(gated)),
-            ],
-        )
+    store_gated(warehouse, staged)
+    clean, quarantine = warehouse.read(tables.CLEAN), warehouse.read(tables.QUARANTINE)
     [summary] = log_report(log, "quality gate", audits.quality_summary(staged, clean, quarantine))
     if summary.total != summary.clean + summary.quarantined:
         raise ReconciliationError(f"staged rows are not clean plus quarantined ones: {summary.asDict()}")
@@ -56,8 +66,37 @@ def store_features(warehouse: Warehouse, clean: DataFrame, busy: Slices | None =
     return features
 
 
-def publish_mart(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
+def store_mart(warehouse: Warehouse, mart: DataFrame, model: Model) -> DataFrame:
+    """Replace the mart, and in the same commit the record of the ``model`` that scored it."""
+    return warehouse.replace(tables.MART, mart, {"model": describe_model(model)})
+
+
+def publish_mart(warehouse: Warehouse, mart: DataFrame, model: Model) -> DataFrame:
     """Replace the mart, and report flagged against actual fraud and the rows left unscored."""
-    published = warehouse.replace(tables.MART, mart)
+    published = store_mart(warehouse, mart, model)
     log_report(log, "mart", mart_summary(published, F.count_if(F.isnull(SCORE)).alias("unscored")))
     return published
+
+
+def mart_model(warehouse: Warehouse, expected: Model | None = None) -> Model:
+    """The model that the stored mart was scored with. No other may add to it, so any other ``expected`` one fails."""
+    described = warehouse.properties(tables.MART).get("model")
+    if described is None:
+        raise MissingDataError(f"no mart was published with its model in {warehouse.root.path}")
+    model = restore_model(described)
+    if expected not in (None, model):
+        raise WrongModelError("the mart was scored with another model; refresh it to change the model")
+    return model
+
+
+def compact_tables(warehouse: Warehouse, stored: Sequence[Table]) -> DataFrame:
+    """Compact tables, and report each one's totals with the rows in its files before and after."""
+
+    def compact(table: Table) -> tuple:
+        file_rows_before = warehouse.count_file_rows(table)
+        warehouse.compact(table)
+        totals = audits.table_totals(warehouse.read(table), COMPACTION_TOTALS)
+        return table.name, *totals, file_rows_before, warehouse.count_file_rows(table)
+
+    lines = side_by_side(warehouse.spark, [partial(compact, table) for table in stored])
+    return small_frame(warehouse.spark, lines, COMPACTION_REPORT)

@@ -15,6 +15,7 @@ from cardsentry.errors import StepFailedError
 from cardsentry.operators.logistic import Model
 from cardsentry.operators.mart import mart_from_features
 from cardsentry.plans import layers
+from cardsentry.plans.erasures import without_erased
 from cardsentry.plans.evaluation import evaluate_models
 from cardsentry.plans.training import Examples
 from cardsentry.sources import inputs, raw_zone
@@ -22,6 +23,7 @@ from cardsentry.sources.csv_export import export_csv, read_export
 from cardsentry.sources.files import Folder
 from cardsentry.sources.model_store import save_logistic
 from cardsentry.sources.raw_zone import RawZone
+from cardsentry.sources.receipts import RECEIPTS
 from cardsentry.sources.scratch import scratch_scope
 from cardsentry.sources.small import log_report
 from cardsentry.sources.warehouse import Warehouse
@@ -45,7 +47,7 @@ class Site:
 
     def completeness(self) -> dict[str, bool]:
         """Per layer, whether it was written to the end."""
-        raw = {layer: self.raw.store.has_committed(dataset.name) for layer, dataset in RAW_LAYERS.items()}
+        raw = {layer: self.raw.store.is_complete(dataset) for layer, dataset in RAW_LAYERS.items()}
         return raw | {table.name: self.warehouse.is_complete(table) for table in tables.LAYERS}
 
     def layers(self) -> dict[str, DataFrame]:
@@ -104,11 +106,11 @@ class Refresh:
         raw.land_customers(inputs.CUSTOMERS.read(spark, self.source_dir))
 
     def stage(self) -> None:
-        """Stage all that the raw zone holds, and note which deliveries that includes."""
+        """Stage all that the raw zone holds but erased customers, and note which deliveries that includes."""
         raw, warehouse = self.site.raw, self.site.warehouse
-        profile = layers.stage(warehouse, raw.read(raw_zone.TRANSACTIONS), raw.read(raw_zone.CUSTOMERS))
-        log_report(log, "staging", profile)
-        warehouse.replace(tables.APPLIED_DELIVERIES, raw.delivery_times())
+        landed = (without_erased(warehouse, raw.read(dataset)) for dataset in RAW_LAYERS.values())
+        log_report(log, "staging", layers.stage(warehouse, *landed))
+        warehouse.replace(RECEIPTS, raw.receipts())
 
     def gate(self) -> None:
         """Replace the clean and quarantine tables."""
@@ -124,12 +126,10 @@ class Refresh:
 
     def publish(self) -> None:
         """Replace the mart. Unless a model is supplied, refit one on all usable rows and save it."""
-        model = self.model
-        if model is None:
-            model = self._examples().fit_logistic()
+        warehouse, model = self.site.warehouse, self.model or self._examples().fit_logistic()
+        layers.publish_mart(warehouse, mart_from_features(warehouse.read(tables.FEATURES), model), model)
+        if self.model is None:
             save_logistic(self.site.spark, model, self.site.model_dir)
-        warehouse = self.site.warehouse
-        layers.publish_mart(warehouse, mart_from_features(warehouse.read(tables.FEATURES), model))
 
     def _examples(self) -> Examples:
         return Examples.of(self.site.warehouse.read(tables.FEATURES))

@@ -1,6 +1,17 @@
 """What the maintenance queries return, in DuckDB SQL: each update is stated as a rebuild from all rows."""
 
-from cardsentry.queries.upstream_sql import HISTORY, HISTORY_AND_NOW, TRANSACTION_COLUMNS
+from cardsentry.queries.upstream_sql import (
+    COPY_ORDER,
+    DELIVERED_ROWS,
+    HISTORY,
+    HISTORY_AND_NOW,
+    HOUSE_SCORE,
+    IS_SOUND,
+    RISK_FLAGS,
+    TRANSACTION_COLUMNS,
+    VELOCITY_AND_GAP,
+    layers_of,
+)
 
 MERGE_DELIVERIES = f"""{HISTORY_AND_NOW}
 SELECT *, if(transaction_id IN (SELECT transaction_id FROM clean), 'updated', 'inserted') AS change
@@ -54,3 +65,61 @@ SELECT layer, keep_from, count(transaction_dt) AS rows_before,
     count(*) FILTER (transaction_dt >= keep_from) AS rows_after,
     min(transaction_dt) FILTER (transaction_dt >= keep_from) AS oldest_dt
 FROM limits LEFT JOIN held USING (layer) GROUP BY layer, keep_from"""
+
+KEEP_DELETIONS_IN_FORCE = f"""{HISTORY},
+erased AS (SELECT customer_id FROM privacy_requests WHERE request_type = 'erasure'),
+delivered AS (FROM ({DELIVERED_ROWS}) ANTI JOIN erased USING (customer_id)),
+regated AS (
+    SELECT {TRANSACTION_COLUMNS} FROM gated ANTI JOIN erased USING (customer_id)
+    WHERE failure_reasons = '' OR transaction_id IN (SELECT transaction_id FROM delivered)
+    UNION ALL FROM delivered),
+{layers_of("FROM regated", "_now")}
+FROM mart_now WHERE transaction_date >= (SELECT coalesce(max(transaction_dt)::DATE - 59, DATE '0001-01-01')
+                                         FROM raw_transactions)"""
+
+_STORED_LAYERS = """
+    SELECT 'stg_transactions' AS layer, is_fraud, transaction_amt, 0 AS lr_flagged FROM gated{0}
+    UNION ALL SELECT 'dq_quarantine_transactions', is_fraud, transaction_amt, 0 FROM quarantine{0}
+    UNION ALL SELECT unnest(['dq_clean_transactions', 'features_transactions', 'fraud_mart']), is_fraud,
+        transaction_amt, lr_flagged FROM mart{0}"""
+
+REPLACE_PUBLISHED_TABLES = f"""{HISTORY_AND_NOW},
+held AS (
+    SELECT 'failed' AS attempt, * FROM ({_STORED_LAYERS.format("")})
+    UNION ALL SELECT 'succeeded', * FROM ({_STORED_LAYERS.format("_now")}))
+SELECT layer, attempt, count(is_fraud) AS n_rows, count(*) FILTER (is_fraud = 1) AS n_fraud,
+    coalesce(sum(round(transaction_amt * 100)::BIGINT), 0)::BIGINT AS amt_cents,
+    if(layer = 'fraud_mart', count(*) FILTER (lr_flagged = 1), NULL) AS n_flagged
+FROM (SELECT layer, unnest(['failed', 'succeeded']) AS attempt
+      FROM (SELECT unnest(['stg_transactions', 'dq_clean_transactions', 'dq_quarantine_transactions',
+                           'features_transactions', 'fraud_mart']) AS layer))
+LEFT JOIN held USING (layer, attempt) GROUP BY layer, attempt"""
+
+# The mart of every state is built in full. State 0 is the history's.
+ALERT_HISTORY = f"""WITH
+states AS (
+    SELECT delivered_at, row_number() OVER (ORDER BY delivered_at NULLS FIRST) - 1 AS state
+    FROM (SELECT delivered_at FROM new_transactions UNION SELECT NULL)),
+received AS (
+    SELECT *, 0 AS since FROM raw_transactions
+    UNION ALL SELECT {TRANSACTION_COLUMNS}, state FROM new_transactions JOIN states USING (delivered_at)),
+clean AS (
+    FROM (SELECT *, unnest(range(since, (SELECT count(*) FROM states))) AS state FROM received)
+    QUALIFY row_number() OVER (PARTITION BY state, transaction_id ORDER BY {COPY_ORDER}) = 1 AND {IS_SOUND}),
+alerts AS (
+    SELECT *, state - row_number() OVER (PARTITION BY transaction_id ORDER BY state) AS run FROM (
+        SELECT *, {HOUSE_SCORE} FROM (
+            SELECT *, {VELOCITY_AND_GAP}, {RISK_FLAGS} FROM clean
+            WINDOW by_time AS (PARTITION BY state, customer_id ORDER BY epoch_us(transaction_dt)),
+                by_row AS (PARTITION BY state, customer_id ORDER BY transaction_dt, transaction_id)))
+    WHERE lr_flagged = 1),
+spells AS (
+    SELECT transaction_id, min(state) AS raised, max(state) + 1 AS withdrawn,
+        arg_min(customer_id, state) AS customer_id, arg_min(lr_fraud_score, state) AS raised_score
+    FROM alerts GROUP BY transaction_id, run)
+SELECT spells.transaction_id, (row_number() OVER (PARTITION BY spells.transaction_id ORDER BY raised))::INT AS spell,
+    spells.customer_id, opening.delivered_at AS raised_at, raised_score, closing.delivered_at AS withdrawn_at,
+    CASE WHEN clean.state IS NOT NULL THEN 'rescored' WHEN closing.state IS NOT NULL THEN 'removed' END AS cause
+FROM spells JOIN states opening ON opening.state = raised
+LEFT JOIN states closing ON closing.state = withdrawn
+LEFT JOIN clean ON clean.state = withdrawn AND clean.transaction_id = spells.transaction_id"""

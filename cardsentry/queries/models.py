@@ -9,7 +9,7 @@ from cardsentry.operators.forest import IsolationForest
 from cardsentry.operators.mart import SCORE, mart_from_features, with_scores
 from cardsentry.operators.metrics import threshold_sweep
 from cardsentry.operators.preparation import report_left_out
-from cardsentry.operators.splits import IS_TEST, IS_TRAIN
+from cardsentry.operators.splits import IS_TEST
 from cardsentry.plans import evaluation, layers, training, validation
 from cardsentry.plans.refresh import Site
 from cardsentry.queries import upstream
@@ -54,9 +54,8 @@ def held_out_class_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def held_out_threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fitted logistic model's alert volume, precision and recall on held-out rows, at eight thresholds."""
-    examples = upstream.examples(spark, source_dir).split()
-    model = examples.where(IS_TRAIN).fit_logistic()
-    return threshold_sweep(with_scores(examples.rows.where(IS_TEST), model), SCORE)
+    rows, train = upstream.examples(spark, source_dir).split()
+    return threshold_sweep(with_scores(rows.where(IS_TEST), train.fit_logistic()), SCORE)
 
 
 def build_mart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def build_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     features = materialize(upstream.features(spark, source_dir))
     model = training.Examples.of(features).fit_logistic()
     model_store.save_logistic(spark, model, site.model_dir)
-    mart = layers.publish_mart(site.warehouse, mart_from_features(features, model))
+    mart = layers.publish_mart(site.warehouse, mart_from_features(features, model), model)
     site.export_mart()
     return mart
 

@@ -13,7 +13,8 @@ from cardsentry.sources.scratch import scratch_path
 
 def mart_supplied_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the mart with the house scorecard, fitting nothing."""
-    return layers.publish_mart(upstream.new_warehouse(spark), upstream.mart(spark, source_dir))
+    scored = upstream.mart(spark, source_dir)
+    return layers.publish_mart(upstream.new_warehouse(spark), scored, upstream.HOUSE_SCORECARD)
 
 
 def export_mart_csv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,13 +30,13 @@ def mart_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dashboard_measures(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fraud rate, precision and recall under every combination of the dashboard's four filters."""
-    return dashboards.measure_cube(upstream.mart(spark, source_dir))
+    """Fraud rate, precision and recall of the stored mart under every combination of four filters."""
+    return dashboards.measure_cube(upstream.published_mart(spark, source_dir))
 
 
 def south_role_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mart as the South's analysts see it."""
-    return access.SOUTH_REGION_ANALYST.expose(upstream.mart(spark, source_dir))
+    return access.SOUTH_REGION_ANALYST.expose(upstream.published_mart(spark, source_dir))
 
 
 def user_scoped_measures(spark: SparkSession, source_dir: str) -> DataFrame:

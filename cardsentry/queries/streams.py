@@ -14,7 +14,7 @@ from cardsentry.streaming.layers import update_layers
 
 def stream_land_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the deliveries exactly once across a restart; the landed rows per month and delivery."""
-    return landing_drill(DELIVERIES.read(spark, source_dir)).delivery_summary()
+    return landing_drill(_feed(spark, source_dir, DELIVERIES)).delivery_summary()
 
 
 def stream_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,8 +34,7 @@ def stream_refresh_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_first_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score each new transaction once, from what was known on its arrival; the log of decisions."""
     warehouse, history = new_warehouse(spark), TRANSACTIONS.read(spark, source_dir)
-    # The input's files need not follow its deliveries, which only a single batch is sure to keep whole.
-    feed = Feed.of_files(spark, DELIVERIES.path(source_dir), DELIVERIES.schema, max_batch_bytes=None)
+    feed = _feed(spark, source_dir, DELIVERIES)
     decisions.decide_on_arrival(feed, warehouse, history, HOUSE_SCORECARD).awaitTermination()
     return warehouse.read(decisions.DECISIONS)
 

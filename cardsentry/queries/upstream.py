@@ -9,12 +9,13 @@ from cardsentry import tables
 from cardsentry.operators import quality
 from cardsentry.operators.features import HISTORY_FEATURES, busy_customers, feature_table, with_features
 from cardsentry.operators.logistic import Scorecard
-from cardsentry.operators.mart import mart_from_clean, scored
+from cardsentry.operators.mart import mart_from_clean, mart_from_features, scored
 from cardsentry.operators.slices import Slices
+from cardsentry.plans.layers import store_gated, store_mart
 from cardsentry.plans.training import Examples, store_model_columns
 from cardsentry.session import side_by_side
 from cardsentry.sources import inputs
-from cardsentry.sources.scratch import scratch_path
+from cardsentry.sources.scratch import materialize, scratch_path
 from cardsentry.sources.warehouse import Table, Warehouse
 
 # The supplied model behind the mart that reports and dashboards read.
@@ -84,18 +85,35 @@ def stored_history(spark: SparkSession, source_dir: str, *layers: Table) -> Ware
     staged = inputs.TRANSACTIONS.read(spark, source_dir)
     gated, busy = gated_and_busy(staged)
     passed = quality.passed(gated)
+    warehouse = new_warehouse(spark)
     contents = {
         tables.STAGED_TRANSACTIONS: lambda: staged,
         tables.STAGED_CUSTOMERS: lambda: inputs.CUSTOMERS.read(spark, source_dir),
         tables.CLEAN: lambda: passed,
         tables.QUARANTINE: lambda: quality.quarantined(gated),
         tables.FEATURES: lambda: feature_table(passed, busy),
-        tables.MART: lambda: mart_from_clean(passed, HOUSE_SCORECARD, busy),
     }
-    warehouse = new_warehouse(spark)
 
     def store(table: Table) -> None:
-        warehouse.replace(table, contents[table]())
+        if table == tables.MART:
+            store_mart(warehouse, mart_from_clean(passed, HOUSE_SCORECARD, busy), HOUSE_SCORECARD)
+        else:
+            warehouse.replace(table, contents[table]())
 
     side_by_side(spark, [partial(store, table) for table in layers])
     return warehouse
+
+
+def published_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``mart`` as reports meet it in production: read from its stored table."""
+    return store_mart(new_warehouse(spark), mart(spark, source_dir), HOUSE_SCORECARD)
+
+
+def fitted_history(spark: SparkSession, source_dir: str) -> Warehouse:
+    """A new warehouse with the gate's tables of the history, and its mart under a model fitted on all of it."""
+    warehouse = new_warehouse(spark)
+    store_gated(warehouse, inputs.TRANSACTIONS.read(spark, source_dir))
+    derived = materialize(feature_table(warehouse.read(tables.CLEAN)))
+    model = Examples.of(derived).fit_logistic()
+    store_mart(warehouse, mart_from_features(derived, model), model)
+    return warehouse

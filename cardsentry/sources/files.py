@@ -43,6 +43,12 @@ class Folder:
         finally:
             stream.close()
 
+    def move_to(self, target: "Folder") -> None:
+        """Give a folder that this job has just written its final place, where nothing may be yet."""
+        self.file_system.mkdirs(target.hadoop_path().getParent())
+        if target.has("") or not self.file_system.rename(self.hadoop_path(), target.hadoop_path()):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def hadoop_path(self, name: str = ""):
         """The JVM ``Path`` of this folder, or of a name in it."""
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")

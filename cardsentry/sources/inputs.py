@@ -2,12 +2,22 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from cardsentry import schemas
 from cardsentry.errors import SchemaError
 
+# Per type, a value that no input holds, in SQL.
+_ABSENT = {
+    schemas.TEXT: "'<column absent from file>'",
+    schemas.LONG: "-9223372036854775807L",
+    schemas.DOUBLE: "-1.7E308D",
+    schemas.TIME: "TIMESTAMP_NTZ '9999-12-31 23:59:59.999998'",
+}
+
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet as ``schema``. Spark alone would fill a missing column with nulls, so check first."""
@@ -23,6 +33,21 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def read_each_file_checked(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType) -> DataFrame:
+    """Read Parquet files of many origins as ``schema``, and fail on the first that lacks a column in use.
+
+    Spark is told to fill a missing column with a telltale value instead of nulls, so no footer is read twice.
+    """
+
+    def checked(field: StructField) -> Column:
+        is_absent = F.col(field.name) == F.expr(_ABSENT[field.dataType])
+        failure = F.raise_error(F.lit(f"a file in {path} lacks the column {field.name}"))
+        return F.when(is_absent, failure).otherwise(F.col(field.name)).alias(field.name)
+
+    filled = [StructField(each.name, each.dataType, True, {"EXISTS_DEFAULT": _ABSENT[each.dataType]}) for each in schema]
+    return reader.schema(StructType(filled)).parquet(path).select(*map(checked, schema))
+
+
 @dataclass(frozen=True)
 class Input:
     """One input of the source folder, stored as ``<name>.parquet``."""

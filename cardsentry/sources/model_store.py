@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from cardsentry.errors import MissingDataError
 from cardsentry.operators.forest import NODES, IsolationForest
-from cardsentry.operators.logistic import LogisticModel
+from cardsentry.operators.logistic import LogisticModel, Model, Scorecard
 from cardsentry.operators.preparation import Encoding, Scaling
 from cardsentry.sources.files import Folder
 
@@ -52,6 +52,16 @@ def load_forest(spark: SparkSession, model_dir: str) -> IsolationForest:
     return IsolationForest(nodes=spark.read.schema(NODES).parquet(f"{model_dir}/{_FOREST_NODES}"), **saved)
 
 
+def describe_model(model: Model) -> dict:
+    """A fitted or supplied model as plain values that JSON can hold."""
+    return asdict(model)
+
+
+def restore_model(described: dict) -> Model:
+    """The model that ``describe_model`` described."""
+    return LogisticModel(**_with_scaling(described)) if "scaling" in described else Scorecard(**described)
+
+
 def _save(spark: SparkSession, model_dir: str, name: str, fields: dict) -> None:
     Folder(spark, model_dir).write_text(name, json.dumps(fields, indent=2))
     log.info("saved %s in %s", name, model_dir)
@@ -61,6 +71,9 @@ def _load(spark: SparkSession, model_dir: str, name: str) -> dict:
     folder = Folder(spark, model_dir)
     if not folder.has(name):
         raise MissingDataError(f"there is no {name} in {model_dir}")
-    saved = json.loads(folder.read_text(name))
+    return _with_scaling(json.loads(folder.read_text(name)))
+
+
+def _with_scaling(saved: dict) -> dict:
     scaling = saved["scaling"]
     return saved | {"scaling": Scaling(**scaling | {"encoding": Encoding(**scaling["encoding"])})}

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cardsentry import schemas
 from cardsentry.errors import AlreadyLandedError, MissingDataError
-from cardsentry.functions.numbers import WIDE_INTEGER
-from cardsentry.sources.scratch import materialize
+from cardsentry.functions.numbers import fingerprint
+from cardsentry.sources.receipts import RECEIPTS, not_yet_received, receipts_for
 from cardsentry.sources.small import small_frame
 from cardsentry.sources.warehouse import Change, Periods, Table, Warehouse
 
@@ -38,7 +38,6 @@ class RawZone:
         The other months must hold what was landed before. Different rows could be neither written nor
         silently dropped, so they fail the load; late rows belong in a delivery.
         """
-        self.store.create(TRANSACTIONS)
         if self.periods(TRANSACTIONS):
             offered = _fingerprints(TRANSACTIONS, rows)
             landed = _fingerprints(TRANSACTIONS, self.history(offered))
@@ -49,30 +48,32 @@ class RawZone:
                 log.info("all transactions are landed already")
                 return
             rows = rows.where(~TRANSACTIONS.period().isin(list(landed)))
-        self.store.commit([Change(TRANSACTIONS, rows)], label=TRANSACTIONS.name)
+        self.store.commit([Change(TRANSACTIONS, rows)])
 
     def land_customers(self, rows: DataFrame) -> None:
         """Land a snapshot of all customers, unless it is the current one. Earlier snapshots' files stay."""
-        self.store.create(CUSTOMERS)
         current = self.read(CUSTOMERS) if self.periods(CUSTOMERS) else None
         if current is not None and _fingerprints(CUSTOMERS, current) == _fingerprints(CUSTOMERS, rows):
             log.info("these customers are landed already")
             return
-        self.store.commit([Change(CUSTOMERS, rows, removed=current)], label=CUSTOMERS.name)
+        self.store.commit([Change(CUSTOMERS, rows, removed=current)])
 
     def land_deliveries(self, deliveries: DataFrame) -> None:
-        """Add the deliveries that are not landed yet to their rows' month folders, as new files."""
-        self.store.create(DELIVERIES)
-        pending = deliveries.join(materialize(self.delivery_times()), "delivered_at", "left_anti")
-        self.store.commit([Change(DELIVERIES, pending)], label="deliveries")
+        """Add the deliveries that are not landed yet to their rows' month folders, as new files.
+
+        One that was landed with other rows fails the load.
+        """
+        pending = not_yet_received(self.store, deliveries)
+        self.store.commit([Change(DELIVERIES, pending), receipts_for(pending)])
 
     def history(self, periods: Periods = None) -> DataFrame:
         """The transactions that were landed in bulk, not delivered later, in some or all months."""
         return self.store.read(DELIVERIES, periods=periods).where("delivered_at IS NULL").drop("delivered_at")
 
-    def delivery_times(self) -> DataFrame:
-        """The ``delivered_at`` of every landed delivery."""
-        return self.read(DELIVERIES).where("delivered_at IS NOT NULL").select("delivered_at").distinct()
+    def receipts(self) -> DataFrame:
+        """The receipts of all landed deliveries."""
+        self.store.create(RECEIPTS)
+        return self.store.read(RECEIPTS)
 
     def periods(self, dataset: Table) -> list[str]:
         """The landed periods of a dataset, earliest first."""
@@ -143,6 +144,5 @@ def _key(dataset: Table, path_column: str) -> Column:
 
 def _fingerprints(dataset: Table, rows: DataFrame) -> dict[str, tuple]:
     """Per period, a row count and a checksum that no reordering changes."""
-    checksum = F.sum(F.xxhash64(*dataset.schema.names).cast(WIDE_INTEGER))
-    per_period = rows.groupBy(dataset.period()).agg(F.count("*"), checksum)
+    per_period = rows.groupBy(dataset.period()).agg(*fingerprint(dataset.schema.names))
     return {period: tuple(sums) for period, *sums in per_period.collect()}

@@ -1,40 +1,46 @@
 """Named Parquet tables under one root folder.
 
-A table's rows lie in ``<table>/period=<month>/version=<version>``. A table that is written whole has one
-version. An update never rewrites a month, because a single late row would cost terabytes that way: it
-appends its new rows as a further version, and lists the keys of the rows it retires in
-``<table>/_removed``. A marker in ``_commits``, written last, makes the update visible in all its tables at
-once, so a failed one changes nothing. ``compact`` drops retired rows from the files.
+A table's rows lie in ``<table>/period=<month>/version=<version>``. Every job writes new versions beside the old
+ones and then commits a listing of them (see ``listings``), so one that fails leaves all its tables as they were.
+
+An update never rewrites a month, because a single late row would cost terabytes that way: it adds its new rows,
+and the keys of the rows it retires under ``<table>/_removed``. Retired and replaced rows stay in the files until
+a deletion or ``compact`` overwrites the folders that are no longer listed.
 
 One job at a time may write to a table.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsentry.errors import MissingDataError
-from cardsentry.functions.clock import month_label
+from cardsentry.errors import MissingDataError, ReconciliationError
+from cardsentry.functions.clock import month_label, time_literal
+from cardsentry.functions.numbers import fingerprint
 from cardsentry.operators.joins import join_keys
 from cardsentry.schemas import TEXT, record
 from cardsentry.session import side_by_side
 from cardsentry.sources.files import Folder
+from cardsentry.sources.listings import Listing, Listings
+from cardsentry.sources.scratch import own_folder
 from cardsentry.sources.small import collect_small, small_frame
 
 UNDATED = "all"
-FIRST_VERSION = "v00000000"
 # The months of all four-digit years.
 MAX_PERIODS = 12 * 10_000
 
 _PARTITIONS = ("period", "version")
 _EVERY_PARTITION = "period=*/version=*"
-_COMPLETE = "_COMPLETE"
 _REMOVED = "_removed"
+_EMPTIED = "_EMPTIED"
+_KEEP_FROM = "keep_from"
 
 # Some months, or None for all.
 Periods = Collection[str] | None
@@ -75,118 +81,189 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        self._commits = self.root / "_commits"
+        self._listings = Listings(self.root)
 
     def is_complete(self, table: Table) -> bool:
-        """Whether the table was written to the end."""
-        return (self.root / table.name).has(_COMPLETE)
+        """Whether the table was ever written to the end."""
+        return self._listings.current(table.name) is not None
+
+    def has_committed(self, label: str) -> bool:
+        """Whether an update with this label went through."""
+        return self._listings.has_committed(label)
 
     def folders(self, table: Table, periods: Periods = None) -> list[str]:
         """The folders, relative to the table's, that hold its committed rows."""
-        return self._committed(self.root / table.name, periods)
-
-    def read(self, table: Table, matching: DataFrame | None = None, periods: Periods = None) -> DataFrame:
+        return _within(self._listing(table).rows, periods)
+
+    def properties(self, table: Table) -> Mapping[str, object]:
+        """What was noted about the table when it was published, or since."""
+        return self._listing(table).properties
+
+    def is_retained(self, table: Table) -> Column:
+        """Whether a row is recent enough for the table, which ``expire`` decides."""
+        keep_from = self.properties(table).get(_KEEP_FROM)
+        return F.col(table.time_column) >= time_literal(keep_from) if keep_from else F.lit(True)
+
+    def read(
+        self,
+        table: Table,
+        matching: DataFrame | None = None,
+        periods: Periods = None,
+        derived: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
         """The table's rows: all, those of some ``periods``, or those whose keys are ``matching``.
 
-        ``matching`` is stored and distinct in the columns that it shares with the table. Its others come along.
+        ``matching`` is stored, and distinct in the columns that it shares with the table or with the ``derived``
+        ones, which are added first. Its others come along.
         """
-        if not self.is_complete(table):
-            raise MissingDataError(f"table {table.name} is missing or half-written in {self.root.path}")
-        rows = self._scan(self.root / table.name, table.schema, self.folders(table, periods))
+        listing = self._listing(table)
+        if listing.number < 0:
+            raise MissingDataError(f"table {table.name} was never published in {self.root.path}")
+        rows = self._scan(self.root / table.name, table.schema, _within(listing.rows, periods))
+        rows = rows.withColumns(derived) if derived else rows
         if matching is not None:
-            key = [name for name in matching.columns if name in table.schema.names]
+            key = [name for name in matching.columns if name in rows.columns]
             rows = join_keys(rows, matching, key, "left_semi" if key == matching.columns else "inner")
-        retired = self._retired(table, periods)
-        return (rows if retired is None else _join_retired(rows, retired, "left_anti")).drop(*_PARTITIONS)
+        if parts := _within(listing.retired, periods):
+            retired = self._scan(self.root / table.name / _REMOVED, table.key_schema, parts)
+            later, is_older = retired.withColumnRenamed("version", "retired_in"), F.expr("version < retired_in")
+            rows = join_keys(rows, later, [*table.key, "period"], "left_anti", condition=is_older)
+        return rows.drop(*_PARTITIONS)
+
+    def count_file_rows(self, table: Table) -> int:
+        """How many rows the table's data files hold, retired, replaced and uncommitted ones included."""
+        folder = self.root / table.name
+        return self._scan(folder, table.schema, folder.list(_EVERY_PARTITION)).count()
 
     def create(self, table: Table) -> None:
         """Make an empty table, unless there is one already."""
-        if self.is_complete(table):
-            return
-        if self.folders(table):
-            raise MissingDataError(f"table {table.name} is half-written in {self.root.path}")
-        (self.root / table.name).write_text(_COMPLETE)
-
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Create or replace a table, and return its stored rows."""
-        folder = self.root / table.name
-        _writer(_filed(rows, table, table.schema.names, FIRST_VERSION)).mode("overwrite").parquet(folder.path)
-        folder.write_text(_COMPLETE)
+        if not self.is_complete(table):
+            self._publish({table: Listing()})
+
+    def replace(self, table: Table, rows: DataFrame, properties: Mapping[str, object] | None = None) -> DataFrame:
+        """Create or replace a table, together with its ``properties``, and return its stored rows."""
+        self._publish({table: Listing(rows=self._add_rows(table, rows), properties=properties or {})})
         return self.read(table)
 
+    def replace_routed(self, rows: DataFrame, routes: Mapping[Table, Column]) -> None:
+        """Replace several tables in one pass and one commit. A row goes to the first whose condition it meets.
+
+        The tables share their time column. The files of each also carry the others' further columns, as nulls.
+        """
+        goes_to = F.coalesce(*(F.when(condition, table.name) for table, condition in routes.items()))
+        names = dict.fromkeys(name for table in routes for name in table.schema.names)
+        owners = {name: [table.name for table in routes if name in table.schema.names] for name in names}
+        columns = [
+            F.col(name) if len(own) == len(routes) else F.when(goes_to.isin(own), F.col(name)).alias(name)
+            for name, own in owners.items()
+        ]
+        with own_folder(self.spark, self.root.path) as path:
+            incoming, listings = Folder(self.spark, path), {}
+            routed = rows.select(*columns, goes_to.alias("table"), next(iter(routes)).period())
+            self._write(routed, incoming, ("table", "period"))
+            for table in routes:
+                written, version = incoming / f"table={table.name}", self._next_version(table)
+                parts = {month: f"{month}/version={version}" for month in written.list("period=*")}
+                for month, part in parts.items():
+                    (written / month).move_to(self.root / table.name / part)
+                listings[table] = Listing(rows=list(parts.values()))
+        self._publish(listings)
+
     def replace_period(self, table: Table, period: str, rows: DataFrame) -> DataFrame:
         """Replace one month with those of ``rows`` that fall into it, touching no other month's files."""
-        version = max(self._versions())
-        month = _filed(rows.where(table.period() == period), table, table.schema.names, version)
-        self._overwrite(self.root / table.name, month, self.folders(table, [period]))
+        month = self._add_rows(table, rows.where((table.period() == period) & self.is_retained(table)))
+        self._publish({table: _swapped(self._listing(table), [period], month)})
         return self.read(table, periods=[period])
 
-    def commit(self, changes: Iterable[Change], label: str = "update") -> None:
-        """Apply changes to several tables: all of them, or on a failure none."""
-        version = f"v{len(self._versions()):08d}-{uuid.uuid4().hex[:8]}"
-        appends = []
-        for change in changes:
-            table, folder = change.table, self.root / change.table.name
-            appends.append((_filed(change.added, table, table.schema.names, version), folder))
-            if change.removed is not None:
-                appends.append((_filed(change.removed, table, table.key, version).distinct(), folder / _REMOVED))
-        side_by_side(self.spark, [partial(_writer(rows).parquet, to.path, "append") for rows, to in appends])
-        self._commits.write_text(f"{version}.{label}")
+    def commit(self, changes: Iterable[Change], label: str | None = None) -> None:
+        """Apply a change each to several tables, making any that are new: all of them, or on a failure none."""
+        changes = list(changes)
 
-    def has_committed(self, label: str) -> bool:
-        """Whether an update with this label went through."""
-        return bool(self._commits.list(f"*.{label}"))
+        def add(change: Change) -> list[str]:
+            return self._add_rows(change.table, change.added.where(self.is_retained(change.table)))
+
+        def retire(change: Change) -> list[str]:
+            if change.removed is None:
+                return []
+            keys = change.removed.select(*change.table.key, change.table.period()).distinct()
+            return self._add_version(change.table, keys, self.root / change.table.name / _REMOVED)
+
+        written = side_by_side(self.spark, [partial(step, change) for change in changes for step in (add, retire)])
+        listings = {}
+        for change, added, retired in zip(changes, written[::2], written[1::2]):
+            old = self._listing(change.table)
+            listings[change.table] = replace(old, rows=[*old.rows, *added], retired=[*old.retired, *retired])
+        self._publish(listings, label)
 
     def delete_where(self, table: Table, condition: Column) -> None:
-        """Take the rows that meet ``condition`` out of the files, rewriting only folders that hold any."""
-        self._delete(
-            self.root / table.name,
-            table.schema,
-            doomed=lambda rows: rows.where(condition),
-            spared=lambda rows: rows.where(~condition.eqNullSafe(True)),
-        )
+        """Take the rows that meet ``condition`` out of the files, rewriting only the months that hold any."""
+        self._delete(table, lambda rows: rows.where(condition), lambda rows: rows.where(~condition.eqNullSafe(True)))
 
     def delete_matching(self, table: Table, matching: DataFrame) -> None:
         """Take rows that equal a row of ``matching`` out of the files, retired and uncommitted ones too."""
-        folder = self.root / table.name
-        for place, schema in ((folder, table.schema), (folder / _REMOVED, table.key_schema)):
-            if set(matching.columns) <= set(schema.names):
-                self._delete(
-                    place,
-                    schema,
-                    doomed=lambda rows: join_keys(rows, matching, matching.columns, "left_semi"),
-                    spared=lambda rows: join_keys(rows, matching, matching.columns, "left_anti"),
-                )
+        self._delete(
+            table,
+            doomed=lambda rows: join_keys(rows, matching, matching.columns, "left_semi"),
+            spared=lambda rows: join_keys(rows, matching, matching.columns, "left_anti"),
+        )
+
+    def expire(self, table: Table, keep_from: date) -> None:
+        """Take the rows before ``keep_from`` out of the files, and keep such rows out until the table is replaced.
+
+        Earlier months go by their names. Only the month that holds the limit is read.
+        """
+        listing, boundary = self._listing(table), f"{keep_from.year:04d}_{keep_from.month:02d}"
+        is_recent = F.col(table.time_column) >= time_literal(keep_from)
+        periods, kept = {period for period in map(_period_of, listing.rows) if period < boundary}, []
+        on_boundary = self._scan(self.root / table.name, table.schema, _within(listing.rows, [boundary]))
+        if not on_boundary.where(~is_recent).isEmpty():
+            periods.add(boundary)
+            kept = self._add_rows(table, self.read(table, periods=[boundary]).where(is_recent))
+        limit = max(keep_from.isoformat(), listing.properties.get(_KEEP_FROM, ""))
+        listing = replace(listing, properties={**listing.properties, _KEEP_FROM: limit})
+        self._publish({table: _swapped(listing, periods, kept)})
+        self._empty_unlisted(table)
 
     def compact(self, table: Table) -> None:
-        """Drop retired and uncommitted rows from the files. Any Parquet reader then sees just the table."""
-        folder = self.root / table.name
-        retired = self._retired(table)
-        if retired is not None:
-            self._delete(
-                folder,
-                table.schema,
-                doomed=lambda rows: _join_retired(rows, retired, "left_semi"),
-                spared=lambda rows: _join_retired(rows, retired, "left_anti"),
+        """Merge each month's versions into one without retired rows. Any Parquet reader then sees just the table.
+
+        The merged rows are read back, and published only if they are the ones that readers saw before.
+        """
+        listing, folder = self._listing(table), self.root / table.name
+        n_folders = Counter(map(_period_of, [*listing.rows, *listing.retired]))
+        if periods := [period for period, count in n_folders.items() if count > 1]:
+            live = self.read(table, periods=periods)
+            merged = self._add_rows(table, live)
+            before, after = (
+                rows.agg(*fingerprint(table.schema.names)).first()
+                for rows in (live, self._scan(folder, table.schema, merged))
             )
-            (folder / _REMOVED / "_applied").write_text(max(self._versions()))
-        uncommitted = set(map(_version_of, folder.list(_EVERY_PARTITION))) - set(self._versions())
-        if uncommitted:
-            self.delete_where(table, F.col("version").isin(*uncommitted))
+            if before != after:
+                raise ReconciliationError(f"compacting would change {table.name} from {before} to {after}")
+            self._publish({table: _swapped(listing, periods, merged)})
+        self._empty_unlisted(table)
+
+    def _listing(self, table: Table) -> Listing:
+        return self._listings.current(table.name) or Listing()
+
+    def _publish(self, listings: Mapping[Table, Listing], label: str | None = None) -> None:
+        numbered = {table.name: replace(new, number=self._listing(table).number + 1) for table, new in listings.items()}
+        self._listings.commit(numbered, label)
+
+    def _next_version(self, table: Table) -> str:
+        return f"v{self._listing(table).number + 1:08d}-{uuid.uuid4().hex[:8]}"
 
-    def _versions(self) -> list[str]:
-        return [FIRST_VERSION, *(marker.partition(".")[0] for marker in self._commits.list("v*"))]
+    def _add_rows(self, table: Table, rows: DataFrame) -> list[str]:
+        return self._add_version(table, rows.select(*table.schema.names, table.period()), self.root / table.name)
 
-    def _committed(self, folder: Folder, periods: Periods) -> list[str]:
-        patterns = [_EVERY_PARTITION] if periods is None else [f"period={period}/version=*" for period in periods]
-        versions = set(self._versions())
-        return [part for pattern in patterns for part in folder.list(pattern) if _version_of(part) in versions]
+    def _add_version(self, table: Table, dated: DataFrame, folder: Folder) -> list[str]:
+        """Write rows with a ``period`` as a new version that no reader sees yet, and return its folders."""
+        version = self._next_version(table)
+        self._write(dated.withColumn("version", F.lit(version)), folder, _PARTITIONS)
+        return folder.list(f"period=*/version={version}")
 
-    def _retired(self, table: Table, periods: Periods = None) -> DataFrame | None:
-        folder = self.root / table.name / _REMOVED
-        applied = max((folder / "_applied").list("v*"), default=FIRST_VERSION)
-        pending = [part for part in self._committed(folder, periods) if _version_of(part) > applied]
-        return self._scan(folder, table.key_schema, pending) if pending else None
+    def _write(self, rows: DataFrame, folder: Folder, partitions: Sequence[str]) -> None:
+        rows.write.partitionBy(*partitions).parquet(folder.path, "append")
 
     def _scan(self, folder: Folder, schema: StructType, parts: Sequence[str]) -> DataFrame:
         stored = record(*schema, period=TEXT, version=TEXT)
@@ -195,22 +272,28 @@ class Warehouse:
         reader = self.spark.read.schema(stored).option("basePath", folder.path)
         return reader.parquet(*((folder / part).path for part in parts))
 
-    def _delete(self, folder: Folder, schema: StructType, doomed: RowFilter, spared: RowFilter) -> None:
-        everything = self._scan(folder, schema, folder.list(_EVERY_PARTITION))
-        touched = doomed(everything).select(*_PARTITIONS).distinct().collect()
-        if touched:
-            parts = [f"period={period}/version={version}" for period, version in touched]
-            self._overwrite(folder, spared(self._scan(folder, schema, parts)), parts)
+    def _delete(self, table: Table, doomed: RowFilter, spared: RowFilter) -> None:
+        listing = self._listing(table)
+        touched = doomed(self._scan(self.root / table.name, table.schema, listing.rows)).select("period").distinct()
+        if periods := [period for [period] in collect_small(touched, MAX_PERIODS, "months")]:
+            kept = self._add_rows(table, spared(self.read(table, periods=periods)))
+            self._publish({table: _swapped(listing, periods, kept)})
+        self._empty_unlisted(table)
 
-    def _overwrite(self, folder: Folder, rows: DataFrame, parts: Sequence[str]) -> None:
-        """Make ``rows`` the content of the partitions ``parts``. Spark swaps the files in at the very end."""
-        files_before = {part: (folder / part).list() for part in parts}
-        _writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder.path)
-        # A dynamic overwrite passes over the partitions whose new content is empty.
-        for part, files in files_before.items():
-            if (folder / part).list() == files:
-                no_rows = small_frame(self.spark, [], rows.drop(*_PARTITIONS).schema)
-                no_rows.write.mode("overwrite").parquet((folder / part).path)
+    def _empty_unlisted(self, table: Table) -> None:
+        """Overwrite the table's versions that its listing no longer names with no rows. A stop here loses nothing."""
+        listing, folder = self._listing(table), self.root / table.name
+
+        def empty(version: Folder) -> None:
+            small_frame(self.spark, [], table.schema).write.parquet(version.path, "overwrite")
+            version.write_text(_EMPTIED)
+
+        unlisted = [
+            place / part
+            for place, listed in ((folder, listing.rows), (folder / _REMOVED, listing.retired))
+            for part in set(place.list(_EVERY_PARTITION)) - set(listed)
+        ]
+        side_by_side(self.spark, [partial(empty, version) for version in unlisted if not version.has(_EMPTIED)])
 
 
 def periods_of(rows: DataFrame, time_column: str) -> list[str]:
@@ -219,18 +302,17 @@ def periods_of(rows: DataFrame, time_column: str) -> list[str]:
     return [period for [period] in collect_small(months, MAX_PERIODS, "months")]
 
 
-def _version_of(part: str) -> str:
-    return part.rpartition("=")[2]
-
-
-def _filed(rows: DataFrame, table: Table, columns: Sequence[str], version: str) -> DataFrame:
-    return rows.select(*columns, table.period(), F.lit(version).alias("version"))
+def _period_of(part: str) -> str:
+    return part.partition("/")[0].removeprefix("period=")
 
 
-def _writer(rows: DataFrame):
-    return rows.write.partitionBy(*_PARTITIONS).option("partitionOverwriteMode", "static")
+def _within(parts: Iterable[str], periods: Periods) -> list[str]:
+    return [part for part in parts if periods is None or _period_of(part) in periods]
 
 
-def _join_retired(rows: DataFrame, retired: DataFrame, how: str) -> DataFrame:
-    later = retired.withColumnRenamed("version", "retired_in")
-    return join_keys(rows, later, later.drop("retired_in").columns, how, condition=F.expr("version < retired_in"))
+def _swapped(listing: Listing, periods: Collection[str], parts: Sequence[str]) -> Listing:
+    """The listing with ``parts`` in the place of all that it has for ``periods``."""
+    rows, retired = (
+        [part for part in listed if _period_of(part) not in periods] for listed in (listing.rows, listing.retired)
+    )
+    return replace(listing, rows=[*rows, *parts], retired=retired)

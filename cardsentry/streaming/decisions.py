@@ -1,18 +1,21 @@
 """Deciding on each new transaction once, on arrival, from only what was known by then."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry import schemas
-from cardsentry.errors import CardSentryError
-from cardsentry.functions.clock import epoch_micros
+from cardsentry.errors import AlreadyLandedError, CardSentryError
+from cardsentry.functions.clock import epoch_micros, time_literal
 from cardsentry.operators.features import VELOCITY_SPANS, busy_customers, timeline, trailing_totals, with_risk_flags
 from cardsentry.operators.joins import join_keys
 from cardsentry.operators.logistic import Model
 from cardsentry.operators.mart import SCORE, needs_only_velocity, with_scores
 from cardsentry.operators.ordered import Ordered
 from cardsentry.operators.quality import clean_rows, defect_count, first_copies
+from cardsentry.plans.erasures import without_erased
 from cardsentry.sources.scratch import materialize
 from cardsentry.sources.warehouse import Change, Table, Warehouse
 from cardsentry.streaming.feed import Feed
@@ -28,31 +31,74 @@ DECISIONS = Table(
         *(schemas.MART[name] for name in (*VELOCITY_SPANS, SCORE, "lr_flagged")),
     ),
 )
+# Rows whose delivery, or an earlier one, is still coming in.
+WAITING_ROWS = Table("waiting_rows", schemas.DELIVERIES, key=("delivered_at",), time_column="delivered_at")
+# How many rows each batch brought per delivery, and the last delivery that was decided after that batch.
+ARRIVALS = Table(
+    "decision_arrivals",
+    schemas.record(delivered_at=schemas.TIME, n_rows=schemas.LONG, decided_through=schemas.TIME),
+    time_column=None,
+)
 
 
-def decide_on_arrival(feed: Feed, warehouse: Warehouse, history: DataFrame, model: Model) -> StreamingQuery:
+def decide_on_arrival(
+    feed: Feed, warehouse: Warehouse, history: DataFrame, model: Model, hold_latest: bool = False
+) -> StreamingQuery:
     """Append to ``DECISIONS`` a score for the first copy of each id that the staged ``history`` lacks.
 
-    A defective first copy is rejected, and no decision is ever revised. Deliveries must arrive whole and in
-    time order; a batch may hold any number of them.
+    A defective first copy is rejected, and no decision is ever revised. A delivery is decided once all its rows on
+    offer, and those of all earlier ones, are read, so it does not matter how files and batches divide it. Where a
+    delivery's files appear one by one, ``hold_latest`` also waits for the next delivery to begin. Rows that come
+    for a delivery that is decided already fail the stream.
     """
     if not needs_only_velocity(model):
         raise CardSentryError("a model that decides on arrival can use no history feature but velocity")
-    warehouse.create(DECIDED_IDS)
-    warehouse.create(DECISIONS)
+    for table in (DECIDED_IDS, DECISIONS, WAITING_ROWS, ARRIVALS):
+        warehouse.create(table)
     clean_history = clean_rows(history).select(*EVENT)
 
-    def decide(batch: DataFrame) -> list[Change]:
-        ids = materialize(batch.select("transaction_id").distinct())
+    def decide(due: DataFrame) -> list[Change]:
+        ids = materialize(due.select("transaction_id").distinct())
         known = history.select("transaction_id").union(warehouse.read(DECIDED_IDS))
         resent = join_keys(known, ids, ["transaction_id"], "left_semi").distinct()
-        earliest = first_copies(batch, precedence=["delivered_at"])
+        earliest = first_copies(due, precedence=["delivered_at"])
         firsts = materialize(earliest.join(resent, "transaction_id", "left_anti"))
         earlier = clean_history.union(warehouse.read(DECISIONS).select(*EVENT))
         accepted = velocity_on_arrival(firsts.where(defect_count() == 0), earlier)
         return [Change(DECIDED_IDS, firsts), Change(DECISIONS, with_scores(with_risk_flags(accepted), model))]
 
-    return feed.maintain(warehouse, "decisions", decide)
+    def take_in(batch: DataFrame) -> list[Change]:
+        arrived = materialize(_rows_per_delivery(batch))
+        through = time_literal(_last_complete(warehouse.read(ARRIVALS), arrived, feed.on_offer(), hold_latest))
+        is_due = F.col("delivered_at") <= through
+        batch, released = without_erased(warehouse, batch), warehouse.read(WAITING_ROWS).where(is_due)
+        due = batch.where(is_due).union(released)
+        return [
+            Change(ARRIVALS, arrived.withColumn("decided_through", through)),
+            Change(WAITING_ROWS, batch.where(~is_due), removed=released),
+            *([] if due.isEmpty() else decide(due)),
+        ]
+
+    return feed.maintain(warehouse, "decisions", take_in)
+
+
+def _last_complete(arrivals: DataFrame, arrived: DataFrame, on_offer: DataFrame, hold_latest: bool) -> datetime:
+    """The delivery up to which every row has been read, with the batch that has just ``arrived``."""
+    decided = arrivals.agg(F.max("decided_through")).first()[0] or datetime.min
+    is_open = F.col("delivered_at") > time_literal(decided)
+    if late := arrived.where(~is_open).first():
+        raise AlreadyLandedError(f"{late.n_rows} rows came for {late.delivered_at}, but all is decided up to {decided}")
+    read = arrivals.drop("decided_through").union(arrived).where(is_open)
+    unread = _rows_per_delivery(on_offer.where(is_open)).union(read.selectExpr("delivered_at", "-n_rows"))
+    balance = unread.groupBy("delivered_at").agg(F.sum("n_rows").alias("n_unread"))
+    unfinished, latest = balance.selectExpr("min(IF(n_unread > 0, delivered_at, NULL))", "max(delivered_at)").first()
+    waiting_from = unfinished or (latest if hold_latest else None) or datetime.max
+    complete = read.where(F.col("delivered_at") < time_literal(waiting_from))
+    return complete.agg(F.max("delivered_at")).first()[0] or decided
+
+
+def _rows_per_delivery(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("delivered_at").agg(F.count("*").alias("n_rows"))
 
 
 def velocity_on_arrival(accepted: DataFrame, earlier: DataFrame) -> DataFrame:

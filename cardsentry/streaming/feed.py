@@ -7,22 +7,33 @@ The jobs therefore keep what they need to remember in warehouse tables, not in t
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cardsentry.plans.erasures import without_erased
+from cardsentry.sources.inputs import read_checked, read_each_file_checked
 from cardsentry.sources.scratch import materialize, scratch_scope
 from cardsentry.sources.warehouse import Change, Table, Warehouse, periods_of
 
-# A backlog is worked off in batches of whole files up to this size, so that a stop loses little.
+# A backlog is worked off in batches of whole files up to this size, so that a stop loses little. No job's result
+# depends on it.
 MAX_BATCH_BYTES = 256 * 1024**3
 
+# Spark's names for finding no file to take a schema from.
+_NO_FILES_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 @dataclass(frozen=True)
 class Feed:
-    """A stream of rows. It is polled ``every`` so often, or else stops once it has read what is there."""
+    """A stream of rows. It is polled ``every`` so often, or else stops once it has read what is there.
+
+    ``on_offer`` gives all rows that the source holds at the moment, read or not, as a table.
+    """
 
     rows: DataFrame
+    on_offer: Callable[[], DataFrame]
     every: str | None = None
 
     @classmethod
@@ -32,15 +43,22 @@ class Feed:
         path: str,
         schema: StructType,
         every: str | None = None,
-        max_batch_bytes: int | None = MAX_BATCH_BYTES,
+        max_batch_bytes: int = MAX_BATCH_BYTES,
     ) -> "Feed":
-        """The Parquet files that appear in the folder ``path``, or the single file of that name."""
-        reader = spark.readStream.schema(schema)
-        if max_batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        """The Parquet files that appear in the folder ``path``, or the single file of that name.
+
+        A file that lacks a column fails the stream, as it would a batch job.
+        """
+        try:
+            read_checked(spark, str(path), schema)
+        except AnalysisException as error:
+            if error.getCondition() not in _NO_FILES_YET:
+                raise
         # The file source accepts a single file only as the match of a glob.
         parent, separator, name = str(path).rstrip("/").rpartition("/")
-        return cls(reader.parquet(f"{parent}{separator}{{{name}}}"), every)
+        reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+        rows = read_each_file_checked(reader, f"{parent}{separator}{{{name}}}", schema)
+        return cls(rows, lambda: spark.read.schema(schema).parquet(str(path)), every)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Feed":
         """This feed with ``step`` applied to its rows."""
@@ -79,8 +97,8 @@ class Feed:
 
 
 def unseen_events(warehouse: Warehouse, events: Table, batch: DataFrame) -> DataFrame:
-    """The batch's distinct rows, in the columns of the table ``events``, that are not stored there yet."""
-    arrived = materialize(batch.selectExpr(*events.schema.names).distinct())
+    """The batch's distinct rows, in the columns of the table ``events``, that are neither stored there nor erased."""
+    arrived = materialize(without_erased(warehouse, batch.selectExpr(*events.schema.names)).distinct())
     if not warehouse.folders(events):
         return arrived
     seen = warehouse.read(events, matching=arrived, periods=periods_of(arrived, events.time_column))

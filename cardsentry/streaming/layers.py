@@ -1,5 +1,6 @@
 """Keeping the raw zone and the warehouse's layers current as files arrive, instead of on a schedule."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry import tables
@@ -7,6 +8,7 @@ from cardsentry.operators.logistic import Model
 from cardsentry.plans.deliveries import plan_update
 from cardsentry.sources import raw_zone
 from cardsentry.sources.raw_zone import RawZone
+from cardsentry.sources.receipts import receipts_for
 from cardsentry.sources.warehouse import Change, Warehouse
 from cardsentry.streaming.feed import Feed
 
@@ -14,14 +16,18 @@ from cardsentry.streaming.feed import Feed
 def land_deliveries(feed: Feed, raw: RawZone) -> StreamingQuery:
     """Append every delivered row, unchanged, to the raw zone's folder for its month, as new files."""
     raw.store.create(raw_zone.DELIVERIES)
-    return feed.maintain(raw.store, "landing", lambda batch: [Change(raw_zone.DELIVERIES, batch)])
+    return feed.maintain(raw.store, "landing", lambda batch: [Change(raw_zone.DELIVERIES, batch), receipts_for(batch)])
 
 
 def update_layers(feed: Feed, warehouse: Warehouse, model: Model | None = None) -> StreamingQuery:
     """Gate each batch against what is stored, and carry the changes through the layers that exist.
 
-    A copy that arrives later but ranks first takes over. With a mart, ``model`` is the one that scored it.
+    A copy that arrives later but ranks first takes over. A ``model`` that is given must be the mart's own.
     """
     warehouse.create(tables.CLEAN)
     warehouse.create(tables.QUARANTINE)
-    return feed.maintain(warehouse, "layers", lambda batch: plan_update(warehouse, batch, model).writes)
+
+    def update(batch: DataFrame) -> list[Change]:
+        return [*plan_update(warehouse, batch, model).writes, receipts_for(batch)]
+
+    return feed.maintain(warehouse, "layers", update)

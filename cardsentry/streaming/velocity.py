@@ -10,6 +10,7 @@ from cardsentry.operators.changes import affected_differences, new_rows, old_row
 from cardsentry.operators.features import GAP, VELOCITY_SPANS, with_history
 from cardsentry.operators.joins import join_keys
 from cardsentry.operators.quality import defect_count
+from cardsentry.plans.erasures import without_erased
 from cardsentry.schemas import LONG, TRANSACTIONS, record
 from cardsentry.sources.scratch import materialize
 from cardsentry.sources.warehouse import Change, Table, Warehouse
@@ -32,6 +33,7 @@ def track_velocity(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
 
 
 def _revise(warehouse: Warehouse, batch: DataFrame) -> list[Change]:
+    batch = without_erased(warehouse, batch)
     if not warehouse.folders(EVENT_VELOCITY):
         return [Change(EVENT_VELOCITY, with_history(materialize(batch.distinct()), FEATURES))]
 

@@ -14,4 +14,10 @@ MART = Table("fraud_mart", schemas.MART, key=("transaction_id",))
 
 LAYERS = (STAGED_TRANSACTIONS, STAGED_CUSTOMERS, CLEAN, QUARANTINE, FEATURES, MART)
 
-APPLIED_DELIVERIES = Table("applied_deliveries", schemas.record(delivered_at=schemas.TIME), time_column=None)
+# Ids whose defective first copy was purged from the quarantine. Their later copies are still duplicates.
+EXPIRED_FIRST_COPIES = Table(
+    "expired_first_copies",
+    schemas.record(transaction_id=schemas.TEXT, transaction_dt=schemas.TIME),
+    key=("transaction_id",),
+    time_column=None,
+)

@@ -30,12 +30,10 @@ SPARK_TYPES = {
 
 
 def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory connection with a view per input."""
+    """An in-memory connection with a view per table of the source folder."""
     connection = duckdb.connect()
-    for name in INPUTS:
-        path = Path(source_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(source_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

@@ -42,21 +42,32 @@ def small_slices(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def nothing_fits_a_broadcast(spark: SparkSession, small_slices: None) -> Iterator[None]:
     """Treat every list of keys as too large to broadcast."""
-    spark.conf.set(MAX_BROADCAST_SETTING, "-1")
+    settings = MAX_BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold"
+    for setting in settings:
+        spark.conf.set(setting, "-1")
     yield
-    spark.conf.unset(MAX_BROADCAST_SETTING)
+    for setting in settings:
+        spark.conf.unset(setting)
 
 
 @pytest.fixture(scope="session")
-def small_source() -> str:
+def data_dir() -> Path:
+    """The folder of the source folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_source(data_dir: Path) -> str:
     """A source folder of 3,000 transactions."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(data_dir / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_source() -> str:
+def medium_source(data_dir: Path) -> str:
     """A source folder of 30,000 transactions, with enough fraud to measure a model."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")

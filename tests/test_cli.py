@@ -34,7 +34,14 @@ def customers_in_files(folder: Path) -> set[str]:
     return {name for table in files if "customer_id" in table.column_names for name in table["customer_id"].to_pylist()}
 
 
-def test_generate_refresh_deliver_erase(spark, tmp_path):
+def test_generate_refresh_deliver_erase(spark, tmp_path, capsys):
+    def assert_measures_follow_the_mart() -> None:
+        capsys.readouterr()
+        run("measures", "--site", root, "--role", "SouthRegionAnalyst", "--where", "transaction_amt > 3")
+        line, mart = json.loads(capsys.readouterr().out), site.warehouse.read(tables.MART).toPandas()
+        seen = mart[(mart.customer_home_region == "South") & (mart.transaction_amt > 3)]
+        assert (line["n"], line["precision"]) == pytest.approx((len(seen), seen.is_fraud[seen.lr_flagged == 1].mean()))
+
     source, root = tmp_path / "source", tmp_path / "site"
     site = Site(spark, root)
     run("generate", "--source", source, "--customers", 400)
@@ -42,6 +49,7 @@ def test_generate_refresh_deliver_erase(spark, tmp_path):
     history, sizes = read_rows(source, "raw_transactions"), layer_sizes(site)
     assert len(history) == sizes["stg_transactions"] == sizes["csv"] + sizes["dq_quarantine_transactions"]
     assert pq.read_table(root / "reports/model_comparison")["pr_auc"].to_numpy().max() > 0.6
+    assert_measures_follow_the_mart()
 
     late = [
         row | {"transaction_id": f"LATE{n}", "transaction_dt": row["transaction_dt"] - timedelta(minutes=1)}
@@ -54,6 +62,7 @@ def test_generate_refresh_deliver_erase(spark, tmp_path):
     rebuilt = mart_from_clean(clean_rows(site.raw.read(raw_zone.TRANSACTIONS)), load_logistic(spark, site.model_dir))
     assert rebuilt.count() > sizes["fraud_mart"]
     assert_same_rows(site.warehouse.read(tables.MART), rebuilt)
+    assert_measures_follow_the_mart()
 
     subject, landed, known = late[0]["customer_id"], file_states(root / "raw"), customers_in_files(root / "warehouse")
     requests = [{"request_id": 1, "customer_id": subject, "request_type": kind} for kind in ("access", "erasure")]
@@ -62,6 +71,7 @@ def test_generate_refresh_deliver_erase(spark, tmp_path):
     assert customers_in_files(root / "exports") == {subject}
     run("erase", "--site", root, "--requests", tmp_path / "requests.parquet")
     assert customers_in_files(root / "warehouse") == known - {subject}
+    assert not customers_in_files(root / "exports")
     assert_same_rows(site.exported_mart(), rebuilt.where(f"customer_id != '{subject}'"))
 
     run("compact", "--site", root)
@@ -90,6 +100,11 @@ def test_a_refresh_stops_at_the_failed_step_and_says_so(spark, small_source, tmp
     assert [layer for layer, done in completeness.items() if not done] == ["fraud_mart"]
 
 
+@pytest.mark.parametrize("role, complaint", [("all", "never published"), ("Intern", "no role Intern")])
+def test_measures_need_a_published_mart_and_a_known_role(tmp_path, caplog, role, complaint):
+    assert main(["measures", "--site", str(tmp_path), "--role", role]) == 1 and complaint in caplog.text
+
+
 def test_a_query_by_name(small_source, tmp_path):
     run("query", "raw_manifest", "--source", small_source, "--output", tmp_path / "manifest")
     assert set(pq.read_table(tmp_path / "manifest")["dataset"].to_pylist()) == {"transactions", "customers"}

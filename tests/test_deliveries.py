@@ -1,25 +1,30 @@
 """Updating stored layers gives what a rebuild from all rows would."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from cardsentry import schemas, tables
-from cardsentry.errors import CardSentryError
+from cardsentry.errors import AlreadyLandedError, CardSentryError, WrongModelError
 from cardsentry.operators.changes import change_log
 from cardsentry.operators.features import ZSCORE, feature_table
 from cardsentry.operators.logistic import Scorecard
 from cardsentry.operators.mart import mart_from_clean, mart_from_features
 from cardsentry.operators.quality import clean_rows, with_reason_text
+from cardsentry.plans import governance
 from cardsentry.plans.backfill import backfill_month
 from cardsentry.plans.deliveries import apply_deliveries
-from cardsentry.plans.layers import run_gate
+from cardsentry.plans.layers import run_gate, store_mart
+from cardsentry.queries import maintenance
 from cardsentry.queries.upstream import HOUSE_SCORECARD, stored_history
 from cardsentry.queries.upstream_sql import ALL_ROWS, HISTORY_AND_NOW
 from cardsentry.sources.files import Folder
 from cardsentry.sources.inputs import DELIVERIES
 from cardsentry.sources.warehouse import Warehouse
-from tests.builders import at, file_states, transactions, txn
+from tests.builders import at, file_states, frame, transactions, txn
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.work import measured
 
 HISTORY = [
     txn("SAME", "01-10 10:00"),
@@ -43,7 +48,7 @@ def warehouse(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     clean, _ = run_gate(warehouse, transactions(spark, HISTORY))
     features = warehouse.replace(tables.FEATURES, feature_table(clean))
-    warehouse.replace(tables.MART, mart_from_features(features, FAR_SIGHTED))
+    store_mart(warehouse, mart_from_features(features, FAR_SIGHTED), FAR_SIGHTED)
     return warehouse
 
 
@@ -69,7 +74,6 @@ def test_overlapping_batches_end_like_a_rebuild(spark, nothing_fits_a_broadcast,
 
 def test_a_stopped_update_changes_nothing_and_then_applies_once(spark, warehouse, delivery, tmp_path, monkeypatch):
     published = warehouse.read(tables.MART).collect()
-    warehouse.create(tables.APPLIED_DELIVERIES)
 
     def lose_power(*_):
         raise OSError("stopped before the commit")
@@ -92,24 +96,83 @@ def test_a_stopped_update_changes_nothing_and_then_applies_once(spark, warehouse
     assert file_states(tmp_path) == files
 
 
-def test_rows_purged_from_the_mart_still_count_as_history_but_stay_out(spark, warehouse):
-    warehouse.delete_where(tables.MART, F.col("transaction_id") == "SAME")
-    new = txn("NEW", "03-05 10:00", delivered_at=at("04-01 06:00"))
-    apply_deliveries(warehouse, transactions(spark, [new], schemas.DELIVERIES), FAR_SIGHTED)
-    rebuilt = mart_from_clean(clean_rows(transactions(spark, [*HISTORY, new])), FAR_SIGHTED)
-    assert_same_rows(warehouse.read(tables.MART), rebuilt.where("transaction_id != 'SAME'"))
-
-
-def test_a_mart_cannot_be_left_behind(warehouse, delivery):
+@pytest.mark.parametrize("model", [HOUSE_SCORECARD, FAR_SIGHTED])
+def test_a_purge_and_then_deliveries_equal_a_rebuild_and_then_a_purge(spark, warehouse, model):
+    store_mart(warehouse, mart_from_features(warehouse.read(tables.FEATURES), model), model)
+    governance.purge_expired(warehouse, date(2026, 2, 1), {tables.MART: 1, tables.QUARANTINE: 1})
+    expired = [txn("EVE", "01-31 23:50"), txn("SPOILT", "01-30 10:00", transaction_amt=-1.0)]
+    recent = [txn("NEW", "02-01 15:00"), txn("REPAIRED", "02-01 00:05"), txn("SPOILT", "02-01 00:06")]
+    for hour, rows in enumerate((expired, recent)):
+        dated = [row | {"delivered_at": at(f"04-01 0{hour}:00")} for row in rows]
+        apply_deliveries(warehouse, transactions(spark, dated, schemas.DELIVERIES))
+    rebuilt = mart_from_clean(clean_rows(transactions(spark, HISTORY + expired + recent)), model)
+    assert_same_rows(warehouse.read(tables.MART), rebuilt.where("transaction_date >= '2026-02-01'"))
+
+
+def test_erased_customers_stay_out_and_their_ids_pass_to_the_next_copy(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "cardsentry")
+    warehouse, heir = Warehouse(spark, tmp_path), txn("SHARED", "01-02 10:00")
+    run_gate(warehouse, transactions(spark, [txn("SHARED", "01-01 10:00", customer_id="GONE"), heir]))
+    requests = frame(spark, "request_id long, customer_id string, request_type string", [(1, "GONE", "erasure")])
+    governance.erase_customers(warehouse, requests, [tables.CLEAN, tables.QUARANTINE])
+    arriving = [txn("BACK", customer_id="GONE"), txn("SHARED", "01-03 10:00")]
+    dated = [row | {"delivered_at": at("04-01 06:00")} for row in arriving]
+    apply_deliveries(warehouse, transactions(spark, dated, schemas.DELIVERIES))
+    assert_same_rows(warehouse.read(tables.CLEAN), [heir.values()])
+    assert warehouse.read(tables.QUARANTINE).count() == 1 and "1 rows of erased customers" in caplog.text
+
+
+def test_further_rows_of_an_applied_delivery_are_refused(warehouse, delivery):
+    apply_deliveries(warehouse, delivery.where("transaction_id = 'SAME'"))
+    for further in (delivery, delivery.where("transaction_id = 'MOVED'")):
+        with pytest.raises(AlreadyLandedError, match="2026-04-01 06:00"):
+            apply_deliveries(warehouse, further)
+
+
+def test_a_mart_is_updated_with_its_own_model_or_not_at_all(warehouse, delivery):
+    with pytest.raises(WrongModelError):
+        apply_deliveries(warehouse, delivery, HOUSE_SCORECARD)
+    warehouse.replace(tables.MART, warehouse.read(tables.MART))
     with pytest.raises(CardSentryError, match="model"):
         apply_deliveries(warehouse, delivery)
 
 
+def test_unrelated_history_is_never_shuffled_for_a_delivery(spark, nothing_fits_a_broadcast, delivery, tmp_path):
+    def rows_shuffled(n_unrelated: int) -> int:
+        own = {"transaction_id": F.expr("concat('U', n)"), "customer_id": F.expr("concat('U', n)")}
+        one = transactions(spark, [txn("U", "02-01 00:15")])
+        unrelated = one.withColumn("n", F.expr(f"explode(sequence(1, {n_unrelated}))")).withColumns(own).drop("n")
+        warehouse = Warehouse(spark, tmp_path / str(n_unrelated))
+        clean, _ = run_gate(warehouse, transactions(spark, HISTORY).union(unrelated))
+        store_mart(warehouse, mart_from_clean(clean, HOUSE_SCORECARD), HOUSE_SCORECARD)
+        with measured(spark) as work:
+            apply_deliveries(warehouse, delivery)
+        return work["shuffled"]
+
+    small, large = rows_shuffled(1_000), rows_shuffled(10_000)
+    assert 0 < large < min(1.2 * small, 1_000)
+
+
+def test_compacting_keeps_the_totals_and_leaves_only_live_rows(spark, small_source):
+    report = maintenance.compact_tables(spark, small_source)
+    totals = "count(*) AS n_rows, sum(round(transaction_amt * 100))::BIGINT AS amt_cents"
+    rebuilt = f"""{HISTORY_AND_NOW}
+        SELECT 'fraud_mart' AS layer, {totals}, sum(txns_last_24hr)::BIGINT AS sum_txns_last_24hr,
+            sum(lr_flagged)::BIGINT AS n_flagged FROM mart_now
+        UNION ALL SELECT 'features_transactions', {totals}, sum(txns_last_24hr)::BIGINT, NULL FROM features_now
+        UNION ALL SELECT 'dq_clean_transactions', {totals}, NULL, NULL FROM clean_now
+        UNION ALL SELECT 'dq_quarantine_transactions', {totals}, NULL, NULL FROM quarantine_now"""
+    assert_matches_sql(report.drop("file_rows_before", "file_rows_after"), rebuilt, small_source)
+    assert all(line.file_rows_before >= line.file_rows_after == line.n_rows for line in report.collect())
+    assert not report.where("file_rows_before > n_rows").isEmpty()
+
+
 @pytest.mark.parametrize("model", [HOUSE_SCORECARD, FAR_SIGHTED])
 def test_a_backfill_sees_other_months_but_leaves_their_files(spark, warehouse, tmp_path, model):
     def other_months():
         return {path: state for path, state in file_states(tmp_path).items() if "2026_02" not in str(path)}
 
+    store_mart(warehouse, mart_from_features(warehouse.read(tables.FEATURES), model), model)
     before, staged = other_months(), transactions(spark, HISTORY + DELIVERED)
     expected = mart_from_clean(clean_rows(staged), model).where("transaction_id = 'WITNESS'").collect()
     assert expected[0].txns_last_1hr == 1

@@ -6,17 +6,22 @@ import numpy as np
 import pytest
 
 from cardsentry.operators.mart import SCORE
+from cardsentry.operators.splits import split_summary
 from cardsentry.plans import evaluation, training, validation
-from cardsentry.queries import models
+from cardsentry.queries import maintenance, models, reporting
 from cardsentry.queries.upstream_sql import HISTORY, HISTORY_AND_NOW
 from tests import brute_force
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 
 IS_USABLE = "transaction_amt + merchant_distance_miles IS NOT NULL"
 
 
-def test_evaluation_matches_its_own_scores(examples, tmp_path):
-    result = evaluation.evaluate_models(examples)
+@pytest.fixture(scope="module")
+def result(examples):
+    return evaluation.evaluate_models(examples)
+
+
+def test_evaluation_matches_its_own_scores(result, tmp_path):
     reports = result.keep_reports(tmp_path)
     scores = result.scores.toPandas()
     train, test = scores[scores.split == "train"], scores[scores.split == "test"]
@@ -40,6 +45,18 @@ def test_evaluation_matches_its_own_scores(examples, tmp_path):
     assert lines["logistic_matched"].precision > lines["forest"].precision > lines["logistic"].precision
     sizes = {name: report.count() for name, report in reports.items()}
     assert sizes == {"model_comparison": 3, "classification_reports": 15, "threshold_sweep": 8, "split_summary": 2}
+    assert_same_rows(reports["split_summary"], split_summary(result.scores))
+
+
+def test_the_class_reports_match_the_held_out_flags(spark, medium_source, result):
+    report = {line[:2]: line[2:] for line in models.held_out_class_reports(spark, medium_source).collect()}
+    held_out = result.held_out.withColumns(result.detectors()).toPandas()
+    for name in ("logistic", "forest", "logistic_matched"):
+        for label in (0, 1):
+            actual, predicted = held_out.is_fraud == label, held_out[name] == label
+            f1 = 2 * (actual & predicted).sum() / (actual.sum() + predicted.sum())
+            expected = actual[predicted].mean(), predicted[actual].mean(), f1, actual.sum()
+            assert report[name, str(label)] == pytest.approx(expected, abs=0.0006)
 
 
 def test_anomaly_flags_match_the_training_fraud_rate(examples):
@@ -63,10 +80,11 @@ def test_out_of_fold_scores_come_from_the_other_folds(examples):
 
 
 def test_ablation_shows_the_worth_of_velocity(examples):
-    ablations = {name: validation.ABLATIONS[name] for name in ("no_velocity", "no_categories")}
-    lines = {line.variant: line for line in validation.feature_ablation(examples, ablations).collect()}
+    lines = {line.variant: line for line in validation.feature_ablation(examples).collect()}
     width = len(examples.encoding.terms)
-    assert [lines[name].n_features for name in ("all", *ablations)] == [width, width - 3, 9]
+    omitted = {"all": 0, "no_velocity": 3, "no_spend": 3, "no_place": 2, "no_night": 1, "no_categories": width - 9}
+    assert {name: width - line.n_features for name, line in lines.items()} == omitted
+    assert all(line.pr_auc + line.pr_auc_drop == pytest.approx(lines["all"].pr_auc) for line in lines.values())
     assert lines["all"].pr_auc_drop == 0 and lines["no_velocity"].pr_auc_drop > 0.05
     assert {line.n_train + line.n_test for line in lines.values()} == {examples.rows.count()}
 
@@ -107,6 +125,26 @@ def test_the_fitted_mart_keeps_unscored_rows(spark, small_source):
     assert mart.where(f"lr_flagged != IF({SCORE} >= 0.9, 1, 0)").isEmpty()
 
 
+def test_the_fitted_mart_is_upserted_and_served(spark, small_source):
+    upserted = maintenance.upsert_fitted_mart(spark, small_source)
+    expected = f"{HISTORY_AND_NOW} SELECT * EXCLUDE (lr_fraud_score, lr_flagged) FROM mart_now"
+    assert_matches_sql(upserted.drop(SCORE, "lr_flagged", "old_score"), expected, small_source)
+    mart = upserted.toPandas()
+    moved = (mart[SCORE] - mart.old_score).dropna().abs() > 1e-9
+    assert 0 < moved.sum() < len(moved)
+
+    served = {line[:3]: line for line in maintenance.serve_published_mart(spark, small_source).collect()}
+    seen = mart[(mart.customer_home_region == "South") & (mart.is_late_night == 1)]
+    counts = len(seen), seen[SCORE].count(), seen.is_fraud.sum(), seen.lr_flagged.sum()
+    assert len(served) == 8 and served["delivered", "SouthRegionAnalyst", "late_night"][3:7] == counts
+    assert served["refreshed", "all", "none"].n < served["delivered", "all", "none"].n == len(mart)
+
+
+def test_the_dashboard_reads_only_the_stored_mart(spark, small_source):
+    files = reporting.dashboard_measures(spark, small_source).inputFiles()
+    assert files and all("/fraud_mart/" in path for path in files)
+
+
 def test_the_held_out_sweep_trades_recall_for_precision(spark, medium_source):
     sweep = models.held_out_threshold_sweep(spark, medium_source).orderBy("threshold").toPandas()
     assert len(sweep) == 8 and sweep.flag_rate.is_monotonic_decreasing and sweep.recall.is_monotonic_decreasing

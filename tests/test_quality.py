@@ -4,16 +4,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cardsentry import tables
 from cardsentry.errors import ReconciliationError
 from cardsentry.operators import audits, quality
 from cardsentry.operators.quality import DUPLICATE_ID, NEGATIVE_AMOUNT, NULL_CATEGORY
-from cardsentry.plans.layers import run_gate
+from cardsentry.plans.layers import run_gate, store_gated
 from cardsentry.queries.quality_sql import QUALITY_GATE
 from cardsentry.sources.inputs import TRANSACTIONS
 from cardsentry.sources.raw_zone import RawZone
+from cardsentry.sources.scratch import materialize
 from cardsentry.sources.warehouse import Warehouse
 from tests.builders import transactions, txn
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.work import measured
 
 CASES = [
     (txn("T1"), []),
@@ -51,6 +54,18 @@ def test_more_repeated_ids_than_can_be_broadcast(spark, nothing_fits_a_broadcast
     assert_matches_sql(both, QUALITY_GATE, awkward_source)
 
 
+def test_a_large_table_is_shuffled_once_and_written_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quality, "TRIAL_FROM_BYTES", 0)
+    monkeypatch.setattr(quality, "MAX_BROADCAST_ROWS", 1_000)
+    numbered = transactions(spark, [txn("T")]).withColumn("n", F.expr("explode(sequence(0, 39999))"))
+    pairs = materialize(numbered.withColumn("transaction_id", F.expr("string(n DIV 2)")).drop("n"))
+    warehouse = Warehouse(spark, tmp_path)
+    with measured(spark) as work:
+        store_gated(warehouse, pairs)
+    assert work["wrote"] == 40_000 and work["shuffled"] < 41_000
+    assert warehouse.read(tables.CLEAN).count() == warehouse.read(tables.QUARANTINE).count() == 20_000
+
+
 def test_own_rules_are_reported_and_decide_ties(spark):
     rules = quality.VALUE_RULES | {"too_far": lambda: F.col("merchant_distance_miles") > 5000}
     rows = [txn("T1", card_type="A", merchant_distance_miles=9000.0), txn("T1", merchant_distance_miles=None)]
@@ -61,7 +76,8 @@ def test_own_rules_are_reported_and_decide_ties(spark):
 def test_the_gate_stores_two_tables_and_reports(spark, staged, tmp_path, caplog):
     caplog.set_level("INFO", "cardsentry")
     _, quarantine = run_gate(Warehouse(spark, tmp_path), staged)
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["dq_clean_transactions", "dq_quarantine_transactions"]
+    left_behind = sorted(path.name for path in tmp_path.iterdir())
+    assert left_behind == ["_commits", "dq_clean_transactions", "dq_quarantine_transactions"]
     assert "total=12, clean=5, quarantined=7" in caplog.text
     assert_same_rows(
         audits.reason_breakdown(quarantine), [(DUPLICATE_ID, 5, 1), (NULL_CATEGORY, 3, 2), (NEGATIVE_AMOUNT, 2, 3)]

@@ -87,6 +87,8 @@ def test_deliveries_land_once_beside_the_history(spark, raw):
     raw.land_deliveries(late)
     raw.land_transactions(transactions(spark, ROWS))
     assert (raw.history().count(), raw.read(TRANSACTIONS).count()) == (3, 4)
+    with pytest.raises(AlreadyLandedError, match="2026-04-01 06:00"):
+        raw.land_deliveries(late.replace("LATE", "SECOND FILE"))
 
 
 def test_csv_keeps_odd_text_for_spark_and_for_other_readers(spark, tmp_path):

@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from cardsentry import tables
+from cardsentry.errors import SchemaError
 from cardsentry.operators.quality import with_reason_text
 from cardsentry.queries import streams_sql
 from cardsentry.queries.upstream import HOUSE_SCORECARD, stored_history
@@ -16,7 +18,7 @@ from cardsentry.sources.raw_zone import RawZone
 from cardsentry.sources.warehouse import Warehouse
 from cardsentry.streaming import baseline, bursts, decisions, layers, monitor, velocity
 from cardsentry.streaming.feed import Feed
-from tests.builders import file_states, read_rows, write_rows
+from tests.builders import at, file_states, read_rows, transactions, txn, write_rows
 from tests.compare import assert_matches_sql
 
 
@@ -90,6 +92,43 @@ def test_first_decisions(spark, run_with_stops, warehouse, awkward_source):
     assert_matches_sql(warehouse.read(decisions.DECISIONS), streams_sql.STREAM_FIRST_DECISIONS, awkward_source)
 
 
+def test_a_byte_limit_that_splits_deliveries_changes_no_decision(spark, warehouse, awkward_source, tmp_path):
+    def catch_up():
+        feed = Feed.of_files(spark, tmp_path / "inbox", DELIVERIES.schema, max_batch_bytes=1)
+        history = TRANSACTIONS.read(spark, awkward_source)
+        decisions.decide_on_arrival(feed, warehouse, history, HOUSE_SCORECARD).awaitTermination()
+
+    early, middle, late = whole_deliveries(read_rows(awkward_source, DELIVERIES.name))
+    for number, rows in enumerate([early + middle[::2] + late[::3], middle[1::2] + late[1::3], late[2::3]]):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", rows, DELIVERIES.schema)
+    catch_up()
+    assert warehouse.has_committed("decisions-2") and warehouse.read(decisions.WAITING_ROWS).isEmpty()
+    assert_matches_sql(warehouse.read(decisions.DECISIONS), streams_sql.STREAM_FIRST_DECISIONS, awkward_source)
+
+    write_rows(tmp_path / "inbox/straggler.parquet", late[-1:], DELIVERIES.schema)
+    with pytest.raises(StreamingQueryException, match="all is decided up to"):
+        catch_up()
+
+
+def test_the_latest_delivery_can_be_held_until_the_next_begins(spark, warehouse, tmp_path):
+    rows = [txn(name, delivered_at=at(f"04-01 {time}")) for name, time in (("FIRST", "06:00"), ("LATEST", "12:00"))]
+    write_rows(tmp_path / "inbox/1.parquet", rows, DELIVERIES.schema)
+    feed, history = Feed.of_files(spark, tmp_path / "inbox", DELIVERIES.schema), transactions(spark, [])
+    decisions.decide_on_arrival(feed, warehouse, history, HOUSE_SCORECARD, hold_latest=True).awaitTermination()
+    assert [row.transaction_id for row in warehouse.read(decisions.DECISIONS).collect()] == ["FIRST"]
+
+
+def test_a_file_that_lacks_a_column_fails_the_stream(spark, warehouse, tmp_path):
+    lacking = StructType([field for field in TRANSACTIONS.schema if field.name != "merchant_category"])
+    write_rows(tmp_path / "inbox/1.parquet", [txn("T1")], TRANSACTIONS.schema)
+    feed = Feed.of_files(spark, tmp_path / "inbox", TRANSACTIONS.schema)
+    write_rows(tmp_path / "inbox/2.parquet", [txn("T2")], lacking)
+    with pytest.raises(StreamingQueryException, match="lacks the column merchant_category"):
+        velocity.track_velocity(feed, warehouse).awaitTermination()
+    with pytest.raises(SchemaError, match="merchant_category"):
+        Feed.of_files(spark, tmp_path / "inbox/2.parquet", TRANSACTIONS.schema)
+
+
 def test_velocity(run_with_stops, warehouse, awkward_source):
     run_with_stops(TRANSACTIONS, warehouse, lambda feed: velocity.track_velocity(feed, warehouse))
     assert_matches_sql(warehouse.read(velocity.EVENT_VELOCITY), streams_sql.STREAM_VELOCITY, awkward_source)

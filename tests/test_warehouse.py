@@ -1,14 +1,19 @@
 """Stored tables: replacing, atomic updates, deleting from files, and compaction."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cardsentry import tables
 from cardsentry.errors import MissingDataError
+from cardsentry.sources.files import Folder
+from cardsentry.sources.listings import Listing, Listings
 from cardsentry.sources.warehouse import Change, Warehouse
 from tests.builders import file_states, frame, transactions, txn
 from tests.compare import assert_same_rows
+from tests.work import measured
 
 CLEAN, STAGED = tables.CLEAN, tables.STAGED_TRANSACTIONS
 ROWS = [txn("JAN", "01-31 23:59:59.999999"), txn("FEB1", "02-01 00:00"), txn("FEB2", "02-02 00:00", customer_id="C2")]
@@ -42,10 +47,60 @@ def test_replacing_discards_earlier_contents_and_updates(spark, warehouse):
 
 def test_a_half_written_table_is_not_read(spark, warehouse):
     with pytest.raises(PySparkException, match="made to fail"):
-        warehouse.replace(CLEAN, failing(transactions(spark, ROWS)))
-    assert not warehouse.is_complete(CLEAN)
+        warehouse.replace(STAGED, failing(transactions(spark, ROWS)))
+    assert not warehouse.is_complete(STAGED)
     with pytest.raises(MissingDataError):
-        warehouse.read(CLEAN)
+        warehouse.read(STAGED)
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark, warehouse):
+    with pytest.raises(PySparkException, match="made to fail"):
+        warehouse.replace(CLEAN, failing(transactions(spark, ROWS[:1])))
+    assert ids(warehouse.read(CLEAN)) == ["FEB1", "FEB2", "JAN"]
+
+
+@pytest.mark.parametrize(
+    "job, remaining",
+    [
+        (lambda store: store.replace(CLEAN, transactions(store.spark, ROWS[:1])), ["JAN"]),
+        (lambda store: store.replace_period(CLEAN, "2026_02", transactions(store.spark, [])), ["JAN"]),
+        (lambda store: store.delete_where(CLEAN, F.col("customer_id") == "C1"), ["FEB2"]),
+        (lambda store: store.expire(CLEAN, date(2026, 2, 2)), ["FEB2"]),
+        (lambda store: store.compact(CLEAN), ["FEB1", "FEB2", "JAN"]),
+    ],
+    ids=["replace", "backfill", "erase", "expire", "compact"],
+)
+def test_a_stop_at_the_commit_marker_changes_nothing_and_a_retry_succeeds(warehouse, monkeypatch, job, remaining):
+    def tear_the_marker(folder, name, text=""):
+        is_marker = folder.path.endswith("_commits")
+        folder.write_bytes(name, b"" if is_marker else text.encode())
+        if is_marker:
+            raise OSError("stopped by the test")
+
+    move(warehouse, ROWS[1])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
+        patch.setattr(Folder, "write_text", tear_the_marker)
+        job(warehouse)
+    assert ids(warehouse.read(CLEAN)) == ["FEB1", "FEB2", "JAN"]
+    job(warehouse)
+    assert ids(warehouse.read(CLEAN)) == remaining
+
+
+def test_expiring_reads_only_the_boundary_month_and_stays_in_force(spark, warehouse):
+    warehouse.commit([Change(CLEAN, transactions(spark, [txn(f"OLD{n}", "01-05 10:00") for n in range(500)]))])
+    with measured(spark) as work:
+        warehouse.expire(CLEAN, date(2026, 2, 2))
+    assert work["read"] <= 4 and warehouse.count_file_rows(CLEAN) == 1
+    warehouse.commit([Change(CLEAN, transactions(spark, [*ROWS[:2], txn("NEW")]))])
+    assert ids(warehouse.read(CLEAN)) == ["FEB2", "NEW"]
+
+
+def test_a_reader_finds_the_latest_of_many_commits_without_listing(spark, tmp_path, monkeypatch):
+    listings = Listings(Folder(spark, tmp_path))
+    monkeypatch.delattr(Folder, "list")
+    for number in range(20):
+        listings.commit({"table": Listing(number, [f"part{number}"])})
+        assert listings.current("table").rows == [f"part{number}"]
 
 
 def test_an_update_that_fails_in_one_table_changes_none(spark, warehouse, tmp_path):
@@ -71,6 +126,7 @@ def test_updates_only_add_files_and_compaction_makes_them_plain(spark, warehouse
     assert_same_rows(warehouse.read(CLEAN), expected)
 
     warehouse.compact(CLEAN)
+    assert len(warehouse.folders(CLEAN)) == 2
     assert_same_rows(warehouse.read(CLEAN), expected)
     assert_same_rows(spark.read.parquet(str(tmp_path / CLEAN.name)).drop("period", "version"), expected)
     move(warehouse, ROWS[0])
