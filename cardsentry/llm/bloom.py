@@ -7,12 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# 16 MiB. More hashes than that only let more strangers through, so the size holds for any input.
-MAX_CELLS = 1 << 21
-
-# A hash sets three bits of one 64-bit cell. Its lowest three groups of six bits say which, the rest say where.
-_BIT_SHIFTS = (0, 6, 12)
-_CELL_SHIFT = 18
+from cardsentry.operators.bloom import BIT_SHIFTS, CELL_SHIFT, cell_count, filter_cells
 
 
 @dataclass(frozen=True)
@@ -23,16 +18,14 @@ class BloomFilter:
 
     @classmethod
     def of(cls, stored: DataFrame, column: str) -> "BloomFilter":
-        """The filter for a column of hashes."""
-        n_cells = min(1 << (4 * stored.count()).bit_length(), MAX_CELLS)
-        bits = (F.expr(f"shiftleft(1L, int(shiftright({column}, {shift}) & 63))") for shift in _BIT_SHIFTS)
-        cell = F.shiftright(column, _CELL_SHIFT).bitwiseAND(n_cells - 1)
-        used = stored.groupBy(cell).agg(F.bit_or(reduce(lambda a, b: a.bitwiseOR(b), bits))).toArrow()
+        """The filter for a column of hashes: 16 MiB at most, however many they are."""
+        n_cells = cell_count(stored.count())
+        used = filter_cells(stored, F.col(column), n_cells).toArrow()
         cells = np.zeros(n_cells, np.int64)
         cells[used[0].to_numpy()] = used[1].to_numpy()
         return cls(cells)
 
     def admitted(self, hashes: np.ndarray) -> np.ndarray:
         """The positions of the signed ``hashes`` that may be in the filter."""
-        cells = self.cells[(hashes >> _CELL_SHIFT) & (len(self.cells) - 1)]
-        return np.flatnonzero(reduce(np.bitwise_and, (cells >> ((hashes >> shift) & 63) for shift in _BIT_SHIFTS), 1))
+        cells = self.cells[(hashes >> CELL_SHIFT) & (len(self.cells) - 1)]
+        return np.flatnonzero(reduce(np.bitwise_and, (cells >> ((hashes >> shift) & 63) for shift in BIT_SHIFTS), 1))
