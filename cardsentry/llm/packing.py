@@ -111,7 +111,7 @@ def _partition_offsets(strips: DataFrame) -> DataFrame:
 
 
 def _windows(strip: Column, length: int) -> Column:
-    """A strip's share of each sequence that it reaches into."""
+    """A strip's share of each sequence that it reaches into, with the records of the pieces that begin there."""
     base, start, end = F.col("base"), F.col("start"), F.col("end")
 
     def window(sequence_id: Column) -> Column:
@@ -119,22 +119,24 @@ def _windows(strip: Column, length: int) -> Column:
         low, high = F.greatest(origin, start), F.least(origin + length, end)
 
         def boundary(document: Column) -> Column:
-            first = F.greatest(low, document["start"])
+            first = F.greatest(origin, document["start"])
             return struct_of(
                 doc_id=document["doc_id"],
                 start=first - document["start"],
-                length=F.least(high, document["end"]) - first,
+                length=F.least(origin + length, document["end"]) - first,
                 doc_tokens=document["end"] - document["start"],
                 offset=first - origin,
             )
 
-        inside = F.filter(strip["documents"], lambda document: (document["start"] < high) & (document["end"] > low))
+        def begins_here(document: Column) -> Column:
+            return F.greatest(origin, document["start"]).between(low, high - 1) & (document["end"] > low)
+
         return struct_of(
             sequence_id=sequence_id,
             offset=low - origin,
             n_tokens=high - low,
             input_ids=_cut(strip["ids"], low - start, high - low),
-            boundaries=F.transform(inside, boundary),
+            boundaries=F.transform(F.filter(strip["documents"], begins_here), boundary),
         )
 
     return F.transform(F.expr(f"sequence((base + start) DIV {length}, (base + `end` - 1) DIV {length})"), window)
