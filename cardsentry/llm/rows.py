@@ -48,6 +48,7 @@ def join_packed(rows: DataFrame, key: Mapping[str, Column], stored: DataFrame, h
 
 def unpack_with_fields(packed: DataFrame, result: Column) -> DataFrame:
     """Like ``with_fields``, for rows that ``join_packed`` packed. Whatever else the join brought is dropped."""
-    fields = F.inline(F.array(result))
-    others = packed.select("row.*").drop(*packed.select(fields).columns).columns
-    return packed.select(*(F.col("row").getField(name).alias(name) for name in others), fields)
+    computed = packed.select("row", F.inline(F.array(result)))
+    _, *fields = computed.columns
+    others = packed.select("row.*").drop(*fields).columns
+    return computed.select(*(F.col("row").getField(name).alias(name) for name in others), *fields)
