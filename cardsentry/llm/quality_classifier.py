@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from cardsentry.functions.draws import DEFAULT_SEED
-from cardsentry.llm.text_statistics import FEATURES, feature_matrix, feature_vector, quality_labels
+from cardsentry.llm.text_statistics import FEATURES, feature_matrix, quality_labels
 from cardsentry.llm.workers import per_batch, per_partition
 from cardsentry.schemas import DOUBLE, record
 from cardsentry.sources.scratch import materialize, scratch_scope
@@ -66,7 +66,7 @@ class QualityClassifier:
 
     def with_scores(self, statistics: DataFrame) -> DataFrame:
         """Add a ``score`` from 0 to 1 to rows with text statistics. An empty or null text gets one too."""
-        score = per_batch(lambda vectors: self.probability(feature_matrix(vectors)), DOUBLE, feature_vector())
+        score = per_batch(lambda vectors: self.probability(feature_matrix(vectors)), DOUBLE, F.col("features"))
         return statistics.withColumn("score", score)
 
 
@@ -84,7 +84,7 @@ def fit_quality_classifier(
     with no label at all it is one half.
     """
     with scratch_scope(statistics.sparkSession):
-        vectors = statistics.select("doc_id", feature_vector().alias("vector"))
+        vectors = statistics.select("doc_id", F.col("features").alias("vector"))
         # Copies of a text share a fold, so that none is scored by a fit that has seen it.
         fold = F.pmod(F.xxhash64("vector"), F.lit(N_FOLDS)).alias("fold")
         examples = materialize(vectors.join(quality_labels(labels), "doc_id").select("vector", "label", fold))

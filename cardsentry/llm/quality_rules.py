@@ -1,15 +1,25 @@
 """Quality rules: two fixed ones, and gradient-boosted trees that learn the rest from labelled documents."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from cardsentry.llm.boosting import BoostedTrees, Boosting
-from cardsentry.llm.rows import struct_of, with_fields
-from cardsentry.llm.text_statistics import FEATURES, feature_matrix, feature_vector, quality_labels, with_statistics
-from cardsentry.llm.workers import per_batch
-from cardsentry.schemas import DOUBLE
+from cardsentry.llm.rows import with_fields
+from cardsentry.llm.text_statistics import (
+    FEATURES,
+    STATISTICS,
+    describe,
+    feature_matrix,
+    quality_labels,
+    with_statistics,
+)
+from cardsentry.llm.workers import per_batch, utf8_text
+from cardsentry.schemas import DOUBLE, record
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -26,6 +36,8 @@ DIRECTIONS = {
     "distinct_word_share": 1,
 }
 
+_VERDICT = record(*STATISTICS, base_failed=BooleanType(), tree_score=DOUBLE, kept=BooleanType())
+
 
 def fit_quality_trees(
     docs: DataFrame,
@@ -44,7 +56,7 @@ def fit_quality_trees(
     lot = F.xxhash64("doc_id")
     chosen = quality_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(lot).limit(max_rows)
     examples = with_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    distinct = examples.select("doc_id", "label", feature_vector().alias("features")).distinct()
+    distinct = examples.select("doc_id", "label", "features").distinct()
     sample = distinct.orderBy(lot, "features").limit(max_rows).toArrow()
     rows = feature_matrix(sample["features"].combine_chunks())
     return boosting.fit(rows, sample["label"].to_numpy(), [directions.get(name, 0) for name in FEATURES])
@@ -56,10 +68,15 @@ def judge_quality(docs: DataFrame, trees: BoostedTrees, min_score: float = MIN_S
     A text fails the base rules with fewer than ten words (so a null or empty one does), or with over a fifth of
     them in repeated runs. Any other is kept from ``min_score`` on, a tie included. Ids play no part.
     """
-    score = per_batch(lambda vectors: trees.probability(feature_matrix(vectors)), DOUBLE, feature_vector())
-    failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
-    verdict = struct_of(base_failed=failed, tree_score=score, kept=~failed & (score >= min_score))
-    return with_fields(with_statistics(docs), verdict)
+
+    def judge(texts: pa.Array) -> Iterator[dict]:
+        described = [describe(text.as_py()) for text in texts]
+        scores = trees.probability(np.reshape([each["features"] for each in described], (-1, len(FEATURES))))
+        for each, score in zip(described, scores.tolist()):
+            failed = each["n_words"] < MIN_WORDS or 100 * each["n_repeat_words"] > MAX_REPEAT_PERCENT * each["n_words"]
+            yield each | {"base_failed": failed, "tree_score": score, "kept": not failed and score >= min_score}
+
+    return with_fields(docs, per_batch(judge, _VERDICT, utf8_text()))
 
 
 def drop_low_quality(docs: DataFrame, trees: BoostedTrees, min_score: float = MIN_SCORE) -> DataFrame:

@@ -17,7 +17,7 @@ from cardsentry.llm.quality_rules import fit_quality_trees, judge_quality
 from cardsentry.llm.secret_scan import SecretForest, corpus_dictionary, fit_secret_forest
 from cardsentry.llm.spans import span_list
 from cardsentry.llm.starter_findings import starter_findings
-from cardsentry.llm.text_statistics import STATISTICS, with_statistics
+from cardsentry.llm.text_statistics import with_statistics
 from cardsentry.llm.tokens import Encoder
 from cardsentry.llm.url_filter import RULES, UrlFilter
 from cardsentry.sources.scratch import materialize
@@ -141,7 +141,7 @@ def language_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's calibrated chance of being good, learned from four fifths of the labels."""
     docs, held_out = read_table(spark, source_dir, "documents"), _in_fold(0, of=5)
-    statistics = materialize(with_statistics(docs).select("doc_id", *STATISTICS.names))
+    statistics = materialize(with_statistics(docs).select("doc_id", "features"))
     classifier = fit_quality_classifier(statistics, read_table(spark, source_dir, "labels").where(~held_out))
     predicted = flag(F.col("score") >= MIN_QUALITY_SCORE).alias("predicted")
     return classifier.with_scores(statistics).select("doc_id", held_out.alias("held_out"), "score", predicted)

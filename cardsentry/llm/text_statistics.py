@@ -1,17 +1,17 @@
 """Counts that describe a text, and the features that the quality models derive from them."""
 
+import math
 import string
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType
 
-from cardsentry.functions.numbers import ratio_or_zero
 from cardsentry.llm.rows import with_fields
 from cardsentry.llm.words import hash_shingles, hash_words, sorted_counts
 from cardsentry.llm.workers import per_text
-from cardsentry.schemas import LONG, record
+from cardsentry.schemas import DOUBLE, LONG, record
 
 REPEAT_WINDOW_WORDS = 5
 
@@ -33,9 +33,11 @@ STATISTICS = record(
     n_lines=LONG,
     n_dup_lines=LONG,
     **dict.fromkeys(CHARACTER_CLASSES, LONG),
+    features=ArrayType(DOUBLE),
 )
 
-# Features, each as one statistic divided by another.
+# Features, each one count divided by another. Sizes are taken as logarithms and shares as roots, which keeps
+# extreme texts from dominating a distance.
 _SIZES = {"length": ("n_words", None), "word_length": ("word_chars", "n_words"), "line_length": ("n_words", "n_lines")}
 _SHARES = {
     "symbol_share": ("n_symbols", "word_chars"),
@@ -61,13 +63,29 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     count, and a duplicate one equals an earlier line. ``n_top_word`` is how often the commonest word occurs.
     ``n_repeat_words`` lie in a run of five words that the text has twice or more, its first time included.
     """
-    return with_fields(docs, per_text(_describe, STATISTICS))
+    return with_fields(docs, per_text(describe, STATISTICS))
 
 
-def feature_vector() -> Column:
-    """The ``FEATURES`` of a row with statistics. Logarithms and roots keep extreme texts from dominating a distance."""
-    sizes = [F.log1p(ratio_or_zero(part, whole or F.lit(1))) for part, whole in _SIZES.values()]
-    return F.array(*sizes, *(F.sqrt(ratio_or_zero(part, whole)) for part, whole in _SHARES.values()))
+def describe(text: bytes) -> dict:
+    """The ``STATISTICS`` of one text."""
+    hashes = hash_words(text.split())
+    _, occurrences = sorted_counts(hashes)
+    lines = [line for line in text.split(b"\n") if line and not line.isspace()]
+    counts = {
+        "n_words": len(hashes),
+        "word_chars": len(text.translate(None, _STARTS_NO_WORD_CHARACTER)),
+        "n_distinct_words": len(occurrences),
+        "n_top_word": int(occurrences.max(initial=0)),
+        "n_repeat_words": _count_repeat_words(hashes),
+        "n_lines": len(lines),
+        "n_dup_lines": len(lines) - len(set(lines)),
+    } | {name: len(text) - len(text.translate(None, members)) for name, members in CHARACTER_CLASSES.items()}
+
+    def ratio(part: str, whole: str | None) -> float:
+        return counts[part] / (counts.get(whole) or 1)
+
+    sizes = [math.log1p(ratio(*parts)) for parts in _SIZES.values()]
+    return counts | {"features": sizes + [math.sqrt(ratio(*parts)) for parts in _SHARES.values()]}
 
 
 def feature_matrix(vectors: pa.Array) -> np.ndarray:
@@ -81,22 +99,6 @@ def quality_labels(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg(F.min((F.col("quality") > 0).cast("double")).alias("label"))
 
 
-def _describe(text: bytes) -> tuple[int, ...]:
-    hashes = hash_words(text.split())
-    _, occurrences = sorted_counts(hashes)
-    lines = [line for line in text.split(b"\n") if line and not line.isspace()]
-    return (
-        len(hashes),
-        len(text.translate(None, _STARTS_NO_WORD_CHARACTER)),
-        len(occurrences),
-        int(occurrences.max(initial=0)),
-        _count_repeat_words(hashes),
-        len(lines),
-        len(lines) - len(set(lines)),
-        *(len(text) - len(text.translate(None, members)) for members in CHARACTER_CLASSES.values()),
-    )
-
-
 def _count_repeat_words(word_hashes: np.ndarray) -> int:
     windows = hash_shingles(word_hashes, REPEAT_WINDOW_WORDS)
     ascending = np.sort(windows)
