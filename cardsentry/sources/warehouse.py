@@ -126,8 +126,9 @@ class Warehouse:
             rows = join_keys(rows, matching, key, "left_semi" if key == matching.columns else "inner")
         if parts := _within(listing.retired, periods):
             retired = self._scan(self.root / table.name / _REMOVED, table.key_schema, parts)
-            later, is_older = retired.withColumnRenamed("version", "retired_in"), F.expr("version < retired_in")
-            rows = join_keys(rows, later, [*table.key, "period"], "left_anti", condition=is_older)
+            # A version's number alone sorts before every version of that commit, so no commit retires its own rows.
+            later = retired.withColumn("retired_in", F.substring_index("version", "-", 1)).drop("version")
+            rows = join_keys(rows, later, [*table.key, "period"], "left_anti", condition=F.expr("version < retired_in"))
         return rows.drop(*_PARTITIONS)
 
     def count_file_rows(self, table: Table) -> int:

@@ -23,6 +23,7 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
+        "spark.ui.retainedStages": "100000",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

@@ -133,6 +133,12 @@ def test_updates_only_add_files_and_compaction_makes_them_plain(spark, warehouse
     assert_same_rows(warehouse.read(CLEAN), [row.values() for row in ROWS])
 
 
+def test_a_commit_never_retires_the_rows_that_it_adds(warehouse):
+    for amount in range(8):
+        move(warehouse, ROWS[0] | {"transaction_amt": float(amount)})
+        assert ids(warehouse.read(CLEAN, periods=["2026_01"])) == ["JAN"]
+
+
 def test_deleting_a_row_does_not_revive_the_one_it_replaced(spark, warehouse):
     move(warehouse, txn("JAN", "01-10 10:00", customer_id="C2"))
     warehouse.delete_matching(CLEAN, frame(spark, "customer_id string", [("C2",)]))
