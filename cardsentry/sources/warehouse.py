@@ -116,9 +116,7 @@ class Warehouse:
         ``matching`` is stored, and distinct in the columns that it shares with the table or with the ``derived``
         ones, which are added first. Its others come along.
         """
-        listing = self._listing(table)
-        if listing.number < 0:
-            raise MissingDataError(f"table {table.name} was never published in {self.root.path}")
+        listing = self._published(table)
         rows = self._scan(self.root / table.name, table.schema, _within(listing.rows, periods))
         rows = rows.withColumns(derived) if derived else rows
         if matching is not None:
@@ -213,7 +211,7 @@ class Warehouse:
 
         Earlier months go by their names. Only the month that holds the limit is read.
         """
-        listing, boundary = self._listing(table), f"{keep_from.year:04d}_{keep_from.month:02d}"
+        listing, boundary = self._published(table), f"{keep_from.year:04d}_{keep_from.month:02d}"
         is_recent = F.col(table.time_column) >= time_literal(keep_from)
         periods, kept = {period for period in map(_period_of, listing.rows) if period < boundary}, []
         on_boundary = self._scan(self.root / table.name, table.schema, _within(listing.rows, [boundary]))
@@ -247,6 +245,11 @@ class Warehouse:
     def _listing(self, table: Table) -> Listing:
         return self._listings.current(table.name) or Listing()
 
+    def _published(self, table: Table) -> Listing:
+        if listing := self._listings.current(table.name):
+            return listing
+        raise MissingDataError(f"table {table.name} was never published in {self.root.path}")
+
     def _publish(self, listings: Mapping[Table, Listing], label: str | None = None) -> None:
         numbered = {table.name: replace(new, number=self._listing(table).number + 1) for table, new in listings.items()}
         self._listings.commit(numbered, label)
@@ -283,7 +286,7 @@ class Warehouse:
 
     def _empty_unlisted(self, table: Table) -> None:
         """Overwrite the table's versions that its listing no longer names with no rows. A stop here loses nothing."""
-        listing, folder = self._listing(table), self.root / table.name
+        listing, folder = self._published(table), self.root / table.name
 
         def empty(version: Folder) -> None:
             small_frame(self.spark, [], table.schema).write.parquet(version.path, "overwrite")
