@@ -176,7 +176,7 @@ def _distinct_terms() -> Column:
 
 
 def _entity_key() -> Column:
-    """One key for all spellings of a matched entity. Being a hash, it keeps the plain values out of scratch files."""
+    """One key for all spellings of a matched entity."""
     value = F.col("value")
     return F.xxhash64("kind", F.when(F.col("kind").isin("card", "phone"), _digits(value)).otherwise(F.lower(value)))
 
