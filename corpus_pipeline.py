@@ -4,6 +4,8 @@ Each stage takes the documents that the one before kept, and the source folder f
 last return the columns that they were given, extra ones included. No documents give no rows at any stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from cardsentry.llm.decontamination import drop_contaminated
 from cardsentry.llm.near_duplicates import drop_near_duplicates
 from cardsentry.llm.quality_rules import drop_low_quality, fit_quality_trees
 from cardsentry.llm.queries import read_table, starter_secret_forest, training_sequences
+from cardsentry.session import build_session
 from cardsentry.sources.scratch import materialize
 
 
@@ -38,8 +41,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 4,096 token ids, each with the boundaries of its documents."""
-    return training_sequences(docs)
+    """Pack every row into sequences of 4,096 token ids, each with its documents' boundaries and ``doc_ids``."""
+    return training_sequences(docs).withColumn("doc_ids", F.col("boundaries.doc_id"))
 
 
 STAGES = [
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from a shell or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--source", required=True, help="the folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    args = parser.parse_args()
+    run(build_session(), args.source).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
