@@ -36,7 +36,7 @@ def trees(docs, labels):
 
 
 def test_statistics_match_their_definitions(spark):
-    repeats = ["a a a a a a", "a b c d e x a b c d e f", "a b a b a b a b c", "x #*$ <%&|>\n" * 3, "A b c d e a b c d e"]
+    repeats = ["a a a a a a", "a b c d e x a b c d e f", "a b a b a b a c", "x #*$ <%&|>\n" * 3, "A b c d e a b c d e"]
     rows = odd_rows() + list(enumerate(repeats))
     counted = with_statistics(documents(spark, rows))
     counts = counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
