@@ -1,3 +1,3 @@
 """Card-fraud analytics on Spark: from raw transaction files to a scored, governed reporting table."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

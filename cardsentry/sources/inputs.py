@@ -44,8 +44,10 @@ def read_each_file_checked(reader: DataFrameReader | DataStreamReader, path: str
         failure = F.raise_error(F.lit(f"a file in {path} lacks the column {field.name}"))
         return F.when(is_absent, failure).otherwise(F.col(field.name)).alias(field.name)
 
-    filled = [StructField(each.name, each.dataType, True, {"EXISTS_DEFAULT": _ABSENT[each.dataType]}) for each in schema]
-    return reader.schema(StructType(filled)).parquet(path).select(*map(checked, schema))
+    def filled(field: StructField) -> StructField:
+        return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[field.dataType]})
+
+    return reader.schema(StructType(list(map(filled, schema)))).parquet(path).select(*map(checked, schema))
 
 
 @dataclass(frozen=True)
