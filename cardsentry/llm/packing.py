@@ -27,7 +27,7 @@ SEQUENCES_PER_STRIP = 16
 # Offsets are collected per input partition. This many, at 128 MB each, hold 500 TB.
 MAX_PARTITIONS = 4_000_000
 
-_TEXT_BYTES_AT_ONCE = 6 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 # Positions count the tokens of the strip's own partition.
 _STRIPS = record(
     partition=INT,

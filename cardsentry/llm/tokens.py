@@ -11,9 +11,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-# About 130 MB per Python worker.
-MAX_REMEMBERED_WORDS = 800_000
+# Per Python worker; room for over a million words.
+MAX_REMEMBERED_BYTES = 48 << 20
 
+_KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _WORDS_AT_ONCE = 2_000
 _SPACING_PROBE = " It's  two\twords,\r\n\nor 34 (é) . "
 
@@ -29,7 +30,7 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._known = _KNOWN_WORDS.empty_table()
         self._ignores_spacing = self._whole(_SPACING_PROBE) == b"".join(map(self._whole, _SPACING_PROBE.split()))
 
     @classmethod
@@ -41,25 +42,35 @@ class Encoder:
         """The packed ids of each UTF-8 text."""
         if not self._ignores_spacing:
             return [self._whole(text.decode()) for text in texts]
-        # The common words were met early, so the latest ones are forgotten first.
-        while len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known.popitem()
         split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        for unknown in batched([word for word in distinct if word not in self._known], _WORDS_AT_ONCE):
-            self._learn(unknown)
-        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary()).take(words.indices)
+        ids = self._look_up(words.dictionary).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
     def _whole(self, text: str) -> bytes:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _learn(self, words: Sequence[str]) -> None:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = pack_ids(encoded.ids)
-        starts = ID_TYPE.itemsize * np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(starts.tolist()))))
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """Each word's packed ids. Only the words that are not remembered go through the tokenizer."""
+        place = pc.index_in(self._known["word"], distinct)
+        known_places, known_ids = place.drop_null().to_numpy(), self._known["ids"].filter(place.is_valid())
+        new_places = np.delete(np.arange(len(distinct)), known_places)
+        new = self._tokenise(distinct.take(new_places))
+        # The common words were met early, so the latest ones make room.
+        while self._known.nbytes > MAX_REMEMBERED_BYTES:
+            self._known = pa.Table.from_batches(self._known.to_batches()[:-1], _KNOWN_WORDS)
+        self._known = pa.concat_tables([self._known, new])
+        ids = pa.concat_arrays([*known_ids.chunks, *new["ids"].chunks])
+        return ids.take(np.concatenate([known_places, new_places]).argsort())
+
+    def _tokenise(self, words: pa.Array) -> pa.Table:
+        packed = []
+        for several in batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
+            encoded = self._tokenizer.encode(several, is_pretokenized=True, add_special_tokens=False)
+            ids = pack_ids(encoded.ids)
+            starts = ID_TYPE.itemsize * np.searchsorted(encoded.word_ids, np.arange(len(several) + 1))
+            packed += [ids[start:end] for start, end in pairwise(starts.tolist())]
+        return pa.table([words, packed], schema=_KNOWN_WORDS)
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:

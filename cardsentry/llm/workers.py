@@ -18,6 +18,9 @@ from pyspark.sql.types import DataType, StructType
 
 from cardsentry.sources.scratch import lasting_file
 
+# Rows become Python objects a few at a time, so that a batch of texts is never held twice.
+_ROWS_AT_ONCE = 256
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
@@ -67,7 +70,8 @@ def per_partition(
     arrow_type = to_arrow_type(result)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arriving = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        parts = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        arriving = (row for part in parts for row in zip(*(column.to_pylist() for column in part.columns)))
         for leaving in batched(function(arriving), batch_rows):
             yield pa.RecordBatch.from_struct_array(pa.array(leaving, arrow_type))
 

@@ -33,7 +33,7 @@ def tokenizer():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name, monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 5)
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED_BYTES", 200)
     whole, encoder = load(name), Encoder.load(name)
     fragments = st.sampled_from([" ", "\n", "\xa0", "'s", "'", "İ", "Σ", "\u0301", "12", "...", "<|endoftext|>"])
 
