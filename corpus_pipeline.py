@@ -14,7 +14,7 @@ from cardsentry.llm.near_duplicates import drop_near_duplicates
 from cardsentry.llm.quality_rules import drop_low_quality, fit_quality_trees
 from cardsentry.llm.queries import read_table, starter_secret_forest, training_sequences
 from cardsentry.session import build_session
-from cardsentry.sources.scratch import materialize
+from cardsentry.sources.scratch import scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put the source folder's ``documents`` through all stages, storing each one's result as Parquet."""
+    """Put the source folder's ``documents`` through all stages, storing each one's result as Parquet.
+
+    A stage's own intermediate files are freed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
