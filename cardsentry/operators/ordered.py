@@ -7,12 +7,13 @@ All steps share a single shuffle, and without hot groups the plan is just the pl
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardsentry.functions.keys import prefixed, same_key, with_key_prefix
+from cardsentry.functions.keys import same_key, with_key_prefix
 from cardsentry.operators.slices import SLICE, Slices
 from cardsentry.sources.scratch import materialize
 
@@ -79,10 +80,11 @@ class Ordered:
             rows = rows if self.hot is None else rows.where("_is_stand_in IS NULL")
         if self.row_windows:
             rows = rows.withColumns(self.row_windows)
-        for per_slice, exact in self.corrections:
-            summary = F.broadcast(with_key_prefix(per_slice, self._slice_key))
-            rows = rows.join(summary, same_key(self._slice_key), "left").withColumns(exact)
-            rows = rows.drop(*prefixed(self._slice_key), "_summary")
+        if self.corrections:
+            summaries = F.broadcast(with_key_prefix(self._summaries(), self._slice_key))
+            rows = rows.join(summaries, same_key(self._slice_key), "left")
+        for number, correction in enumerate(self.corrections):
+            rows = rows.withColumn("_summary", F.col(f"_summary{number}")).withColumns(correction.exact)
         return rows.selectExpr(*self.original.columns, *self.time_windows, *self.row_windows)
 
     def storing_hot_rows(self, *columns: str) -> "Ordered":
@@ -165,6 +167,15 @@ class Ordered:
     def _in_order(self) -> WindowSpec:
         return self.slices.window.orderBy(*self.slices.order)
 
+    def _summaries(self) -> DataFrame:
+        """A row per hot slice with the summaries of all corrections, so that the table is joined only once."""
+        names = [f"_summary{number}" for number in range(len(self.corrections))]
+        parts = [each.per_slice.withColumnRenamed("_summary", name) for each, name in zip(self.corrections, names)]
+        if len(parts) == 1:
+            return parts[0]
+        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        return together.groupBy(*self._slice_key).agg(*(F.first(name, ignorenulls=True).alias(name) for name in names))
+
     def _earlier_slices(self, start: int = Window.unboundedPreceding) -> WindowSpec:
         return Window.partitionBy(*self.slices.keys).orderBy(SLICE).rowsBetween(start, -1)
 

@@ -57,7 +57,7 @@ def test_point_in_time_zscore_is_exact_for_large_and_close_amounts(spark):
     assert_same_rows(measured.select("n_prior", "zscore"), [(0, None), (1, None), (2, 3 / 2**0.5), (3, 2.0)])
 
 
-def test_all_features_share_one_shuffle_and_one_sort(spark, small_source, capsys):
+def test_unsliced_features_share_one_shuffle_and_one_sort(spark, small_source, capsys):
     features.feature_table(TRANSACTIONS.read(spark, small_source)).explain()
     operators = re.findall(r"- (\w+)", capsys.readouterr().out)
     assert (operators.count("Exchange"), operators.count("Sort"), operators.count("FileScan")) == (1, 1, 1)
@@ -65,4 +65,6 @@ def test_all_features_share_one_shuffle_and_one_sort(spark, small_source, capsys
 
 def test_sliced_features_stay_parallel_and_in_the_jvm(spark, small_slices, awkward_source, capsys):
     features.feature_table(TRANSACTIONS.read(spark, awkward_source)).explain()
-    assert not re.search("SinglePartition|NestedLoop|Cartesian|Python|SortMergeJoin", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert not re.search("SinglePartition|NestedLoop|Cartesian|Python|SortMergeJoin", plan)
+    assert plan.count("BroadcastHashJoin") == 1
