@@ -23,7 +23,7 @@ from cardsentry.plans.erasures import ERASED_CUSTOMERS
 from cardsentry.plans.layers import compact_tables, mart_model
 from cardsentry.plans.refresh import Refresh, Site
 from cardsentry.plans.seeding import seed_source_folder
-from cardsentry.plans.serving import published_measures
+from cardsentry.plans.serving import MART_REPORTS, published_measures, published_rows
 from cardsentry.queries import features, loading, maintenance, metrics, models, quality, reporting, streams, synthetic
 from cardsentry.session import build_session
 from cardsentry.sources import raw_zone
@@ -115,6 +115,12 @@ def measures(spark: SparkSession, args: argparse.Namespace) -> None:
         print(json.dumps(line.asDict(), default=str))
 
 
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a report on the published mart for a role and filter, and show it or write it as Parquet."""
+    rows = published_rows(spark, Site(spark, args.site).warehouse.root.path, args.role, args.where)
+    _hand_over(MART_REPORTS[args.name](rows), args.output)
+
+
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the mart's CSV export."""
     Site(spark, args.site).export_mart()
@@ -151,11 +157,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query on a source folder, and show its first rows or write them all as Parquet."""
-    result = named_queries()[args.name](spark, args.source)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    _hand_over(named_queries()[args.name](spark, args.source), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -190,18 +192,19 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES)
     streaming.add_argument("--hold-latest", action="store_true", help="decide a delivery only once the next begins")
     command(backfill, "site").add_argument("--month", required=True, help="as yyyy_MM")
-    measuring = command(measures, "site")
-    measuring.add_argument("--role", default=EVERYONE.name, help=f"one of: {', '.join(ROLES)}")
-    measuring.add_argument("--where", help="an SQL condition on the mart's columns")
+    measuring, reporting_on_site = command(measures, "site"), command(report, "site")
+    for reading in (measuring, reporting_on_site):
+        reading.add_argument("--role", default=EVERYONE.name, help=f"one of: {', '.join(ROLES)}")
+        reading.add_argument("--where", help="an SQL condition on the mart's columns")
     measuring.add_argument("--by", nargs="+", default=(), help="columns to group by")
     command(export, "site")
     command(disclose, "site", "requests")
     command(erase, "site", "requests")
     command(purge, "site").add_argument("--today", type=date.fromisoformat, required=True)
     command(compact, "site")
-    querying = command(query, "source")
-    querying.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
-    querying.add_argument("--output", help="a new folder for the result")
+    for naming, choices in ((reporting_on_site, MART_REPORTS), (command(query, "source"), named_queries())):
+        naming.add_argument("name", choices=choices, metavar="name", help="one of: %(choices)s")
+        naming.add_argument("--output", help="a new folder for the result")
     return parser
 
 
@@ -218,6 +221,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _hand_over(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
 def _read_scorecard(path: str) -> Scorecard:
     return Scorecard(**json.loads(Path(path).read_text()))
 

@@ -11,7 +11,10 @@ from cardsentry import schemas, tables
 from cardsentry.cli import main
 from cardsentry.operators.mart import mart_from_clean
 from cardsentry.operators.quality import clean_rows
+from cardsentry.plans.layers import store_mart
 from cardsentry.plans.refresh import Site, count_layers
+from cardsentry.plans.serving import MART_REPORTS
+from cardsentry.queries import upstream
 from cardsentry.sources import raw_zone
 from cardsentry.sources.model_store import load_logistic
 from tests.builders import at, file_states, read_rows, write_rows
@@ -105,6 +108,15 @@ def test_measures_need_a_published_mart_and_a_known_role(tmp_path, caplog, role,
     assert main(["measures", "--site", str(tmp_path), "--role", role]) == 1 and complaint in caplog.text
 
 
+def test_every_report_runs_on_a_published_mart(spark, small_source, tmp_path):
+    mart = store_mart(Site(spark, tmp_path).warehouse, upstream.mart(spark, small_source), upstream.HOUSE_SCORECARD)
+    for name in MART_REPORTS:
+        run("report", name, "--site", tmp_path, "--role", "SouthRegionAnalyst", "--output", tmp_path / name)
+        assert pq.read_table(tmp_path / name).num_rows
+    [summary] = pq.read_table(tmp_path / "mart_summary").to_pylist()
+    assert summary["n"] == mart.where("customer_home_region = 'South'").count()
+
+
 def test_a_query_by_name(small_source, tmp_path):
     run("query", "raw_manifest", "--source", small_source, "--output", tmp_path / "manifest")
     assert set(pq.read_table(tmp_path / "manifest")["dataset"].to_pylist()) == {"transactions", "customers"}
