@@ -11,7 +11,7 @@ from cardsentry.operators.changes import change_log
 from cardsentry.operators.features import ZSCORE, feature_table
 from cardsentry.operators.logistic import Scorecard
 from cardsentry.operators.mart import mart_from_clean, mart_from_features
-from cardsentry.operators.quality import clean_rows, with_reason_text
+from cardsentry.operators.quality import clean_rows, gate, quarantined, with_reason_text
 from cardsentry.plans import governance
 from cardsentry.plans.backfill import backfill_month
 from cardsentry.plans.deliveries import apply_deliveries
@@ -109,6 +109,13 @@ def test_a_purge_and_then_deliveries_equal_a_rebuild_and_then_a_purge(spark, war
     assert_same_rows(warehouse.read(tables.MART), rebuilt.where("transaction_date >= '2026-02-01'"))
 
 
+def test_a_rebuilt_quarantine_forgets_its_purge(spark, warehouse, delivery):
+    governance.purge_expired(warehouse, date(2026, 2, 1), {tables.QUARANTINE: 1})
+    run_gate(warehouse, transactions(spark, HISTORY))
+    apply_deliveries(warehouse, delivery)
+    assert_same_rows(warehouse.read(tables.QUARANTINE), quarantined(gate(transactions(spark, HISTORY + DELIVERED))))
+
+
 def test_erased_customers_stay_out_and_their_ids_pass_to_the_next_copy(spark, tmp_path, caplog):
     caplog.set_level("INFO", "cardsentry")
     warehouse, heir = Warehouse(spark, tmp_path), txn("SHARED", "01-02 10:00")
