@@ -60,6 +60,7 @@ ALL_TABLES = (
     decisions.DECIDED_IDS,
     decisions.DECISIONS,
     velocity.EVENT_VELOCITY,
+    velocity.ACTIVE_DAYS,
     baseline.BASELINE_EVENTS,
     baseline.CUSTOMER_BASELINES,
     bursts.BURST_EVENTS,

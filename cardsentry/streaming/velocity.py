@@ -8,12 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsentry.operators.changes import affected_differences, new_rows, old_rows
 from cardsentry.operators.features import GAP, VELOCITY_SPANS, with_history
-from cardsentry.operators.joins import join_keys
 from cardsentry.operators.quality import defect_count
 from cardsentry.plans.erasures import without_erased
-from cardsentry.schemas import LONG, TRANSACTIONS, record
+from cardsentry.schemas import DATE, LONG, TEXT, TRANSACTIONS, record
 from cardsentry.sources.scratch import materialize
-from cardsentry.sources.warehouse import Change, Table, Warehouse
+from cardsentry.sources.warehouse import Change, Table, Warehouse, periods_of
 from cardsentry.streaming.feed import Feed
 
 EVENT = ("transaction_id", "customer_id", "transaction_dt")
@@ -23,6 +22,8 @@ CUSTOMER_DAY = ["customer_id", "day"]
 EVENT_VELOCITY = Table(
     "event_velocity", record(*(TRANSACTIONS[name] for name in EVENT), **dict.fromkeys(FEATURES, LONG)), key=EVENT
 )
+# The days on which each customer has events. A batch finds its reach here, and then reads only those months.
+ACTIVE_DAYS = Table("active_days", record(customer_id=TEXT, day=DATE), time_column=None)
 
 
 def track_velocity(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
@@ -33,39 +34,41 @@ def track_velocity(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
 
 
 def _revise(warehouse: Warehouse, batch: DataFrame) -> list[Change]:
-    batch = without_erased(warehouse, batch)
+    events = materialize(without_erased(warehouse, batch).distinct())
+    day = {"day": F.to_date("transaction_dt")}
+    new_days = events.withColumns(day).select(CUSTOMER_DAY).distinct()
     if not warehouse.folders(EVENT_VELOCITY):
-        return [Change(EVENT_VELOCITY, with_history(materialize(batch.distinct()), FEATURES))]
+        return [Change(EVENT_VELOCITY, with_history(events, FEATURES)), Change(ACTIVE_DAYS, new_days)]
 
-    new_days = materialize(_with_day(batch).select(CUSTOMER_DAY).distinct())
-    stored = _with_day(warehouse.read(EVENT_VELOCITY, matching=new_days.select("customer_id").distinct()))
-    scope = materialize(_reach(stored, new_days))
-    nearby = materialize(join_keys(stored, scope, CUSTOMER_DAY, "inner").drop("day"))
-    events = materialize(nearby.select(*EVENT).union(batch).distinct())
-    changes = affected_differences(nearby, with_history(events, FEATURES), EVENT)
-    return [Change(EVENT_VELOCITY, new_rows(changes), old_rows(changes))]
+    new_days = materialize(new_days)
+    known_days = warehouse.read(ACTIVE_DAYS, matching=new_days.select("customer_id").distinct())
+    scope = materialize(_reach(known_days, new_days))
+    nearby = materialize(warehouse.read(EVENT_VELOCITY, scope, periods_of(scope, "day"), day).drop("day", "is_known"))
+    recomputed = with_history(materialize(nearby.select(*EVENT).union(events).distinct()), FEATURES)
+    changes = affected_differences(nearby, recomputed, EVENT)
+    return [
+        Change(EVENT_VELOCITY, new_rows(changes), old_rows(changes)),
+        Change(ACTIVE_DAYS, scope.where("NOT is_known")),
+    ]
 
 
-def _reach(stored: DataFrame, new_days: DataFrame) -> DataFrame:
+def _reach(known_days: DataFrame, new_days: DataFrame) -> DataFrame:
     """The customer days to recompute, and those that they look back to.
 
     A new event affects its own day and the customer's next active day, however much later that is; and its
     own day looks back to the previous active one.
     """
     active = (
-        stored.select(*CUSTOMER_DAY, F.lit(False).alias("is_new"))
+        known_days.withColumn("is_new", F.lit(False))
         .union(new_days.select(*CUSTOMER_DAY, F.lit(True)))
         .groupBy(CUSTOMER_DAY)
-        .agg(F.bool_or("is_new").alias("is_new"))
+        .agg(F.bool_or("is_new").alias("is_new"), F.bool_or(~F.col("is_new")).alias("is_known"))
     )
     by_day = Window.partitionBy("customer_id").orderBy("day")
     marked = active.select(
         *CUSTOMER_DAY,
+        "is_known",
         F.bool_or("is_new").over(by_day.rowsBetween(-1, 0)).alias("is_affected"),
         F.bool_or("is_new").over(by_day.rowsBetween(-1, 1)).alias("is_needed"),
     )
     return marked.where("is_needed").drop("is_needed")
-
-
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", F.to_date("transaction_dt"))

@@ -134,6 +134,21 @@ def test_velocity(run_with_stops, warehouse, awkward_source):
     assert_matches_sql(warehouse.read(velocity.EVENT_VELOCITY), streams_sql.STREAM_VELOCITY, awkward_source)
 
 
+def test_a_velocity_batch_passes_over_the_months_out_of_its_reach(spark, warehouse, tmp_path):
+    def catch_up(number: int, rows: list[dict]) -> None:
+        write_rows(tmp_path / f"inbox/{number}.parquet", rows, TRANSACTIONS.schema)
+        feed = Feed.of_files(spark, tmp_path / "inbox", TRANSACTIONS.schema)
+        velocity.track_velocity(feed, warehouse).awaitTermination()
+
+    catch_up(1, [txn("JAN", "01-10 10:00"), txn("FEB", "02-28 23:30")])
+    # January's files are corrupted on purpose, so that opening one would fail.
+    for path in file_states(Path(warehouse.root.path) / velocity.EVENT_VELOCITY.name / "period=2026_01"):
+        path.write_text("corrupted")
+    catch_up(2, [txn("MAR", "03-01 00:10")])
+    march = warehouse.read(velocity.EVENT_VELOCITY, periods=["2026_03"]).first()
+    assert (march.txns_last_1hr, march.minutes_since_last_txn) == (1, 40)
+
+
 def test_baselines(run_with_stops, warehouse, awkward_source):
     run_with_stops(TRANSACTIONS, warehouse, lambda feed: baseline.track_baselines(feed, warehouse))
     assert_matches_sql(baseline.current_baselines(warehouse), streams_sql.STREAM_CUSTOMER_BASELINE, awkward_source)
