@@ -19,7 +19,12 @@ from cardsentry.sources.files import Folder
 log = logging.getLogger(__name__)
 
 # Small row groups let readers share the rows evenly, however unevenly the writers had them.
-_WRITE_OPTIONS = {"parquet.block.size": 16 * 1024 * 1024, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+# Parquet would first look at a page's size after 100 rows, which for wide rows ties up large native buffers.
+_WRITE_OPTIONS = {
+    "parquet.block.size": 16 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 4,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _process_folders: dict[str, str] = {}
