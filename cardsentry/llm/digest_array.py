@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from cardsentry.errors import TooLargeError
 from cardsentry.functions.numbers import sum_or_zero
-from cardsentry.llm.workers import supply_library
+from cardsentry.llm.workers import prepare_workers
 from cardsentry.sources.scratch import lasting_file
 
 MISSING = -1
@@ -49,7 +49,7 @@ class DigestArray:
         [size] = entries.select(sum_or_zero(F.octet_length("key") + _ENTRY_BYTES)).first()
         if size > MAX_TOTAL_BYTES:
             raise TooLargeError(f"an index of {size} bytes is too large to copy to every executor")
-        supply_library(spark)
+        prepare_workers(spark)
         n_shards = size // shard_bytes + 1
         digests = entries.select(F.xxhash64("key").alias("digest"), "key", F.col("value").cast("int"))
         by_shard = digests.withColumn("shard", F.pmod("digest", F.lit(n_shards))).repartition(n_shards, "shard")

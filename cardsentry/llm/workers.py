@@ -18,15 +18,21 @@ from pyspark.sql.types import DataType, StructType
 
 from cardsentry.sources.scratch import lasting_file
 
-# Rows become Python objects a few at a time, so that a batch of texts is never held twice.
-_ROWS_AT_ONCE = 256
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Every task holds its batch several times over outside the heap. At Spark's 64 MB, that outgrows a small executor.
+BATCH_BYTES = "2m"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send the library's code to the executors, once per application, so that they need not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library's code to the executors, once per application, so that they need not have it installed.
+
+    Unless the session has chosen a size for Arrow batches, it gets one that suits texts.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     with _supplying:
         if spark.sparkContext in _supplied:
             return
@@ -45,7 +51,7 @@ def utf8_text() -> Column:
 
 def per_batch(function: Callable[[pa.Array], Iterable], result: DataType, argument: Column) -> Column:
     """Apply ``function`` to each batch of a column. It yields a value per row; a tuple makes a struct."""
-    supply_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     arrow_type = to_arrow_type(result)
 
     def apply(batch: pa.Array) -> pa.Array:
@@ -66,12 +72,11 @@ def per_partition(
     batch_rows: int = 4096,
 ) -> DataFrame:
     """Stream each partition's rows through ``function``, which may yield any number of its own."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_type = to_arrow_type(result)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
-        arriving = (row for part in parts for row in zip(*(column.to_pylist() for column in part.columns)))
+        arriving = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for leaving in batched(function(arriving), batch_rows):
             yield pa.RecordBatch.from_struct_array(pa.array(leaving, arrow_type))
 
