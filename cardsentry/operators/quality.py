@@ -50,7 +50,7 @@ class Repeats(NamedTuple):
 def gate(staged: DataFrame, rules: Rules = VALUE_RULES, *, read_once: bool = False) -> DataFrame:
     """Every row with its list of ``failure_reasons``, and whether it ``is_clean`` for want of any.
 
-    Saying that the result is ``read_once`` spares a large table from being stored for further readers.
+    A result that is ``read_once`` comes straight from one shuffle, and is not stored for further readers.
     """
     failed = {DUPLICATE_ID: F.col("dup_rank") > 1} | {reason: fails() for reason, fails in rules.items()}
     reasons = F.array(*(F.when(condition, reason).otherwise("") for reason, condition in failed.items()))
@@ -91,15 +91,15 @@ def first_copies(staged: DataFrame, rules: Rules = VALUE_RULES, precedence: Sequ
 def rank_copies(staged: DataFrame, rules: Rules = VALUE_RULES, read_once: bool = False) -> DataFrame:
     """Add ``dup_rank``: a row's position from 1 among the copies of its id; identical ones follow on.
 
-    With few repeated ids, only their rows are shuffled. Otherwise all rows are, once, except that the rows of hot
-    ids are ranked apart from the rest, in slices.
+    All rows are shuffled once, those of hot ids apart from the rest and in slices. For several readers the
+    ranked rows are stored, and if few ids repeat, only their rows are shuffled and stored.
     """
 
     def ranked(rows: DataFrame, may_be_hot: bool) -> DataFrame:
         return number_copies(rows, rules, may_be_hot).rows.selectExpr(*staged.columns, "dup_rank")
 
-    singles, copies, counts = split_off_repeats(staged)
-    if counts is not None:
+    if not read_once and (repeats := split_off_repeats(staged)).counts is not None:
+        singles, copies, counts = repeats
         may_be_hot = not counts.where(F.col("count") > min_slice_rows(staged.sparkSession)).isEmpty()
         return singles.withColumn("dup_rank", F.lit(1).cast("long")).union(materialize(ranked(copies, may_be_hot)))
     hot = Slices.plan(staged, ["transaction_id"], [F.monotonically_increasing_id()])

@@ -54,11 +54,13 @@ def test_more_repeated_ids_than_can_be_broadcast(spark, nothing_fits_a_broadcast
     assert_matches_sql(both, QUALITY_GATE, awkward_source)
 
 
-def test_a_large_table_is_shuffled_once_and_written_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(quality, "TRIAL_FROM_BYTES", 0)
-    monkeypatch.setattr(quality, "MAX_BROADCAST_ROWS", 1_000)
+@pytest.fixture
+def pairs(spark):
     numbered = transactions(spark, [txn("T")]).withColumn("n", F.expr("explode(sequence(0, 39999))"))
-    pairs = materialize(numbered.withColumn("transaction_id", F.expr("string(n DIV 2)")).drop("n"))
+    return materialize(numbered.withColumn("transaction_id", F.expr("string(n DIV 2)")).drop("n"))
+
+
+def test_the_gate_shuffles_each_row_once_and_writes_it_once(spark, pairs, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     with measured(spark) as work:
         store_gated(warehouse, pairs)
@@ -66,6 +68,14 @@ def test_a_large_table_is_shuffled_once_and_written_once(spark, tmp_path, monkey
     assert warehouse.read(tables.CLEAN).count() == warehouse.read(tables.QUARANTINE).count() == 20_000
 
 
+def test_too_many_repeats_show_in_a_few_of_the_ids(spark, pairs, monkeypatch):
+    monkeypatch.setattr(quality, "TRIAL_FROM_BYTES", 0)
+    monkeypatch.setattr(quality, "MAX_BROADCAST_ROWS", 1_000)
+    with measured(spark) as work:
+        assert quality.split_off_repeats(pairs).counts is None
+    assert 0 < work["shuffled"] < 100
+
+
 def test_own_rules_are_reported_and_decide_ties(spark):
     rules = quality.VALUE_RULES | {"too_far": lambda: F.col("merchant_distance_miles") > 5000}
     rows = [txn("T1", card_type="A", merchant_distance_miles=9000.0), txn("T1", merchant_distance_miles=None)]
