@@ -81,8 +81,8 @@ def _stars(originals: DataFrame) -> DataFrame:
     )
     pivot = F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("pivot")
     pivots = keyed.groupBy("bucket").agg(pivot, F.count("*").alias("size")).where("size > 1").drop("size")
-    # Both sides are shuffled afresh, so adaptive execution splits the hot buckets.
-    return materialize(keyed.join(materialize(pivots), "bucket").select("pivot", "doc_id").distinct())
+    # Catalyst does not see the keys multiply, and would broadcast them. Adaptive execution splits the hot buckets.
+    return materialize(keyed.join(materialize(pivots).hint("merge"), "bucket").select("pivot", "doc_id").distinct())
 
 
 def _verified_components(docs: DataFrame, stars: DataFrame, minhash: MinHash, block_slots: int) -> DataFrame:
