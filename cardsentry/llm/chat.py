@@ -6,10 +6,11 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cardsentry.errors import ReconciliationError
 from cardsentry.llm import chatml
 from cardsentry.llm.rows import text_or_empty
 from cardsentry.llm.template_compiler import Template
@@ -26,9 +27,9 @@ _AUDIT = record(conv_id=LONG, n_turns=LONG, turns_sha256=TEXT, loss_chars=LONG,
 def format_conversations(turns: DataFrame, template: Template, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, which a template sees as ``role`` and ``content``.
 
-    Returns ``conv_id``, ``part``, ``text`` and ``loss_spans``: the code points of that text that the template
-    marks as generated. A conversation is one row up to ``turns_per_part`` turns. A longer one is numbered and
-    rendered by many tasks, and is the concatenation of its parts, counted from 0.
+    Returns ``conv_id``, ``part``, ``n_parts``, ``text`` and ``loss_spans``: the code points of that text that the
+    template marks as generated. A conversation is one row up to ``turns_per_part`` turns. A longer one is numbered
+    and rendered by many tasks, and is the concatenation of its parts, counted from 0.
 
     Null roles and texts are empty, null turns come last, and null ids form one conversation. Rows with equal turns
     are all kept, in the order of their role and then their text's MD5. Other columns are ignored.
@@ -49,7 +50,8 @@ def format_conversations(turns: DataFrame, template: Template, turns_per_part: i
             yield rendering.text, rendering.generated
 
     rendered = per_batch(render, _RENDERED, F.struct("messages", "part", "n_turns"))
-    return parts.select("conv_id", "part", rendered.alias("rendered")).select("conv_id", "part", "rendered.*")
+    n_parts = F.expr(f"(n_turns - 1) DIV {turns_per_part} + 1 AS n_parts")
+    return parts.withColumn("rendered", rendered).select("conv_id", "part", n_parts, "rendered.*")
 
 
 def audit_chatml(formatted: DataFrame) -> DataFrame:
@@ -63,7 +65,9 @@ def audit_chatml(formatted: DataFrame) -> DataFrame:
     def digest(parts: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, own_parts in groupby(parts, itemgetter(0)):
             turns, loss, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
-            for _, text, spans in own_parts:
+            for _, is_next, text, spans in own_parts:
+                if not is_next:
+                    raise ReconciliationError(f"a part of conversation {conv_id} is missing or repeated")
                 for role, content in chatml.read_turns(text):
                     turns.update(f"{role}\n{content}\n".encode())
                     n_turns += 1
@@ -73,5 +77,10 @@ def audit_chatml(formatted: DataFrame) -> DataFrame:
                 formatted_chars += len(text)
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return per_partition(in_order.select("conv_id", "text", "loss_spans"), digest, _AUDIT)
+    def digests(parts: DataFrame, expected_part: Column) -> DataFrame:
+        is_next = (F.col("part") == expected_part).alias("is_next")
+        return per_partition(parts.select("conv_id", is_next, "text", "loss_spans"), digest, _AUDIT)
+
+    # The window also brings a conversation's parts together and in order. Whole conversations need no shuffle.
+    position = F.row_number().over(Window.partitionBy("conv_id").orderBy("part")) - 1
+    return digests(formatted.where("n_parts = 1"), F.lit(0)).union(digests(formatted.where("n_parts > 1"), position))

@@ -95,7 +95,7 @@ def test_a_formatted_conversation(spark):
     rows = [(1, 5, "assistant", "<|b"), (1, 2, "user", "🛒")]
     text = "<|im_start|>user\n🛒<|im_end|>\n<|im_start|>assistant\n<\\|b<|im_end|>\n<|im_start|>assistant\n"
     formatted = format_conversations(turns(spark, rows), chatml.template(add_generation_prompt=True))
-    assert_same_rows(formatted, [(1, 0, text, [(51, 55)])])
+    assert_same_rows(formatted, [(1, 0, 1, text, [(51, 55)])])
     assert audit_chatml(format_conversations(turns(spark, []), chatml.template())).isEmpty()
 
 
