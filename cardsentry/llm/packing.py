@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from itertools import accumulate
 from sys import getsizeof
 
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,6 +86,8 @@ def _tokenise(docs: DataFrame, encoder: Encoder, end_id: int, strip_tokens: int)
                 documents = documents[-1:] if waiting else []
         if waiting:
             yield partition, start, end, bytes(waiting), documents
+        # The worker lives on, and Arrow would keep all the working memory that encoding has freed.
+        pa.default_memory_pool().release_unused()
 
     return per_partition(docs.select(F.col("doc_id").cast("long"), utf8_text()), strips, _STRIPS, batch_rows=8)
 
