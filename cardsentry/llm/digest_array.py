@@ -15,15 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cardsentry.errors import TooLargeError
 from cardsentry.functions.numbers import sum_or_zero
 from cardsentry.llm.workers import prepare_workers
 from cardsentry.sources.scratch import lasting_file
 
 MISSING = -1
-SHARD_BYTES = 32 << 20
-# Every executor keeps all shards on its disk. This is room for some 300 million entries.
-MAX_TOTAL_BYTES = 16 << 30
 
 # The seed of Spark's ``xxhash64``.
 _SEED = 42
@@ -40,17 +36,14 @@ class DigestArray:
     files: dict[int, str]
 
     @classmethod
-    def build(cls, entries: DataFrame, shard_bytes: int = SHARD_BYTES) -> "DigestArray":
+    def build(cls, entries: DataFrame, n_shards: int) -> "DigestArray":
         """Index stored rows of a distinct ``key`` and a ``value`` from 0, and hand the files to the executors.
 
         Tasks sort the shards, which pass one by one into the shared folder, where later executors find them too.
+        Every executor keeps all of them on its disk, so check ``array_bytes`` first.
         """
         spark = entries.sparkSession
-        [size] = entries.select(sum_or_zero(F.octet_length("key") + _ENTRY_BYTES)).first()
-        if size > MAX_TOTAL_BYTES:
-            raise TooLargeError(f"an index of {size} bytes is too large to copy to every executor")
         prepare_workers(spark)
-        n_shards = size // shard_bytes + 1
         digests = entries.select(F.xxhash64("key").alias("digest"), "key", F.col("value").cast("int"))
         by_shard = digests.withColumn("shard", F.pmod("digest", F.lit(n_shards))).repartition(n_shards, "shard")
         files = {}
@@ -64,13 +57,19 @@ class DigestArray:
         """Each key's value, or ``MISSING``."""
         digests = np.fromiter((xxh64_intdigest(key.encode(), _SEED) for key in keys), np.uint64, len(keys))
         digests, texts, values = digests.view(np.int64), pa.array(keys, pa.string()), np.full(len(keys), MISSING)
+        shards = digests % self.n_shards
         for shard, name in self.files.items():
-            own = np.flatnonzero(digests % self.n_shards == shard)
+            own = np.flatnonzero(shards == shard)
             with pa.memory_map(SparkFiles.get(name)) as mapped:
                 values[own] = probe(pa.ipc.open_file(mapped).get_batch(0), digests[own], texts.take(own))
         return values
 
 
+def array_bytes(entries: DataFrame) -> int:
+    """The size of a ``DigestArray`` of these entries."""
+    return entries.select(sum_or_zero(F.octet_length("key") + _ENTRY_BYTES)).first()[0]
+
+
 def probe(shard: pa.RecordBatch, digests: np.ndarray, keys: pa.Array) -> np.ndarray:
     """Search a shard for all ``digests`` at once, and step through equal ones until the full key agrees."""
     stored, values = shard["digest"].to_numpy(), np.full(len(keys), MISSING)

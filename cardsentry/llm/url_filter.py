@@ -9,13 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.errors import SchemaError
-from cardsentry.llm.digest_array import MISSING, SHARD_BYTES, DigestArray
-from cardsentry.llm.rows import struct_of, with_fields
+from cardsentry.functions.literals import array_literal
+from cardsentry.llm.digest_array import MISSING, DigestArray, array_bytes
+from cardsentry.llm.rows import join_packed, struct_of, unpack_with_fields, with_fields
 from cardsentry.llm.workers import per_batch
-from cardsentry.schemas import TEXT, record
-from cardsentry.sources.scratch import materialize, scratch_scope
+from cardsentry.operators.joins import join_keys
+from cardsentry.schemas import INT, TEXT, record
+from cardsentry.sources.scratch import materialize
 
 RULES = record(host=TEXT, path=TEXT, verdict=TEXT)
+SHARD_BYTES = 32 << 20
+# The largest digest array that is copied to every executor: room for the rules of some 15 million hosts.
+MAX_ARRAY_BYTES = 1 << 30
 
 # What the index's values mean. The first marks a host that has rules, so that other hosts' paths need no probe.
 _MEANINGS = (None, "allow", "block")
@@ -24,14 +29,17 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 @dataclass(frozen=True)
 class UrlFilter:
-    """Rules under the key ``host + path``. Only the lengths that some rule has are worth probing."""
+    """Rules under the key ``host + path``. Only the lengths that some rule has are worth probing.
 
-    index: DigestArray
+    The ``index`` is a digest array or, for a list too large to copy to the executors, the table of its entries.
+    """
+
+    index: DigestArray | DataFrame
     longest_host: int
     path_lengths: Sequence[int]
 
     @classmethod
-    def build(cls, rules: DataFrame, shard_bytes: int = SHARD_BYTES) -> "UrlFilter":
+    def build(cls, rules: DataFrame, shard_bytes: int = SHARD_BYTES, max_bytes: int = MAX_ARRAY_BYTES) -> "UrlFilter":
         """Index ``RULES``. A path is null, empty or starts with a slash; a verdict is ``allow`` or ``block``.
 
         Rules without a host or verdict are ignored. Where one is listed with both verdicts, it blocks.
@@ -46,19 +54,28 @@ class UrlFilter:
             raise SchemaError(f"{n_invalid} URL rules are malformed, such as {usable.where(~is_valid).first()}")
         as_host = struct_of(key=F.col("host"), value=F.lit(0))
         as_rule = struct_of(key=F.concat("host", "path"), value=F.expr("IF(verdict = 'allow', 1, 2)"))
-        entries = usable.select(F.inline(F.array(as_host, as_rule))).groupBy("key").agg(F.max("value").alias("value"))
-        with scratch_scope(rules.sparkSession):
-            return cls(DigestArray.build(materialize(entries), shard_bytes), longest_host or 0, sorted(path_lengths))
+        keyed = usable.select(F.inline(F.array(as_host, as_rule)))
+        entries = materialize(keyed.groupBy("key").agg(F.max("value").alias("value")))
+        size = array_bytes(entries)
+        index = DigestArray.build(entries, size // shard_bytes + 1) if size <= max_bytes else entries
+        return cls(index, longest_host or 0, sorted(path_lengths))
 
     def judge(self, pages: DataFrame, default: str = "allow") -> DataFrame:
         """Add each ``url``'s ``host`` and ``path``, the ``rule`` that decides it or null, and the ``verdict``.
 
         A rule fits its host and all subdomains, if the URL's path starts with its own. The longest rule wins, and
         of two as long, the one with the longer host. A URL that is null or lacks ``://`` has an empty host and
-        path, and like any that no rule fits, gets the ``default``. Needs no shuffle.
+        path, and like any that no rule fits, gets the ``default``.
+
+        A digest array needs no shuffle. A table of entries is joined, with the same verdicts.
         """
         host, path = (F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, part), F.lit("")) for part in (1, 2))
         parsed = pages.withColumns({"host": _ascii_lower(host), "path": path})
+        if isinstance(self.index, DataFrame):
+            place = {"host": F.col("host"), "path": F.col("path")}
+            ruled = join_packed(parsed, place, self._best_rules_by_join(parsed), "left")
+            outcome = struct_of(rule=F.col("rule"), verdict=F.coalesce("verdict", F.lit(default)))
+            return unpack_with_fields(ruled, outcome)
 
         def decide(batch: pa.Array) -> list[tuple[str | None, str]]:
             found = self._best_rules(batch.field("host").to_pylist(), batch.field("path").to_pylist())
@@ -91,6 +108,22 @@ class UrlFilter:
                 return
             yield host[dot + 1 :]
 
+    def _best_rules_by_join(self, parsed: DataFrame) -> DataFrame:
+        """The stored ``rule`` and ``verdict`` of each distinct ``host`` and ``path`` that has one."""
+        tail = F.right(F.concat(F.lit("."), "host"), F.lit(self.longest_host + 1))
+        dots = F.regexp_extract_all(tail, F.lit(r"\."), 0)
+        domains = F.transform(dots, lambda dot, at: F.call_function("substring_index", tail, dot, -at - 1))
+        in_domains = materialize(parsed.select("host", "path").distinct()).withColumn("key", F.explode(domains))
+        listed = materialize(join_keys(in_domains, self.index, ["key"], "left_semi"))
+
+        lengths = F.filter(array_literal(self.path_lengths, INT), lambda length: length <= F.length("path"))
+        prefixed = listed.select("host", "path", F.col("key").alias("domain"), F.explode(lengths).alias("length"))
+        candidates = prefixed.withColumn("key", F.concat("domain", F.left("path", "length")))
+        fitting = join_keys(candidates, self.index, ["key"], "inner").where("value > 0")
+        outcome = struct_of(rule=F.col("key"), verdict=F.get(array_literal(_MEANINGS, TEXT), "value"))
+        best = F.max_by(outcome, F.struct(F.length("key"), F.length("domain"))).alias("best")
+        return materialize(fitting.groupBy("host", "path").agg(best).select("host", "path", "best.*"))
+
 
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

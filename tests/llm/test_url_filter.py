@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 
 from cardsentry.errors import SchemaError
-from cardsentry.llm.digest_array import MISSING, probe
+from cardsentry.llm.digest_array import MISSING, DigestArray, probe
 from cardsentry.llm.queries import URL_RULES
-from cardsentry.llm.url_filter import RULES, UrlFilter
+from cardsentry.llm.url_filter import MAX_ARRAY_BYTES, RULES, UrlFilter
 from cardsentry.sources.small import small_frame
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -20,7 +20,8 @@ def pages(spark, urls):
     return with_clashing_columns(frame(spark, "url string", zip(urls)).coalesce(2))
 
 
-def test_worked_cases(spark):
+@pytest.mark.parametrize("max_bytes", [MAX_ARRAY_BYTES, 0], ids=["array", "join"])
+def test_worked_cases(spark, max_bytes):
     long_host = "a." * 100_000 + "net"
     cases = [
         ("HTTP://WWW.Example.NET/en/a?b#c", "www.example.net", "/en/a", "example.net/en/", "allow"),
@@ -32,13 +33,14 @@ def test_worked_cases(spark):
         (f"ftp://{long_host}/", long_host, "/", "net/", "block"),
         *((url, "", "", None, "allow") for url in (None, "", "example.net/")),
     ]
-    rules = UrlFilter.build(small_frame(spark, URL_RULES, RULES))
+    rules = UrlFilter.build(small_frame(spark, URL_RULES, RULES), max_bytes=max_bytes)
     judged = rules.judge(pages(spark, [url for url, *_ in cases]))
     assert_same_rows(judged.select("url", "host", "path", "rule", "verdict"), cases)
     assert rules.judge(pages(spark, [])).isEmpty()
 
 
-def test_many_rules_in_many_shards(spark):
+def checked_random_filter(spark, **limits) -> UrlFilter:
+    """A filter of overlapping random rules, whose verdicts were compared with those from trying every rule."""
     draw = random.Random(0)
 
     def place(depth: int) -> tuple[str, str]:
@@ -55,10 +57,18 @@ def test_many_rules_in_many_shards(spark):
 
     rules, places = [(*place(3), draw.choice(["allow", "block"])) for _ in range(200)], [place(5) for _ in range(1_000)]
     ignored = [(None, "/", "block"), ("a", None, None), ("", "", "block")]
-    built = UrlFilter.build(small_frame(spark, rules + ignored, RULES), shard_bytes=2_000)
+    built = UrlFilter.build(small_frame(spark, rules + ignored, RULES), **limits)
     judged = built.judge(pages(spark, [f"https://{host}{path}" for host, path in places]), default="review")
-    assert len(built.index.files) > 2
     assert_same_rows(judged.select("host", "path", "verdict", "rule"), [decide(*each) for each in places])
+    return built
+
+
+def test_many_rules_in_many_shards(spark):
+    assert len(checked_random_filter(spark, shard_bytes=2_000).index.files) > 2
+
+
+def test_a_list_too_large_to_copy_is_joined(spark, nothing_fits_a_broadcast):
+    assert not isinstance(checked_random_filter(spark, max_bytes=2_000).index, DigestArray)
 
 
 def test_no_rules_allow_all_and_malformed_ones_fail(spark):
