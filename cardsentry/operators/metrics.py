@@ -86,18 +86,19 @@ def classification_report(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFr
     return outcomes.select(*by, table).select(*by, "label", *rounded("precision", "recall", "f1"), "support")
 
 
-def score_steps(rows: DataFrame, score: str, by: Sequence[str] = ()) -> Ordered:
+def score_steps(rows: DataFrame, score: str, by: Sequence[str] = (), n_rows: int | None = None) -> Ordered:
     """A row per distinct score, highest first: what it adds, and what is flagged down to it.
 
     ``new_rows`` and ``new_fraud`` count the rows with exactly that ``threshold``; ``n_flagged`` and ``tp``
     are their running totals. Tied rows collapse before the shuffle, and the totals run in slices.
+    Passing ``n_rows``, which the steps cannot outnumber, saves counting them.
     """
     steps = materialize(
         rows.groupBy(*by, F.col(score).alias("threshold")).agg(
             F.count("*").alias("new_rows"), F.sum("is_fraud").alias("new_fraud")
         )
     )
-    descending = Ordered.by(steps, by, [-F.col("threshold")], few_groups=True)
+    descending = Ordered.by(steps, by, [-F.col("threshold")], few_groups=True, n_rows=n_rows)
     return descending.running_sums(n_flagged=F.col("new_rows"), tp=F.col("new_fraud"))
 
 
@@ -114,10 +115,10 @@ def precision_recall_curve(rows: DataFrame, score: str) -> DataFrame:
     )
 
 
-def average_precision(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+def average_precision(rows: DataFrame, score: str, by: Sequence[str] = (), n_rows: int | None = None) -> DataFrame:
     """``n``, ``n_fraud`` and ``pr_auc``: the step sum under the precision-recall curve, 0 without fraud."""
     return (
-        score_steps(rows, score, by)
+        score_steps(rows, score, by, n_rows)
         .rows.groupBy(*by)
         .agg(sum_or_zero("new_rows").alias("n"), sum_or_zero("new_fraud").alias("n_fraud"), _step_sum())
     )

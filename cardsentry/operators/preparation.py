@@ -8,7 +8,7 @@ import logging
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import islice
 from operator import and_
 
@@ -20,7 +20,6 @@ from cardsentry.functions.literals import array_literal
 from cardsentry.functions.numbers import flag
 from cardsentry.operators.features import GAP, ROLLING_AVERAGE, ZSCORE
 from cardsentry.schemas import DOUBLE, INT, TEXT
-from cardsentry.session import side_by_side
 from cardsentry.sources.small import collect_small
 
 log = logging.getLogger(__name__)
@@ -63,20 +62,14 @@ def impute(features: DataFrame) -> DataFrame:
     return features.withColumns(filled_features(longest_gap(features)))
 
 
-def level_counts(rows: DataFrame, columns: Collection[str]) -> dict[str, dict[str, int]]:
-    """Per column, how often each non-null value occurs, in code point order."""
-    counts = {column: {} for column in columns}
-    if columns:
-        values = rows.unpivot([], list(columns), "column", "level").where("level IS NOT NULL")
-        found = collect_small(values.groupBy("column", "level").count(), MAX_LEVELS, "category levels")
-        for column, level, count in sorted(found):
-            counts[column][level] = count
-    return counts
-
-
 def category_levels(rows: DataFrame, columns: Collection[str] = CATEGORICAL_INPUTS) -> dict[str, list[str]]:
     """Per column, its distinct non-null values in code point order, none dropped."""
-    return {column: list(counts) for column, counts in level_counts(rows, columns).items()}
+    levels = {column: [] for column in columns}
+    if columns:
+        values = rows.unpivot([], list(columns), "column", "level").where("level IS NOT NULL")
+        for column, level in sorted(collect_small(values.distinct(), MAX_LEVELS, "category levels")):
+            levels[column].append(level)
+    return levels
 
 
 def level_number(column: str, levels: Sequence[str]) -> Column:
@@ -164,17 +157,20 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, encoding: Encoding) -> "Scaling":
-        """Measure usable rows. A one-hot entry's figures follow from its level's count."""
-        numbers = rows.select(*encoding.numbers()).toDF(*encoding.numeric)
+        """Measure usable rows in one scan. A one-hot entry's figures follow from its level's count."""
+        inputs = rows.select(*encoding.numbers(), *encoding.levels).toDF(*encoding.numeric, *encoding.levels)
+        # A row counts once under each of its levels, and once more, with its numbers, in the total.
+        values = inputs.withColumn("total", F.lit("")).unpivot(encoding.numeric, None, "column", "level")
+        values = values.withColumns({name: F.expr(f"IF(column = 'total', {name}, NULL)") for name in encoding.numeric})
         center_and_scale = "IF(min({0}) < max({0}), array(avg({0}), stddev_pop({0})), array(min({0}), 1D))"
-        measured = numbers.selectExpr("count(*)", *map(center_and_scale.format, encoding.numeric))
-        (n_rows, *figures), counts = side_by_side(
-            rows.sparkSession, [measured.first, partial(level_counts, rows, encoding.levels)]
-        )
-        if n_rows == 0:
+        measures = (F.expr(center_and_scale.format(name)) for name in encoding.numeric)
+        tallies = values.groupBy("column", "level").agg(F.count("*"), *measures)
+        found = {row[:2]: row[2:] for row in collect_small(tallies, MAX_LEVELS, "category levels")}
+        if not found:
             return cls(encoding, [0.0] * len(encoding.terms), [1.0] * len(encoding.terms))
+        n_rows, *figures = found["total", ""]
         for column, levels in encoding.levels.items():
-            for count in (counts[column].get(level, 0) for level in levels):
+            for count, *_ in (found.get((column, level), [0]) for level in levels):
                 figures.append((count / n_rows, math.sqrt(count * (n_rows - count)) / n_rows or 1.0))
         return cls(encoding, [center for center, _ in figures], [scale for _, scale in figures])
 

@@ -50,11 +50,17 @@ class Evaluation:
         }
 
     @cached_property
-    def outcomes(self) -> DataFrame:
-        """Each contender's outcome counts and rates on the held-out rows, counted once for all reports."""
-        counted = metrics.detector_metrics(self.held_out, self.detectors())
+    def _tallies(self) -> DataFrame:
+        """The held-out outcomes of the contenders and of the sweep's thresholds, counted once for all reports."""
+        swept = {str(threshold): F.col(SCORE) >= threshold for threshold in metrics.SWEEP_THRESHOLDS}
+        counted = metrics.detector_metrics(self.held_out, self.detectors() | swept)
         return small_frame(self.scores.sparkSession, counted.collect(), counted.schema)
 
+    @property
+    def outcomes(self) -> DataFrame:
+        """Each contender's outcome counts and rates on the held-out rows."""
+        return self._tallies.where(F.col("model").isin(*self.detectors()))
+
     def comparison(self) -> DataFrame:
         """A row per contender: its threshold, outcome counts, rates and average precision."""
         thresholds = {
@@ -80,7 +86,8 @@ class Evaluation:
 
     def threshold_sweep(self) -> DataFrame:
         """The logistic model's trade-off between alert volume, precision and recall."""
-        return metrics.threshold_sweep(self.held_out, SCORE)
+        swept = self._tallies.where(~F.col("model").isin(*self.detectors()))
+        return swept.select(F.col("model").cast("double").alias("threshold"), *metrics.rounded(*metrics.RATES))
 
     def split_summary(self) -> DataFrame:
         """Size and fraud rate of each split."""
@@ -116,20 +123,21 @@ def evaluate_models(examples: Examples) -> Evaluation:
     logistic, forest = training.fit_both()
     scored = rows.select("is_fraud", logistic.score().alias(SCORE), forest.score().alias("anomaly_score"), "split")
     scores = materialize(scored, partition_by=["split"])
-    held_out = scores.where(IS_TEST)
+    held_out, n_held_out = scores.where(IS_TEST), examples.n_rows - training.n_rows
 
     def find_thresholds() -> tuple[float, float]:
         cutoff = anomaly_cutoff(scores.where(IS_TRAIN), training.sizes)
         return cutoff, threshold_matching(held_out, SCORE, F.col("anomaly_score") > cutoff)
 
-    thresholds, areas = side_by_side(scores.sparkSession, [find_thresholds, partial(ranking_quality, held_out)])
+    steps = [find_thresholds, partial(ranking_quality, held_out, n_held_out)]
+    thresholds, areas = side_by_side(scores.sparkSession, steps)
     return Evaluation(scores, training.sizes, *thresholds, areas)
 
 
-def ranking_quality(scores: DataFrame) -> dict[str, float]:
-    """The average precision of the 'logistic' and of the 'forest' scores."""
+def ranking_quality(scores: DataFrame, n_rows: int | None = None) -> dict[str, float]:
+    """The average precision of the 'logistic' and of the 'forest' scores. Passing ``n_rows`` saves a count."""
     by_model = scores.selectExpr("is_fraud", f"{SCORE} AS logistic", "anomaly_score AS forest").unpivot(
         "is_fraud", ["logistic", "forest"], "model", "score"
     )
-    areas = metrics.average_precision(by_model, "score", ["model"]).select("model", "pr_auc")
+    areas = metrics.average_precision(by_model, "score", ["model"], n_rows and 2 * n_rows).select("model", "pr_auc")
     return {"logistic": 0.0, "forest": 0.0} | dict(areas.collect())

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cardsentry.operators.mart import SCORE
+from cardsentry.operators.metrics import threshold_sweep
 from cardsentry.operators.splits import split_summary
 from cardsentry.plans import evaluation, training, validation
 from cardsentry.queries import maintenance, models, reporting
@@ -46,6 +47,7 @@ def test_evaluation_matches_its_own_scores(result, tmp_path):
     sizes = {name: report.count() for name, report in reports.items()}
     assert sizes == {"model_comparison": 3, "classification_reports": 15, "threshold_sweep": 8, "split_summary": 2}
     assert_same_rows(reports["split_summary"], split_summary(result.scores))
+    assert_same_rows(reports["threshold_sweep"], threshold_sweep(result.held_out, SCORE))
 
 
 def test_the_class_reports_match_the_held_out_flags(spark, medium_source, result):

@@ -15,6 +15,7 @@ from cardsentry.plans.training import Examples
 from cardsentry.sources.model_store import load_scaling, save_scaling
 from tests.builders import frame
 from tests.compare import assert_same_rows
+from tests.work import measured
 
 
 def labelled(spark, n_legitimate: int, n_fraud: int, partitions: int = 3):
@@ -59,6 +60,13 @@ def test_scaling_uses_the_population_deviation_and_survives_saving(spark, tmp_pa
     assert load_scaling(spark, tmp_path) == scaling
 
 
+def test_scaling_takes_one_scan(spark):
+    rows = spark.range(1_000).selectExpr("id AS x", "string(id % 4) AS kind")
+    with measured(spark) as work:
+        scaling = Scaling.fit(rows, Encoding(None, ["x"], {"kind": ["0"]}))
+    assert scaling.centers == [499.5, 0.25] and work["read"] == 1_000
+
+
 @settings(database=None)
 @given(st.integers(1, 10**12), st.integers(1, 10**12))
 def test_quotas_add_up_and_keep_the_class_shares(n_legitimate, n_fraud):
