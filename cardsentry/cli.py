@@ -141,6 +141,7 @@ def erase(spark: SparkSession, args: argparse.Namespace) -> None:
     governance.erase_customers(site.warehouse, requests, personal).show(truncate=False)
     governance.erase_from_subject_exports(site.warehouse, site.export_dir)
     site.export_mart()
+    _warn_of_obsolete_folders(site)
 
 
 def purge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,12 +149,21 @@ def purge(spark: SparkSession, args: argparse.Namespace) -> None:
     site = Site(spark, args.site)
     governance.purge_expired(site.warehouse, args.today).show(truncate=False)
     site.export_mart()
+    _warn_of_obsolete_folders(site)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the warehouse's versions, and drop the retired and replaced rows from its files."""
     site = Site(spark, args.site)
     compact_tables(site.warehouse, _stored_tables(site)).show(len(ALL_TABLES), truncate=False)
+    _warn_of_obsolete_folders(site)
+
+
+def obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders that earlier runs wrote and nothing reads any more. No job may be writing to the site."""
+    site = Site(spark, args.site)
+    for path in site.obsolete(_stored_tables(site)):
+        print(path)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -203,6 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(erase, "site", "requests")
     command(purge, "site").add_argument("--today", type=date.fromisoformat, required=True)
     command(compact, "site")
+    command(obsolete, "site")
     for naming, choices in ((reporting_on_site, MART_REPORTS), (command(query, "source"), named_queries())):
         naming.add_argument("name", choices=choices, metavar="name", help="one of: %(choices)s")
         naming.add_argument("--output", help="a new folder for the result")
@@ -229,6 +240,11 @@ def _hand_over(result: DataFrame, output: str | None) -> None:
         result.show(truncate=40)
 
 
+def _warn_of_obsolete_folders(site: Site) -> None:
+    if folders := site.obsolete(_stored_tables(site)):
+        log.warning("deleted rows stay on disk until you remove the %d folders that 'obsolete' lists", len(folders))
+
+
 def _read_scorecard(path: str) -> Scorecard:
     return Scorecard(**json.loads(Path(path).read_text()))
 

@@ -20,6 +20,7 @@ from cardsentry.operators.thresholds import threshold_matching
 from cardsentry.plans.training import Examples
 from cardsentry.schemas import LONG, TEXT, record
 from cardsentry.session import side_by_side
+from cardsentry.sources.outputs import Output
 from cardsentry.sources.scratch import materialize
 from cardsentry.sources.small import log_report, small_frame
 
@@ -108,8 +109,8 @@ class Evaluation:
         }
 
         def keep(name: str) -> DataFrame:
-            report, path = reports[name], f"{report_dir}/{name}"
-            report.write.mode("overwrite").parquet(path)
+            report = reports[name]
+            path = Output(spark, report_dir, name).replace(report.write.parquet)
             kept = spark.read.schema(report.schema).parquet(path)
             log_report(log, name, kept)
             return kept

@@ -1,6 +1,7 @@
 """Duties towards customers' data: handing it out, erasing it, and not keeping it too long.
 
-These jobs work on the warehouse. The write-once raw zone and the source files are never touched.
+These jobs work on the warehouse. The write-once raw zone and the source files are never touched. Folders that
+earlier runs wrote are replaced but not removed: a deletion is complete once their owner has removed them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,7 +20,7 @@ from cardsentry.operators.quality import is_first_copy
 from cardsentry.plans.erasures import count_erased, remember_erased, without_erased
 from cardsentry.schemas import DATE, LONG, TEXT, TIME, record
 from cardsentry.session import side_by_side
-from cardsentry.sources.files import Folder
+from cardsentry.sources.outputs import Output
 from cardsentry.sources.scratch import materialize
 from cardsentry.sources.small import small_frame
 from cardsentry.sources.warehouse import Change, Table, Warehouse
@@ -42,19 +43,17 @@ def export_subject_data(
     mart: DataFrame, quarantine: DataFrame, customers: DataFrame, subjects: DataFrame, export_dir: str
 ) -> DataFrame:
     """Export the transactions and customer rows of ``access_requesters``; returns the transactions."""
-    records = subject_records(mart, quarantine, subjects)
+    spark, records = mart.sparkSession, subject_records(mart, quarantine, subjects)
     for name, rows in zip(SUBJECT_EXPORTS, (records, customers.join(subjects, "customer_id"))):
-        rows.write.mode("overwrite").parquet(f"{export_dir}/{name}")
-    return mart.sparkSession.read.schema(records.schema).parquet(f"{export_dir}/{SUBJECT_EXPORTS[0]}")
+        Output(spark, export_dir, name).replace(rows.write.parquet)
+    return spark.read.schema(records.schema).parquet(Output(spark, export_dir, SUBJECT_EXPORTS[0]).path())
 
 
 def erase_from_subject_exports(warehouse: Warehouse, export_dir: str) -> None:
     """Write the exports of ``export_subject_data`` again, if there are any, without the erased customers."""
-    exports = Folder(warehouse.spark, export_dir)
-    for export in (exports / name for name in SUBJECT_EXPORTS):
-        if export.list("*.parquet"):
-            remaining = materialize(without_erased(warehouse, warehouse.spark.read.parquet(export.path)))
-            remaining.write.mode("overwrite").parquet(export.path)
+    for export in (Output(warehouse.spark, export_dir, name) for name in SUBJECT_EXPORTS):
+        if export.is_published():
+            export.replace(without_erased(warehouse, warehouse.spark.read.parquet(export.path())).write.parquet)
 
 
 def erase_customers(warehouse: Warehouse, requests: DataFrame, layers: Sequence[Table] = tables.LAYERS) -> DataFrame:

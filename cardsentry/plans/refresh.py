@@ -3,7 +3,7 @@
 import logging
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,11 +22,12 @@ from cardsentry.sources import inputs, raw_zone
 from cardsentry.sources.csv_export import export_csv, read_export
 from cardsentry.sources.files import Folder
 from cardsentry.sources.model_store import save_logistic
+from cardsentry.sources.outputs import Output
 from cardsentry.sources.raw_zone import RawZone
 from cardsentry.sources.receipts import RECEIPTS
 from cardsentry.sources.scratch import scratch_scope
 from cardsentry.sources.small import log_report
-from cardsentry.sources.warehouse import Warehouse
+from cardsentry.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -57,12 +58,21 @@ class Site:
 
     def export_mart(self) -> None:
         """Replace the CSV export with the stored mart."""
-        export_csv(self.warehouse.read(tables.MART), self.export_dir, tables.MART.name)
+        path = export_csv(self.warehouse.read(tables.MART), self.export_dir, tables.MART.name)
+        log.info("the mart's export is now %s", path)
 
     def exported_mart(self) -> DataFrame:
         """The CSV export, read back."""
         return read_export(self.spark, self.export_dir, tables.MART.name, tables.MART.schema)
 
+    def obsolete(self, stored: Iterable[Table]) -> list[str]:
+        """The folders of these tables, and of the reports and exports, that were replaced or never finished."""
+        folders = [folder for table in stored for folder in self.warehouse.obsolete(table)]
+        for directory in (self.report_dir, self.export_dir):
+            for name in Folder(self.spark, directory).list():
+                folders += Output(self.spark, directory, name).obsolete()
+        return [folder.path for folder in folders]
+
 
 @dataclass
 class Refresh:

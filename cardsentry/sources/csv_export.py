@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cardsentry.sources.outputs import Output
+
 # Spark's defaults would escape quotes with a backslash, trim outer spaces and cut times to milliseconds.
 DIALECT = {
     "header": "true",
@@ -21,13 +23,13 @@ DIALECT = {
 MAX_RECORDS_PER_FILE = 1_000_000
 
 
-def export_csv(rows: DataFrame, export_dir: str, name: str) -> None:
-    """Write ``rows`` to ``<export_dir>/<name>``, replacing an earlier export of that name completely."""
-    writer = rows.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    writer.csv(f"{export_dir}/{name}")
+def export_csv(rows: DataFrame, export_dir: str, name: str) -> str:
+    """Replace the export of that name completely with ``rows``, and return the folder of its new files."""
+    writer = rows.write.options(**DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+    return Output(rows.sparkSession, export_dir, name).replace(writer.csv)
 
 
 def read_export(spark: SparkSession, export_dir: str, name: str, schema: StructType) -> DataFrame:
     """Read an export back. Empty text returns as null; a wrong header or a broken record fails the read."""
     strict = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**DIALECT, **strict).csv(f"{export_dir}/{name}")
+    return spark.read.schema(schema).options(**DIALECT, **strict).csv(Output(spark, export_dir, name).path())

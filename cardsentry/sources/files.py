@@ -1,7 +1,16 @@
-"""Marker files and folder listings on whichever Hadoop file system a path names."""
+"""Marker files, folder listings and version folders on whichever Hadoop file system a path names."""
+
+import logging
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+# Ends the names of the versions that this process writes.
+_RUN = uuid.uuid4().hex[:12]
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk. It need not exist yet."""
@@ -57,3 +66,17 @@ class Folder:
     def file_system(self):
         """The JVM ``FileSystem`` that holds this folder."""
         return self.hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+def version_name(number: int) -> str:
+    """A new name that sorts by ``number``, and shows that this run made the folder."""
+    return f"v{number:08d}-{uuid.uuid4().hex[:8]}-{_RUN}"
+
+
+def free_versions(obsolete: Iterable[Folder]) -> None:
+    """Remove the ``obsolete`` versions that this run made. Any other is only reported, for its owner to remove."""
+    for version in obsolete:
+        if not version.path.endswith(f"-{_RUN}"):
+            log.warning("%s is obsolete, but stays until you remove it", version.path)
+        elif not version.file_system.delete(version.hadoop_path(), True):
+            raise OSError(f"could not remove {version.path}")

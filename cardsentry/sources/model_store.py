@@ -11,6 +11,7 @@ from cardsentry.operators.forest import NODES, IsolationForest
 from cardsentry.operators.logistic import LogisticModel, Model, Scorecard
 from cardsentry.operators.preparation import Encoding, Scaling
 from cardsentry.sources.files import Folder
+from cardsentry.sources.outputs import Output
 
 log = logging.getLogger(__name__)
 
@@ -42,14 +43,15 @@ def load_logistic(spark: SparkSession, model_dir: str) -> LogisticModel:
 
 def save_forest(spark: SparkSession, forest: IsolationForest, model_dir: str) -> None:
     """Save a forest's nodes as a table, and its scaling beside them."""
-    forest.nodes.write.mode("overwrite").parquet(f"{model_dir}/{_FOREST_NODES}")
+    Output(spark, model_dir, _FOREST_NODES).replace(forest.nodes.write.parquet)
     _save(spark, model_dir, _FOREST, {"scaling": asdict(forest.scaling)})
 
 
 def load_forest(spark: SparkSession, model_dir: str) -> IsolationForest:
     """The forest that ``save_forest`` saved."""
     saved = _load(spark, model_dir, _FOREST)
-    return IsolationForest(nodes=spark.read.schema(NODES).parquet(f"{model_dir}/{_FOREST_NODES}"), **saved)
+    nodes = spark.read.schema(NODES).parquet(Output(spark, model_dir, _FOREST_NODES).path())
+    return IsolationForest(nodes=nodes, **saved)
 
 
 def describe_model(model: Model) -> dict:

@@ -5,12 +5,12 @@ ones and then commits a listing of them (see ``listings``), so one that fails le
 
 An update never rewrites a month, because a single late row would cost terabytes that way: it adds its new rows,
 and the keys of the rows it retires under ``<table>/_removed``. Retired and replaced rows stay in the files until
-a deletion or ``compact`` overwrites the folders that are no longer listed.
+a deletion or ``compact`` frees the folders that are no longer listed. Those jobs remove only the folders that the
+same run wrote; ``obsolete`` names the rest, for the warehouse's owner to remove.
 
 One job at a time may write to a table.
 """
 
-import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -27,7 +27,7 @@ from cardsentry.functions.numbers import fingerprint
 from cardsentry.operators.joins import join_keys
 from cardsentry.schemas import TEXT, record
 from cardsentry.session import side_by_side
-from cardsentry.sources.files import Folder
+from cardsentry.sources.files import Folder, free_versions, version_name
 from cardsentry.sources.listings import Listing, Listings
 from cardsentry.sources.scratch import own_folder
 from cardsentry.sources.small import collect_small, small_frame
@@ -39,7 +39,8 @@ MAX_PERIODS = 12 * 10_000
 _PARTITIONS = ("period", "version")
 _EVERY_PARTITION = "period=*/version=*"
 _REMOVED = "_removed"
-_EMPTIED = "_EMPTIED"
+# Where Spark keeps the files of a write until it commits.
+_UNFINISHED = "_temporary"
 _KEEP_FROM = "keep_from"
 
 # Some months, or None for all.
@@ -134,6 +135,15 @@ class Warehouse:
         folder = self.root / table.name
         return self._scan(folder, table.schema, folder.list(_EVERY_PARTITION)).count()
 
+    def obsolete(self, table: Table) -> list[Folder]:
+        """The table's folders that no reader opens: replaced versions, and what stopped jobs left behind."""
+        listing, folder = self._published(table), self.root / table.name
+        return [
+            place / part
+            for place, listed in ((folder, listing.rows), (folder / _REMOVED, listing.retired))
+            for part in sorted({*place.list(_EVERY_PARTITION), *place.list(_UNFINISHED)} - set(listed))
+        ]
+
     def create(self, table: Table) -> None:
         """Make an empty table, unless there is one already."""
         if not self.is_complete(table):
@@ -221,7 +231,7 @@ class Warehouse:
         limit = max(keep_from.isoformat(), listing.properties.get(_KEEP_FROM, ""))
         listing = replace(listing, properties={**listing.properties, _KEEP_FROM: limit})
         self._publish({table: _swapped(listing, periods, kept)})
-        self._empty_unlisted(table)
+        free_versions(self.obsolete(table))
 
     def compact(self, table: Table) -> None:
         """Merge each month's versions into one without retired rows. Any Parquet reader then sees just the table.
@@ -240,7 +250,7 @@ class Warehouse:
             if before != after:
                 raise ReconciliationError(f"compacting would change {table.name} from {before} to {after}")
             self._publish({table: _swapped(listing, periods, merged)})
-        self._empty_unlisted(table)
+        free_versions(self.obsolete(table))
 
     def _listing(self, table: Table) -> Listing:
         return self._listings.current(table.name) or Listing()
@@ -255,7 +265,7 @@ class Warehouse:
         self._listings.commit(numbered, label)
 
     def _next_version(self, table: Table) -> str:
-        return f"v{self._listing(table).number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        return version_name(self._listing(table).number + 1)
 
     def _add_rows(self, table: Table, rows: DataFrame) -> list[str]:
         return self._add_version(table, rows.select(*table.schema.names, table.period()), self.root / table.name)
@@ -282,22 +292,7 @@ class Warehouse:
         if periods := [period for [period] in collect_small(touched, MAX_PERIODS, "months")]:
             kept = self._add_rows(table, spared(self.read(table, periods=periods)))
             self._publish({table: _swapped(listing, periods, kept)})
-        self._empty_unlisted(table)
-
-    def _empty_unlisted(self, table: Table) -> None:
-        """Overwrite the table's versions that its listing no longer names with no rows. A stop here loses nothing."""
-        listing, folder = self._published(table), self.root / table.name
-
-        def empty(version: Folder) -> None:
-            small_frame(self.spark, [], table.schema).write.parquet(version.path, "overwrite")
-            version.write_text(_EMPTIED)
-
-        unlisted = [
-            place / part
-            for place, listed in ((folder, listing.rows), (folder / _REMOVED, listing.retired))
-            for part in set(place.list(_EVERY_PARTITION)) - set(listed)
-        ]
-        side_by_side(self.spark, [partial(empty, version) for version in unlisted if not version.has(_EMPTIED)])
+        free_versions(self.obsolete(table))
 
 
 def periods_of(rows: DataFrame, time_column: str) -> list[str]:

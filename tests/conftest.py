@@ -1,7 +1,8 @@
 """The Spark session and the source folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from cardsentry.operators.slices import MIN_SLICE_ROWS_SETTING
 from cardsentry.plans.training import Examples
 from cardsentry.queries import upstream
 from cardsentry.session import build_session
+from cardsentry.sources import files
 from tests.builders import write_awkward_source
 
 
@@ -51,6 +53,12 @@ def nothing_fits_a_broadcast(spark: SparkSession, small_slices: None) -> Iterato
         spark.conf.unset(setting)
 
 
+@pytest.fixture
+def start_another_run(monkeypatch: pytest.MonkeyPatch) -> Callable[[], None]:
+    """A function after whose call all stored folders count as another process's."""
+    return lambda: monkeypatch.setattr(files, "_RUN", uuid.uuid4().hex)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder of the source folders."""

@@ -1,6 +1,7 @@
 """The life of one site through the command line, from generated data to erasure."""
 
 import json
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -84,12 +85,19 @@ def test_generate_refresh_deliver_erase(spark, tmp_path, capsys):
     assert file_states(root / "raw") == landed
 
 
-def test_a_second_refresh_doubles_nothing(spark, small_source, tmp_path):
+def test_a_second_refresh_doubles_nothing(spark, small_source, tmp_path, start_another_run, capsys):
     (tmp_path / "card.json").write_text(json.dumps({"intercept": -3, "weights": {"txns_last_1hr": 2}}))
     command = ("refresh", "--source", small_source, "--site", tmp_path, "--scorecard", tmp_path / "card.json")
     run(*command)
     sizes, landed = layer_sizes(Site(spark, tmp_path)), file_states(tmp_path / "raw")
+    first_versions = {*tmp_path.glob("warehouse/*/period=*/version=*"), *tmp_path.glob("exports/*/v*")}
+    start_another_run()
     run(*command)
+    capsys.readouterr()
+    run("obsolete", "--site", tmp_path)
+    assert set(map(Path, capsys.readouterr().out.splitlines())) == first_versions
+    for folder in first_versions:
+        shutil.rmtree(folder)
     assert (layer_sizes(Site(spark, tmp_path)), file_states(tmp_path / "raw")) == (sizes, landed)
 
 

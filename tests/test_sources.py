@@ -100,7 +100,7 @@ def test_csv_keeps_odd_text_for_spark_and_for_other_readers(spark, tmp_path):
     expected = [(row | {"merchant_category": row["merchant_category"] or None}).values() for row in rows]
     assert_same_rows(read_export(spark, tmp_path, "export", schemas.TRANSACTIONS), expected)
     records = []
-    for path in (tmp_path / "export").glob("*.csv"):
+    for path in (tmp_path / "export").rglob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             records += [(record["transaction_dt"], record["merchant_category"]) for record in csv.DictReader(file)]
     assert_same_rows(records, [("2026-03-08 02:30:00.000001", text or "") for text in texts])

@@ -152,6 +152,16 @@ def test_deleting_rewrites_only_the_months_concerned(warehouse, tmp_path):
     assert january == file_states(tmp_path / CLEAN.name / "period=2026_01")
 
 
+def test_deleting_lists_the_folders_of_earlier_runs_instead_of_removing_them(warehouse, tmp_path, start_another_run):
+    before, [february] = file_states(tmp_path), warehouse.folders(CLEAN, ["2026_02"])
+    start_another_run()
+    move(warehouse, ROWS[1])
+    warehouse.delete_where(CLEAN, F.col("customer_id") == "C2")
+    assert ids(warehouse.read(CLEAN)) == ["FEB1", "JAN"]
+    assert before.items() <= file_states(tmp_path).items()
+    assert [folder.path for folder in warehouse.obsolete(CLEAN)] == [str(tmp_path / CLEAN.name / february)]
+
+
 def test_a_replaced_month_may_end_up_empty(spark, warehouse):
     move(warehouse, txn("FEB1", "02-20 10:00"))
     assert ids(warehouse.replace_period(CLEAN, "2026_02", transactions(spark, ROWS[:2]))) == ["FEB1"]
