@@ -21,6 +21,8 @@ PASSAGES_PER_LANGUAGE = 400
 PASSAGE_CHARS = 300
 MAX_LANGUAGES = 500
 MIN_MARGIN = 0.03
+# A language's sample is narrowed in this many groups first, so the last task reads that many samples at most.
+SAMPLING_GROUPS = 512
 
 # A quick search for matches tells most texts apart. Where it leaves no clear lead, a thorough one decides.
 _EFFORTS = (
@@ -70,19 +72,19 @@ def fit_language_model(
     """Build each ``lang``'s dictionary from a repeatable random sample of its texts.
 
     The sample is at most ``passages_per_language`` passages of ``passage_chars`` characters, each from a random place
-    in another document; equal ones count once. Every task passes on only that many, so no language can flood the
-    shuffle. Rows without a language or without a letter teach nothing.
+    in another document; equal ones count once. Every task, and then every group of tasks, passes on only that many,
+    so no language can flood a shuffle or a task. How the rows are partitioned does not change the sample. Rows
+    without a language or without a letter teach nothing.
     """
     start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - passage_chars + 1, F.lit(1)))
     passage = F.substring("text", start.cast("int"), F.lit(passage_chars))
     passages = docs.select("lang", F.xxhash64("doc_id", "text").alias("lot"), passage.alias("passage"))
-    samples = (
-        passages.where(F.col("lang").isNotNull() & F.col("passage").rlike(_LETTER))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
-        .where(F.col("rank") <= passages_per_language)
-        .groupBy("lang")
-        .agg(F.array_join(F.sort_array(F.collect_set("passage")), " "))
-    )
+    usable = passages.where(F.col("lang").isNotNull() & F.col("passage").rlike(_LETTER))
+    drawn = usable.withColumn("group", F.spark_partition_id() % SAMPLING_GROUPS)
+    for scope in (["lang", "group"], ["lang"]):
+        ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy(*scope).orderBy("lot")))
+        drawn = ranked.where(F.col("rank") <= passages_per_language)
+    samples = drawn.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_set("passage")), " "))
     by_language = dict(collect_small(samples, MAX_LANGUAGES, "languages"))
     return LanguageModel(dict(zip(by_language, _normalised(pa.array(by_language.values(), pa.string())))))
 

@@ -26,6 +26,13 @@ def test_dictionaries_are_bounded_and_only_for_languages_with_text(model):
     assert all(10_000 < len(sample.decode()) <= 60 * 301 + 1 for sample in model.dictionaries.values())
 
 
+def test_the_sample_is_the_same_however_the_rows_are_partitioned(spark):
+    rows = [(n, prose(n, 20), "common" if n % 50 else "rare") for n in range(600)]
+    docs = frame(spark, "doc_id long, text string, lang string", rows)
+    whole, spread = (fit_language_model(docs.repartition(n), passages_per_language=5) for n in (1, 40))
+    assert whole == spread and set(whole.dictionaries) == {"common", "rare"}
+
+
 def test_unseen_texts_whatever_their_case_and_symbols(spark, model):
     texts = {prose(n, n % 30 + 12, syllables): lang for lang, syllables in LANGUAGES.items() for n in range(500, 560)}
     texts |= {text.upper().replace(" ", "!! 1 "): lang for text, lang in texts.items()}
