@@ -111,9 +111,9 @@ def revealing_terms(corpus: DataFrame, policy: DisclosurePolicy = DisclosurePoli
         .agg(F.count_distinct("doc").alias("n_both"), F.count_distinct("wording").alias("n_wordings"))
         .where(F.col("n_wordings") >= policy.min_contexts)
     )
-    per_entity = materialize(mentions.groupBy("entity").agg(F.count_distinct("doc").alias("n_entity")))
+    per_entity = mentions.groupBy("entity").agg(F.count_distinct("doc").alias("n_entity"))
     # A stem is in at least as many documents as its commonest term, so this never understates what it reveals.
-    per_term = materialize(
+    per_term = (
         corpus.select(F.explode(_distinct_terms()).alias("term"))
         .groupBy("term")
         .count()
@@ -124,8 +124,7 @@ def revealing_terms(corpus: DataFrame, policy: DisclosurePolicy = DisclosurePoli
     information = F.log(n_docs / F.col("n_entity"))
     mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
     revealing = materialize(
-        together.join(per_entity, "entity")
-        .join(per_term, "term")
+        _with_counts(_with_counts(together, per_entity, "entity"), per_term, "term")
         .groupBy("term")
         .agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
         .where(F.col("disclosure") > policy.max_disclosure)
@@ -167,6 +166,12 @@ def sanitise(docs: DataFrame, revealing: DataFrame) -> DataFrame:
     return unpack_with_fields(join_packed(docs, key, materialize(per_text), "left"), result)
 
 
+def _with_counts(pairs: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """Add its ``key``'s count to each stored pair. Common words and much-quoted entities are hot, and get salted."""
+    needed = materialize(counts.join(pairs.select(key).distinct(), key, "left_semi"))
+    return materialize(join_keys(pairs, needed, [key], "inner"))
+
+
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
 

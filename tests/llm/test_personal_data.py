@@ -63,6 +63,14 @@ def test_disclosure_is_mutual_information_over_information_content(corpus):
     assert found == {"zyxwell": (pytest.approx(share), "[REMOVED]"), "bakersfield": (pytest.approx(1), "bak*")}
 
 
+def test_a_hot_entity_and_a_hot_term_count_in_full_without_broadcasts(spark, nothing_fits_a_broadcast):
+    at_the_desk = [f"{verb} name{n} at desk@example.com" for n in range(100) for verb in ("ask", "tell")]
+    elsewhere = [f"{verb} me at user{n}@example.com" for n in range(200) for verb in ("ask", "tell")]
+    docs = documents(spark, enumerate(at_the_desk + elsewhere))
+    found = {row.term: row.disclosure for row in revealing_terms(docs, DisclosurePolicy(max_disclosure=0.05)).collect()}
+    assert found == pytest.approx({f"name{n}": 1 for n in range(100)} | {"me": math.log(600 / 400) / math.log(600 / 2)})
+
+
 def test_revealing_terms_go_from_every_document_and_clean_ones_stay(corpus):
     sanitised = sanitise(corpus, revealing_terms(corpus, DisclosurePolicy(max_disclosure=0.8)))
     changed = {row.doc_id: row for row in sanitised.where("sanitised != text").collect()}
