@@ -44,13 +44,20 @@ _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|key|credential|bearer|auth
 _HARMLESS_NAME = r"(?i:commit|sha[0-9]*|md5|checksum|digest|hash|etag|integrity|uuid|revision|version|(?<![a-z])id)"
 _SAMPLE_WORD = r"(?i:example|sample|placeholder|dummy|fake|mock|fixture|test|readme|docs?/)"
 _SETTINGS_PATH = r"(?i:\.env|config|settings|credentials|secrets|deploy)"
+# What may stand between an assignment's sign and its value.
+_OPENING = r""" {0,4}["']?"""
+_NOT_REDACTED = rf"(?!\Q{REDACTED}\E)"
 
 _CANDIDATE = "|".join(
     [
-        # A private key, as far as its closing line if it has one.
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\w\s+/=:,\\]++|-(?!----))*+(?:-----END [A-Z ]{1,40}-----)?",
+        # A private key with any headers, as far as its closing line if it has one.
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:\s++(?:Version|Comment): .*+)*+"
+        r"(?:[\w\s+/=:,\\]++|-(?!----))*+(?:-----END [A-Z ]{1,40}-----)?",
+        # The password in a URL. Here and below, the short look-behinds only spare most positions the long one.
+        rf"(?<=:)(?<=://[^\s:/@]{{0,64}}:){_NOT_REDACTED}[^\s/@]{{6,}}+(?=@)",
         # Whatever is assigned to a name that suggests a secret.
-        rf"""(?<=[=:] ?["']?)(?<={_SECRET_NAME}["']? ?[=:] ?["']?)(?!\Q{REDACTED}\E)[^\s"'&,;]{{8,}}+""",
+        rf"""(?<=[=:> "'])(?<=[=:>]{_OPENING})(?<={_SECRET_NAME}["']?\]? {{0,24}}(?:[=:]|:=|=>){_OPENING})"""
+        rf"""(?![=>]){_NOT_REDACTED}[^\s"'&,;]{{8,}}+""",
         # Any long run that mixes letters and digits.
         r"(?<![\w+/.-])(?=[\w+/.-]{16})(?=[A-Za-z_+/.-]*+[0-9])(?=[0-9_+/.-]*+[A-Za-z])[\w+/-]++(?:\.[\w+/-]++)*+=*+",
     ]
@@ -134,6 +141,7 @@ def finding_features(finding: Column, path: Column, dictionary: Sequence[str]) -
 
     words = F.regexp_extract_all(value, F.lit("[A-Z]?[a-z]++|[A-Z]+(?![a-z])"), 0)
     known = F.array_join(F.filter(words, lambda word: F.lower(word).isin(*dictionary)), "")
+    is_url_password = before.endswith(":") & after.startswith("@") & ~before.endswith("mailto:")
     features = {
         "length": F.length(value),
         "changes of kind": per_character("[a-z]++|[A-Z]++|[0-9]++|[^A-Za-z0-9]++"),
@@ -142,8 +150,8 @@ def finding_features(finding: Column, path: Column, dictionary: Sequence[str]) -
         "separators": per_character(r"[-_./()\[\]{}<>]"),
         "dictionary coverage": ratio_or_zero(F.length(known), F.length(value)),
         "vendor prefix": value.rlike(_VENDOR_PREFIX),
-        "follows a secret's name": before.rlike(rf"{_SECRET_NAME}(?: is)?\W{{1,6}}\z"),
-        "follows a harmless name": before.rlike(rf"{_HARMLESS_NAME}\W{{1,6}}\z"),
+        "in a secret's place": before.rlike(rf"{_SECRET_NAME}(?: is| *)\W{{1,6}}\z") | is_url_password,
+        "follows a harmless name": before.rlike(rf"{_HARMLESS_NAME} *\W{{1,6}}\z"),
         "called a sample": after.rlike(rf"\A[^\n]{{0,40}}{_SAMPLE_WORD}"),
         "in a sample file": path.rlike(_SAMPLE_WORD),
         "in a settings file": path.rlike(_SETTINGS_PATH),

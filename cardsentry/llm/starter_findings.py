@@ -32,6 +32,7 @@ PLACEHOLDERS = (
     "<%s-token>",
     "settings.%s_%s",
     "get_%s()",
+    "os.environ[",
     "%s%s",
     "changeme",
     "xxxxxxxxxxxxxxxxxxxxxxxx",
@@ -67,10 +68,14 @@ def starter_findings(
         return struct_of(value=value, before=before, path=path, is_secret=F.lit(is_secret))
 
     uuid = F.regexp_replace(F.md5("hex"), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    word = one_of("capital", F.initcap("first"), F.col("first"))
+    mark = draws.one_of("mark", ("", "!", "#", "%", "^"))
+    chosen = F.concat(word, mark, "number")
+    generated = F.concat(F.substring("base64", 1, 5), mark, F.substring("base64", 6, 4), "number")
     ingredients = ingredients.withColumns(
         {
             "random": one_of("alphabet", F.col("hex"), F.upper("hex"), F.col("base64"), F.upper("base64"), uuid),
-            "password": F.concat(F.initcap("first"), draws.one_of("mark", ("", "!", "#")), "number"),
+            "password": one_of("password", chosen, generated),
         }
     )
     random, password, any_lead = F.col("random"), F.col("password"), SECRET_LEADS + HARMLESS_LEADS + PLAIN_LEADS

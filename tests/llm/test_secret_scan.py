@@ -59,9 +59,38 @@ def test_secrets_are_redacted_and_lookalikes_left(spark, forest):
     assert "Python" not in scanned._jdf.queryExecution().executedPlan().toString()
 
 
+def test_secrets_in_urls_aligned_settings_and_armoured_keys(spark, forest):
+    body = f"\nVersion: Made up 2.1 (test)\n\n{MIXED}\n{MIXED}\n=q8Zr\n"
+    secrets = {
+        "postgres://app:{}@db.example.com:5432/shop": "n7Kq2vXw9Lp",
+        "redis://:{}@localhost": "marmot4471",
+        "git clone https://x-access-token:{}@example.com/a.git": MIXED,
+        'password        = "{}"': "v9#Qe2!xTk",
+        "passwd:    {}": "Walrus!2291",
+        'apiKey := "{}"': MIXED[:12],
+        "'password' => '{}',": "otter%8812",
+        'headers["token"] = "{}"': MIXED[:14],
+        "{}\nthe end": f"-----BEGIN PGP PRIVATE KEY BLOCK-----{body}-----END PGP PRIVATE KEY BLOCK-----",
+    }
+    lookalikes = [
+        "postgres://user:password@localhost/shop",
+        "postgres://app:${DB_PASSWORD}@localhost/shop",
+        "https://example.com:8443/@someone",
+        "mailto:josephine.marmot1984@example.com",
+        "if token == expected_token1: pass",
+        'password    = os.environ["DB_PASSWORD"]',
+        f"checksum    = {HEX}",
+    ]
+    redacted = [form.format(REDACTED) for form in secrets]
+    texts = [form.format(secret) for form, secret in secrets.items()] + lookalikes + redacted
+    rows = sorted(forest.redact(documents(spark, enumerate(texts))).select("doc_id", "text").collect())
+    assert [row.text for row in rows] == redacted + lookalikes + redacted
+
+
 def test_redacting_changes_nothing_else(spark, forest):
     def rows(secret: str) -> list[tuple]:
-        return [*odd_rows(), (1, f'é token="{secret}"\n' * 1_000), (2, "a" * 300_000), (3, "a-" * 150_000)]
+        hostile = ["a" * 300_000, "a-" * 150_000, "://a:" * 60_000, "key" + " " * 300_000]
+        return [*odd_rows(), (1, f'é token="{secret}"\n' * 1_000), *enumerate(hostile, 2)]
 
     assert_same_rows(forest.redact(documents(spark, rows(MIXED))), documents(spark, rows(REDACTED)))
     assert forest.redact(documents(spark, [])).isEmpty()
