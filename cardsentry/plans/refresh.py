@@ -68,6 +68,7 @@ class Site:
     def obsolete(self, stored: Iterable[Table]) -> list[str]:
         """The folders of these tables, and of the reports and exports, that were replaced or never finished."""
         folders = [folder for table in stored for folder in self.warehouse.obsolete(table)]
+        folders += self.warehouse.abandoned()
         for directory in (self.report_dir, self.export_dir):
             for name in Folder(self.spark, directory).list():
                 folders += Output(self.spark, directory, name).obsolete()

@@ -26,6 +26,9 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
 }
 
+# The names that ``own_folder`` gives, as a glob.
+OWN_FOLDERS = "cardsentry-" + "[0-9a-f]" * 32
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _process_folders: dict[str, str] = {}
 _process_lock = Lock()

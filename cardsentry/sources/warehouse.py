@@ -29,7 +29,7 @@ from cardsentry.schemas import TEXT, record
 from cardsentry.session import side_by_side
 from cardsentry.sources.files import Folder, free_versions, version_name
 from cardsentry.sources.listings import Listing, Listings
-from cardsentry.sources.scratch import own_folder
+from cardsentry.sources.scratch import OWN_FOLDERS, own_folder
 from cardsentry.sources.small import collect_small, small_frame
 
 UNDATED = "all"
@@ -144,6 +144,10 @@ class Warehouse:
             for part in sorted({*place.list(_EVERY_PARTITION), *place.list(_UNFINISHED)} - set(listed))
         ]
 
+    def abandoned(self) -> list[Folder]:
+        """The folders of rows that ``replace_routed`` was still writing when its process was killed."""
+        return [self.root / name for name in self.root.list(OWN_FOLDERS)]
+
     def create(self, table: Table) -> None:
         """Make an empty table, unless there is one already."""
         if not self.is_complete(table):

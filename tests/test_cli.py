@@ -18,6 +18,7 @@ from cardsentry.plans.serving import MART_REPORTS
 from cardsentry.queries import upstream
 from cardsentry.sources import raw_zone
 from cardsentry.sources.model_store import load_logistic
+from cardsentry.sources.scratch import own_folder
 from tests.builders import at, file_states, read_rows, write_rows
 from tests.compare import assert_same_rows
 
@@ -101,6 +102,13 @@ def test_a_second_refresh_doubles_nothing(spark, small_source, tmp_path, start_a
     assert (layer_sizes(Site(spark, tmp_path)), file_states(tmp_path / "raw")) == (sizes, landed)
 
 
+def test_the_rows_that_a_killed_gate_left_are_listed_as_obsolete(spark, tmp_path, capsys):
+    (tmp_path / "warehouse" / "cardsentry-notes").mkdir(parents=True)
+    with own_folder(spark, Site(spark, tmp_path).warehouse.root.path) as unfinished:
+        run("obsolete", "--site", tmp_path)
+        assert capsys.readouterr().out.splitlines() == [unfinished] and Path(unfinished).exists()
+
+
 def test_a_refresh_stops_at_the_failed_step_and_says_so(spark, small_source, tmp_path, caplog):
     one_class = [row | {"is_fraud": 0} for row in read_rows(small_source, "raw_transactions")]
     write_rows(tmp_path / "raw_transactions.parquet", one_class, schemas.TRANSACTIONS)
