@@ -68,14 +68,12 @@ DETECTORS: Mapping[str, Detector] = {
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    They co-occur in a document that has the term within ``context_terms`` of the entity. That counts as evidence
-    from ``min_contexts`` different wordings on, so that neither one chance meeting nor copies of it do. A term may
-    reveal up to ``max_disclosure`` of an entity's information. Its generalisation keeps ``stem_chars`` characters.
+    They co-occur in a document that has the term within ``context_terms`` of the entity, and one such is enough. A term
+    may reveal up to ``max_disclosure`` of an entity's information. Its generalisation keeps ``stem_chars`` characters.
     """
 
     max_disclosure: float = 0.95
     context_terms: int = 6
-    min_contexts: int = 2
     stem_chars: int = 3
 
 
@@ -105,11 +103,10 @@ def revealing_terms(corpus: DataFrame, policy: DisclosurePolicy = DisclosurePoli
     )
     stem = F.concat(F.substring("term", 1, policy.stem_chars), F.lit("*"))
     together = materialize(
-        mentions.select("doc", "entity", F.xxhash64("context").alias("wording"), F.explode("context").alias("term"))
+        mentions.select("doc", "entity", F.explode("context").alias("term"))
         .withColumn("term", F.explode(F.array("term", stem)))
         .groupBy("term", "entity")
-        .agg(F.count_distinct("doc").alias("n_both"), F.count_distinct("wording").alias("n_wordings"))
-        .where(F.col("n_wordings") >= policy.min_contexts)
+        .agg(F.count_distinct("doc").alias("n_both"))
     )
     per_entity = mentions.groupBy("entity").agg(F.count_distinct("doc").alias("n_entity"))
     # A stem is in at least as many documents as its commonest term, so this never understates what it reveals.

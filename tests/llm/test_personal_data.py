@@ -60,7 +60,12 @@ def corpus(spark):
 def test_disclosure_is_mutual_information_over_information_content(corpus):
     found = {row.term: row[1:] for row in revealing_terms(corpus, DisclosurePolicy(max_disclosure=0.5)).collect()}
     share = math.log((2 / 100) / (3 / 100 * 2 / 100)) / math.log(100 / 2)
-    assert found == {"zyxwell": (pytest.approx(share), "[REMOVED]"), "bakersfield": (pytest.approx(1), "bak*")}
+    only_with_one_entity = "ask is of rings in a copied note names quill".split()
+    assert found == dict.fromkeys(only_with_one_entity, (pytest.approx(1), "[REMOVED]")) | {
+        "zyxwell": (pytest.approx(share), "[REMOVED]"),
+        "bakersfield": (pytest.approx(1), "bak*"),
+        "at": (pytest.approx(math.log(100 / 4) / math.log(100 / 3)), "[REMOVED]"),
+    }
 
 
 def test_a_hot_entity_and_a_hot_term_count_in_full_without_broadcasts(spark, nothing_fits_a_broadcast):
@@ -75,10 +80,25 @@ def test_revealing_terms_go_from_every_document_and_clean_ones_stay(corpus):
     sanitised = sanitise(corpus, revealing_terms(corpus, DisclosurePolicy(max_disclosure=0.8)))
     changed = {row.doc_id: row for row in sanitised.where("sanitised != text").collect()}
     assert sorted(changed) == list(range(8)) and changed[0].kept == "mine"
-    assert changed[0].sanitised == "ask the [REMOVED] clinic at [EMAIL]"
+    assert changed[0].sanitised == "[REMOVED] the [REMOVED] clinic [REMOVED] [EMAIL]"
     assert changed[2].spans == [("term", 4, 11, "[REMOVED]")]
     assert changed[3].sanitised == "the bak* line [PHONE]"
-    assert changed[5].sanitised == "a copied note names Quill at [IP]"
+    assert changed[5].sanitised == "[REMOVED] " * 6 + "[IP]"
+
+
+def sanitised_among(spark, texts: list[str], ordinary: str) -> list[str]:
+    """The texts, sanitised in a corpus that also has many copies of an ``ordinary`` one, which must stay."""
+    docs = documents(spark, enumerate([*texts, *[ordinary] * 50]))
+    rows = sorted(sanitise(docs, revealing_terms(docs)).select("doc_id", "sanitised").collect())
+    assert {row.sanitised for row in rows[len(texts) :]} == {ordinary}
+    return [row.sanitised for row in rows[: len(texts)]]
+
+
+def test_a_single_mention_and_a_repeated_signature_are_scored(spark):
+    topics, closing = ("rent", "fees", "loans"), "that is all for now, with kind regards"
+    texts = [f"call Zyxwell on {PHONE}", *(f"{topic}: {closing} Quill jo@example.com" for topic in topics)]
+    expected = ["call [REMOVED] on [PHONE]", *(f"{topic}: {closing} [REMOVED] [EMAIL]" for topic in topics)]
+    assert sanitised_among(spark, texts, f"call on rent, fees, loans: {closing}") == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "one x@y.z"), (None, "one more x@y.z")], odd_rows(1_000)])
