@@ -1,7 +1,7 @@
 """Sanitising personal data, and the terms that give it away (after Sánchez and Batet, JASIST 2016).
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. Hiding one is not enough if
-a term that stood beside it, such as a rare name, leads back to it. The corpus tells how much a term ``t`` reveals
+a term of the same text, such as a rare name, leads back to it. The corpus tells how much a term ``t`` reveals
 of an entity ``e``: their pointwise mutual information, ``log(p(t, e) / (p(t) p(e)))``, as a share of the entity's
 information content, ``-log p(e)``. A term that reveals too much is generalised to its first letters, or removed if
 those still do, in every document that has it.
@@ -16,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.llm.rows import join_packed, struct_of, text_or_empty, unpack_with_fields
-from cardsentry.llm.spans import CONTEXT_CHARS, bind, matches, replace_spans
+from cardsentry.llm.rows import join_packed, struct_of, text_or_empty, unpack_with_fields, with_fields
+from cardsentry.llm.spans import bind, matches, replace_spans
 from cardsentry.operators.joins import join_keys
 from cardsentry.sources.scratch import materialize
 
@@ -25,6 +25,8 @@ TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 
 _TERM = r"[\p{L}\p{M}\p{N}]++"
+# Spark searches a map entry by entry, so a text's replacements are spread over this many smaller maps.
+_TERM_BUCKETS = 256
 
 
 class Detector(NamedTuple):
@@ -68,12 +70,11 @@ DETECTORS: Mapping[str, Detector] = {
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    They co-occur in a document that has the term within ``context_terms`` of the entity, and one such is enough. A term
-    may reveal up to ``max_disclosure`` of an entity's information. Its generalisation keeps ``stem_chars`` characters.
+    They co-occur in every document that has both, however far apart, and one such is enough. A term may reveal up
+    to ``max_disclosure`` of an entity's information. Its generalisation keeps ``stem_chars`` characters.
     """
 
     max_disclosure: float = 0.95
-    context_terms: int = 6
     stem_chars: int = 3
 
 
@@ -95,38 +96,36 @@ def revealing_terms(corpus: DataFrame, policy: DisclosurePolicy = DisclosurePoli
     allowed, and an entity that every row has holds no information to reveal.
     """
     n_docs = corpus.count()
-    numbered = corpus.select(F.monotonically_increasing_id().alias("doc"), text_or_empty().alias("text"))
-    mentions = materialize(
-        numbered.select("doc", F.inline(entities(F.col("text")))).select(
-            "doc", _entity_key().alias("entity"), _context(policy.context_terms).alias("context")
-        )
-    )
-    stem = F.concat(F.substring("term", 1, policy.stem_chars), F.lit("*"))
-    together = materialize(
-        mentions.select("doc", "entity", F.explode("context").alias("term"))
-        .withColumn("term", F.explode(F.array("term", stem)))
-        .groupBy("term", "entity")
-        .agg(F.count_distinct("doc").alias("n_both"))
-    )
-    per_entity = mentions.groupBy("entity").agg(F.count_distinct("doc").alias("n_entity"))
-    # A stem is in at least as many documents as its commonest term, so this never understates what it reveals.
-    per_term = (
-        corpus.select(F.explode(_distinct_terms()).alias("term"))
-        .groupBy("term")
-        .count()
-        .select(F.explode(F.array("term", stem)).alias("term"), "count")
-        .groupBy("term")
-        .agg(F.max("count").alias("n_term"))
+    texts = corpus.select(text_or_empty().alias("text"))
+
+    def stem(term: Column) -> Column:
+        return F.concat(F.substring(term, 1, policy.stem_chars), F.lit("*"))
+
+    def disclosure(n_both: Column) -> Column:
+        information = F.log(n_docs / F.col("n_entity"))
+        return F.try_divide(information + F.log(n_both / F.col("n_term")), information)
+
+    terms_and_stems = bind(_distinct_terms(), lambda terms: F.array_union(terms, F.transform(terms, stem)))
+    holders = materialize(
+        with_fields(texts, struct_of(entities=F.array_distinct(F.transform(entities(F.col("text")), _entity_key))))
+        .where(F.size("entities") > 0)
+        .select(F.monotonically_increasing_id().alias("doc"), "entities", terms_and_stems.alias("terms"))
     )
-    information = F.log(n_docs / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
+    mentions = holders.select("doc", F.explode("entities").alias("entity"))
+    per_term = texts.select(F.explode(terms_and_stems).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    uses = _with_counts(holders.select("doc", F.explode("terms").alias("term")), per_term, "term")
+    # A pair shares at most the documents of its rarer half. If even that stays within the limit, it needs no count.
+    could_reveal = disclosure(F.least("n_entity", "n_term")) > policy.max_disclosure
     revealing = materialize(
-        _with_counts(_with_counts(together, per_entity, "entity"), per_term, "term")
+        join_keys(uses, _with_counts(mentions, _entity_counts(mentions), "entity"), ["doc"], "inner")
+        .where(could_reveal)
+        .groupBy("term", "n_term", "entity", "n_entity")
+        .agg(F.count("*").alias("n_both"))
         .groupBy("term")
-        .agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
+        .agg(F.max(disclosure(F.col("n_both"))).alias("disclosure"))
         .where(F.col("disclosure") > policy.max_disclosure)
     )
-    terms = revealing.where(~F.col("term").endswith("*")).withColumn("stem", stem)
+    terms = revealing.where(~F.col("term").endswith("*")).withColumn("stem", stem(F.col("term")))
     stem_is_safe = F.col("stem_disclosure").isNull() & (F.length("term") > policy.stem_chars)
     return terms.join(revealing.toDF("stem", "stem_disclosure"), "stem", "left").select(
         "term", "disclosure", F.when(stem_is_safe, F.col("stem")).otherwise(REMOVED).alias("replacement")
@@ -143,21 +142,24 @@ def sanitise(docs: DataFrame, revealing: DataFrame) -> DataFrame:
     terms = docs.select(key["text_hash"].alias("text_hash"), F.explode(_distinct_terms()).alias("term"))
     per_text = (
         join_keys(terms, materialize(revealing.select("term", "replacement")), ["term"], "inner")
+        .groupBy("text_hash", _bucket(F.col("term")).alias("bucket"))
+        .agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("by_term"))
         .groupBy("text_hash")
-        .agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("replacements"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "by_term"))).alias("replacements"))
     )
     text, replacements = F.col("row.text"), F.col("replacements")
 
     def span(match: Column, kind: Column, replacement: Column) -> Column:
         return struct_of(kind=kind, start=match["start"], end=match["end"], replacement=replacement)
 
+    def term_span(match: Column) -> Column:
+        term = F.lower(match["value"])
+        return span(match, F.lit(TERM_KIND), replacements[_bucket(term)][term])
+
     of_entities = F.transform(
         entities(text), lambda match: span(match, match["kind"], F.format_string("[%S]", match["kind"]))
     )
-    of_all_terms = F.transform(
-        matches(text, _TERM), lambda match: span(match, F.lit(TERM_KIND), replacements[F.lower(match["value"])])
-    )
-    of_terms = F.filter(of_all_terms, lambda term: term["replacement"].isNotNull())
+    of_terms = F.filter(F.transform(matches(text, _TERM), term_span), lambda term: term["replacement"].isNotNull())
     spans = F.concat(of_entities, F.when(replacements.isNotNull(), of_terms).otherwise(F.array()))
     result = bind(spans, lambda found: struct_of(spans=found, sanitised=replace_spans(text, found)))
     return unpack_with_fields(join_packed(docs, key, materialize(per_text), "left"), result)
@@ -169,25 +171,24 @@ def _with_counts(pairs: DataFrame, counts: DataFrame, key: str) -> DataFrame:
     return materialize(join_keys(pairs, needed, [key], "inner"))
 
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+def _entity_counts(mentions: DataFrame) -> DataFrame:
+    """Each ``entity``'s number of documents. Those in exactly the same documents score alike, so one stands for all."""
+    per_entity = mentions.groupBy("entity").agg(
+        F.count("*").alias("n_entity"), F.min("doc").alias("first_doc"), F.bit_xor(F.xxhash64("doc")).alias("docs_hash")
+    )
+    alike = per_entity.groupBy("n_entity", "first_doc", "docs_hash")
+    return alike.agg(F.min("entity").alias("entity")).select("entity", "n_entity")
 
 
 def _distinct_terms() -> Column:
-    return F.array_distinct(_terms(F.col("text")))
+    return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
 
 
-def _entity_key() -> Column:
-    """One key for all spellings of a matched entity."""
-    value = F.col("value")
-    return F.xxhash64("kind", F.when(F.col("kind").isin("card", "phone"), _digits(value)).otherwise(F.lower(value)))
+def _bucket(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(_TERM_BUCKETS))
 
 
-def _context(n_terms: int) -> Column:
-    """The nearest terms on each side of a match. Where its surroundings were cut off, the outermost is left out."""
-
-    def nearest(side: str, outwards: Column) -> Column:
-        n_whole = F.size(outwards) - (F.length(side) == CONTEXT_CHARS).cast("int")
-        return F.slice(outwards, 1, F.greatest(F.least(n_whole, F.lit(n_terms)), F.lit(0)))
-
-    return F.concat(nearest("before", F.reverse(_terms(F.col("before")))), nearest("after", _terms(F.col("after"))))
+def _entity_key(match: Column) -> Column:
+    """One key for all spellings of a matched entity."""
+    kind, value = match["kind"], match["value"]
+    return F.xxhash64(kind, F.when(kind.isin("card", "phone"), _digits(value)).otherwise(F.lower(value)))

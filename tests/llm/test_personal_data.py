@@ -61,9 +61,11 @@ def test_disclosure_is_mutual_information_over_information_content(corpus):
     found = {row.term: row[1:] for row in revealing_terms(corpus, DisclosurePolicy(max_disclosure=0.5)).collect()}
     share = math.log((2 / 100) / (3 / 100 * 2 / 100)) / math.log(100 / 2)
     only_with_one_entity = "ask is of rings in a copied note names quill".split()
+    only_with_one_entity += "jo example com 555 010 0199 15550100199 10 0".split()
     assert found == dict.fromkeys(only_with_one_entity, (pytest.approx(1), "[REMOVED]")) | {
         "zyxwell": (pytest.approx(share), "[REMOVED]"),
         "bakersfield": (pytest.approx(1), "bak*"),
+        "1": (pytest.approx(math.log(100 / 4) / math.log(100 / 3)), "[REMOVED]"),
         "at": (pytest.approx(math.log(100 / 4) / math.log(100 / 3)), "[REMOVED]"),
     }
 
@@ -73,7 +75,8 @@ def test_a_hot_entity_and_a_hot_term_count_in_full_without_broadcasts(spark, not
     elsewhere = [f"{verb} me at user{n}@example.com" for n in range(200) for verb in ("ask", "tell")]
     docs = documents(spark, enumerate(at_the_desk + elsewhere))
     found = {row.term: row.disclosure for row in revealing_terms(docs, DisclosurePolicy(max_disclosure=0.05)).collect()}
-    assert found == pytest.approx({f"name{n}": 1 for n in range(100)} | {"me": math.log(600 / 400) / math.log(600 / 2)})
+    certain = ["desk", *(f"name{n}" for n in range(100)), *(f"user{n}" for n in range(200))]
+    assert found == pytest.approx(dict.fromkeys(certain, 1) | {"me": math.log(600 / 400) / math.log(600 / 2)})
 
 
 def test_revealing_terms_go_from_every_document_and_clean_ones_stay(corpus):
@@ -101,6 +104,16 @@ def test_a_single_mention_and_a_repeated_signature_are_scored(spark):
     assert sanitised_among(spark, texts, f"call on rent, fees, loans: {closing}") == expected
 
 
+def test_a_term_counts_anywhere_in_the_document_even_in_a_long_list(spark):
+    body = "and so on " * 100
+    cases = {
+        f"Dear Quill, {body} jo@example.com": f"Dear [REMOVED], {body} [EMAIL]",
+        f"Zyxwell, 42, card {CARD}": "[REMOVED], 42, card [CARD]",
+        "".join(f"name{n} user{n}@example.org\n" for n in range(10_000)): "[REMOVED] [EMAIL]\n" * 10_000,
+    }
+    assert sanitised_among(spark, list(cases), "Dear card 42 and so on") == list(cases.values())
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "one x@y.z"), (None, "one more x@y.z")], odd_rows(1_000)])
 def test_corpora_with_nothing_to_reveal(spark, rows):
     docs = documents(spark, rows)
