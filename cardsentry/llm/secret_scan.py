@@ -19,7 +19,7 @@ from cardsentry.functions.draws import DEFAULT_SEED
 from cardsentry.functions.literals import array_literal
 from cardsentry.functions.numbers import ratio_or_zero
 from cardsentry.llm.rows import struct_of, with_fields
-from cardsentry.llm.spans import bind, matches, replace_spans
+from cardsentry.llm.spans import bind, matches, outermost, replace_spans, with_context
 from cardsentry.schemas import DOUBLE, INT, record
 from cardsentry.sources.scratch import materialize, scratch_scope
 
@@ -47,6 +47,9 @@ _SETTINGS_PATH = r"(?i:\.env|config|settings|credentials|secrets|deploy)"
 # What may stand between an assignment's sign and its value.
 _OPENING = r""" {0,4}["']?"""
 _NOT_REDACTED = rf"(?!\Q{REDACTED}\E)"
+_ASSIGNMENT = rf"""{_SECRET_NAME}["']?\]? {{0,24}}(?:[=:]|:=|=>)"""
+# A character of a value that has no quotes to mark its end.
+_BARE = r"""[^\s"'&,;]"""
 
 _CANDIDATE = "|".join(
     [
@@ -54,14 +57,21 @@ _CANDIDATE = "|".join(
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:\s++(?:Version|Comment): .*+)*+"
         r"(?:[\w\s+/=:,\\]++|-(?!----))*+(?:-----END [A-Z ]{1,40}-----)?",
         # The password in a URL. Here and below, the short look-behinds only spare most positions the long one.
-        rf"(?<=:)(?<=://[^\s:/@]{{0,64}}:){_NOT_REDACTED}[^\s/@]{{6,}}+(?=@)",
+        rf"(?<=:)(?<=://[^\s:/@]{{0,64}}:){_NOT_REDACTED}[^\s/@]++(?=@)",
         # Whatever is assigned to a name that suggests a secret.
-        rf"""(?<=[=:> "'])(?<=[=:>]{_OPENING})(?<={_SECRET_NAME}["']?\]? {{0,24}}(?:[=:]|:=|=>){_OPENING})"""
-        rf"""(?![=>]){_NOT_REDACTED}[^\s"'&,;]{{8,}}+""",
+        rf"""(?<=[=:> "'])(?<=[=:>]{_OPENING})(?<={_ASSIGNMENT}{_OPENING})(?![=>]){_NOT_REDACTED}{_BARE}++""",
         # Any long run that mixes letters and digits.
         r"(?<![\w+/.-])(?=[\w+/.-]{16})(?=[A-Za-z_+/.-]*+[0-9])(?=[0-9_+/.-]*+[A-Za-z])[\w+/-]++(?:\.[\w+/-]++)*+=*+",
     ]
 )
+# An assigned value up to its closing quote, where ``_CANDIDATE`` takes only pieces of it. It is searched for apart,
+# so that a rejected value, or the text after a stray quote, cannot hide a secret that lies within.
+_QUOTED_CANDIDATE = "|".join(
+    rf"(?<={quote})(?<={_ASSIGNMENT} {{0,4}}{quote})(?!(?![=>]){_BARE}++(?<!\\){quote})"
+    rf"(?:[^{quote}\\]++|\\(?s:.))++(?={quote})"
+    for quote in "\"'"
+)
+_OPENING_QUOTE = r"""[=:>] {0,4}["']"""
 
 # A split leads to the next node, or to ``right`` above its threshold. A leaf has only a vote.
 _NODE = record(feature=INT, threshold=DOUBLE, right=INT, vote=DOUBLE)
@@ -110,11 +120,13 @@ class SecretForest:
             )
 
         def outcome(candidates: Column) -> Column:
-            secrets = F.filter(candidates, lambda candidate: candidate["votes"] >= min_votes)
+            secrets = outermost(F.filter(candidates, lambda candidate: candidate["votes"] >= min_votes))
             n_candidates = F.size(candidates).cast("long")
             return struct_of(n_candidates=n_candidates, secrets=secrets, redacted=replace_spans(text, secrets))
 
-        return with_fields(docs, bind(F.transform(matches(text, _CANDIDATE), judged), outcome))
+        quoted = F.when(text.rlike(_OPENING_QUOTE), matches(text, _QUOTED_CANDIDATE)).otherwise(F.array())
+        proposed = with_context(text, F.concat(matches(text, _CANDIDATE), quoted))
+        return with_fields(docs, bind(F.transform(proposed, judged), outcome))
 
     def redact(self, docs: DataFrame, path_column: str | None = None) -> DataFrame:
         """All rows and columns, with the secrets in ``text`` replaced."""

@@ -36,21 +36,14 @@ def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost, non-overlapping matches of a pattern that never matches empty text.
 
-    Each has its ``start``, ``end`` and ``value``, and up to ``CONTEXT_CHARS`` of the text ``before`` and
-    ``after`` it, as far as the neighbouring matches.
+    Each has its ``start``, ``end`` and ``value``.
     """
 
     def locate(found: Column, gaps: Column) -> Column:
         advances = F.transform(found, lambda value, at: F.length(gaps[at]) + F.length(value))
         return F.transform(
             running(advances, lambda a, b: a + b),
-            lambda end, at: struct_of(
-                start=end - F.length(found[at]),
-                end=end,
-                value=found[at],
-                before=F.substring(gaps[at], -CONTEXT_CHARS, CONTEXT_CHARS),
-                after=F.substring(gaps[at + 1], 1, CONTEXT_CHARS),
-            ),
+            lambda end, at: struct_of(start=end - F.length(found[at]), end=end, value=found[at]),
         )
 
     def locate_any(found: Column) -> Column:
@@ -60,22 +53,46 @@ def matches(text: Column, pattern: str) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate_any)
 
 
-def replace_spans(text: Column, spans: Column) -> Column:
-    """The text with each span's ``replacement`` in its place. Spans that overlap go together, for the first one's.
+def with_context(text: Column, spans: Column) -> Column:
+    """Add up to ``CONTEXT_CHARS`` of the text ``before`` and ``after`` each span, whatever other spans lie there."""
 
-    Pieces are cut from a fixed-width encoding, since finding an offset in UTF-8 means reading up to it.
-    """
+    def surround(span: Column, wide: Column) -> Column:
+        before = _between(wide, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"])
+        after = _between(wide, span["end"], span["end"] + CONTEXT_CHARS)
+        return span.withField("before", before).withField("after", after)
 
-    def rebuild(ordered: Column, reached: Column, wide: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(_UTF32_ORDER_MARK), piece), "UTF-32")
+    def surround_any(found: Column) -> Column:
+        surrounded = bind(F.encode(text, "UTF-32"), lambda wide: F.transform(found, lambda span: surround(span, wide)))
+        return F.when(F.size(found) > 0, surrounded).otherwise(F.array())
+
+    return bind(spans, surround_any)
+
+
+def outermost(spans: Column) -> Column:
+    """The spans that lie within no other, by position."""
+
+    def compare(a: Column, b: Column) -> Column:
+        return F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"])
+
+    def reaching_further(ordered: Column) -> Column:
+        def keep(reached: Column) -> Column:
+            return F.filter(ordered, lambda span, at: span["end"] > F.coalesce(F.get(reached, at - 1), F.lit(0)))
 
+        return bind(running(ordered["end"], lambda a, b: F.greatest(a, b)), keep)
+
+    return bind(F.array_sort(spans, compare), reaching_further)
+
+
+def replace_spans(text: Column, spans: Column) -> Column:
+    """The text with each span's ``replacement`` in its place. Spans that overlap go together, for the first one's."""
+
+    def rebuild(ordered: Column, reached: Column, wide: Column) -> Column:
         def through(span: Column, at: Column) -> Column:
             resumed = F.coalesce(F.get(reached, at - 1), F.lit(0))
-            return F.when(span["start"] >= resumed, F.concat(between(resumed, span["start"]), span["replacement"]))
+            replaced = F.concat(_between(wide, resumed, span["start"]), span["replacement"])
+            return F.when(span["start"] >= resumed, replaced)
 
-        rest = between(F.element_at(reached, -1), F.length(text))
+        rest = _between(wide, F.element_at(reached, -1), F.length(text))
         return F.concat(F.array_join(F.transform(ordered, through), ""), rest)
 
     def replace_any(ordered: Column) -> Column:
@@ -93,3 +110,9 @@ def span_list(spans: Column) -> Column:
     """Spans as one text: ``kind:start:end``, joined by commas."""
     listed = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
     return F.array_join(listed, ",")
+
+
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    """A piece of a text in UTF-32. The width is fixed there, whereas finding an offset in UTF-8 means reading to it."""
+    piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(_UTF32_ORDER_MARK), piece), "UTF-32")

@@ -40,6 +40,15 @@ PLACEHOLDERS = (
     "00000000000000000000000000000000",
     "************",
 )
+# Constants, prose and code that merely follow a secret's name.
+ORDINARY_VALUES = (
+    *"None null true False str 0 1 -1 32 { [ ) | {} ... *** Bearer %s".split(),
+    *"%s[0] %s[-1] %s(1) %s(2)) %s.%s(1)[0]".split(),
+    "%s %s %s",
+    "Enter your %s, %s or %s",
+    ")\n%s = %s(",
+    ", %s, %s=",
+)
 
 
 def starter_findings(
@@ -69,8 +78,8 @@ def starter_findings(
 
     uuid = F.regexp_replace(F.md5("hex"), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
     word = one_of("capital", F.initcap("first"), F.col("first"))
-    mark = draws.one_of("mark", ("", "!", "#", "%", "^"))
-    chosen = F.concat(word, mark, "number")
+    mark = draws.one_of("mark", ("", "", "!", "#", "%", "^", "&", ",", ";", " "))
+    chosen = F.concat(word, mark, F.substring(F.col("number").cast("string"), 1, draws.one_of("digits", (1, 2, 4))))
     generated = F.concat(F.substring("base64", 1, 5), mark, F.substring("base64", 6, 4), "number")
     ingredients = ingredients.withColumns(
         {
@@ -90,5 +99,6 @@ def starter_findings(
         case(False, random, HARMLESS_LEADS + PLAIN_LEADS),
         case(False, filled(IDENTIFIERS), HARMLESS_LEADS + PLAIN_LEADS),
         case(False, filled(PLACEHOLDERS), SECRET_LEADS + PASSWORD_LEADS),
+        case(False, filled(ORDINARY_VALUES), SECRET_LEADS + PASSWORD_LEADS),
     )
     return ingredients.select(F.inline(F.array(finding)), draws.one_of("trail", TRAILS).alias("after"))

@@ -87,6 +87,28 @@ def test_secrets_in_urls_aligned_settings_and_armoured_keys(spark, forest):
     assert [row.text for row in rows] == redacted + lookalikes + redacted
 
 
+def test_short_values_and_whole_quoted_ones(spark, forest):
+    # These passwords are made up for the test.
+    quoted = "hunter2", "k9&Qe2xTk77", "Xk29dPq1&zzTop99", "v9 Qe2,xT;k4", "Xk29'dPq1", r"Xk29\"dPq1", "Xk29dPq1\nzT9x"
+    secrets = [
+        *(('password = "{}" and "more"', value) for value in quoted),
+        ("'pwd' => '{}',", 'k9"Qe2;xTk77'),
+        ("DB_PASSWORD={}", "hunter2"),
+        ("redis://:{}@localhost", "k9Qe2"),
+        ('token = "{} and no closing quote', MIXED),
+        ("auth: Bearer {}", MIXED),
+    ]
+    lookalikes = ["token = None", "auth: true", "token = self[0]", 'password = ""', 'key = "your user name"']
+    lookalikes.append('input("password: ")\nget("")')
+    redacted = [form.format(REDACTED) for form, _ in secrets]
+    within = 'key = "' + "your user name " * 20 + f'ghp_{MIXED} here"'
+    texts = [form.format(secret) for form, secret in secrets] + lookalikes + redacted + [within]
+    scanned = forest.scan(documents(spark, enumerate(texts)))
+    *rows, last = sorted(scanned.select("doc_id", "redacted", "secrets").collect())
+    assert [row.redacted for row in rows] == redacted + lookalikes + redacted
+    assert all(len(row.secrets) == 1 for row in rows[: len(secrets)]) and MIXED not in last.redacted
+
+
 def test_redacting_changes_nothing_else(spark, forest):
     def rows(secret: str) -> list[tuple]:
         hostile = ["a" * 300_000, "a-" * 150_000, "://a:" * 60_000, "key" + " " * 300_000]
