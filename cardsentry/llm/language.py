@@ -30,6 +30,8 @@ _EFFORTS = (
     {"strategy": zstandard.STRATEGY_LAZY2, "hash_log": 17, "chain_log": 17, "search_log": 5},
 )
 _CLEAR_LEAD_BYTES = 64
+# A compressor forgets its dictionary as it reads on, so it starts afresh on every block of a text.
+_BLOCK_BYTES = 64 * 1024
 # Digits, punctuation and layout say nothing about the language.
 _NEUTRAL = (string.digits + string.punctuation + string.whitespace).encode()
 _TO_SPACES = bytes.maketrans(_NEUTRAL, b" " * len(_NEUTRAL))
@@ -103,8 +105,9 @@ def _compressor(sample: bytes, effort: Mapping[str, int]) -> zstandard.ZstdCompr
 
 
 def _sizes(text: bytes, by_effort: Sequence[Sequence[zstandard.ZstdCompressor]]) -> list[int]:
+    blocks = [memoryview(text)[start : start + _BLOCK_BYTES] for start in range(0, len(text), _BLOCK_BYTES)]
     for compressors in by_effort:
-        sizes = [len(compressor.compress(text)) for compressor in compressors]
+        sizes = [sum(len(compressor.compress(block)) for block in blocks) for compressor in compressors]
         if np.count_nonzero(np.array(sizes) < min(sizes) + _CLEAR_LEAD_BYTES) == 1:
             break
     return sizes

@@ -41,6 +41,12 @@ def test_unseen_texts_whatever_their_case_and_symbols(spark, model):
     assert sum(row.language == texts[row.text] for row in found) > 0.97 * len(texts)
 
 
+def test_a_long_text_is_judged_by_all_of_it_and_not_by_its_opening(spark, model):
+    opening, rest = prose(1, 300_000, LANGUAGES["one"]), prose(2, 900_000, LANGUAGES["two"])
+    assert len(opening.encode()) > 2 << 20
+    assert model.identify(documents(spark, [(1, opening + rest)])).select("closest_language").first()[0] == "two"
+
+
 def test_odd_rows(spark, model):
     rows = [*odd_rows(), (1, "12 + 34 ...")]
     found = model.identify(documents(spark, rows)).collect()
