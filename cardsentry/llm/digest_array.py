@@ -17,7 +17,8 @@ from xxhash import xxh64_intdigest
 
 from cardsentry.functions.numbers import sum_or_zero
 from cardsentry.llm.workers import prepare_workers
-from cardsentry.sources.scratch import lasting_file
+from cardsentry.sources.files import Folder
+from cardsentry.sources.scratch import lasting_path
 
 MISSING = -1
 
@@ -26,6 +27,8 @@ _SEED = 42
 # An entry's digest, value and offset.
 _ENTRY_BYTES = 16
 _SHARD_FILES = "shard long, content binary"
+# Spark's text writer stores a value's bytes as they are, on any file system, and then this.
+_LINE_END = "\n"
 
 
 @dataclass(frozen=True)
@@ -39,18 +42,23 @@ class DigestArray:
     def build(cls, entries: DataFrame, n_shards: int) -> "DigestArray":
         """Index stored rows of a distinct ``key`` and a ``value`` from 0, and hand the files to the executors.
 
-        Tasks sort the shards, which pass one by one into the shared folder, where later executors find them too.
+        Tasks sort the shards and write them into the shared folder, where later executors find them too.
         Every executor keeps all of them on its disk, so check ``array_bytes`` first.
         """
         spark = entries.sparkSession
         prepare_workers(spark)
         digests = entries.select(F.xxhash64("key").alias("digest"), "key", F.col("value").cast("int"))
         by_shard = digests.withColumn("shard", F.pmod("digest", F.lit(n_shards))).repartition(n_shards, "shard")
-        files = {}
-        for shard, content in by_shard.groupBy("shard").applyInArrow(_sorted_file, _SHARD_FILES).toLocalIterator():
-            path = lasting_file(spark, ".arrow", content)
+        shards = by_shard.groupBy("shard").applyInArrow(_sorted_file, _SHARD_FILES)
+        written, files = Folder(spark, lasting_path(spark)), {}
+        writer = shards.withColumn("content", F.col("content").cast("string")).write.partitionBy("shard")
+        writer.text(written.path, compression="none", lineSep=_LINE_END)
+        for part in written.list("shard=*/part-*"):
+            # Executors know a file by its name alone, and the shards of one task share theirs.
+            path = lasting_path(spark, ".shard")
+            (written / part).move_to(Folder(spark, path))
             spark.sparkContext.addFile(path)
-            files[shard] = path.rpartition("/")[2]
+            files[int(part.partition("/")[0].removeprefix("shard="))] = path.rpartition("/")[2]
         return cls(n_shards, files)
 
     def get(self, keys: Sequence[str]) -> np.ndarray:
@@ -61,7 +69,8 @@ class DigestArray:
         for shard, name in self.files.items():
             own = np.flatnonzero(shards == shard)
             with pa.memory_map(SparkFiles.get(name)) as mapped:
-                values[own] = probe(pa.ipc.open_file(mapped).get_batch(0), digests[own], texts.take(own))
+                content = mapped.read_buffer(mapped.size() - len(_LINE_END))
+                values[own] = probe(pa.ipc.open_file(content).get_batch(0), digests[own], texts.take(own))
         return values
 
 

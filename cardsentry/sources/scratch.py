@@ -41,13 +41,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scope.get() or _process_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def lasting_file(spark: SparkSession, suffix: str, content: bytes) -> str:
-    """Write a uniquely named file that executors can fetch for as long as the process runs; return its path."""
+def lasting_path(spark: SparkSession, suffix: str = "") -> str:
+    """A new path with a unique name, which executors can fetch for as long as the process runs."""
     folder, name = Folder(spark, _process_folder(spark)), f"cardsentry-{uuid.uuid4().hex}{suffix}"
-    folder.write_bytes(name, content)
     return folder.file_system.makeQualified(folder.hadoop_path(name)).toString()
 
 
+def lasting_file(spark: SparkSession, suffix: str, content: bytes) -> str:
+    """Write a file at a ``lasting_path``, and return that."""
+    path = lasting_path(spark, suffix)
+    folder, _, name = path.rpartition("/")
+    Folder(spark, folder).write_bytes(name, content)
+    return path
+
+
 def materialize(rows: DataFrame, schema: StructType | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, for several readers, and read them back, as ``schema`` if one is given.
 

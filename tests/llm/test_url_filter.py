@@ -10,6 +10,8 @@ from cardsentry.errors import SchemaError
 from cardsentry.llm.digest_array import MISSING, DigestArray, probe
 from cardsentry.llm.queries import URL_RULES
 from cardsentry.llm.url_filter import MAX_ARRAY_BYTES, RULES, UrlFilter
+from cardsentry.llm.workers import prepare_workers
+from cardsentry.sources.files import Folder
 from cardsentry.sources.small import small_frame
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -67,6 +69,16 @@ def test_many_rules_in_many_shards(spark):
     assert len(checked_random_filter(spark, shard_bytes=2_000).index.files) > 2
 
 
+def test_shards_are_written_by_the_tasks_that_sort_them(spark, monkeypatch):
+    entries = spark.range(1_000).selectExpr("concat('é', id) AS key", "id AS value")
+    prepare_workers(spark)
+    for owner, method in ((type(entries), "toLocalIterator"), (type(entries), "collect"), (Folder, "write_bytes")):
+        monkeypatch.setattr(owner, method, lambda *_: pytest.fail("a shard's content left its task"))
+    index = DigestArray.build(entries, 7)
+    assert sorted(index.files) == list(range(7))
+    assert index.get([f"é{n}" for n in range(1_001)]).tolist() == [*range(1_000), MISSING]
+
+
 def test_a_list_too_large_to_copy_is_joined(spark, nothing_fits_a_broadcast):
     assert not isinstance(checked_random_filter(spark, max_bytes=2_000).index, DigestArray)
 
