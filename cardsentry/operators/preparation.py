@@ -6,13 +6,14 @@ texts that turn into column expressions, so any other rows can be prepared in ex
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -158,21 +159,28 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, encoding: Encoding) -> "Scaling":
         """Measure usable rows in one scan. A one-hot entry's figures follow from its level's count."""
-        inputs = rows.select(*encoding.numbers(), *encoding.levels).toDF(*encoding.numeric, *encoding.levels)
-        # A row counts once under each of its levels, and once more, with its numbers, in the total.
-        values = inputs.withColumn("total", F.lit("")).unpivot(encoding.numeric, None, "column", "level")
-        values = values.withColumns({name: F.expr(f"IF(column = 'total', {name}, NULL)") for name in encoding.numeric})
-        center_and_scale = "IF(min({0}) < max({0}), array(avg({0}), stddev_pop({0})), array(min({0}), 1D))"
-        measures = (F.expr(center_and_scale.format(name)) for name in encoding.numeric)
-        tallies = values.groupBy("column", "level").agg(F.count("*"), *measures)
-        found = {row[:2]: row[2:] for row in collect_small(tallies, MAX_LEVELS, "category levels")}
-        if not found:
+        return cls._of(encoding, _tallies(rows, encoding, F.lit(0), 1))
+
+    @classmethod
+    def fit_without_each(cls, rows: DataFrame, encoding: Encoding, fold: Column, n_folds: int) -> list["Scaling"]:
+        """For each ``fold`` from 0, the scaling of all other folds' rows. One scan serves them all."""
+        tallies = _tallies(rows, encoding, fold, n_folds)
+        return [cls._of(encoding, [row for row in tallies if row.fold != left_out]) for left_out in range(n_folds)]
+
+    @classmethod
+    def _of(cls, encoding: Encoding, tallies: Sequence[Row]) -> "Scaling":
+        if not tallies:
             return cls(encoding, [0.0] * len(encoding.terms), [1.0] * len(encoding.terms))
-        n_rows, *figures = found["total", ""]
+        counts = Counter()
+        for row in tallies:
+            counts[row.column, row.level] += row.n
+        n_rows, totals = counts["total", ""], [row for row in tallies if row.column == "total"]
+        shares = [row.n / n_rows for row in totals]
+        figures = [_pooled(shares, parts) for parts in zip(*(row.measures for row in totals))]
         for column, levels in encoding.levels.items():
-            for count, *_ in (found.get((column, level), [0]) for level in levels):
-                figures.append((count / n_rows, math.sqrt(count * (n_rows - count)) / n_rows or 1.0))
-        return cls(encoding, [center for center, _ in figures], [scale for _, scale in figures])
+            for count in (counts[column, level] for level in levels):
+                figures.append((count / n_rows, math.sqrt(count * (n_rows - count)) / n_rows))
+        return cls(encoding, [center for center, _ in figures], [scale or 1.0 for _, scale in figures])
 
     def without(self, columns: Collection[str]) -> "Scaling":
         """This scaling, less the entries that come from ``columns``."""
@@ -223,6 +231,26 @@ def report_left_out(features: DataFrame, encoding: Encoding) -> None:
     _log_left_out(features.where(~encoding.is_usable()).count())
 
 
+def _tallies(rows: DataFrame, encoding: Encoding, fold: Column, n_folds: int) -> list[Row]:
+    """Per ``fold``: the ``n`` of each level, and in the column 'total' the mean and deviation of each number."""
+    inputs = rows.select(fold, *encoding.numbers(), *encoding.levels).toDF("fold", *encoding.numeric, *encoding.levels)
+    # A row counts once under each of its levels, and once more, with its numbers, in the total.
+    values = inputs.withColumn("total", F.lit("")).unpivot(["fold", *encoding.numeric], None, "column", "level")
+    values = values.withColumns({name: F.expr(f"IF(column = 'total', {name}, NULL)") for name in encoding.numeric})
+    mean_and_deviation = "IF(min({0}) < max({0}), array(avg({0}), stddev_pop({0})), array(min({0}), 0D))"
+    measures = F.array(*(F.expr(mean_and_deviation.format(name)) for name in encoding.numeric))
+    tallies = values.groupBy("fold", "column", "level").agg(F.count("*").alias("n"), measures.alias("measures"))
+    return collect_small(tallies, MAX_LEVELS * n_folds, "category levels")
+
+
+def _pooled(shares: Sequence[float], parts: Sequence[Sequence[float]]) -> tuple[float, float]:
+    """The mean and deviation of all rows, from those of their ``parts``. Equal values give exactly 0."""
+    first = parts[0][0]
+    mean = first + sum(share * (own - first) for share, (own, _) in zip(shares, parts))
+    spreads = (math.sqrt(share) * math.hypot(own - mean, deviation) for share, (own, deviation) in zip(shares, parts))
+    return mean, math.hypot(*spreads)
+
+
 def _log_left_out(n_rows: int) -> None:
     log.log(logging.WARNING if n_rows else logging.INFO, "%d rows are left out for null inputs", n_rows)
 

@@ -15,13 +15,13 @@ from cardsentry.functions.clock import month_label
 from cardsentry.functions.literals import value_by_label
 from cardsentry.functions.numbers import flag, ratio_or_zero
 from cardsentry.operators.features import GAP, ROLLING_AVERAGE, VELOCITY_SPANS, ZSCORE, with_features
-from cardsentry.operators.logistic import ALERT_THRESHOLD, LogisticModel, fit_logistic
+from cardsentry.operators.logistic import ALERT_THRESHOLD, FOLD, LogisticModel, Variant, fit_in_scans, fit_logistic
 from cardsentry.operators.mart import SCORE
 from cardsentry.operators.metrics import average_precision
-from cardsentry.operators.preparation import CATEGORICAL_INPUTS, Encoding
+from cardsentry.operators.preparation import CATEGORICAL_INPUTS, Encoding, Scaling
 from cardsentry.operators.ranking import among_first
 from cardsentry.operators.slices import Slices
-from cardsentry.operators.splits import IS_TEST, class_sizes, stratified_folds
+from cardsentry.operators.splits import IS_TEST, MAX_CLASSES, class_sizes, stratified_folds
 from cardsentry.plans.evaluation import ranking_quality
 from cardsentry.plans.training import Examples, store_model_columns
 from cardsentry.session import side_by_side
@@ -76,9 +76,12 @@ def out_of_time_backtest(clean: DataFrame, busy: Slices | None = None) -> DataFr
 
 def out_of_fold_scores(examples: Examples, n_folds: int = N_FOLDS) -> DataFrame:
     """Score every row with a model that was fitted, scaling included, without the row's fold."""
-    folded = Examples(stratified_folds(examples.rows, n_folds), examples.encoding)
-    models = _fit_all({fold: folded.where(f"fold != {fold}").fit_logistic for fold in range(n_folds)}, examples.rows)
-    scores = _scored_by(folded.rows, "fold", models).select("transaction_id", "is_fraud", "fold", SCORE)
+    # Stored, because working out a row's fold costs more than most of the scans that need it.
+    folded = materialize(stratified_folds(examples.rows, n_folds))
+    scalings = Scaling.fit_without_each(folded, examples.encoding, F.col(FOLD), n_folds)
+    sizes = _sizes_without_each(folded, n_folds)
+    models = _fit_variants({fold: Variant(scalings[fold], sizes[fold], fold) for fold in range(n_folds)}, folded)
+    scores = _scored_by(folded, FOLD, models).select("transaction_id", "is_fraud", FOLD, SCORE)
     return scores.withColumn("lr_flagged", flag(F.col(SCORE) >= ALERT_THRESHOLD))
 
 
@@ -138,6 +141,17 @@ def drift_comparison(history: Examples, new_features: DataFrame) -> DataFrame:
     )
 
 
+def _fit_variants(variants: Mapping[Hashable, Variant], rows: DataFrame) -> dict[Hashable, LogisticModel]:
+    """Fit each variant anew. Those of a large table share their scans of ``rows``."""
+    if all(variant.needs_scans for variant in variants.values()):
+        return dict(zip(variants, fit_in_scans(rows, list(variants.values()))))
+
+    def fit(variant: Variant) -> LogisticModel:
+        return fit_logistic(variant.own_rows(rows), variant.scaling, sizes=variant.sizes)
+
+    return _fit_all({name: partial(fit, variant) for name, variant in variants.items()}, rows)
+
+
 def _fit_all(fits: Mapping[Hashable, Callable[[], LogisticModel]], rows: DataFrame) -> dict[Hashable, LogisticModel]:
     """Run fits on parts of ``rows``. Each caches its own copy, so large ones take turns."""
     spark = rows.sparkSession
@@ -145,6 +159,13 @@ def _fit_all(fits: Mapping[Hashable, Callable[[], LogisticModel]], rows: DataFra
     return dict(zip(fits, side_by_side(spark, fits.values(), at_once)))
 
 
+def _sizes_without_each(folded: DataFrame, n_folds: int) -> list[dict[int, int]]:
+    """For each fold, the rows per class of all other folds."""
+    counts = collect_small(folded.groupBy(FOLD, "is_fraud").count(), n_folds * MAX_CLASSES, "classes of folds")
+    per_fold = [Counter({label: n for own, label, n in counts if own == fold}) for fold in range(n_folds)]
+    return [dict(sorted((sum(per_fold, Counter()) - own).items())) for own in per_fold]
+
+
 def _training_sizes(rows: DataFrame) -> dict[str, int]:
     """For each month whose earlier rows hold both classes, the number of those rows."""
     counts = collect_small(rows.groupBy("test_month", "is_fraud").count(), 2 * MAX_MONTHS, "classes of months")

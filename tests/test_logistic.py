@@ -5,12 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.errors import MissingDataError, UnfitDataError
+from cardsentry.operators import logistic
 from cardsentry.operators.logistic import Scorecard, fit_logistic
 from cardsentry.operators.mart import with_scores
+from cardsentry.operators.preparation import Encoding, Scaling
 from cardsentry.sources.model_store import load_logistic, save_logistic
 from tests import brute_force
 from tests.builders import frame
 from tests.compare import assert_same_rows
+from tests.work import measured
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +70,23 @@ def test_a_scorecard_rounds_and_copes_with_extremes(spark):
         with_scores(rows, Scorecard(0.0, {"x": 1}, threshold=0.5)),
         [(-1e300, 0.0, 0), (0.0, 0.5, 1), (1.0, 0.731058579, 1), (1e300, 1.0, 1), (None, None, 0)],
     )
+
+
+def test_a_large_table_is_fitted_in_a_few_scans_and_never_copied(spark):
+    columns = "id % 100 AS x", "string(id % 3) AS kind", "bigint(pmod(hash(id), 1000) < id % 100) AS is_fraud"
+    rows = spark.range(600_000).selectExpr(*columns)
+    scaling = Scaling.fit(rows, Encoding(None, ["x"], {"kind": ["0", "1"]}))
+    with measured(spark) as work:
+        assert fit_logistic(rows, scaling).converged
+    assert work["wrote"] < 150_000 and work["read"] < 8 * 600_000
+
+
+def test_the_scans_reach_the_minimum_of_all_rows_from_a_poor_start(examples, model, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_CACHED_ROWS", 0)
+    monkeypatch.setattr(logistic, "START_ROWS_PER_CLASS", 300)
+    fitted = fit_logistic(examples.rows, model.scaling)
+    inputs, labels, _ = scaled_and_scored(examples.rows, fitted)
+    minimum = brute_force.logistic_objective(inputs, labels, brute_force.newton_logistic(inputs, labels))
+    reached = brute_force.logistic_objective(inputs, labels, np.array([fitted.intercept, *fitted.coefficients]))
+    assert fitted.converged and reached == pytest.approx(minimum, rel=1e-5)
+    assert not fit_logistic(examples.rows, model.scaling, max_iterations=1).converged

@@ -5,14 +5,17 @@ import math
 import numpy as np
 import pytest
 
+from cardsentry.operators import logistic
 from cardsentry.operators.mart import SCORE
 from cardsentry.operators.metrics import threshold_sweep
+from cardsentry.operators.preparation import Encoding
 from cardsentry.operators.splits import split_summary
 from cardsentry.plans import evaluation, training, validation
 from cardsentry.queries import maintenance, models, reporting
 from cardsentry.queries.upstream_sql import HISTORY, HISTORY_AND_NOW
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.work import measured
 
 IS_USABLE = "transaction_amt + merchant_distance_miles IS NOT NULL"
 
@@ -151,3 +154,28 @@ def test_the_held_out_sweep_trades_recall_for_precision(spark, medium_source):
     sweep = models.held_out_threshold_sweep(spark, medium_source).orderBy("threshold").toPandas()
     assert len(sweep) == 8 and sweep.flag_rate.is_monotonic_decreasing and sweep.recall.is_monotonic_decreasing
     assert sweep.set_index("threshold").f1[0.9] > 0.6
+
+
+@pytest.fixture
+def too_many_to_cache(spark, monkeypatch):
+    """A few thousand examples that take the path of a large table."""
+    monkeypatch.setattr(logistic, "MAX_CACHED_ROWS", 0)
+    monkeypatch.setattr(logistic, "START_ROWS_PER_CLASS", 100)
+    inputs = "id % 100 AS x", "string(id % 3) AS kind", "bigint(pmod(hash(id), 300) < id % 100) AS is_fraud"
+    rows = spark.range(4_000).selectExpr("string(id) AS transaction_id", *inputs)
+    return training.Examples(rows, Encoding(None, ["x"], {"kind": ["0", "1"]}))
+
+
+def test_folds_share_their_scans_and_each_model_sees_only_the_other_folds(spark, too_many_to_cache):
+    with measured(spark) as work:
+        scores = validation.out_of_fold_scores(too_many_to_cache)
+    assert work["wrote"] < 1.2 * 4_000 and work["read"] < 13 * 4_000
+    scores = scores.toPandas()
+    ids, labels = scores.transaction_id.astype(int).to_numpy(), scores.is_fraud.to_numpy()
+    inputs = np.column_stack([ids % 100, ids % 3 == 0, ids % 3 == 1])
+    for fold in range(validation.N_FOLDS):
+        seen = (scores.fold != fold).to_numpy()
+        scaled = (inputs - inputs[seen].mean(axis=0)) / inputs[seen].std(axis=0)
+        intercept, *slopes = brute_force.newton_logistic(scaled[seen], labels[seen])
+        expected = 1 / (1 + np.exp(-intercept - scaled[~seen] @ slopes))
+        assert scores[SCORE][~seen].to_numpy() == pytest.approx(expected, abs=2e-3)
