@@ -167,3 +167,21 @@ def test_a_replaced_month_may_end_up_empty(spark, warehouse):
     assert ids(warehouse.replace_period(CLEAN, "2026_02", transactions(spark, ROWS[:2]))) == ["FEB1"]
     assert warehouse.replace_period(CLEAN, "2026_02", transactions(spark, ROWS[:1])).isEmpty()
     assert ids(warehouse.read(CLEAN)) == ["JAN"]
+
+
+def many(spark, n_rows: int):
+    """Rows with distinct ids, over twelve months."""
+    one = transactions(spark, [txn("T")]).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(n_rows))))
+    time = F.expr("transaction_dt + make_ym_interval(0, n % 12)")
+    return one.withColumns({"transaction_id": F.expr("concat('T', n)"), "transaction_dt": time}).drop("n")
+
+
+def test_compacting_shuffles_old_rows_whole_only_once_and_new_ones_never(spark, nothing_fits_a_broadcast, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    padding = F.concat(*(F.sha2(F.concat("transaction_id", F.lit(n)), 512) for n in "abcdefgh"))
+    rows = many(spark, 2_000).withColumn("card_type", padding)
+    warehouse.commit([Change(CLEAN, rows, removed=warehouse.replace(CLEAN, rows))])
+    with measured(spark) as work:
+        warehouse.compact(CLEAN)
+    assert work["shuffles"] < 1.5 * 2_000 * 1_024
+    assert_same_rows(warehouse.read(CLEAN), rows)

@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Yields a counter that afterwards holds the rows that the block's jobs ``read``, ``shuffled`` and ``wrote``."""
+    """Yields a counter that afterwards holds the rows that the block's jobs ``read``, ``shuffled`` and ``wrote``.
+
+    It also holds the bytes of their ``shuffles``, of their tasks' ``results`` and of those tasks' peak ``memory``.
+    """
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -22,3 +25,4 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     for stage_id in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
+        work.update(shuffles=stage.shuffleWriteBytes(), results=stage.resultSize(), memory=stage.peakExecutionMemory())
