@@ -90,8 +90,7 @@ def feature_ablation(examples: Examples, ablations: Mapping[str, Collection[str]
     rows, training = examples.split()
     scaling = training.fit_scaling()
     variants = {"all": scaling} | {name: scaling.without(omitted) for name, omitted in ablations.items()}
-    fits = {name: partial(fit_logistic, training.rows, kept, sizes=training.sizes) for name, kept in variants.items()}
-    models = _fit_all(fits, examples.rows)
+    models = _fit_variants({name: Variant(kept, training.sizes) for name, kept in variants.items()}, training.rows)
     scores = (
         rows.where(IS_TEST)
         .select("is_fraud", *(model.score().alias(name) for name, model in models.items()))

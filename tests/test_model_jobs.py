@@ -179,3 +179,14 @@ def test_folds_share_their_scans_and_each_model_sees_only_the_other_folds(spark,
         intercept, *slopes = brute_force.newton_logistic(scaled[seen], labels[seen])
         expected = 1 / (1 + np.exp(-intercept - scaled[~seen] @ slopes))
         assert scores[SCORE][~seen].to_numpy() == pytest.approx(expected, abs=2e-3)
+
+
+def test_ablated_models_share_their_scans_and_equal_separate_fits(spark, too_many_to_cache, monkeypatch):
+    ablations = {"no_x": ["x"], "no_kind": ["kind"]}
+    scans, fit_in_scans = [], validation.fit_in_scans
+    monkeypatch.setattr(validation, "fit_in_scans", lambda *given: scans.append(given) or fit_in_scans(*given))
+    shared = dict(validation.feature_ablation(too_many_to_cache, ablations).select("variant", "pr_auc").collect())
+    monkeypatch.setattr(logistic, "MAX_CACHED_ROWS", 4_000)
+    separate = dict(validation.feature_ablation(too_many_to_cache, ablations).select("variant", "pr_auc").collect())
+    assert [len(variants) for _, variants in scans] == [3]
+    assert shared == pytest.approx(separate, abs=1e-3)
