@@ -12,6 +12,9 @@ from cardsentry.sources.scratch import materialize
 MAX_CELLS = 1 << 21
 # A filter that is fuller than this lets half of all strangers through, and is not worth building.
 MAX_KEYS_PER_CELL = 32
+# A joined filter passes through the driver for every action. Beyond this size it holds 8 to 16 keys in a cell, and
+# lets a tenth or so of the strangers through.
+ROOMY_CELLS = 1 << 14
 
 # A hash sets three bits of one cell. Its lowest three groups of six bits say which, and the rest say where.
 BIT_SHIFTS = (0, 6, 12)
@@ -33,7 +36,8 @@ def possibly_among(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
     n_keys = stored.count()
     if n_keys > MAX_CELLS * MAX_KEYS_PER_CELL:
         return rows
-    hashed, n_cells = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key)), cell_count(n_keys)
+    hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+    n_cells = max(min(cell_count(n_keys), ROOMY_CELLS), cell_count(n_keys // 64))
     cells = materialize(filter_cells(stored, hashed, n_cells)).toDF("_cell", "_bits")
     is_covered = F.col("_bits").bitwiseOR(_bits(hashed)) == F.col("_bits")
     return rows.join(F.broadcast(cells), (_cell(hashed, n_cells) == F.col("_cell")) & is_covered, "left_semi")

@@ -50,9 +50,11 @@ def join_keys(
     """
     is_small = fits_broadcast(stored)
     if not is_small:
+        # Counted ahead of the filter, which would have to be broadcast once more.
+        n_rows = None if hot else rows.count()
         if how in ("inner", "left_semi"):
             rows = possibly_among(rows, stored, key)
-        hot = hot or Slices.plan(rows, key, [F.monotonically_increasing_id()])
+        hot = hot or Slices.plan(rows, key, [F.monotonically_increasing_id()], n_rows=n_rows)
         if hot.cuts:
             n_salts = F.when(hot.is_hot, hot.most_per_group).otherwise(1)
             plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]

@@ -14,6 +14,7 @@ from cardsentry.operators.ranking import among_first, quantiles, values_at
 from cardsentry.operators.slices import SLICE, SLICES_PER_SHUFFLE_PARTITION, Slices
 from tests.builders import frame
 from tests.compare import assert_same_rows
+from tests.work import measured
 
 pytestmark = pytest.mark.usefixtures("small_slices")
 
@@ -121,3 +122,9 @@ def test_a_salted_join_equals_a_plain_one(spark, nothing_fits_a_broadcast, how):
     rows = spark.range(900).selectExpr("CASE WHEN id < 300 THEN 0 WHEN id < 600 THEN -1 ELSE id END AS key", "id")
     listed = spark.range(800).selectExpr("id AS key", "id * 2 AS usual")
     assert_same_rows(join_keys(rows, listed, ["key"], how), rows.join(listed, "key", how))
+
+
+def test_a_long_key_list_sends_only_a_few_bytes_per_key_to_be_broadcast(spark, nothing_fits_a_broadcast):
+    with measured(spark) as work:
+        assert join_keys(spark.range(1_000_000), spark.range(0, 1_000_000, 4), ["id"], "left_semi").count() == 250_000
+    assert 0 < work["results"] < 6 * 250_000
