@@ -15,6 +15,7 @@ from cardsentry.operators.quality import clean_rows, gate, quarantined, with_rea
 from cardsentry.plans import governance
 from cardsentry.plans.backfill import backfill_month
 from cardsentry.plans.deliveries import apply_deliveries
+from cardsentry.plans.erasures import remember_erased
 from cardsentry.plans.layers import run_gate, store_mart
 from cardsentry.queries import maintenance
 from cardsentry.queries.upstream import HOUSE_SCORECARD, stored_history
@@ -186,3 +187,18 @@ def test_a_backfill_sees_other_months_but_leaves_their_files(spark, warehouse, t
     for _ in range(2):
         assert_same_rows(backfill_month(warehouse, staged, "2026_02", model), expected)
     assert other_months() == before
+
+
+def strangers(spark, n_rows: int):
+    """Rows of as many customers, whom no delivery concerns."""
+    one = transactions(spark, [txn("U", "02-01 00:15")]).withColumn("n", F.expr(f"explode(sequence(1, {n_rows}))"))
+    return one.withColumns(dict.fromkeys(("transaction_id", "customer_id"), F.expr("concat('U', n)"))).drop("n")
+
+
+def test_after_an_erasure_the_delivered_ids_are_still_looked_up_only_once(spark, delivery, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    run_gate(warehouse, transactions(spark, HISTORY).union(strangers(spark, 5_000)))
+    remember_erased(warehouse, frame(spark, "customer_id string", [("GONE",)]))
+    with measured(spark) as work:
+        apply_deliveries(warehouse, delivery)
+    assert 5_000 < work["read"] < 6_000
