@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cardsentry import schemas, tables
 from cardsentry.errors import AlreadyLandedError, CardSentryError, WrongModelError
+from cardsentry.operators import joins
+from cardsentry.operators.bloom import possibly_among
 from cardsentry.operators.changes import change_log
 from cardsentry.operators.features import ZSCORE, feature_table
 from cardsentry.operators.logistic import Scorecard
@@ -202,3 +204,20 @@ def test_after_an_erasure_the_delivered_ids_are_still_looked_up_only_once(spark,
     with measured(spark) as work:
         apply_deliveries(warehouse, delivery)
     assert 5_000 < work["read"] < 6_000
+
+
+def test_the_affected_days_are_looked_up_once_per_stored_table(
+    spark, nothing_fits_a_broadcast, delivery, tmp_path, monkeypatch
+):
+    def noting(rows, stored, key):
+        lookups.append(key)
+        return possibly_among(rows, stored, key)
+
+    warehouse, lookups = Warehouse(spark, tmp_path), []
+    clean, _ = run_gate(warehouse, transactions(spark, HISTORY))
+    store_mart(warehouse, mart_from_clean(clean, HOUSE_SCORECARD), HOUSE_SCORECARD)
+    monkeypatch.setattr(joins, "possibly_among", noting)
+    apply_deliveries(warehouse, delivery)
+    assert lookups.count(["customer_id", "transaction_date"]) == 2
+    rebuilt = mart_from_clean(clean_rows(transactions(spark, HISTORY + DELIVERED)), HOUSE_SCORECARD)
+    assert_same_rows(warehouse.read(tables.MART), rebuilt)
