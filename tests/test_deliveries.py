@@ -9,7 +9,7 @@ from cardsentry import schemas, tables
 from cardsentry.errors import AlreadyLandedError, CardSentryError, WrongModelError
 from cardsentry.operators import joins
 from cardsentry.operators.bloom import possibly_among
-from cardsentry.operators.changes import change_log
+from cardsentry.operators.changes import apply_changes, change_log, differences
 from cardsentry.operators.features import ZSCORE, feature_table
 from cardsentry.operators.logistic import Scorecard
 from cardsentry.operators.mart import mart_from_clean, mart_from_features
@@ -221,3 +221,12 @@ def test_the_affected_days_are_looked_up_once_per_stored_table(
     assert lookups.count(["customer_id", "transaction_date"]) == 2
     rebuilt = mart_from_clean(clean_rows(transactions(spark, HISTORY + DELIVERED)), HOUSE_SCORECARD)
     assert_same_rows(warehouse.read(tables.MART), rebuilt)
+
+
+def test_replacing_a_few_rows_does_not_shuffle_the_others(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    changes = differences(own.range(3), own.range(10_000, 60_000), ["id"])
+    with measured(own) as work:
+        assert apply_changes(own.range(10_000), changes, ["id"]).count() == 59_997
+    assert work["shuffled"] < 100
