@@ -112,3 +112,13 @@ def test_alerts_are_traced_to_their_raw_records_unless_altered(spark, staged, tm
     assert [traces[name].quarantined_copies for name in ("T1", "T4", "T5", "T6", "T7")] == [1, 0, 0, 1, 2]
     for name, trace in traces.items():
         assert pq.ParquetFile(tmp_path / trace.raw_file).read().to_pylist()[trace.raw_row] == published[name]
+
+
+def test_with_few_repeats_the_stored_gate_shuffles_only_hashes_of_single_rows(spark, tmp_path):
+    numbered = transactions(spark, [txn("T")]).withColumn("n", F.expr("explode(sequence(0, 19999))"))
+    wide = {"transaction_id": F.expr("string(n % 19990)"), "card_type": F.expr("sha2(string(n), 512)")}
+    warehouse, staged = Warehouse(spark, tmp_path), materialize(numbered.withColumns(wide).drop("n"))
+    with measured(spark) as work:
+        store_gated(warehouse, staged)
+    assert work["shuffles"] < 20 * 20_000
+    assert (warehouse.read(tables.CLEAN).count(), warehouse.read(tables.QUARANTINE).count()) == (19_990, 10)
