@@ -185,3 +185,11 @@ def test_compacting_shuffles_old_rows_whole_only_once_and_new_ones_never(spark,
         warehouse.compact(CLEAN)
     assert work["shuffles"] < 1.5 * 2_000 * 1_024
     assert_same_rows(warehouse.read(CLEAN), rows)
+
+
+def test_stored_tables_are_smaller_than_default_parquet(spark, tmp_path):
+    rows = many(spark, 50_000)
+    Warehouse(spark, tmp_path / "stored").replace(CLEAN, rows)
+    rows.select("*", CLEAN.period()).write.partitionBy("period").parquet(str(tmp_path / "plain"))
+    stored, plain = (sum(path.stat().st_size for path in file_states(tmp_path / name)) for name in ("stored", "plain"))
+    assert stored < 0.8 * plain
