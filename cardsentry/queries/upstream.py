@@ -9,7 +9,7 @@ from cardsentry import tables
 from cardsentry.operators import quality
 from cardsentry.operators.features import HISTORY_FEATURES, busy_customers, feature_table, with_features
 from cardsentry.operators.logistic import Scorecard
-from cardsentry.operators.mart import mart_from_clean, mart_from_features, scored
+from cardsentry.operators.mart import features_needed, mart_from_clean, mart_from_features, scored
 from cardsentry.operators.slices import Slices
 from cardsentry.plans.layers import store_gated, store_mart
 from cardsentry.plans.training import Examples, store_model_columns
@@ -84,23 +84,29 @@ def stored_history(spark: SparkSession, source_dir: str, *layers: Table) -> Ware
     """A new warehouse that holds these ``layers`` of the history, the mart under the house scorecard."""
     staged = inputs.TRANSACTIONS.read(spark, source_dir)
     gated, busy = gated_and_busy(staged)
-    passed = quality.passed(gated)
     warehouse = new_warehouse(spark)
     contents = {
         tables.STAGED_TRANSACTIONS: lambda: staged,
         tables.STAGED_CUSTOMERS: lambda: inputs.CUSTOMERS.read(spark, source_dir),
-        tables.CLEAN: lambda: passed,
         tables.QUARANTINE: lambda: quality.quarantined(gated),
-        tables.FEATURES: lambda: feature_table(passed, busy),
     }
 
     def store(table: Table) -> None:
-        if table == tables.MART:
-            store_mart(warehouse, mart_from_clean(passed, HOUSE_SCORECARD, busy), HOUSE_SCORECARD)
-        else:
-            warehouse.replace(table, contents[table]())
-
-    side_by_side(spark, [partial(store, table) for table in layers])
+        warehouse.replace(table, contents[table]())
+
+    def store_each_from_the_one_before() -> None:
+        rows = quality.passed(gated)
+        if tables.CLEAN in layers:
+            rows = warehouse.replace(tables.CLEAN, rows)
+        if tables.FEATURES in layers:
+            rows = warehouse.replace(tables.FEATURES, feature_table(rows, busy))
+        elif tables.MART in layers:
+            rows = with_features(rows, features_needed(HOUSE_SCORECARD), busy)
+        if tables.MART in layers:
+            store_mart(warehouse, mart_from_features(rows, HOUSE_SCORECARD), HOUSE_SCORECARD)
+
+    independent = [partial(store, table) for table in layers if table in contents]
+    side_by_side(spark, [store_each_from_the_one_before, *independent])
     return warehouse
 
 

@@ -23,7 +23,7 @@ from cardsentry.queries import maintenance
 from cardsentry.queries.upstream import HOUSE_SCORECARD, stored_history
 from cardsentry.queries.upstream_sql import ALL_ROWS, HISTORY_AND_NOW
 from cardsentry.sources.files import Folder
-from cardsentry.sources.inputs import DELIVERIES
+from cardsentry.sources.inputs import DELIVERIES, TRANSACTIONS
 from cardsentry.sources.warehouse import Warehouse
 from tests.builders import at, file_states, frame, transactions, txn
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -230,3 +230,11 @@ def test_replacing_a_few_rows_does_not_shuffle_the_others(spark):
     with measured(own) as work:
         assert apply_changes(own.range(10_000), changes, ["id"]).count() == 59_997
     assert work["shuffled"] < 100
+
+
+def test_a_mart_stored_beside_its_features_needs_no_shuffle_of_its_own(spark, tmp_path):
+    strangers(spark, 5_000).write.parquet(TRANSACTIONS.path(tmp_path))
+    with measured(spark) as work:
+        warehouse = stored_history(spark, tmp_path, tables.CLEAN, tables.FEATURES, tables.MART)
+    assert work["shuffled"] < 2.5 * 5_000
+    assert_same_rows(warehouse.read(tables.MART), mart_from_clean(warehouse.read(tables.CLEAN), HOUSE_SCORECARD))
