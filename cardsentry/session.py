@@ -12,13 +12,17 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 6
 
+# A task that may keep a file open per folder need not sort its rows by folder. It sorts only those left over.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = "26"
+
 # No result depends on these settings; the library also runs in a session made elsewhere.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.maxConcurrentOutputFileWriters": "6",
+    OPEN_FILES_SETTING: OPEN_FILES,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

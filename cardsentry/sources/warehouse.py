@@ -26,7 +26,7 @@ from cardsentry.functions.clock import month_label, time_literal
 from cardsentry.functions.numbers import fingerprint, row_hash
 from cardsentry.operators.joins import join_keys
 from cardsentry.schemas import TEXT, record
-from cardsentry.session import side_by_side
+from cardsentry.session import OPEN_FILES, OPEN_FILES_SETTING, side_by_side
 from cardsentry.sources.files import Folder, free_versions, version_name
 from cardsentry.sources.listings import Listing, Listings
 from cardsentry.sources.scratch import OWN_FOLDERS, own_folder
@@ -42,7 +42,8 @@ _REMOVED = "_removed"
 # Where Spark keeps the files of a write until it commits.
 _UNFINISHED = "_temporary"
 _KEEP_FROM = "keep_from"
-_WRITE_OPTIONS = {"compression": "zstd"}
+# Every open file buffers a row group.
+_WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 1024 * 1024}
 
 # Some months, or None for all.
 Periods = Collection[str] | None
@@ -290,6 +291,8 @@ class Warehouse:
         return folder.list(f"period=*/version={version}")
 
     def _write(self, rows: DataFrame, folder: Folder, partitions: Sequence[str]) -> None:
+        if self.spark.conf.get(OPEN_FILES_SETTING, None) is None:
+            self.spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
         rows.write.options(**_WRITE_OPTIONS).partitionBy(*partitions).parquet(folder.path, "append")
 
     def _scan(self, folder: Folder, schema: StructType, parts: Sequence[str]) -> DataFrame:

@@ -193,3 +193,13 @@ def test_stored_tables_are_smaller_than_default_parquet(spark, tmp_path):
     rows.select("*", CLEAN.period()).write.partitionBy("period").parquet(str(tmp_path / "plain"))
     stored, plain = (sum(path.stat().st_size for path in file_states(tmp_path / name)) for name in ("stored", "plain"))
     assert stored < 0.8 * plain
+
+
+def test_rows_reach_their_months_without_a_sort_in_any_session(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    warehouse, rows = Warehouse(own, tmp_path), many(own, 1_200)
+    with measured(own) as work:
+        stored = warehouse.replace(CLEAN, rows)
+    assert work["memory"] == 0 and len(warehouse.folders(CLEAN)) == 12
+    assert_same_rows(stored, rows)
