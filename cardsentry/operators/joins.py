@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from cardsentry.functions.keys import prefixed, same_key, with_key_prefix
-from cardsentry.operators.bloom import possibly_among
+from cardsentry.operators.bloom import ROOMY_CELLS, possibly_among
 from cardsentry.operators.slices import Slices
 
 MAX_BROADCAST_SETTING = "spark.cardsentry.maxBroadcastBytes"
@@ -52,7 +52,8 @@ def join_keys(
     if not is_small:
         # Counted ahead of the filter, which would have to be broadcast once more.
         n_rows = None if hot else rows.count()
-        if how in ("inner", "left_semi"):
+        # A large filter costs more than shuffling a table that has fewer rows than the filter has keys.
+        if how in ("inner", "left_semi") and (n_rows is None or stored.count() <= max(n_rows, ROOMY_CELLS)):
             rows = possibly_among(rows, stored, key)
         hot = hot or Slices.plan(rows, key, [F.monotonically_increasing_id()], n_rows=n_rows)
         if hot.cuts:

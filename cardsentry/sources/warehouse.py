@@ -25,6 +25,7 @@ from cardsentry.errors import MissingDataError, ReconciliationError
 from cardsentry.functions.clock import month_label, time_literal
 from cardsentry.functions.numbers import fingerprint, row_hash
 from cardsentry.operators.joins import join_keys
+from cardsentry.operators.slices import Slices
 from cardsentry.schemas import TEXT, record
 from cardsentry.session import OPEN_FILES, OPEN_FILES_SETTING, side_by_side
 from cardsentry.sources.files import Folder, free_versions, version_name
@@ -58,6 +59,12 @@ class Table:
     schema: StructType
     key: tuple[str, ...] = ()
     time_column: str | None = "transaction_dt"
+    # Whether no two live rows share a key. It only spares lookups the search for hot keys; no result depends on it.
+    is_unique: bool = False
+
+    def known_slices(self, columns: Sequence[str]) -> Slices | None:
+        """Slices without a cut if no value of ``columns`` can be hot, and None if it takes a sample to tell."""
+        return Slices(tuple(columns), ()) if self.is_unique and set(self.key) <= set(columns) else None
 
     def period(self) -> Column:
         """The period that a row is stored in."""
@@ -130,7 +137,8 @@ class Warehouse:
         rows = scan(sorted(set(listed) - set(intact)) if intact else listed)
         if matching is not None:
             key = [name for name in matching.columns if name in rows.columns]
-            rows = join_keys(rows, matching, key, "left_semi" if key == matching.columns else "inner")
+            how = "left_semi" if key == matching.columns else "inner"
+            rows = join_keys(rows, matching, key, how, hot=table.known_slices(key))
         if retirements:
             retired = self._scan(self.root / table.name / _REMOVED, table.key_schema, retirements)
             # A version's number alone sorts before every version of that commit, so no commit retires its own rows.

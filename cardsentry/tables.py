@@ -5,7 +5,7 @@ from cardsentry.sources.warehouse import Table
 
 STAGED_TRANSACTIONS = Table("stg_transactions", schemas.TRANSACTIONS)
 STAGED_CUSTOMERS = Table("stg_customers", schemas.CUSTOMERS, time_column=None)
-CLEAN = Table("dq_clean_transactions", schemas.TRANSACTIONS, key=("transaction_id",))
+CLEAN = Table("dq_clean_transactions", schemas.TRANSACTIONS, key=("transaction_id",), is_unique=True)
 # Only an id's first copy is ever retired, and its reasons tell it from the duplicates.
 QUARANTINE = Table("dq_quarantine_transactions", schemas.QUARANTINE, key=("transaction_id", "failure_reasons"))
 # A new amount moves all of a customer's z-scores, so features are replaced customer by customer.

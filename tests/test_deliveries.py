@@ -24,6 +24,7 @@ from cardsentry.queries.upstream import HOUSE_SCORECARD, stored_history
 from cardsentry.queries.upstream_sql import ALL_ROWS, HISTORY_AND_NOW
 from cardsentry.sources.files import Folder
 from cardsentry.sources.inputs import DELIVERIES, TRANSACTIONS
+from cardsentry.sources.scratch import materialize
 from cardsentry.sources.warehouse import Warehouse
 from tests.builders import at, file_states, frame, transactions, txn
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -238,3 +239,15 @@ def test_a_mart_stored_beside_its_features_needs_no_shuffle_of_its_own(spark, tm
         warehouse = stored_history(spark, tmp_path, tables.CLEAN, tables.FEATURES, tables.MART)
     assert work["shuffled"] < 2.5 * 5_000
     assert_same_rows(warehouse.read(tables.MART), mart_from_clean(warehouse.read(tables.CLEAN), HOUSE_SCORECARD))
+
+
+def test_a_merge_sends_the_driver_one_filter_of_the_delivered_ids(spark, nothing_fits_a_broadcast, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    run_gate(warehouse, strangers(spark, 1_000).union(strangers(spark, 500)))
+    ids = materialize(spark.range(2, 1_200_000, 2).selectExpr("concat('U', id) AS transaction_id"))
+    with measured(spark) as one_filter:
+        possibly_among(warehouse.read(tables.CLEAN), ids, ids.columns).count()
+    with measured(spark) as work:
+        found = [warehouse.read(table, matching=ids).count() for table in (tables.CLEAN, tables.QUARANTINE)]
+    assert found == [500, 250]
+    assert work["results"] < 2 * one_filter["results"]
