@@ -251,3 +251,20 @@ def test_a_merge_sends_the_driver_one_filter_of_the_delivered_ids(spark, nothing
         found = [warehouse.read(table, matching=ids).count() for table in (tables.CLEAN, tables.QUARANTINE)]
     assert found == [500, 250]
     assert work["results"] < 2 * one_filter["results"]
+
+
+def test_updating_features_builds_one_filter_of_many_delivered_ids(
+    spark, nothing_fits_a_broadcast, tmp_path, monkeypatch
+):
+    history, delivered, lookups = transactions(spark, HISTORY), strangers(spark, 20_000), []
+    history.write.parquet(TRANSACTIONS.path(tmp_path))
+    warehouse = stored_history(spark, tmp_path, tables.CLEAN, tables.QUARANTINE, tables.FEATURES)
+
+    def noted(rows, stored, key):
+        lookups.append(key)
+        return possibly_among(rows, stored, key)
+
+    monkeypatch.setattr(joins, "possibly_among", noted)
+    apply_deliveries(warehouse, delivered.withColumn("delivered_at", F.col("transaction_dt")))
+    assert lookups.count(["transaction_id"]) == 1
+    assert_same_rows(warehouse.read(tables.FEATURES), feature_table(clean_rows(history.union(delivered))))
