@@ -29,9 +29,9 @@ POINT_IN_TIME = ("n_prior", "prior_mean", "zscore")
 MICROS = "_micros"
 
 
-def feature_table(clean: DataFrame, busy: Slices | None = None) -> DataFrame:
-    """The clean rows with their five history features and two risk flags."""
-    return with_features(clean, HISTORY_FEATURES, busy).select(*schemas.FEATURES.names)
+def feature_table(clean: DataFrame, busy: Slices | None = None, further: Sequence[str] = ()) -> DataFrame:
+    """The clean rows with their five history features and two risk flags, then any ``further`` columns of theirs."""
+    return with_features(clean, HISTORY_FEATURES, busy).select(*schemas.FEATURES.names, *further)
 
 
 def with_features(clean: DataFrame, wanted: Collection[str], busy: Slices | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cardsentry.operators.preparation import Scaling
 from cardsentry.schemas import DOUBLE, LONG, record
@@ -106,13 +107,16 @@ class Design:
         offsets = np.cumsum([n_numbers, *map(len, self.scaling.encoding.levels.values())])
         # The last place takes null and unseen levels. Below a model's curvature come its gradient, then its loss.
         shape, padded = (len(models), size + 2, size), [(weights, np.append(slopes, 0)) for weights, slopes in models]
+        # Spark converts a row to Arrow much faster as one array than as a column per input.
+        packed, width = self.rows.select(F.array(*self.rows.columns).cast(ArrayType(DOUBLE))), len(self.rows.columns)
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(shape)
             for batch in batches:
-                fold, label, *inputs = (column.to_numpy() for column in batch.columns)
-                dense = np.array([np.ones(len(label)), *((x - c) / s for x, c, s in zip(inputs, centers, scales))])
-                places = [np.where(level, level + first, size - 1) for level, first in zip(inputs[n_numbers:], offsets)]
+                columns = batch.column(0).flatten().to_numpy().reshape(-1, width).T
+                (fold, label), levels = columns[:2].astype(int), columns[2 + n_numbers :].astype(int)
+                dense = np.array([np.ones(len(label)), *((x - c) / s for x, c, s in zip(columns[2:], centers, scales))])
+                places = [np.where(level, level + first, size - 1) for level, first in zip(levels, offsets)]
                 for own, (weights, slopes) in zip(sums, padded):
                     log_odds = slopes[: len(dense)] @ dense + sum(slopes[place] for place in places)
                     weight, softplus = weights[fold, label], np.logaddexp(0, log_odds)
@@ -129,7 +133,7 @@ class Design:
             entries = np.flatnonzero(sums)
             yield pa.record_batch([entries, sums.ravel()[entries]], names=names)
 
-        summed, totals = self.rows.mapInArrow(add_up, _SUMS).groupBy("entry").agg(F.sum("part")), np.zeros(shape)
+        summed, totals = packed.mapInArrow(add_up, _SUMS).groupBy("entry").agg(F.sum("part")), np.zeros(shape)
         totals.put(*(column.to_numpy() for column in summed.toArrow().columns))
         for total in totals:
             upper = np.triu(total[: size - 1, :-1])

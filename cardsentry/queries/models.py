@@ -3,9 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardsentry import tables
 from cardsentry.operators.features import feature_table
 from cardsentry.operators.forest import IsolationForest
+from cardsentry.operators.joins import join_keys
 from cardsentry.operators.mart import SCORE, mart_from_features, with_scores
 from cardsentry.operators.metrics import threshold_sweep
 from cardsentry.operators.preparation import report_left_out
@@ -113,7 +116,11 @@ def _history_and_new_features(spark: SparkSession, source_dir: str) -> tuple[tra
 def _new_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Features of the ids that only the deliveries have, computed over history and deliveries together."""
     history, delivered = TRANSACTIONS.read(spark, source_dir), DELIVERIES.read(spark, source_dir).drop("delivered_at")
-    old_ids, delivered_ids = (rows.select("transaction_id").distinct() for rows in (history, delivered))
-    new_ids = materialize(delivered_ids.join(old_ids, "transaction_id", "left_anti"))
-    features = feature_table(*upstream.clean_and_busy(history.union(delivered)))
-    return training.store_model_columns(features.join(new_ids, "transaction_id", "left_semi"), ["customer_id"])
+    key = ["transaction_id"]
+    delivered_ids = materialize(delivered.select(key).distinct())
+    resent_ids = materialize(join_keys(history.select(key), delivered_ids, key, "left_semi").distinct())
+    # Rows carry their origin through the windows, so the history's feature rows need no join to be left out.
+    staged = history.withColumn("is_delivered", F.lit(False)).union(delivered.select("*", F.isnotnull(*key)))
+    features = feature_table(*upstream.clean_and_busy(staged), ["is_delivered"]).where("is_delivered")
+    new = join_keys(features, resent_ids, key, "left_anti", hot=tables.CLEAN.known_slices(key))
+    return training.store_model_columns(new, ["customer_id"])

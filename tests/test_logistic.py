@@ -90,3 +90,19 @@ def test_the_scans_reach_the_minimum_of_all_rows_from_a_poor_start(examples, mod
     reached = brute_force.logistic_objective(inputs, labels, np.array([fitted.intercept, *fitted.coefficients]))
     assert fitted.converged and reached == pytest.approx(minimum, rel=1e-5)
     assert not fit_logistic(examples.rows, model.scaling, max_iterations=1).converged
+
+
+def test_a_scan_hands_each_row_to_its_task_as_one_array(spark, monkeypatch):
+    columns = "id % 100 AS x", "string(id % 3) AS kind", "bigint(pmod(hash(id), 300) < id % 100) AS is_fraud"
+    rows = spark.range(2_000).selectExpr(*columns)
+    scaling = Scaling.fit(rows, Encoding(None, ["x"], {"kind": ["0", "1"]}))
+    cached, widths, map_in_arrow = fit_logistic(rows, scaling), set(), type(rows).mapInArrow
+
+    def noted(handed, *arguments):
+        widths.add(len(handed.columns))
+        return map_in_arrow(handed, *arguments)
+
+    monkeypatch.setattr(logistic, "MAX_CACHED_ROWS", 0)
+    monkeypatch.setattr(type(rows), "mapInArrow", noted)
+    assert fit_logistic(rows, scaling).coefficients == pytest.approx(cached.coefficients, abs=0.005)
+    assert widths == {1}

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from cardsentry import schemas
 from cardsentry.operators import logistic
 from cardsentry.operators.mart import SCORE
 from cardsentry.operators.metrics import threshold_sweep
@@ -14,6 +15,7 @@ from cardsentry.plans import evaluation, training, validation
 from cardsentry.queries import maintenance, models, reporting
 from cardsentry.queries.upstream_sql import HISTORY, HISTORY_AND_NOW
 from tests import brute_force
+from tests.builders import at, txn, write_rows
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.work import measured
 
@@ -190,3 +192,17 @@ def test_ablated_models_share_their_scans_and_equal_separate_fits(spark, too_man
     separate = dict(validation.feature_ablation(too_many_to_cache, ablations).select("variant", "pr_auc").collect())
     assert [len(variants) for _, variants in scans] == [3]
     assert shared == pytest.approx(separate, abs=1e-3)
+
+
+def test_new_ids_are_told_apart_without_shuffling_the_history_again(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    history = [txn(f"T{n}", customer_id=f"C{n}") for n in range(2_000)] + [txn("REPAIRED", merchant_category=None)]
+    delivered = [txn("T1"), txn("T2", "05-01 10:00"), txn("REPAIRED"), txn(None), *[txn("NEW", "06-01 10:30")] * 2]
+    write_rows(tmp_path / "raw_transactions.parquet", history, schemas.TRANSACTIONS)
+    deliveries = [row | {"delivered_at": at("06-02 00:00")} for row in delivered]
+    write_rows(tmp_path / "new_transactions.parquet", deliveries, schemas.DELIVERIES)
+    with measured(own) as work:
+        features = models._new_features(own, tmp_path)
+    assert_same_rows(features.select("transaction_id", "txns_last_1hr"), [("NEW", 3)])
+    assert work["shuffled"] < 2.5 * 2_000
