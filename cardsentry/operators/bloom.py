@@ -33,14 +33,20 @@ def filter_cells(stored: DataFrame, hashed: Column, n_cells: int) -> DataFrame:
 
 def possibly_among(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """All ``rows`` whose ``key`` is in the ``stored`` table, and few others, found without shuffling them."""
+    return split_by_filter(rows, stored, key)[0]
+
+
+def split_by_filter(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that are ``possibly_among`` the ``stored`` ones, and the rest. Rows of one key stay together."""
     n_keys = stored.count()
     if n_keys > MAX_CELLS * MAX_KEYS_PER_CELL:
-        return rows
+        return rows, rows.where(F.lit(False))
     hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
     n_cells = max(min(cell_count(n_keys), ROOMY_CELLS), cell_count(n_keys // 64))
     cells = materialize(filter_cells(stored, hashed, n_cells)).toDF("_cell", "_bits")
     is_covered = F.col("_bits").bitwiseOR(_bits(hashed)) == F.col("_bits")
-    return rows.join(F.broadcast(cells), (_cell(hashed, n_cells) == F.col("_cell")) & is_covered, "left_semi")
+    passes = (_cell(hashed, n_cells) == F.col("_cell")) & is_covered
+    return rows.join(F.broadcast(cells), passes, "left_semi"), rows.join(F.broadcast(cells), passes, "left_anti")
 
 
 def _cell(hashed: Column, n_cells: int) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cardsentry import schemas
 from cardsentry.functions.clock import epoch_micros
-from cardsentry.functions.numbers import flag
+from cardsentry.functions.numbers import flag, sum_or_zero
+from cardsentry.operators.bloom import split_by_filter
 from cardsentry.operators.joins import MAX_BROADCAST_ROWS, estimated_bytes, fits_broadcast
 from cardsentry.operators.ordered import Ordered
 from cardsentry.operators.slices import Slices, min_slice_rows
@@ -27,6 +28,8 @@ TRIAL_FROM_BYTES = 1024**3
 TRIAL_SHARE = 1024
 # With fewer rows per id, storing the copies apart costs less than shuffling all rows.
 FEW_ROWS_PER_ID = 1.25
+# A Bloom filter lets strangers in among the copies, so it is used only if those are under this share of all rows.
+MAX_FILTERED_SHARE = 0.1
 
 # Each reason with the condition under which a row fails. A condition that comes out null passes.
 Rules = Mapping[str, Callable[[], Column]]
@@ -127,17 +130,22 @@ def split_off_repeats(staged: DataFrame) -> Repeats:
     """Tell the rows that need ranking from those that don't.
 
     Nearly every id comes once. Counting id hashes finds the rest with a narrow shuffle, which spares the
-    single rows a wide one. If too many ids repeat to broadcast them, every row counts as a possible copy. A large
-    table tells that from a small share of its ids, before counting all of them in vain.
+    single rows a wide one. If too many ids repeat to broadcast them, a Bloom filter stands in for their list. If
+    they are not even rare, every row counts as a possible copy. A large table tells that from a small share of its
+    ids, before counting all of them in vain.
     """
     id_hash, unsplit = F.xxhash64("transaction_id"), Repeats(staged.where(F.lit(False)), staged, None)
     repeats = staged.groupBy(id_hash.alias("_id_hash")).count().where("count > 1")
     if estimated_bytes(staged) > TRIAL_FROM_BYTES:
-        if repeats.where(F.col("_id_hash") % TRIAL_SHARE == 0).count() * TRIAL_SHARE > MAX_BROADCAST_ROWS:
+        n_repeated = repeats.where(F.col("_id_hash") % TRIAL_SHARE == 0).count() * TRIAL_SHARE
+        if n_repeated > MAX_BROADCAST_ROWS and not _repeats_seem_rare(staged):
             return unsplit
     counts = materialize(repeats)
     if not fits_broadcast(counts):
-        return unsplit
+        if counts.agg(sum_or_zero("count")).first()[0] >= MAX_FILTERED_SHARE * staged.count():
+            return unsplit
+        copies, singles = split_by_filter(staged.withColumn("_id_hash", id_hash), counts, ["_id_hash"])
+        return Repeats(singles.drop("_id_hash"), copies.drop("_id_hash"), counts)
     repeated, same_id = F.broadcast(counts), id_hash == F.col("_id_hash")
     return Repeats(staged.join(repeated, same_id, "left_anti"), staged.join(repeated, same_id, "left_semi"), counts)
 

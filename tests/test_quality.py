@@ -122,3 +122,13 @@ def test_with_few_repeats_the_stored_gate_shuffles_only_hashes_of_single_rows(sp
         store_gated(warehouse, staged)
     assert work["shuffles"] < 20 * 20_000
     assert (warehouse.read(tables.CLEAN).count(), warehouse.read(tables.QUARANTINE).count()) == (19_990, 10)
+
+
+def test_rare_repeats_are_split_off_even_if_their_list_cannot_be_broadcast(spark, nothing_fits_a_broadcast):
+    numbered = transactions(spark, [txn("T")]).withColumn("n", F.expr("explode(sequence(0, 19999))"))
+    staged = materialize(numbered.withColumn("transaction_id", F.expr("nullif(string(n % 19800), '0')")).drop("n"))
+    with measured(spark) as work:
+        assert quality.clean_rows(staged).count() == 19_800
+    assert work["shuffled"] < 1.2 * 20_000
+    repeated = [(None,), *((str(n),) for n in range(1, 200))]
+    assert_same_rows(quality.quarantined(quality.gate(staged)).select("transaction_id"), repeated)
