@@ -70,11 +70,12 @@ class Ordered:
     @property
     def rows(self) -> DataFrame:
         """The original rows with the columns of all steps."""
-        rows = self.placed
+        group = self.slices.keys if self.hot is None else self._slice_key
+        rows = self.slices.spread(self.placed, group)
         if self.time_windows and self.row_windows and self.slices.keys:
             # Sorting by the full order up front spares the row windows a second sort.
-            group = self.slices.keys if self.hot is None else self._slice_key
-            rows = rows.repartition(*group).sortWithinPartitions(*group, *self.slices.order)
+            rows = rows if self.slices.n_tasks else rows.repartition(*group)
+            rows = rows.sortWithinPartitions(*group, *self.slices.order)
         if self.time_windows:
             rows = rows.withColumns(self.time_windows)
             rows = rows if self.hot is None else rows.where("_is_stand_in IS NULL")

@@ -108,7 +108,7 @@ def rank_copies(staged: DataFrame, rules: Rules = VALUE_RULES, read_once: bool =
         may_be_hot = not counts.where(F.col("count") > min_slice_rows(staged.sparkSession)).isEmpty()
         return singles.withColumn("dup_rank", F.lit(1).cast("long")).union(materialize(ranked(copies, may_be_hot)))
     hot = Slices.plan(staged, ["transaction_id"], [F.monotonically_increasing_id()])
-    ordinary = ranked(staged.where(~hot.is_hot) if hot.cuts else staged, may_be_hot=False)
+    ordinary = ranked(hot.spread(staged.where(~hot.is_hot) if hot.cuts else staged, hot.keys), may_be_hot=False)
     everything = ordinary.union(ranked(staged.where(hot.is_hot), may_be_hot=True)) if hot.cuts else ordinary
     return everything if read_once else materialize(everything)
 

@@ -6,6 +6,7 @@ order to cut them. Windows then partition by group and slice. The sample only ba
 is processed, and results are the same wherever the cuts fall.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
@@ -24,6 +25,9 @@ SLICE = "_slice"
 
 MIN_SLICE_ROWS_SETTING = "spark.cardsentry.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
+# A task sorts this many transactions in about 400 MB, without spilling.
+MAX_TASK_ROWS_SETTING = "spark.cardsentry.maxTaskRows"
+DEFAULT_MAX_TASK_ROWS = 1_200_000
 # From this size on, waiting for one group's task costs more than the extra scan that slicing takes.
 STRAGGLER_ROWS = 500_000
 # Slices are hashed to partitions, so it takes many small ones to fill those evenly.
@@ -46,6 +50,8 @@ class Slices:
     cuts: tuple[tuple, ...] = ()
     # The hash of each hot group's key, with its number of cuts.
     hot_groups: Counter[int] = field(default_factory=Counter)
+    # How many tasks share the rows, if the session's shuffle partitions are too few for them.
+    n_tasks: int | None = None
 
     @classmethod
     def plan(
@@ -66,7 +72,8 @@ class Slices:
         keys = tuple(keys)
         order = tuple(F.col(column) if isinstance(column, str) else column for column in order)
         n_rows = rows.count() if n_rows is None else n_rows
-        partition_rows = n_rows // _shuffle_partitions(rows.sparkSession)
+        n_tasks = _tasks_needed(rows.sparkSession, n_rows)
+        partition_rows = n_rows // (n_tasks or _shuffle_partitions(rows.sparkSession))
         slice_rows = max(partition_rows // SLICES_PER_SHUFFLE_PARTITION, n_rows // MAX_SLICES, SAMPLES_PER_SLICE)
         hot_rows = slice_rows
         if keys and not few_groups:
@@ -87,7 +94,12 @@ class Slices:
             .collect()
         )
         positions = _ascending(tuple(position) for _, position in cuts)
-        return cls(keys, order, sample.schema["position"].dataType, positions, Counter(group for group, _ in cuts))
+        hot_groups = Counter(group for group, _ in cuts)
+        return cls(keys, order, sample.schema["position"].dataType, positions, hot_groups, n_tasks)
+
+    def spread(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """Deal many ``rows`` to ``n_tasks`` by ``group``, in the place of the shuffle that a window would make."""
+        return rows.repartition(self.n_tasks, *group) if self.n_tasks and group else rows
 
     def echoed(self, offsets: Iterable[int]) -> "Slices":
         """These slices, cut again at each of ``offsets`` after every cut, along the first order column.
@@ -165,6 +177,14 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _tasks_needed(spark: SparkSession, n_rows: int) -> int | None:
+    """The multiple of the shuffle partitions that keeps tasks small, or None if those are enough."""
+    partitions = _shuffle_partitions(spark)
+    task_rows = int(spark.conf.get(MAX_TASK_ROWS_SETTING, str(DEFAULT_MAX_TASK_ROWS)))
+    waves = math.ceil(n_rows / (partitions * task_rows))
+    return waves * partitions if waves > 1 else None
+
+
 def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 

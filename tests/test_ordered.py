@@ -128,3 +128,17 @@ def test_a_long_key_list_sends_only_a_few_bytes_per_key_to_be_broadcast(spark, n
     with measured(spark) as work:
         assert join_keys(spark.range(1_000_000), spark.range(0, 1_000_000, 4), ["id"], "left_semi").count() == 250_000
     assert 0 < work["results"] < 6 * 250_000
+
+
+@pytest.mark.parametrize("customer", ["id % 2000", "IF(id % 4 = 0, 0, id % 2000)"])
+def test_a_window_takes_more_tasks_for_more_rows_and_still_one_shuffle(spark, customer):
+    own = spark.newSession()
+    own.conf.set("spark.cardsentry.minSliceRows", "0")
+    own.conf.set("spark.cardsentry.maxTaskRows", "500")
+    events = own.range(16_000).selectExpr(f"{customer} AS customer", "id")
+    ordered = Ordered.by(events, ["customer"], ["id"])
+    rows = ordered.elapsed(so_far=Elapsed(SUM, F.lit(1), 0)).numbered("nth").rows
+    with measured(own) as work:
+        found = rows.withColumn("task", F.spark_partition_id()).toPandas().sort_values("id")
+    assert found.task.value_counts().max() < 1_000 and work["shuffled"] < 1.2 * 16_000
+    assert list(found.so_far) == list(found.nth) == list(found.groupby("customer").cumcount() + 1)
