@@ -71,7 +71,9 @@ def _lives(history: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def _ever_flaggable(lives: DataFrame, model: Scorecard) -> DataFrame:
     """The lives that are flagged when each velocity takes whichever of its bounds raises the score."""
-    is_lasting = flag((F.col("born") == FIRST) & (F.col("died") == NEVER))
+    # With the flags set ahead of the window, its sort holds neither the regions nor the bounds of a life.
+    lasts = flag((F.col("born") == FIRST) & (F.col("died") == NEVER))
+    flagged, is_lasting = features.with_risk_flags(lives).withColumn("is_lasting", lasts), F.col("is_lasting")
     ever, at_most = features.trailing_totals(F.lit(1), "_ever")
     always, at_least = features.trailing_totals(is_lasting, "_always")
     totals = ever | always
@@ -79,8 +81,8 @@ def _ever_flaggable(lives: DataFrame, model: Scorecard) -> DataFrame:
         name: at_most[name] - 1 if model.weights.get(name, 0) > 0 else at_least[name] - is_lasting
         for name in features.VELOCITY_SPANS
     }
-    counted = features.timeline(lives, {total.age for total in totals.values()}).elapsed(**totals).rows
-    return with_scores(features.with_risk_flags(counted.withColumns(bounds)), model).where("lr_flagged = 1")
+    counted = features.timeline(flagged, {total.age for total in totals.values()}).elapsed(**totals).rows
+    return with_scores(counted.withColumns(bounds), model).where("lr_flagged = 1")
 
 
 def _scored_states(lives: DataFrame, days: DataFrame, model: Scorecard) -> DataFrame:

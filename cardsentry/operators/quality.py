@@ -26,6 +26,8 @@ NEGATIVE_AMOUNT = "negative_transaction_amt"
 # From this size on, the repeats among one in so many ids are counted first.
 TRIAL_FROM_BYTES = 1024**3
 TRIAL_SHARE = 1024
+# From this size on, it is worth a count to see whether the ids need more tasks than the session would use.
+SPREAD_FROM_BYTES = 128 * 1024**2
 # With fewer rows per id, storing the copies apart costs less than shuffling all rows.
 FEW_ROWS_PER_ID = 1.25
 # A Bloom filter lets strangers in among the copies, so it is used only if those are under this share of all rows.
@@ -140,7 +142,7 @@ def split_off_repeats(staged: DataFrame) -> Repeats:
         n_repeated = repeats.where(F.col("_id_hash") % TRIAL_SHARE == 0).count() * TRIAL_SHARE
         if n_repeated > MAX_BROADCAST_ROWS and not _repeats_seem_rare(staged):
             return unsplit
-    counts = materialize(repeats)
+    counts = materialize(_id_counts(staged, id_hash).where("count > 1"))
     if not fits_broadcast(counts):
         if counts.agg(sum_or_zero("count")).first()[0] >= MAX_FILTERED_SHARE * staged.count():
             return unsplit
@@ -164,6 +166,19 @@ def copy_order(rules: Rules = VALUE_RULES) -> list[Column]:
     return first + [F.expr(part) for name in others for part in (f"{name} IS NULL", name)]
 
 
+def _id_counts(staged: DataFrame, id_hash: Column) -> DataFrame:
+    """The ``count`` of each ``_id_hash``, in tasks whose hash tables don't grow with the table."""
+    hashes = staged.select(id_hash.alias("_id_hash"))
+    is_large = estimated_bytes(staged) > SPREAD_FROM_BYTES
+    slices = Slices.plan(hashes, ["_id_hash"], [F.monotonically_increasing_id()]) if is_large else None
+    if slices is None or slices.n_tasks is None:
+        return hashes.groupBy("_id_hash").count()
+    ordinary = hashes.where(~slices.is_hot) if slices.cuts else hashes
+    counts = slices.spread(ordinary, slices.keys).groupBy("_id_hash").count()
+    # Hot ids are added up ahead of their shuffle, so that none floods a task.
+    return counts.union(hashes.where(slices.is_hot).groupBy("_id_hash").count()) if slices.cuts else counts
+
+
 def _repeats_seem_rare(staged: DataFrame) -> bool:
     """Whether a small share of the ids has few copies. The answer only chooses between two exact ways to rank."""
     some = staged.where(F.xxhash64("transaction_id") % TRIAL_SHARE == 0)

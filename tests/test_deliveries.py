@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsentry import schemas, tables
 from cardsentry.errors import AlreadyLandedError, CardSentryError, WrongModelError
 from cardsentry.operators import joins
+from cardsentry.operators.alert_history import alert_spells
 from cardsentry.operators.bloom import possibly_among
 from cardsentry.operators.changes import apply_changes, change_log, differences
 from cardsentry.operators.features import ZSCORE, feature_table
@@ -268,3 +269,13 @@ def test_updating_features_builds_one_filter_of_many_delivered_ids(
     apply_deliveries(warehouse, delivered.withColumn("delivered_at", F.col("transaction_dt")))
     assert lookups.count(["transaction_id"]) == 1
     assert_same_rows(warehouse.read(tables.FEATURES), feature_table(clean_rows(history.union(delivered))))
+
+
+def test_the_search_for_alerts_sorts_no_regions(spark):
+    region = F.concat(*(F.sha2(F.concat("transaction_id", F.lit(n)), 512) for n in "abcd"))
+    quiet = strangers(spark, 3_000).withColumn("merchant_region", region)
+    history = materialize(quiet.union(transactions(spark, [txn("ALERT", transaction_amt=9_000.0)])))
+    with measured(spark) as work:
+        spells = alert_spells(history, transactions(spark, [], schemas.DELIVERIES), HOUSE_SCORECARD)
+        assert_same_rows(spells.select("transaction_id", "spell"), [("ALERT", 1)])
+    assert work["shuffles"] < 200 * 3_000

@@ -132,3 +132,15 @@ def test_rare_repeats_are_split_off_even_if_their_list_cannot_be_broadcast(spark
     assert work["shuffled"] < 1.2 * 20_000
     repeated = [(None,), *((str(n),) for n in range(1, 200))]
     assert_same_rows(quality.quarantined(quality.gate(staged)).select("transaction_id"), repeated)
+
+
+def test_the_ids_of_a_large_table_are_counted_by_more_tasks_and_hot_ones_ahead_of_the_shuffle(spark, monkeypatch):
+    own = spark.newSession()
+    own.conf.set("spark.cardsentry.minSliceRows", "2000")
+    own.conf.set("spark.cardsentry.maxTaskRows", "1000")
+    monkeypatch.setattr(quality, "SPREAD_FROM_BYTES", 0)
+    ids = own.range(24_000).selectExpr("IF(id < 12000, string(id % 11000), 'HOT') AS transaction_id")
+    with measured(own) as work:
+        counts = quality.split_off_repeats(ids).counts
+    assert len(counts.inputFiles()) >= 24 and work["shuffled"] < 14_000
+    assert_same_rows(counts.select("count"), [(2,)] * 1_000 + [(12_000,)])
