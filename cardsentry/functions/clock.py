@@ -22,7 +22,7 @@ DAY = 24 * HOUR
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds from the start of 1970 to a zoneless time."""
     since_epoch = F.try_subtract(time, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return (since_epoch.cast("decimal(18,6)") * SECOND).cast("long")
+    return F.call_function("div", since_epoch, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def from_epoch_micros(micros: Column) -> Column:

@@ -107,8 +107,10 @@ class Encoding:
         The same scan counts the usable rows per label, which are returned too.
         """
         label = F.when(cls(0, list(NUMERIC_INPUTS), {}).is_usable(), F.col("is_fraud")).cast("string").alias("label")
-        values = features.select(GAP, label, *CATEGORICAL_INPUTS).unpivot(GAP, None, "column", "level")
-        tallies = values.groupBy("column", "level").agg(F.count("*").alias("n"), F.max(GAP).alias("gap"))
+        # Rows share few combinations of levels, so only those are taken apart into their columns.
+        combined = features.groupBy(label, *CATEGORICAL_INPUTS).agg(F.count("*").alias("n"), F.max(GAP).alias("gap"))
+        values = combined.unpivot(["n", "gap"], None, "column", "level")
+        tallies = values.groupBy("column", "level").agg(F.sum("n").alias("n"), F.max("gap").alias("gap"))
         found = collect_small(tallies, MAX_LEVELS, "category levels")
         gap_fill = max((row.gap for row in found if row.gap is not None), default=None)
         levels = {

@@ -2,17 +2,19 @@
 
 import random
 from dataclasses import replace
+from datetime import datetime, timedelta
 from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cardsentry.functions.clock import epoch_micros
 from cardsentry.operators.joins import join_keys
 from cardsentry.operators.ordered import MAX, SUM, Elapsed, Ordered
 from cardsentry.operators.ranking import among_first, quantiles, values_at
 from cardsentry.operators.slices import SLICE, SLICES_PER_SHUFFLE_PARTITION, Slices
-from tests.builders import frame
+from tests.builders import SKIPPED_HOUR, frame
 from tests.compare import assert_same_rows
 from tests.work import measured
 
@@ -142,3 +144,12 @@ def test_a_window_takes_more_tasks_for_more_rows_and_still_one_shuffle(spark, cu
         found = rows.withColumn("task", F.spark_partition_id()).toPandas().sort_values("id")
     assert found.task.value_counts().max() < 1_000 and work["shuffled"] < 1.2 * 16_000
     assert list(found.so_far) == list(found.nth) == list(found.groupby("customer").cumcount() + 1)
+
+
+def test_times_are_ordered_by_exact_microseconds_without_decimal_arithmetic(spark):
+    epoch, tick = datetime(1970, 1, 1), timedelta(microseconds=1)
+    times = [datetime.min, epoch - tick, epoch, SKIPPED_HOUR + tick, datetime.max]
+    texts = frame(spark, "text string", [(None,), *((time.isoformat(),) for time in times)])
+    micros = texts.select(epoch_micros(F.col("text").cast("timestamp_ntz")).alias("micros"))
+    assert {row.micros for row in micros.collect()} == {None, *((time - epoch) // tick for time in times)}
+    assert "decimal" not in micros._jdf.queryExecution().analyzed().toString()
