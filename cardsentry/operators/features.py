@@ -34,8 +34,15 @@ def feature_table(clean: DataFrame, busy: Slices | None = None, further: Sequenc
     return with_features(clean, HISTORY_FEATURES, busy).select(*schemas.FEATURES.names, *further)
 
 
-def with_features(clean: DataFrame, wanted: Collection[str], busy: Slices | None = None) -> DataFrame:
-    """Add the two risk flags, and the ``wanted`` history features as ``with_history`` does."""
+def with_features(
+    clean: DataFrame, wanted: Collection[str], busy: Slices | None = None, *, flags_first: bool = False
+) -> DataFrame:
+    """Add the two risk flags, and the ``wanted`` history features as ``with_history`` does.
+
+    For a reader that needs neither the regions nor the time, ``flags_first`` keeps those out of the shuffle.
+    """
+    if flags_first:
+        return with_history(with_risk_flags(clean), wanted, busy)
     return with_risk_flags(with_history(clean, wanted, busy))
 
 

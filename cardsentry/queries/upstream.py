@@ -58,15 +58,17 @@ def quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quarantined(quality.gate(inputs.TRANSACTIONS.read(spark, source_dir)))
 
 
-def features(spark: SparkSession, source_dir: str, wanted: Sequence[str] = HISTORY_FEATURES) -> DataFrame:
+def features(
+    spark: SparkSession, source_dir: str, wanted: Sequence[str] = HISTORY_FEATURES, *, flags_first: bool = False
+) -> DataFrame:
     """The history's clean rows with the risk flags and the ``wanted`` history features."""
     passed, busy = clean_and_busy(inputs.TRANSACTIONS.read(spark, source_dir))
-    return with_features(passed, wanted, busy)
+    return with_features(passed, wanted, busy, flags_first=flags_first)
 
 
 def examples(spark: SparkSession, source_dir: str) -> Examples:
     """The history's feature rows that a model can use."""
-    return Examples.of(store_model_columns(features(spark, source_dir)))
+    return Examples.of(store_model_columns(features(spark, source_dir, flags_first=True)))
 
 
 def mart(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that train models: their bookkeeping against NumPy, and their accuracy on rows they never saw."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from cardsentry.operators.metrics import threshold_sweep
 from cardsentry.operators.preparation import Encoding
 from cardsentry.operators.splits import split_summary
 from cardsentry.plans import evaluation, training, validation
-from cardsentry.queries import maintenance, models, reporting
+from cardsentry.queries import maintenance, models, reporting, upstream
 from cardsentry.queries.upstream_sql import HISTORY, HISTORY_AND_NOW
 from tests import brute_force
 from tests.builders import at, txn, write_rows
@@ -206,3 +207,13 @@ def test_new_ids_are_told_apart_without_shuffling_the_history_again(spark, tmp_p
         features = models._new_features(own, tmp_path)
     assert_same_rows(features.select("transaction_id", "txns_last_1hr"), [("NEW", 3)])
     assert work["shuffled"] < 2.5 * 2_000
+
+
+def test_examples_take_the_risk_flags_through_the_shuffle_instead_of_the_regions(spark, tmp_path):
+    draw = random.Random(0)
+    history = [txn(f"T{n}", "06-01 03:00", merchant_region=draw.randbytes(256).hex()) for n in range(2_000)]
+    write_rows(tmp_path / "raw_transactions.parquet", history, schemas.TRANSACTIONS)
+    with measured(spark) as work:
+        rows = upstream.examples(spark, tmp_path).rows
+    assert work["shuffles"] < 200 * 2_000
+    assert_same_rows(rows.groupBy("is_out_of_region", "is_late_night").count(), [(1, 1, 2_000)])
