@@ -10,6 +10,7 @@ from cardsentry import tables
 from cardsentry.errors import MissingDataError
 from cardsentry.sources.files import Folder
 from cardsentry.sources.listings import Listing, Listings
+from cardsentry.sources.raw_zone import RawZone
 from cardsentry.sources.warehouse import Change, Warehouse
 from tests.builders import file_states, frame, transactions, txn
 from tests.compare import assert_same_rows
@@ -203,3 +204,13 @@ def test_rows_reach_their_months_without_a_sort_in_any_session(spark, tmp_path):
         stored = warehouse.replace(CLEAN, rows)
     assert work["memory"] == 0 and len(warehouse.folders(CLEAN)) == 12
     assert_same_rows(stored, rows)
+
+
+def test_landing_a_year_sorts_no_rows_in_a_session_made_elsewhere(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    raw, rows = RawZone(own, tmp_path), many(own, 1_200)
+    with measured(own) as work:
+        raw.land_transactions(rows)
+    assert work["memory"] == 0 and work["wrote"] == 1_200
+    assert_same_rows(raw.history(), rows)
