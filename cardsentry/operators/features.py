@@ -23,15 +23,23 @@ GAP = "minutes_since_last_txn"
 ROLLING_AVERAGE = "rolling_avg_amt_prior_5txns"
 ZSCORE = "amt_zscore_vs_customer_baseline"
 HISTORY_FEATURES = (*VELOCITY_SPANS, GAP, ROLLING_AVERAGE, ZSCORE)
+HISTORY_INPUTS = ("transaction_id", "customer_id", "transaction_dt", "transaction_amt")
 # Count, mean and z-score against strictly earlier amounts only. ZSCORE also sees later ones.
 POINT_IN_TIME = ("n_prior", "prior_mean", "zscore")
 
 MICROS = "_micros"
 
 
-def feature_table(clean: DataFrame, busy: Slices | None = None, further: Sequence[str] = ()) -> DataFrame:
-    """The clean rows with their five history features and two risk flags, then any ``further`` columns of theirs."""
-    return with_features(clean, HISTORY_FEATURES, busy).select(*schemas.FEATURES.names, *further)
+def feature_table(clean: DataFrame, busy: Slices | None = None, only: Column | None = None) -> DataFrame:
+    """The clean rows, or ``only`` those that meet a condition, with their five history features and two risk flags.
+
+    The other rows still count as their customers' history, but take only ``HISTORY_INPUTS`` through the windows.
+    """
+    if only is None:
+        return with_features(clean, HISTORY_FEATURES, busy).select(*schemas.FEATURES.names)
+    rest = F.struct(*(name for name in schemas.TRANSACTIONS.names if name not in HISTORY_INPUTS))
+    rows = with_history(clean.select(*HISTORY_INPUTS, F.when(only, rest).alias("_rest")), HISTORY_FEATURES, busy)
+    return with_risk_flags(rows.where("_rest IS NOT NULL").select("*", "_rest.*")).select(*schemas.FEATURES.names)
 
 
 def with_features(

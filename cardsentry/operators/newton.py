@@ -41,15 +41,15 @@ class Solution(NamedTuple):
 
 @dataclass(frozen=True)
 class Design:
-    """Rows of fold, label, numbers and level numbers. Tasks scale the numbers, and see each level as 0 or 1."""
+    """Rows of fold, label, weight, numbers and level numbers. Tasks scale the numbers, and see a level as 0 or 1."""
 
     rows: DataFrame
     scaling: Scaling
 
     @classmethod
-    def of(cls, rows: DataFrame, scaling: Scaling, fold: Column, label: Column) -> "Design":
+    def of(cls, rows: DataFrame, scaling: Scaling, fold: Column, label: Column, weight: Column) -> "Design":
         """The design of usable feature rows, for models with some or all of the inputs of ``scaling``."""
-        columns = [fold, label.cast("int"), *scaling.encoding.numbers(), *scaling.encoding.level_numbers()]
+        columns = [fold, label.cast("int"), weight, *scaling.encoding.numbers(), *scaling.encoding.level_numbers()]
         return cls(rows.select(*(column.alias(f"c{index}") for index, column in enumerate(columns))), scaling)
 
     def minimize(self, problems: Sequence[Problem], penalty: float, tolerance: float, max_scans: int) -> list[Solution]:
@@ -114,12 +114,12 @@ class Design:
             sums = np.zeros(shape)
             for batch in batches:
                 columns = batch.column(0).flatten().to_numpy().reshape(-1, width).T
-                (fold, label), levels = columns[:2].astype(int), columns[2 + n_numbers :].astype(int)
-                dense = np.array([np.ones(len(label)), *((x - c) / s for x, c, s in zip(columns[2:], centers, scales))])
+                (fold, label), levels = columns[:2].astype(int), columns[3 + n_numbers :].astype(int)
+                dense = np.array([np.ones(len(label)), *((x - c) / s for x, c, s in zip(columns[3:], centers, scales))])
                 places = [np.where(level, level + first, size - 1) for level, first in zip(levels, offsets)]
                 for own, (weights, slopes) in zip(sums, padded):
                     log_odds = slopes[: len(dense)] @ dense + sum(slopes[place] for place in places)
-                    weight, softplus = weights[fold, label], np.logaddexp(0, log_odds)
+                    weight, softplus = weights[fold, label] * columns[2], np.logaddexp(0, log_odds)
                     error = weight * (np.exp(log_odds - softplus) - label)
                     spread = dense * (weight * np.exp(log_odds - 2 * softplus))
                     own[-1, 0] += weight @ (softplus - label * log_odds)

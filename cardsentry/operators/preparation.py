@@ -234,15 +234,28 @@ def report_left_out(features: DataFrame, encoding: Encoding) -> None:
 
 
 def _tallies(rows: DataFrame, encoding: Encoding, fold: Column, n_folds: int) -> list[Row]:
-    """Per ``fold``: the ``n`` of each level, and in the column 'total' the mean and deviation of each number."""
+    """Per ``fold``: the ``n`` of each level, and in the column 'total' each number's mean and deviation, in parts."""
+
+    def mean(values: str) -> str:
+        return f"IF(min({values}) < max({values}), avg({values}), min({values}))"
+
+    def variance(values: str) -> str:
+        return f"IF(min({values}) < max({values}), var_pop({values}), 0D)"
+
     inputs = rows.select(fold, *encoding.numbers(), *encoding.levels).toDF("fold", *encoding.numeric, *encoding.levels)
-    # A row counts once under each of its levels, and once more, with its numbers, in the total.
-    values = inputs.withColumn("total", F.lit("")).unpivot(["fold", *encoding.numeric], None, "column", "level")
+    # Rows share few combinations of levels, so only those are taken apart into their columns.
+    moments = (F.expr(f"array({mean(name)}, {variance(name)}) AS {name}") for name in encoding.numeric)
+    combined = inputs.groupBy("fold", *encoding.levels).agg(F.count("*").alias("n"), *moments)
+    # Each counts once under each of its levels, and once more, with its numbers, in the total.
+    values = combined.withColumn("total", F.lit("")).unpivot(["fold", "n", *encoding.numeric], None, "column", "level")
     values = values.withColumns({name: F.expr(f"IF(column = 'total', {name}, NULL)") for name in encoding.numeric})
-    mean_and_deviation = "IF(min({0}) < max({0}), array(avg({0}), stddev_pop({0})), array(min({0}), 0D))"
-    measures = F.array(*(F.expr(mean_and_deviation.format(name)) for name in encoding.numeric))
-    tallies = values.groupBy("fold", "column", "level").agg(F.count("*").alias("n"), measures.alias("measures"))
-    return collect_small(tallies, MAX_LEVELS * n_folds, "category levels")
+    # Combinations of equal size weigh the same, so they pool into one part. N rows make under sqrt(2 N) parts.
+    part = F.expr("IF(column = 'total', n, NULL) AS part")
+    pooled = f"array({mean('{0}[0]')}, sqrt({variance('{0}[0]')} + avg({{0}}[1])))"
+    measures = F.array(*(F.expr(pooled.format(name)) for name in encoding.numeric))
+    tallies = values.groupBy("fold", "column", "level", part).agg(F.sum("n").alias("n"), measures.alias("measures"))
+    found = collect_small(tallies, MAX_LEVELS * n_folds, "category levels")
+    return sorted(found, key=lambda row: (row.fold, row.part or 0))
 
 
 def _pooled(shares: Sequence[float], parts: Sequence[Sequence[float]]) -> tuple[float, float]:

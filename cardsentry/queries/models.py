@@ -121,6 +121,6 @@ def _new_features(spark: SparkSession, source_dir: str) -> DataFrame:
     resent_ids = materialize(join_keys(history.select(key), delivered_ids, key, "left_semi").distinct())
     # Rows carry their origin through the windows, so the history's feature rows need no join to be left out.
     staged = history.withColumn("is_delivered", F.lit(False)).union(delivered.select("*", F.isnotnull(*key)))
-    features = feature_table(*upstream.clean_and_busy(staged), ["is_delivered"]).where("is_delivered")
+    features = feature_table(*upstream.clean_and_busy(staged), only=F.col("is_delivered"))
     new = join_keys(features, resent_ids, key, "left_anti", hot=tables.CLEAN.known_slices(key))
     return training.store_model_columns(new, ["customer_id"])

@@ -8,6 +8,7 @@ from cardsentry.errors import MissingDataError, UnfitDataError
 from cardsentry.operators import logistic
 from cardsentry.operators.logistic import Scorecard, fit_logistic
 from cardsentry.operators.mart import with_scores
+from cardsentry.operators.newton import Design
 from cardsentry.operators.preparation import Encoding, Scaling
 from cardsentry.sources.model_store import load_logistic, save_logistic
 from tests import brute_force
@@ -106,3 +107,20 @@ def test_a_scan_hands_each_row_to_its_task_as_one_array(spark, monkeypatch):
     monkeypatch.setattr(type(rows), "mapInArrow", noted)
     assert fit_logistic(rows, scaling).coefficients == pytest.approx(cached.coefficients, abs=0.005)
     assert widths == {1}
+
+
+def test_a_second_sample_of_the_hard_rows_spares_scans_of_a_very_large_table(spark, monkeypatch):
+    x = "IF(id % 100 = 0, 8, 0) + id % 7"
+    label = f"bigint(pmod(hash(id), 10000) < 10000 / (1 + exp(11 - ({x})))) AS is_fraud"
+    rows = spark.range(400_000).selectExpr(f"{x} AS x", "string(id % 3) AS kind", label)
+    scaling, minimize, searches = Scaling.fit(rows, Encoding(None, ["x"], {"kind": ["0", "1"]})), Design.minimize, []
+
+    def noted(design, *arguments):
+        searches.append(minimize(design, *arguments))
+        return searches[-1]
+
+    monkeypatch.setattr(logistic, "MAX_CACHED_ROWS", 0)
+    monkeypatch.setattr(logistic, "START_ROWS_PER_CLASS", 300)
+    monkeypatch.setattr(Design, "minimize", noted)
+    assert fit_logistic(rows, scaling).converged
+    assert searches[-1][0].iterations <= 2

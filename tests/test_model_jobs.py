@@ -8,6 +8,7 @@ import pytest
 
 from cardsentry import schemas
 from cardsentry.operators import logistic
+from cardsentry.operators.features import feature_table
 from cardsentry.operators.mart import SCORE
 from cardsentry.operators.metrics import threshold_sweep
 from cardsentry.operators.preparation import Encoding
@@ -16,7 +17,7 @@ from cardsentry.plans import evaluation, training, validation
 from cardsentry.queries import maintenance, models, reporting, upstream
 from cardsentry.queries.upstream_sql import HISTORY, HISTORY_AND_NOW
 from tests import brute_force
-from tests.builders import at, txn, write_rows
+from tests.builders import at, transactions, txn, write_rows
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.work import measured
 
@@ -217,3 +218,16 @@ def test_examples_take_the_risk_flags_through_the_shuffle_instead_of_the_regions
         rows = upstream.examples(spark, tmp_path).rows
     assert work["shuffles"] < 200 * 2_000
     assert_same_rows(rows.groupBy("is_out_of_region", "is_late_night").count(), [(1, 1, 2_000)])
+
+
+def test_the_history_of_new_rows_takes_only_ids_times_and_amounts_through_the_shuffle(spark, tmp_path):
+    draw = random.Random(0)
+    history = [txn(f"T{n}", transaction_amt=float(n), card_type=draw.randbytes(256).hex()) for n in range(2_000)]
+    new = txn("NEW", "06-01 10:30", merchant_region="Elsewhere")
+    write_rows(tmp_path / "raw_transactions.parquet", history, schemas.TRANSACTIONS)
+    write_rows(tmp_path / "new_transactions.parquet", [new | {"delivered_at": at("06-02 00:00")}], schemas.DELIVERIES)
+    with measured(spark) as work:
+        found = models._new_features(spark, tmp_path)
+    whole = feature_table(transactions(spark, [*history, new]))
+    assert_same_rows(found, whole.where("transaction_id = 'NEW'").select(found.columns))
+    assert work["shuffles"] < 200 * 2_000

@@ -110,3 +110,12 @@ def test_balanced_weights(spark):
     rows = labelled(spark, 8, 2)
     weights = rows.select("is_fraud", splits.balanced_weight(splits.class_sizes(rows))).distinct()
     assert_same_rows(weights, [(0, 0.625), (1, 2.5)])
+
+
+def test_scaling_pools_combinations_of_any_sizes_without_losing_digits(spark):
+    columns = "1e9D + id % 7 + int(sqrt(id)) AS x", "0.1D AS fixed", "string(int(sqrt(id))) AS kind"
+    rows = spark.range(1_000).selectExpr(*columns, "string(nullif(id % 3, 0)) AS other")
+    scaling = Scaling.fit(rows, Encoding(None, ["x", "fixed"], {"kind": ["2"], "other": ["1"]}))
+    x = np.array([row.x for row in rows.collect()])
+    assert scaling.centers == [pytest.approx(x.mean(), abs=1e-6), 0.1, 0.005, 0.333]
+    assert scaling.scales[:2] == [pytest.approx(x.std(), rel=1e-7), 1.0]
