@@ -9,6 +9,7 @@ from pyspark.sql.types import AtomicType
 from cardsentry.functions.keys import prefixed, same_key, with_key_prefix
 from cardsentry.operators.bloom import ROOMY_CELLS, possibly_among
 from cardsentry.operators.slices import Slices
+from cardsentry.sources.scratch import materialize
 
 MAX_BROADCAST_SETTING = "spark.cardsentry.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -17,6 +18,8 @@ MAX_BROADCAST_ROWS = 4_000_000
 SURELY_SMALL_BYTES = 1024 * 1024
 # Wider rows count as several towards ``MAX_BROADCAST_ROWS``.
 TYPICAL_KEY_BYTES = 32
+# A broadcast key takes over 100 bytes of the Spark driver's memory. With more keys, a filter is worth an extra scan.
+SHORT_LIST_ROWS = 200_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -33,6 +36,33 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return stored.count() * max(stored._jdf.schema().defaultSize() / TYPICAL_KEY_BYTES, 1) <= MAX_BROADCAST_ROWS
 
 
+def is_short(stored: DataFrame) -> bool:
+    """Whether a list of ``stored`` keys costs next to nothing to broadcast."""
+    return fits_broadcast(stored) and stored.count() <= SHORT_LIST_ROWS
+
+
+def unlisted_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str], condition: Column | bool = True) -> DataFrame:
+    """The distinct ``rows`` that match no ``stored`` one, stored in turn. Neither side is broadcast. Nulls match."""
+    other = with_key_prefix(stored, key).hint("merge")
+    # Stored, or Catalyst would join first, and shuffle every row of a hot key to one task.
+    distinct = materialize(rows.distinct())
+    return materialize(distinct.join(other, same_key(key) & condition, "left_anti"))
+
+
+def keep_groups(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The semi join of ``join_keys``, for ``rows`` that are cheap to scan and many per ``key``.
+
+    A long list is not broadcast, nor are the rows shuffled. A Bloom filter stands in for the list, and a scan of the
+    keys alone finds the strangers that it lets through. Unless those are too many, taking them out makes it exact.
+    """
+    if not is_short(stored):
+        likely = possibly_among(rows, stored, key)
+        strangers = unlisted_keys(likely.select(*key), stored, key)
+        if fits_broadcast(strangers) and strangers.count() < stored.count():
+            return join_keys(likely, strangers, key, "left_anti")
+    return join_keys(rows, stored, key, "left_semi")
+
+
 def join_keys(
     rows: DataFrame,
     stored: DataFrame,

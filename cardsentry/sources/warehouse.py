@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from cardsentry.errors import MissingDataError, ReconciliationError
 from cardsentry.functions.clock import month_label, time_literal
 from cardsentry.functions.numbers import fingerprint, row_hash
-from cardsentry.operators.joins import join_keys
+from cardsentry.operators.joins import is_short, join_keys, keep_groups, unlisted_keys
 from cardsentry.operators.slices import Slices
 from cardsentry.schemas import TEXT, record
 from cardsentry.session import OPEN_FILES, OPEN_FILES_SETTING, side_by_side
@@ -61,6 +61,8 @@ class Table:
     time_column: str | None = "transaction_dt"
     # Whether no two live rows share a key. It only spares lookups the search for hot keys; no result depends on it.
     is_unique: bool = False
+    # Columns with many rows per value. It only chooses how lookups by them are made; no result depends on it.
+    group: tuple[str, ...] = ()
 
     def known_slices(self, columns: Sequence[str]) -> Slices | None:
         """Slices without a cut if no value of ``columns`` can be hot, and None if it takes a sample to tell."""
@@ -138,12 +140,13 @@ class Warehouse:
         if matching is not None:
             key = [name for name in matching.columns if name in rows.columns]
             how = "left_semi" if key == matching.columns else "inner"
-            rows = join_keys(rows, matching, key, how, hot=table.known_slices(key))
+            if how == "left_semi" and tuple(key) == table.group:
+                rows = keep_groups(rows, matching, key)
+            else:
+                rows = join_keys(rows, matching, key, how, hot=table.known_slices(key))
         if retirements:
             retired = self._scan(self.root / table.name / _REMOVED, table.key_schema, retirements)
-            # A version's number alone sorts before every version of that commit, so no commit retires its own rows.
-            later = retired.withColumn("retired_in", F.substring_index("version", "-", 1)).drop("version")
-            rows = join_keys(rows, later, [*table.key, "period"], "left_anti", condition=F.expr("version < retired_in"))
+            rows = _without_retired(table, rows, retired)
         return (rows.unionByName(scan(intact)) if intact else rows).drop(*_PARTITIONS)
 
     def count_file_rows(self, table: Table) -> int:
@@ -325,6 +328,17 @@ def periods_of(rows: DataFrame, time_column: str) -> list[str]:
     return [period for [period] in collect_small(months, MAX_PERIODS, "months")]
 
 
+def _without_retired(table: Table, rows: DataFrame, retired: DataFrame) -> DataFrame:
+    """The scanned ``rows`` whose key no later commit has ``retired`` in their month."""
+    # A version's number alone sorts before every version of that commit, so no commit retires its own rows.
+    later = retired.withColumn("retired_in", F.substring_index("version", "-", 1)).drop("version")
+    key, is_earlier = [*table.key, "period"], F.expr("version < retired_in")
+    if table.key != table.group or is_short(later):
+        return join_keys(rows, later, key, "left_anti", condition=is_earlier)
+    live = unlisted_keys(rows.select(*key, "version"), later, key, is_earlier)
+    return keep_groups(rows, live, live.columns)
+
+
 def _period_of(part: str) -> str:
     return part.partition("/")[0].removeprefix("period=")
 

@@ -3,14 +3,16 @@
 from cardsentry import schemas
 from cardsentry.sources.warehouse import Table
 
+_CUSTOMER = ("customer_id",)
+
 STAGED_TRANSACTIONS = Table("stg_transactions", schemas.TRANSACTIONS)
 STAGED_CUSTOMERS = Table("stg_customers", schemas.CUSTOMERS, time_column=None)
-CLEAN = Table("dq_clean_transactions", schemas.TRANSACTIONS, key=("transaction_id",), is_unique=True)
+CLEAN = Table("dq_clean_transactions", schemas.TRANSACTIONS, key=("transaction_id",), is_unique=True, group=_CUSTOMER)
 # Only an id's first copy is ever retired, and its reasons tell it from the duplicates.
 QUARANTINE = Table("dq_quarantine_transactions", schemas.QUARANTINE, key=("transaction_id", "failure_reasons"))
 # A new amount moves all of a customer's z-scores, so features are replaced customer by customer.
-FEATURES = Table("features_transactions", schemas.FEATURES, key=("customer_id",))
-MART = Table("fraud_mart", schemas.MART, key=("transaction_id",))
+FEATURES = Table("features_transactions", schemas.FEATURES, key=_CUSTOMER, group=_CUSTOMER)
+MART = Table("fraud_mart", schemas.MART, key=("transaction_id",), group=_CUSTOMER)
 
 LAYERS = (STAGED_TRANSACTIONS, STAGED_CUSTOMERS, CLEAN, QUARANTINE, FEATURES, MART)
 

@@ -26,7 +26,7 @@ from cardsentry.queries.upstream_sql import ALL_ROWS, HISTORY_AND_NOW
 from cardsentry.sources.files import Folder
 from cardsentry.sources.inputs import DELIVERIES, TRANSACTIONS
 from cardsentry.sources.scratch import materialize
-from cardsentry.sources.warehouse import Warehouse
+from cardsentry.sources.warehouse import Change, Warehouse
 from tests.builders import at, file_states, frame, transactions, txn
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.work import measured
@@ -279,3 +279,33 @@ def test_the_search_for_alerts_sorts_no_regions(spark):
         spells = alert_spells(history, transactions(spark, [], schemas.DELIVERIES), HOUSE_SCORECARD)
         assert_same_rows(spells.select("transaction_id", "spell"), [("ALERT", 1)])
     assert work["shuffles"] < 200 * 3_000
+
+
+def test_long_lists_of_affected_and_retired_customers_are_not_broadcast(spark, tmp_path):
+    customer = F.expr("IF(id = 0, NULL, md5(string(id)))")
+    one = feature_table(transactions(spark, [txn("T", "02-01 00:15")]))
+    rows = materialize(spark.range(4_000).crossJoin(one).withColumn("customer_id", customer))
+    listed = materialize(spark.range(0, 500_000, 2).select(customer.alias("customer_id")))
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.replace(tables.FEATURES, rows.union(rows))
+    with measured(spark) as lookup:
+        found = materialize(warehouse.read(tables.FEATURES, matching=listed))
+    assert_same_rows(found, rows.union(rows).where("id % 2 = 0").drop("id"))
+
+    retired = listed.crossJoin(one.select("transaction_dt"))
+    warehouse.commit([Change(tables.FEATURES, rows.where("id % 4 = 0"), retired)])
+    with measured(spark) as reading:
+        left = materialize(warehouse.read(tables.FEATURES))
+    assert_same_rows(left, rows.union(rows).where("id % 2 = 1").union(rows.where("id % 4 = 0")).drop("id"))
+    assert lookup["results"] < 6 * 250_000 and reading["results"] < 6 * 250_000
+
+
+def test_features_updated_through_filters_equal_a_rebuild(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "SHORT_LIST_ROWS", 0)
+    transactions(spark, HISTORY).write.parquet(TRANSACTIONS.path(tmp_path))
+    warehouse = stored_history(spark, tmp_path, tables.CLEAN, tables.QUARANTINE, tables.FEATURES)
+    for day, rows in enumerate((DELIVERED[::2], DELIVERED[1::2]), 1):
+        delivered = [row | {"delivered_at": at(f"07-0{day} 00:00")} for row in rows]
+        apply_deliveries(warehouse, transactions(spark, delivered, schemas.DELIVERIES))
+    rebuilt = feature_table(clean_rows(transactions(spark, HISTORY + DELIVERED)))
+    assert_same_rows(warehouse.read(tables.FEATURES), rebuilt)
