@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsentry import schemas
 from cardsentry.errors import AlreadyLandedError, MissingDataError
 from cardsentry.functions.numbers import fingerprint
+from cardsentry.session import OPEN_FILES, OPEN_FILES_SETTING
 from cardsentry.sources.receipts import RECEIPTS, not_yet_received, receipts_for
 from cardsentry.sources.small import small_frame
 from cardsentry.sources.warehouse import Change, Periods, Table, Warehouse
@@ -48,7 +49,7 @@ class RawZone:
                 log.info("all transactions are landed already")
                 return
             rows = rows.where(~TRANSACTIONS.period().isin(list(landed)))
-        self.store.commit([Change(TRANSACTIONS, rows)])
+        self.store.commit([Change(TRANSACTIONS, _few_months_per_task(rows))])
 
     def land_customers(self, rows: DataFrame) -> None:
         """Land a snapshot of all customers, unless it is the current one. Earlier snapshots' files stay."""
@@ -137,6 +138,23 @@ class RawZone:
         )
 
 
+def _few_months_per_task(rows: DataFrame) -> DataFrame:
+    """Transactions, dealt out by month if a task would run out of open files and sort all the rest of its input.
+
+    Spark then gives every task about the same number of bytes, so a large month is shared by several.
+    """
+
+    def month(time: Column) -> Column:
+        return 12 * F.year(F.to_date(time)) + F.month(F.to_date(time))
+
+    time, open_files = F.col(TRANSACTIONS.time_column), int(rows.sparkSession.conf.get(OPEN_FILES_SETTING, OPEN_FILES))
+    span = rows.agg(F.zeroifnull(month(F.max(time)) - month(F.min(time)) + 1)).first()[0]
+    met = rows.select(F.spark_partition_id().alias("task"), month(time)).distinct().groupBy("task").count()
+    if span < open_files or met.where(F.col("count") >= open_files).isEmpty():
+        return rows
+    return rows.select("*", TRANSACTIONS.period()).hint("rebalance", "period").drop("period")
+
+
 def _key(dataset: Table, path_column: str) -> Column:
     """A file's path relative to the root."""
     return F.concat(F.lit(f"raw/{dataset.name}/"), F.substring_index(path_column, "/", -3))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardsentry import tables
 from cardsentry.errors import MissingDataError
+from cardsentry.session import OPEN_FILES
 from cardsentry.sources.files import Folder
 from cardsentry.sources.listings import Listing, Listings
 from cardsentry.sources.raw_zone import RawZone
@@ -214,3 +215,19 @@ def test_landing_a_year_sorts_no_rows_in_a_session_made_elsewhere(spark, tmp_pat
         raw.land_transactions(rows)
     assert work["memory"] == 0 and work["wrote"] == 1_200
     assert_same_rows(raw.history(), rows)
+
+
+@pytest.mark.parametrize("months_later, is_shuffled", [("id % 40", True), ("id div 30", False)])
+def test_landing_many_years_gives_no_task_more_months_than_open_files(spark, tmp_path, months_later, is_shuffled):
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spread = own.range(0, 1_200, 1, 4).crossJoin(F.broadcast(transactions(own, [txn("T")])))
+    time = F.expr(f"transaction_dt + make_ym_interval(0, int({months_later}))")
+    rows = spread.withColumns({"transaction_id": F.expr("concat('T', id)"), "transaction_dt": time}).drop("id")
+    raw = RawZone(own, tmp_path)
+    with measured(own) as work:
+        raw.land_transactions(rows)
+    files = raw.manifest().withColumn("task", F.regexp_extract("key", "/part-([0-9]+)", 1)).toPandas()
+    assert files.period.nunique() == 40 and files.task.value_counts().max() < int(OPEN_FILES)
+    assert (work["shuffled"] >= 1_200) == is_shuffled
+    assert_same_rows(raw.history(), rows)
