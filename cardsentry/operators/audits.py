@@ -25,24 +25,38 @@ TABLE_TOTALS = {
 }
 
 
-def staging_profile(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row: the sizes of both staged tables, and the fraud rate before any cleaning."""
+def staging_profile(transactions: DataFrame, customers: DataFrame, *, with_fraud: bool = False) -> DataFrame:
+    """One row: the sizes of both staged tables, and the fraud rate before any cleaning.
+
+    ``with_fraud`` adds the number of frauds.
+    """
     both = transactions.selectExpr("true AS is_transaction", "is_fraud").union(customers.selectExpr("false", "NULL"))
     return both.selectExpr(
         "count_if(is_transaction) AS txn_count",
         "count_if(NOT is_transaction) AS cust_count",
         "avg(is_fraud) AS fraud_rate",
+        *(["count_if(is_fraud = 1) AS fraud_count"] if with_fraud else []),
     )
 
 
-def quality_summary(staged: DataFrame, clean: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """One row: the gate's input against its two outputs, each counted on its own."""
+def quality_summary(
+    staged: DataFrame, clean: DataFrame, quarantine: DataFrame, *, n_staged: int | None = None, with_fraud: bool = False
+) -> DataFrame:
+    """One row: the gate's input against its two outputs, each counted on its own.
+
+    Passing ``n_staged`` saves counting the input. ``with_fraud`` adds the number of frauds in each output.
+    """
     total, passed, failed = (
-        rows.select(F.lit(side).alias("side")) for side, rows in enumerate((staged, clean, quarantine))
-    )
-    return total.union(passed).union(failed).selectExpr(
-        "count_if(side = 0) AS total", "count_if(side = 1) AS clean", "count_if(side = 2) AS quarantined"
+        rows.select(F.lit(side).alias("side"), *(["is_fraud"] if with_fraud else []))
+        for side, rows in enumerate((staged, clean, quarantine))
     )
+    counts = ["count_if(side = 1) AS clean", "count_if(side = 2) AS quarantined"]
+    if with_fraud:
+        counts.append("count_if(side = 1 AND is_fraud = 1) AS clean_fraud")
+        counts.append("count_if(side = 2 AND is_fraud = 1) AS quarantined_fraud")
+    if n_staged is None:
+        return total.union(passed).union(failed).selectExpr("count_if(side = 0) AS total", *counts)
+    return passed.union(failed).selectExpr(f"{n_staged}L AS total", *counts)
 
 
 def reason_counts(quarantine: DataFrame) -> DataFrame:

@@ -69,13 +69,14 @@ def late_night(hours: Sequence[int] = LATE_NIGHT_HOURS) -> Column:
     return flag(F.hour("transaction_dt").isin(*hours))
 
 
-def busy_customers(rows: DataFrame, keys: Sequence[str] = ("customer_id",)) -> Slices:
+def busy_customers(rows: DataFrame, keys: Sequence[str] = ("customer_id",), n_rows: int | None = None) -> Slices:
     """Sample which customers are too busy for one task, and where in time to cut their histories.
 
     The answer also serves any table that resembles ``rows``. So where clean rows are costly to compute,
-    plan on the staged ones and pass the result on as ``busy``.
+    plan on the staged ones and pass the result on as ``busy``. Passing ``n_rows`` saves a count.
     """
-    return Slices.plan(rows.withColumn(MICROS, epoch_micros("transaction_dt")), keys, [MICROS, "transaction_id"])
+    timed = rows.withColumn(MICROS, epoch_micros("transaction_dt"))
+    return Slices.plan(timed, keys, [MICROS, "transaction_id"], n_rows=n_rows)
 
 
 def timeline(rows: DataFrame, ages: Collection[int], busy: Slices | None = None) -> Ordered:

@@ -4,7 +4,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from cardsentry import tables
 from cardsentry.errors import StepFailedError
+from cardsentry.operators.features import busy_customers
 from cardsentry.operators.logistic import Model
 from cardsentry.operators.mart import mart_from_features
 from cardsentry.plans import layers
 from cardsentry.plans.erasures import without_erased
 from cardsentry.plans.evaluation import evaluate_models
 from cardsentry.plans.training import Examples
+from cardsentry.schemas import LONG, TEXT, record
 from cardsentry.sources import inputs, raw_zone
 from cardsentry.sources.csv_export import export_csv, read_export
 from cardsentry.sources.files import Folder
@@ -26,7 +28,7 @@ from cardsentry.sources.outputs import Output
 from cardsentry.sources.raw_zone import RawZone
 from cardsentry.sources.receipts import RECEIPTS
 from cardsentry.sources.scratch import scratch_scope
-from cardsentry.sources.small import log_report
+from cardsentry.sources.small import log_report, small_frame
 from cardsentry.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -77,17 +79,23 @@ class Site:
 
 @dataclass
 class Refresh:
-    """Rebuilds a site from ``source_dir``. With a supplied ``model``, nothing is evaluated or refitted."""
+    """Rebuilds a site from ``source_dir``. With a supplied ``model``, nothing is evaluated or refitted.
+
+    Every step reads its tables back for a report. ``sizes`` keeps what those of the latest run counted.
+    """
 
     site: Site
     source_dir: str
     model: Model | None = None
+    sizes: layers.Sizes = field(default_factory=dict, init=False)
+    _encoded: Examples | None = field(default=None, init=False, repr=False)
 
     def run(self, run_id: str | None = None, export: bool = True) -> None:
         """Run the steps in order, with or without the CSV ``export``, and stop at the first that fails.
 
         Running again is always safe. Under the same ``run_id``, the steps that finished are not repeated.
         """
+        self.sizes, self._encoded = {}, None
         finished = self.site.runs / (run_id or uuid.uuid4().hex)
         for name, step in self.steps(export).items():
             if finished.has(name):
@@ -120,16 +128,21 @@ class Refresh:
         """Stage all that the raw zone holds but erased customers, and note which deliveries that includes."""
         raw, warehouse = self.site.raw, self.site.warehouse
         landed = (without_erased(warehouse, raw.read(dataset)) for dataset in RAW_LAYERS.values())
-        log_report(log, "staging", layers.stage(warehouse, *landed))
+        [profile] = log_report(log, "staging", layers.stage(warehouse, *landed, with_fraud=True))
+        self.sizes[tables.STAGED_TRANSACTIONS.name] = layers.Size(profile.txn_count, profile.fraud_count)
+        self.sizes[tables.STAGED_CUSTOMERS.name] = layers.Size(profile.cust_count)
         warehouse.replace(RECEIPTS, raw.receipts())
 
     def gate(self) -> None:
         """Replace the clean and quarantine tables."""
-        layers.run_gate(self.site.warehouse, self.site.warehouse.read(tables.STAGED_TRANSACTIONS))
+        layers.run_gate(self.site.warehouse, self.site.warehouse.read(tables.STAGED_TRANSACTIONS), self.sizes)
 
     def derive_features(self) -> None:
         """Replace the feature table."""
-        layers.store_features(self.site.warehouse, self.site.warehouse.read(tables.CLEAN))
+        self._encoded = None
+        clean = self.site.warehouse.read(tables.CLEAN)
+        busy = busy_customers(clean, n_rows=layers.known_rows(self.sizes, tables.CLEAN))
+        layers.store_features(self.site.warehouse, clean, busy, self.sizes)
 
     def evaluate(self) -> None:
         """Compare both models on held-out rows and keep the reports."""
@@ -138,18 +151,29 @@ class Refresh:
     def publish(self) -> None:
         """Replace the mart. Unless a model is supplied, refit one on all usable rows and save it."""
         warehouse, model = self.site.warehouse, self.model or self._examples().fit_logistic()
-        layers.publish_mart(warehouse, mart_from_features(warehouse.read(tables.FEATURES), model), model)
+        layers.publish_mart(warehouse, mart_from_features(warehouse.read(tables.FEATURES), model), model, self.sizes)
         if self.model is None:
             save_logistic(self.site.spark, model, self.site.model_dir)
 
     def _examples(self) -> Examples:
-        return Examples.of(self.site.warehouse.read(tables.FEATURES))
+        """The stored features as examples. The evaluation and the refit share their encoding."""
+        if self._encoded is None:
+            self._encoded = Examples.of(self.site.warehouse.read(tables.FEATURES))
+        return self._encoded
+
 
+def count_layers(
+    stored: Mapping[str, DataFrame], column: str, name: str, known: Mapping[str, tuple] | None = None
+) -> DataFrame:
+    """Per layer its rows, and under ``name`` those with a 1 in ``column``; null for a layer without it.
 
-def count_layers(stored: Mapping[str, DataFrame], column: str, name: str) -> DataFrame:
-    """Per layer its rows, and under ``name`` those with a 1 in ``column``; null for a layer without it."""
+    A layer whose two counts are ``known`` is not read again.
+    """
 
     def count(layer: str, rows: DataFrame) -> DataFrame:
+        if known and layer in known:
+            schema = record(layer=TEXT, n_rows=LONG, **{name: LONG})
+            return small_frame(rows.sparkSession, [(layer, *known[layer])], schema)
         ones = f"count_if({column} = 1)" if column in rows.columns else "bigint(NULL)"
         return rows.agg(F.lit(layer).alias("layer"), F.count("*").alias("n_rows"), F.expr(ones).alias(name))
 

@@ -41,8 +41,9 @@ def stage_one_month(spark: SparkSession, source_dir: str, period: str | None = N
 def refresh_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild everything, from the raw zone to the mart's export; rows and frauds counted in each layer."""
     site = Site(spark, scratch_path(spark, "site"))
-    Refresh(site, source_dir).run()
-    return count_layers(site.layers() | {"fraud_mart_csv": site.exported_mart()}, "is_fraud", "n_fraud")
+    refresh = Refresh(site, source_dir)
+    refresh.run()
+    return count_layers(site.layers() | {"fraud_mart_csv": site.exported_mart()}, "is_fraud", "n_fraud", refresh.sizes)
 
 
 def restart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
