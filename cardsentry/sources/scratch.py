update_features: retire customers without a lookup

Symptom: Every delivery scanned the whole stored feature table just to learn in which months its customers had rows, and readers then paid for a list of retired keys that grew with the months.
Evidence: On 3 million transactions it read 65,865,311 rows in 67 scans. Retiring 99,000 customers read 2.9 million feature rows and wrote 277,000 keys, which took readers another scan of the table's keys. The 3.2 million recomputed rows were also counted right after being written.
Fix: A change can now retire a key in every month at once, and the feature update passes its list of customers that way. Compaction drops such lists, and erasure takes deleted customers out of them. The recomputed rows are counted as they are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2173 -> 2123 s, shuffle 5.76 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 9.56 -> 9.27 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 12328 -> 9272 s, shuffle 35.18 -> 34.36 GB, spill 0.00 -> 0.00 GB, read 58.19 -> 56.47 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 3651 -> 2388 s, shuffle 5.98 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 9.58 -> 9.31 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -10,7 +10,8 @@ from contextvars import ContextVar
 from threading import Lock
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsentry.errors import CardSentryError
@@ -68,6 +69,13 @@ def materialize(rows: DataFrame, schema: StructType | None = None, partition_by:
     return spark.read.schema(schema or rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, with the number of rows. They are counted as they are written, which takes no scan."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("n_rows")))
+    return stored, written.get["n_rows"]
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space that a block takes as soon as it ends. Its DataFrames must not escape."""

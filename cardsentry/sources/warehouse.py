@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from cardsentry.errors import MissingDataError, ReconciliationError
 from cardsentry.functions.clock import month_label, time_literal
+from cardsentry.functions.keys import same_key, with_key_prefix
 from cardsentry.functions.numbers import fingerprint, row_hash
 from cardsentry.operators.joins import is_short, join_keys, keep_groups, unlisted_keys
 from cardsentry.operators.slices import Slices
@@ -34,6 +35,8 @@ from cardsentry.sources.scratch import OWN_FOLDERS, own_folder
 from cardsentry.sources.small import collect_small, small_frame
 
 UNDATED = "all"
+# The period of keys that are retired in every month.
+EVERY_MONTH = "every"
 # The months of all four-digit years.
 MAX_PERIODS = 12 * 10_000
 
@@ -80,7 +83,10 @@ class Table:
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to add to a table, and stored rows to retire, each with all others of its key and month."""
+    """Rows to add to a table, and stored rows to retire, each with all others of its key and month.
+
+    Keys that come without the table's time column are retired in every month, so their rows need not be looked up.
+    """
 
     table: Table
     added: DataFrame
@@ -134,7 +140,8 @@ class Warehouse:
             return stored.withColumns(derived) if derived else stored
 
         listing = self._published(table)
-        listed, retirements = _within(listing.rows, periods), _within(listing.retired, periods)
+        listed = _within(listing.rows, periods)
+        retirements = _within(listing.retired, periods and [*periods, EVERY_MONTH])
         intact = _newer_than(listed, retirements) if retirements and matching is None else []
         rows = scan(sorted(set(listed) - set(intact)) if intact else listed)
         if matching is not None:
@@ -144,9 +151,10 @@ class Warehouse:
                 rows = keep_groups(rows, matching, key)
             else:
                 rows = join_keys(rows, matching, key, how, hot=table.known_slices(key))
-        if retirements:
-            retired = self._scan(self.root / table.name / _REMOVED, table.key_schema, retirements)
-            rows = _without_retired(table, rows, retired)
+        if monthly := [part for part in retirements if _period_of(part) != EVERY_MONTH]:
+            rows = _without_retired(table, rows, self._retired_keys(table, monthly))
+        if sweeping := _within(retirements, [EVERY_MONTH]):
+            rows = _without_retired(table, rows, self._retired_keys(table, sweeping).drop("period"))
         return (rows.unionByName(scan(intact)) if intact else rows).drop(*_PARTITIONS)
 
     def count_file_rows(self, table: Table) -> int:
@@ -217,7 +225,9 @@ class Warehouse:
         def retire(change: Change) -> list[str]:
             if change.removed is None:
                 return []
-            keys = change.removed.select(*change.table.key, change.table.period()).distinct()
+            names_month = change.table.time_column in (None, *change.removed.columns)
+            period = change.table.period() if names_month else F.lit(EVERY_MONTH).alias("period")
+            keys = change.removed.select(*change.table.key, period).distinct()
             return self._add_version(change.table, keys, self.root / change.table.name / _REMOVED)
 
         written = side_by_side(self.spark, [partial(step, change) for change in changes for step in (add, retire)])
@@ -263,7 +273,7 @@ class Warehouse:
         """
         listing, folder = self._listing(table), self.root / table.name
         n_folders = Counter(map(_period_of, [*listing.rows, *listing.retired]))
-        if periods := [period for period, count in n_folders.items() if count > 1]:
+        if periods := {period for period, count in n_folders.items() if count > 1} | _swept_periods(listing):
             # Hashed in the scan, so that the check takes only keys and hashes through the join with the retired keys.
             hashed = {"_row_hash": row_hash(table.schema.names)}
             live = self.read(table, periods=periods, derived=hashed)
@@ -313,14 +323,33 @@ class Warehouse:
         reader = self.spark.read.schema(stored).option("basePath", folder.path)
         return reader.parquet(*((folder / part).path for part in parts))
 
+    def _retired_keys(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        return self._scan(self.root / table.name / _REMOVED, table.key_schema, parts)
+
     def _delete(self, table: Table, doomed: RowFilter, spared: RowFilter) -> None:
         listing = self._listing(table)
         touched = doomed(self._scan(self.root / table.name, table.schema, listing.rows)).select("period").distinct()
         if periods := [period for [period] in collect_small(touched, MAX_PERIODS, "months")]:
             kept = self._add_rows(table, spared(self.read(table, periods=periods)))
             self._publish({table: _swapped(listing, periods, kept)})
+        self._forget_deleted_keys(table)
         free_versions(self.obsolete(table))
 
+    def _forget_deleted_keys(self, table: Table) -> None:
+        """Write the keys that are retired in every month anew, without those that no listed file holds any more."""
+        listing, folder = self._listing(table), self.root / table.name
+        if not (sweeping := _within(listing.retired, [EVERY_MONTH])):
+            return
+        held = self._scan(folder, table.key_schema, listing.rows).select(*table.key).distinct()
+        keys = self._retired_keys(table, sweeping).join(with_key_prefix(held), same_key(table.key), "left_semi")
+        # Each key keeps the number of the commit that retired it, so that it spares the rows added since.
+        suffix = self._next_version(table).partition("-")[2]
+        version = F.concat_ws("-", _commit_number(), F.lit(suffix))
+        self._write(keys.withColumn("version", version), folder / _REMOVED, _PARTITIONS)
+        monthly = [part for part in listing.retired if _period_of(part) != EVERY_MONTH]
+        rewritten = (folder / _REMOVED).list(f"period={EVERY_MONTH}/version=*-{suffix}")
+        self._publish({table: replace(listing, retired=[*monthly, *rewritten])})
+
 
 def periods_of(rows: DataFrame, time_column: str) -> list[str]:
     """The months that ``rows`` fall into, so that a lookup for them can pass over all others."""
@@ -329,10 +358,10 @@ def periods_of(rows: DataFrame, time_column: str) -> list[str]:
 
 
 def _without_retired(table: Table, rows: DataFrame, retired: DataFrame) -> DataFrame:
-    """The scanned ``rows`` whose key no later commit has ``retired`` in their month."""
+    """The scanned ``rows`` whose key no later commit has ``retired``: in their month, if the keys have a ``period``."""
     # A version's number alone sorts before every version of that commit, so no commit retires its own rows.
-    later = retired.withColumn("retired_in", F.substring_index("version", "-", 1)).drop("version")
-    key, is_earlier = [*table.key, "period"], F.expr("version < retired_in")
+    later = retired.withColumn("retired_in", _commit_number()).drop("version")
+    key, is_earlier = retired.drop("version").columns, F.expr("version < retired_in")
     if table.key != table.group or is_short(later):
         return join_keys(rows, later, key, "left_anti", condition=is_earlier)
     live = unlisted_keys(rows.select(*key, "version"), later, key, is_earlier)
@@ -350,13 +379,24 @@ def _within(parts: Iterable[str], periods: Periods) -> list[str]:
 def _newer_than(parts: Iterable[str], retirements: Iterable[str]) -> list[str]:
     """The ``parts`` that have lost no row, because no later commit retired any in their month."""
     latest = {_period_of(part): _commit_of(part) for part in sorted(retirements)}
-    return [part for part in parts if _commit_of(part) >= latest.get(_period_of(part), "")]
+    sweeping = latest.get(EVERY_MONTH, "")
+    return [part for part in parts if _commit_of(part) >= max(latest.get(_period_of(part), ""), sweeping)]
+
+
+def _swept_periods(listing: Listing) -> set[str]:
+    """``EVERY_MONTH`` if keys are retired in it, together with the months that may hold their rows."""
+    sweeping = _within(listing.retired, [EVERY_MONTH])
+    return set(map(_period_of, {*listing.rows, *sweeping} - set(_newer_than(listing.rows, sweeping))))
 
 
 def _commit_of(part: str) -> str:
     return part.rpartition("=")[2].partition("-")[0]
 
 
+def _commit_number() -> Column:
+    return F.substring_index("version", "-", 1)
+
+
 def _swapped(listing: Listing, periods: Collection[str], parts: Sequence[str]) -> Listing:
     """The listing with ``parts`` in the place of all that it has for ``periods``."""
     rows, retired = (

@@ -309,3 +309,15 @@ def test_features_updated_through_filters_equal_a_rebuild(spark, tmp_path, monke
         apply_deliveries(warehouse, transactions(spark, delivered, schemas.DELIVERIES))
     rebuilt = feature_table(clean_rows(transactions(spark, HISTORY + DELIVERED)))
     assert_same_rows(warehouse.read(tables.FEATURES), rebuilt)
+
+
+def test_a_delivery_does_not_read_the_stored_features(spark, delivery, tmp_path):
+    warehouse, history = Warehouse(spark, tmp_path), transactions(spark, HISTORY).union(strangers(spark, 5_000))
+    clean, _ = run_gate(warehouse, history)
+    warehouse.replace(tables.FEATURES, feature_table(clean))
+    with measured(spark) as work:
+        apply_deliveries(warehouse, delivery)
+    # The clean table is scanned once for the ids, and once for the customers.
+    assert 2 * 5_000 < work["read"] < 2.2 * 5_000
+    rebuilt = feature_table(clean_rows(history.union(delivery.drop("delivered_at"))))
+    assert_same_rows(warehouse.read(tables.FEATURES), rebuilt)

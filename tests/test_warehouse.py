@@ -1,13 +1,16 @@
 """Stored tables: replacing, atomic updates, deleting from files, and compaction."""
 
+from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cardsentry import tables
 from cardsentry.errors import MissingDataError
+from cardsentry.operators import joins
 from cardsentry.session import OPEN_FILES
 from cardsentry.sources.files import Folder
 from cardsentry.sources.listings import Listing, Listings
@@ -171,6 +174,47 @@ def test_a_replaced_month_may_end_up_empty(spark, warehouse):
     assert ids(warehouse.read(CLEAN)) == ["JAN"]
 
 
+BY_CUSTOMER = replace(CLEAN, name="by_customer", key=("customer_id",), is_unique=False)
+
+
+@pytest.fixture
+def swept(spark, tmp_path):
+    """A table that loses one month of C2, then all of C1 and the null customer, and then all of GONE."""
+    warehouse = Warehouse(spark, tmp_path)
+    others = [txn("NULL", "03-01 10:00", customer_id=None), txn("LAST", "04-01 10:00", customer_id="GONE")]
+    may = txn("MAY", "05-01 10:00", customer_id="C2")
+    warehouse.replace(BY_CUSTOMER, transactions(spark, [*ROWS, ROWS[0], *others, may]))
+    for added, removed in [
+        ([], transactions(spark, [may])),
+        ([txn("NEW", "02-03 10:00")], frame(spark, "customer_id string", [("C1",), (None,)])),
+        ([], frame(spark, "customer_id string", [("GONE",), ("GONE",)])),
+    ]:
+        warehouse.commit([Change(BY_CUSTOMER, transactions(spark, added), removed)])
+    return warehouse
+
+
+@pytest.mark.parametrize("short_list_rows", [0, joins.SHORT_LIST_ROWS])
+def test_keys_without_a_time_are_retired_in_every_month(swept, tmp_path, monkeypatch, short_list_rows):
+    monkeypatch.setattr(joins, "SHORT_LIST_ROWS", short_list_rows)
+    assert ids(swept.read(BY_CUSTOMER)) == ids(swept.read(BY_CUSTOMER, periods=["2026_02"])) == ["FEB2", "NEW"]
+    swept.compact(BY_CUSTOMER)
+    assert ids(swept.read(BY_CUSTOMER)) == ["FEB2", "NEW"] and swept.count_file_rows(BY_CUSTOMER) == 2
+    assert not file_states(tmp_path / BY_CUSTOMER.name / "_removed")
+
+
+def test_deleting_a_customer_also_takes_their_id_out_of_the_retired_keys(spark, swept, tmp_path):
+    february = file_states(tmp_path / BY_CUSTOMER.name / "period=2026_02")
+    swept.delete_matching(BY_CUSTOMER, frame(spark, "customer_id string", [("GONE",)]))
+    assert ids(swept.read(BY_CUSTOMER)) == ["FEB2", "NEW"]
+    assert february == file_states(tmp_path / BY_CUSTOMER.name / "period=2026_02")
+    assert all("GONE" not in pq.ParquetFile(path).read()["customer_id"].to_pylist() for path in file_states(tmp_path))
+
+
+def test_replacing_a_month_leaves_keys_retired_in_the_others(spark, swept):
+    swept.replace_period(BY_CUSTOMER, "2026_01", transactions(spark, ROWS))
+    assert ids(swept.read(BY_CUSTOMER)) == ["FEB2", "JAN", "NEW"]
+
+
 def many(spark, n_rows: int):
     """Rows with distinct ids, over twelve months."""
     one = transactions(spark, [txn("T")]).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(n_rows))))
