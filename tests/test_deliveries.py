@@ -10,22 +10,23 @@ from cardsentry.errors import AlreadyLandedError, CardSentryError, WrongModelErr
 from cardsentry.operators import joins
 from cardsentry.operators.alert_history import alert_spells
 from cardsentry.operators.bloom import possibly_among
-from cardsentry.operators.changes import apply_changes, change_log, differences
+from cardsentry.operators.changes import apply_changes, change_log, differences, new_rows, old_rows
 from cardsentry.operators.features import ZSCORE, feature_table
 from cardsentry.operators.logistic import Scorecard
 from cardsentry.operators.mart import mart_from_clean, mart_from_features
 from cardsentry.operators.quality import clean_rows, gate, quarantined, with_reason_text
 from cardsentry.plans import governance
 from cardsentry.plans.backfill import backfill_month
-from cardsentry.plans.deliveries import apply_deliveries
+from cardsentry.plans.deliveries import apply_deliveries, plan_update
 from cardsentry.plans.erasures import remember_erased
 from cardsentry.plans.layers import run_gate, store_mart
 from cardsentry.queries import maintenance
 from cardsentry.queries.upstream import HOUSE_SCORECARD, stored_history
 from cardsentry.queries.upstream_sql import ALL_ROWS, HISTORY_AND_NOW
+from cardsentry.session import OPEN_FILES_SETTING
 from cardsentry.sources.files import Folder
 from cardsentry.sources.inputs import DELIVERIES, TRANSACTIONS
-from cardsentry.sources.scratch import materialize
+from cardsentry.sources.scratch import materialize, materialize_counted
 from cardsentry.sources.warehouse import Change, Warehouse
 from tests.builders import at, file_states, frame, transactions, txn
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -321,3 +322,52 @@ def test_a_delivery_does_not_read_the_stored_features(spark, delivery, tmp_path)
     assert 2 * 5_000 < work["read"] < 2.2 * 5_000
     rebuilt = feature_table(clean_rows(history.union(delivery.drop("delivered_at"))))
     assert_same_rows(warehouse.read(tables.FEATURES), rebuilt)
+
+
+def test_replaced_rows_are_found_without_reading_or_sorting_the_inserted_ones(spark):
+    own = spark.newSession()
+    own.conf.unset(OPEN_FILES_SETTING)
+    before, after = own.range(3).withColumn("value", F.lit(1)), own.range(1, 5_000).withColumn("value", F.col("id"))
+    with measured(own) as joining:
+        materialize(before.join(after.toDF("id", "other"), "id", "full"))
+    with measured(own) as comparing:
+        changes = differences(before, after, ["id"])
+    with measured(own) as finding:
+        assert_same_rows(old_rows(changes), [(0, 1), (2, 1)])
+    assert finding["read"] == 2 and comparing["memory"] <= joining["memory"]
+    assert new_rows(changes).count() == 4_998
+
+
+def test_changes_keep_rows_of_nulls_and_may_be_none(spark):
+    before = frame(spark, "id long, value long", [(None, None), (1, None), (2, None)])
+    changes = differences(before, frame(spark, "id long, value long", [(1, 5), (2, None), (3, None)]), ["id"])
+    assert_same_rows(old_rows(changes), [(None, None), (1, None)])
+    assert_same_rows(new_rows(changes), [(1, 5), (3, None)])
+    none = differences(spark.range(3), spark.range(3), ["id"])
+    assert none.columns == ["old", "new", "change"] and old_rows(none).isEmpty() and new_rows(none).isEmpty()
+
+
+def test_rows_are_counted_as_they_are_stored(spark):
+    rows = frame(spark, "n long", [(None,), (1,), (1,), (0,)])
+    assert materialize_counted(rows, F.col("n") > 0)[1:] == (4, 2)
+    assert materialize_counted(rows.limit(0), F.col("n") > 0)[1:] == (0, 0)
+
+
+def test_updating_the_mart_does_not_count_its_stored_ids_days_and_rows_again(spark, delivery, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, tmp_path)
+    clean, _ = run_gate(warehouse, transactions(spark, HISTORY))
+    store_mart(warehouse, mart_from_clean(clean, HOUSE_SCORECARD), HOUSE_SCORECARD)
+    count, counted = type(delivery).count, []
+
+    def noted(rows):
+        counted.append(rows.columns)
+        return count(rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(joins, "SURELY_SMALL_BYTES", 0)
+        patch.setattr(type(delivery), "count", noted)
+        warehouse.commit(plan_update(warehouse, delivery.union(delivery)).writes)
+    # Only the gate counts anything: its list of repeated ids.
+    assert counted == [["_id_hash", "count"]]
+    rebuilt = mart_from_clean(clean_rows(transactions(spark, HISTORY + DELIVERED)), HOUSE_SCORECARD)
+    assert_same_rows(warehouse.read(tables.MART), rebuilt)
